@@ -3,8 +3,8 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.models import HISTORY_END
@@ -29,17 +29,13 @@ def repeat_purchase(lines: DataFrame, cutoff: date = HISTORY_END, last_day: date
     columns = ["customer_id", "order_id", "order_date"]
     orders = lines.select(*columns).dropna().where(F.col("order_date") <= last_day)
     training = materialize(_standing(orders.where(F.col("order_date") < cutoff), cutoff - period))
-    customers = _standing(orders, cutoff)
 
     again = F.col("ordered_again")
     if min(training.agg(F.count_if(again), F.count_if(~again)).first()) >= MIN_EXAMPLES:
-        regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
-        model = regression.fit(_with_features(training).withColumn("label", again.cast("double")))
-        scored = model.transform(_with_features(customers))
-        scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+        probability = _learned_probability(training)
     else:
-        scored = customers.withColumn("probability", 1 - F.exp(-period.days * F.col("daily_rate")))
-    return scored.select("customer_id", "past_orders", "ordered_again", "probability")
+        probability = 1 - F.exp(-period.days * F.col("daily_rate"))
+    return _standing(orders, cutoff).select("customer_id", "past_orders", again, probability.alias("probability"))
 
 
 def _standing(orders: DataFrame, as_of: date) -> DataFrame:
@@ -62,7 +58,13 @@ def _standing(orders: DataFrame, as_of: date) -> DataFrame:
     return customers.where("past_orders > 0").withColumn("daily_rate", daily_rate)
 
 
-def _with_features(customers: DataFrame) -> DataFrame:
+def _learned_probability(training: DataFrame) -> Column:
+    """The fitted regression as a plain expression, so that scoring ships no model object to the executors."""
     overdue_orders = F.col("idle_days") * F.col("daily_rate")
-    counts = ("orders_90_days", "orders_180_days", "idle_days", overdue_orders)
-    return customers.withColumn("features", array_to_vector(F.array(F.log("daily_rate"), *map(F.log1p, counts))))
+    features = [F.log("daily_rate"), *map(F.log1p, ("orders_90_days", "orders_180_days", "idle_days", overdue_orders))]
+    examples = training.select(
+        array_to_vector(F.array(*features)).alias("features"), F.col("ordered_again").cast("double").alias("label")
+    )
+    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(examples)
+    log_odds = model.intercept + sum(feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return 1 / (1 + F.exp(-log_odds))

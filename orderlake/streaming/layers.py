@@ -68,7 +68,8 @@ def start_gold_customers(
     in `batch_id`, so a repeated batch is not added twice. The table therefore belongs to this `progress`.
     """
     counts = windows.columns("orders")
-    entered = [first_met_now(test).alias(name) for name, test in windows.membership(F.col("order_date"), "orders").items()]
+    inside = windows.membership(F.col("order_date"), "orders")
+    entered = [first_met_now(test & F.col("order_id").isNotNull()).alias(name) for name, test in inside.items()]
     orders = with_batch_time(with_customer_key(silver_lines)).groupBy(*CUSTOMER_KEY, "order_id").agg(*entered)
 
     def add(batch: DataFrame, batch_id: int) -> None:
