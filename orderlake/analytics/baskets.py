@@ -5,13 +5,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import is_usable
-from orderlake.operators.cooccurrence import (
-    neighbour_counts,
-    pairs_sharing_baskets,
-    shared_basket_pagerank,
-    store_memberships,
-)
-from orderlake.operators.joins import attach_summary
+from orderlake.operators.cooccurrence import neighbour_counts, number_items, pairs_sharing_baskets, store_memberships
+from orderlake.operators.joins import lookup
+from orderlake.operators.pagerank import shared_basket_pagerank
 from orderlake.sources.scratch import materialize
 
 
@@ -20,7 +16,7 @@ def pair_affinity(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     memberships = _product_baskets(lines)
     basket_count = memberships.select("basket").distinct().count()
     popular = materialize(memberships.groupBy("item").count().where(F.col("count") >= min_orders))
-    eligible = attach_summary(memberships, popular, "item", "count").drop("count")
+    eligible = lookup(memberships, popular, ["item"], "left_semi", weight="count")
     pairs = pairs_sharing_baskets(eligible, min_orders).toDF("product_a", "product_b", "pair_orders")
     confidence = F.col("pair_orders") / F.col("orders_a")
     return (
@@ -33,9 +29,12 @@ def pair_affinity(lines: DataFrame, min_orders: int = 3) -> DataFrame:
 
 def copurchase_rank(lines: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's number of neighbours and its PageRank in the network of products ordered together."""
-    memberships = _product_baskets(lines)
-    scores = shared_basket_pagerank(memberships, steps, damping)
-    return neighbour_counts(memberships).join(scores, "item").withColumnRenamed("item", "product_id")
+    memberships, products = number_items(_product_baskets(lines))
+    return (
+        products.join(neighbour_counts(memberships), "item")
+        .join(shared_basket_pagerank(memberships, steps, damping), "item")
+        .select(F.col("item_name").alias("product_id"), "neighbour_count", "score")
+    )
 
 
 def frequent_sets(lines: DataFrame, min_orders: int = 5, one_order_in: int = 500) -> DataFrame:
@@ -49,7 +48,7 @@ def frequent_sets(lines: DataFrame, min_orders: int = 5, one_order_in: int = 500
     basket_count = members.select("order_id").distinct().count()
     threshold = max(min_orders, (basket_count + one_order_in - 1) // one_order_in)
     frequent = materialize(members.groupBy("sub_category").count().where(F.col("count") >= threshold))
-    kept = attach_summary(members, frequent, "sub_category", "count").groupBy("order_id")
+    kept = lookup(members, frequent, ["sub_category"], "left_semi", weight="count").groupBy("order_id")
     baskets = materialize(kept.agg(F.collect_list("sub_category").alias("items")).where("size(items) > 1"))
 
     sets = frequent.select(F.array("sub_category").alias("items"), F.col("count").alias("freq"))

@@ -239,3 +239,14 @@ EXACT_ACTIVE_CUSTOMERS = """
                 FROM (SELECT DISTINCT segment, customer_id, order_date FROM silver_lines
                       WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)))
     GROUP BY 1, 2"""
+
+_USUAL_ATTRIBUTES = ", ".join(
+    f"""(SELECT {name} FROM silver_lines s WHERE s.product_id = p.product_id AND trim({name}, ' ') <> ''
+         GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS {name}"""
+    for name in ("product_name", "category", "sub_category")
+)
+
+PRODUCT_CATALOGUE = f"""
+    SELECT product_id, {_USUAL_ATTRIBUTES}, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+           count(*) AS line_count, {sql.revenue()} AS revenue
+    FROM silver_lines p WHERE trim(product_id, ' ') <> '' GROUP BY product_id"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.reshape import named_rows
 from orderlake.functions.text import fold, is_usable, words
 from orderlake.operators.components import connected_components
-from orderlake.operators.joins import attach_summary
+from orderlake.operators.joins import lookup
 from orderlake.operators.latest import latest_per_key
 from orderlake.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def identity_clusters(lines: DataFrame) -> DataFrame:
     sightings = materialize(variants.select("customer_id", clue.alias("clue")))
     clues = sightings.where("clue.name != '' AND clue.postal_code != ''")
     hubs = clues.groupBy("clue").agg(F.min("customer_id").alias("hub"), F.count("*").alias("holders"))
-    links = attach_summary(clues, hubs.where("holders > 1"), "clue", "holders")
+    links = lookup(clues, materialize(hubs.where("holders > 1")), ["clue"], weight="holders")
     clusters = connected_components(links, "customer_id", "hub").withColumnRenamed("node", "customer_id")
     return (
         sightings.select("customer_id")
@@ -54,10 +54,10 @@ def probable_duplicates(lines: DataFrame) -> DataFrame:
     found again after moving. The same segment and country, `shared_place` 'market', are enough only for an exact
     name that no third account there has. `score` ranks the evidence; it is not a calibrated probability.
     """
-    clues = materialize(_name_and_place_clues(lines))
+    clues = _shared(_name_and_place_clues(lines), "clue", "customer_id")
     holder = F.struct("customer_id", "is_typo", "name", "customer_name")
     hubs = clues.groupBy("clue").agg(F.min(holder).alias("hub"), F.count_distinct("customer_id").alias("accounts"))
-    links = attach_summary(clues, materialize(hubs.where("accounts > 1")), "clue", "accounts")
+    links = lookup(clues, materialize(hubs), ["clue"], weight="accounts")
     links = links.where("customer_id != hub.customer_id AND (shared_place != 'market' OR accounts = 2)")
     same_name = F.col("name") == F.col("hub.name")
     scored = links.select(
@@ -73,33 +73,60 @@ def probable_duplicates(lines: DataFrame) -> DataFrame:
 
 
 def _name_and_place_clues(lines: DataFrame) -> DataFrame:
-    """A hash for each place of an account with its name, and with that name less any one character."""
+    """A `clue` for each place of an account: with its name, and with each form in which it meets a similar name."""
     postal_code = F.regexp_replace(F.lower("postal_code"), r"\A[ 0]+|[^\p{L}\p{N}]", "")
     places = {
         "postal_code": postal_code,
-        "city": F.when(_letters("city") != "", F.concat_ws("|", _letters("country"), _letters("city"))),
-        "market": F.concat(_letters("country"), F.lit("|"), _letters("segment")),
+        "city": F.when(F.col("city") != "", F.concat_ws("|", "country", "city")),
+        "market": F.concat("country", F.lit("|"), "segment"),
     }
     scored = {kind: {"place": place, "place_score": F.lit(PLACE_SCORES[kind])} for kind, place in places.items()}
-    spelling, dropped = F.col("spelling"), F.col("dropped")
-    allows_typo = (F.col("shared_place") != "market") & (F.length(spelling) >= MIN_TYPO_LENGTH)
-    variant = F.when(dropped == 0, spelling).otherwise(F.overlay(spelling, F.lit(""), dropped, 1))
-    return (
+    sightings = materialize(
         lines.where(is_usable("customer_id"))
         .select("customer_id", "customer_name", "postal_code", "city", "country", "segment")
         .distinct()
+        .withColumns({name: _letters(name) for name in ("city", "country", "segment")})
         .withColumn("spelling", _letters("customer_name"))
-        .select("customer_id", "customer_name", "spelling", named_rows("shared_place", scored))
-        .where((spelling != "") & (F.col("place") != ""))
-        .groupBy("customer_id", "spelling", "shared_place", "place", "place_score")
-        .agg(F.min("customer_name").alias("customer_name"))
-        .withColumn("name", _any_word_order(spelling))
-        .withColumn("dropped", F.explode(F.sequence(F.lit(0), F.when(allows_typo, F.length(spelling)).otherwise(0))))
-        .withColumns({"clue": F.xxhash64("shared_place", "place", _any_word_order(variant)), "is_typo": dropped > 0})
+    ).where("spelling != ''")
+    typo_forms = F.coalesce(F.when(F.col("shared_place") != "market", F.col("typo_forms")), F.array())
+    return (
+        lookup(sightings, _typo_forms(sightings), ["spelling"], "left")
+        .withColumn("name", _any_word_order(F.col("spelling")))
+        .select("*", named_rows("shared_place", scored))
+        .where("place != ''")
+        .withColumn("form", F.explode(F.array_append(typo_forms, F.col("name"))))
+        .withColumns({"clue": F.xxhash64("shared_place", "place", "form"), "is_typo": F.col("form") != F.col("name")})
         .select("clue", "customer_id", "customer_name", "name", "is_typo", "shared_place", "place_score")
     )
 
 
+def _typo_forms(sightings: DataFrame) -> DataFrame:
+    """Per `spelling`, the hashes of those forms less one character that another name has too.
+
+    Working this out once per distinct name keeps the many forms that match nothing away from the accounts.
+    """
+    spelling, dropped = F.col("spelling"), F.col("dropped")
+    droppable = F.when(F.length(spelling) >= MIN_TYPO_LENGTH, F.length(spelling)).otherwise(0)
+    form = F.when(dropped == 0, spelling).otherwise(F.overlay(spelling, F.lit(""), dropped, 1))
+    forms = (
+        sightings.select(spelling)
+        .distinct()
+        .withColumn("name", _any_word_order(spelling))
+        .withColumn("dropped", F.explode(F.sequence(F.lit(0), droppable)))
+        .withColumn("form", _any_word_order(form))
+    )
+    shortened = _shared(forms, "form", "name").where(dropped > 0)
+    return materialize(shortened.groupBy("spelling").agg(F.collect_set("form").alias("typo_forms")))
+
+
+def _shared(rows: DataFrame, key: str, holder: str) -> DataFrame:
+    """The stored rows whose `key` occurs with more than one `holder`."""
+    rows = materialize(rows)
+    mark = F.xxhash64(holder)
+    keys = rows.groupBy(key).agg((F.min(mark) < F.max(mark)).alias("is_shared"), F.count("*").alias("rows"))
+    return materialize(lookup(rows, materialize(keys.where("is_shared")), [key], "left_semi", weight="rows"))
+
+
 def _any_word_order(spelling: Column) -> Column:
     return F.xxhash64(F.sort_array(F.array_remove(F.split(spelling, " "), "")))
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType
 
-from orderlake.analytics import baskets, customers, estimates, identity, sales, shipping
+from orderlake.analytics import baskets, customers, estimates, identity, products, sales, shipping
 from orderlake.schema import REFERENCE_DATE
 from orderlake.sources.datasets import read_snapshot
 from orderlake.sources.scratch import scratch_folder
@@ -77,6 +77,11 @@ def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.probable_duplicates(_lines(spark, data_dir))
 
 
+def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per product_id with its usual name and groups, and what it has sold."""
+    return products.catalogue(_lines(spark, data_dir))
+
+
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's size, amount and largest product."""
     return sales.totals_per_order(_lines(spark, data_dir))

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.aggregates import heaviest
 from orderlake.functions.dates import day_parts, month_number, month_start
 from orderlake.functions.numbers import finite, is_finite, revenue, to_cents
 from orderlake.operators.rollup import ids_by_level
@@ -28,7 +29,6 @@ def totals_per_order(lines: DataFrame) -> DataFrame:
             F.max("amount").alias("dearest"),
         )
     )
-    can_be_top = F.col("product_id").isNotNull() & F.col("dearest").isNotNull()
     return products.groupBy("order_id").agg(
         F.min("ordered").alias("order_date"),
         F.max("shipped").alias("ship_date"),
@@ -36,7 +36,7 @@ def totals_per_order(lines: DataFrame) -> DataFrame:
         F.count("product_id").alias("product_count"),
         to_cents(F.sum("amount")).alias("revenue"),
         F.sum(F.col("lines") - F.col("priced")).alias("unpriced_lines"),
-        F.min(F.when(can_be_top, F.struct(-F.col("dearest"), "product_id")))["product_id"].alias("top_product_id"),
+        heaviest("product_id", "dearest").alias("top_product_id"),
     )
 
 

@@ -36,10 +36,11 @@ class LakeConfig:
     """Everything a run needs. `config/lake.yaml` explains each setting."""
 
     paths: Mapping[str, str]
-    csv: DeliveryFormat = DeliveryFormat()
+    csv: DeliveryFormat = field(default_factory=DeliveryFormat)
     windows: RecencyWindows = field(default_factory=RecencyWindows)
     partition_columns: tuple[str, ...] = DAY_PARTS
     success_markers: bool = True
+    checksum_files: bool = False
     stored_keys_unique: bool = False
     session: SessionSettings = field(default_factory=SessionSettings)
 
@@ -66,7 +67,9 @@ class LakeConfig:
             bounded=etl.pop("bounded_windows", False),
         )
         etl["partition_columns"] = tuple(etl.get("partition_columns", DAY_PARTS))
-        etl.setdefault("success_markers", not spark.pop("disable_crc", False))
+        if "disable_crc" in spark:
+            side_files = not spark.pop("disable_crc")
+            etl = {"success_markers": side_files, "checksum_files": side_files, **etl}
         csv = DeliveryFormat(**(document.get("csv") or {}))
         return cls(dict(document["data_paths"]), csv, windows, session=SessionSettings(**spark), **etl)
 
@@ -80,4 +83,4 @@ class LakeConfig:
     def table(self, spark: SparkSession, layer: str) -> PartitionedTable:
         """The table of a stored layer."""
         layout = BY_SEGMENT if layer == "gold_customers" else {name: BY_DAY[name] for name in self.partition_columns}
-        return PartitionedTable(spark, layer_path(self.paths, layer), layout, self.success_markers)
+        return PartitionedTable(spark, layer_path(self.paths, layer), layout, self.success_markers, self.checksum_files)

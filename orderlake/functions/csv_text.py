@@ -26,7 +26,9 @@ def is_well_formed(record: Column) -> Column:
 
 def field_count(record: Column) -> Column:
     """The number of fields of a well-formed record, else null."""
-    return F.when(is_well_formed(record), F.size(_quoted_fields(record)))
+    plain = F.when(record.contains('"'), F.regexp_replace(record, '"[^"]*+"', "")).otherwise(record)
+    commas = F.octet_length(plain) - F.octet_length(F.replace(plain, F.lit(",")))
+    return F.when(is_well_formed(record), commas + 1)
 
 
 def fields(record: Column) -> Column:

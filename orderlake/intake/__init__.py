@@ -1,6 +1,6 @@
 """Looking at delivered CSV files as text, before they are trusted with a schema.
 
 The jobs take two tables. `files` has a row per file: file_id, feed, file_path, loaded_at and header_text.
-`records` has a row per data record: record_id, file_id and record_text. Records are never grouped by file before
-they are aggregated, so one very large file is spread over all tasks.
+`records` has a row per data record: record_id, file_id and record_text. `landing.read_landed_files` makes both from
+a folder. Records are never grouped by file before they are aggregated, so one very large file is spread over all tasks.
 """

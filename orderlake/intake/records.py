@@ -11,6 +11,7 @@ from orderlake.functions.dates import ISO_DATE, parse_date
 from orderlake.functions.numbers import DECIMAL, parse_integer
 from orderlake.functions.text import empty_as_null, matches
 from orderlake.intake.headers import has_usable_names, header_names, with_header
+from orderlake.operators.joins import lookup
 from orderlake.schema import DATE_FIELDS, LINE_FIELDS, LINE_KEY
 from orderlake.sources.datasets import write_dataset
 
@@ -24,7 +25,7 @@ MAX_COLUMNS = 2_000
 
 
 def with_fault(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Add each record's `expected_fields`, `found_fields` and `reason`, which is null if its structure is sound."""
+    """Each record with its file's `names`, its field counts and a `reason`, which is null if its structure is sound."""
     text, expected, found = F.col("record_text"), F.col("expected_fields"), F.col("found_fields")
     reason = (
         F.when(expected.isNull(), "no_header")
@@ -34,14 +35,16 @@ def with_fault(files: DataFrame, records: DataFrame) -> DataFrame:
         .when(found < expected, "too_few_fields")
         .when(found > expected, "too_many_fields")
     )
-    headers = with_header(files).select("file_id", "header", F.array_size("raw_names").alias("expected_fields"))
-    counted = records.withColumn("found_fields", field_count(text)).join(headers, "file_id", "left")
-    return counted.select("record_id", "file_id", reason.alias("reason"), expected, found, text)
+    return (
+        lookup(records, with_header(files).select("file_id", "header", "names"), ["file_id"], "left")
+        .withColumns({"expected_fields": F.array_size("names"), "found_fields": field_count(text)})
+        .select("record_id", "file_id", reason.alias("reason"), expected, found, text, "names")
+    )
 
 
 def quarantine_records(files: DataFrame, records: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
     """Write every record to exactly one of two folders, and return the broken ones with reason and text."""
-    judged = with_fault(files, records)
+    judged = with_fault(files, records).drop("names")
     write_dataset(judged.where("reason IS NULL").select("record_id", "file_id", "record_text"), accepted_path)
     return write_dataset(judged.where("reason IS NOT NULL"), quarantine_path)
 
@@ -60,7 +63,7 @@ def column_types(files: DataFrame, records: DataFrame) -> DataFrame:
     widths = with_header(files).select("file_id", F.array_size("raw_names").alias("width"))
     complete = F.when(F.array_size("fields") == F.col("width"), F.col("fields"))
     found = (
-        records.join(widths, "file_id")
+        lookup(records, widths, ["file_id"])
         .withColumn("fields", fields(F.col("record_text")))
         .select("file_id", F.posexplode(complete).alias("index", "value"))
         .where(value != "")
@@ -99,8 +102,8 @@ def combine_files(files: DataFrame, records: DataFrame) -> DataFrame:
     layouts = usable.select("file_id", "file_path", column_positions(columns).alias("positions"))
     own = ("record_id", "file_path")
     return (
-        records.where(is_well_formed(F.col("record_text")))
-        .join(layouts, "file_id")
+        lookup(records, layouts, ["file_id"])
+        .where(is_well_formed(F.col("record_text")))
         .withColumn("fields", fields(F.col("record_text")))
         .select(*own, *typed_fields([f"{name}_" if name in own else name for name in columns]))
     )

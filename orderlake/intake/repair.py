@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.csv_text import QUOTED_FIELD, fields
 from orderlake.functions.text import names_where
-from orderlake.intake.headers import with_header
 from orderlake.intake.records import EXPECTED_COLUMNS, column_positions, typed_fields, with_fault
-from orderlake.operators.joins import attach_summary
+from orderlake.operators.joins import lookup
 from orderlake.sources.scratch import materialize
 
 # A piece is a correctly quoted field, or runs from a quote to the first quote before a comma, or up to a comma.
@@ -29,8 +28,7 @@ def repair_records(files: DataFrame, records: DataFrame) -> DataFrame:
     `repairs` lists what was done: 'requoted', 'rejoined', 'dropped_surplus' or 'cut_short'. A record that was cut
     short keeps its leading fields but not the last, partial one, and has `is_complete` false.
     """
-    layouts = with_header(files).select("file_id", "names", column_positions(EXPECTED_COLUMNS).alias("positions"))
-    judged = with_fault(files, records).join(layouts, "file_id")
+    judged = with_fault(files, records)
     broken = judged.where(F.col("reason").isin("bad_quoting", "too_many_fields"))
     broken = materialize(broken.withColumn("pieces", _pieces(F.col("record_text"))))
     width, pieces, starts = F.col("expected_fields"), F.col("pieces"), F.col("starts")
@@ -44,11 +42,12 @@ def repair_records(files: DataFrame, records: DataFrame) -> DataFrame:
         "dropped_surplus": F.array_size(starts) > width,
         "cut_short": ~is_complete,
     }
+    outcome = names_where(repairs).alias("repairs"), is_complete.alias("is_complete")
     return (
         broken.join(aligned, "record_id", "left")
         .withColumn("fields", F.coalesce(_rejoined(pieces, starts), as_found))
-        .withColumns({"repairs": names_where(repairs), "is_complete": is_complete})
-        .select("record_id", "file_id", "reason", "repairs", "is_complete", *typed_fields(EXPECTED_COLUMNS), "record_text")
+        .withColumn("positions", column_positions(EXPECTED_COLUMNS))
+        .select("record_id", "file_id", "reason", *outcome, *typed_fields(EXPECTED_COLUMNS), "record_text")
     )
 
 
@@ -77,14 +76,14 @@ def _learn_shapes(sound: DataFrame) -> DataFrame:
     totals = counts.groupBy("name").agg(F.sum("opens").alias("values"))
     likelihood = F.struct(*(F.log(F.col(role) / F.col("values")).alias(role) for role in ("opens", "continues")))
     by_column = F.map_from_entries(F.collect_list(F.struct("name", likelihood)))
-    shapes = attach_summary(counts, totals, "name", "values").groupBy("shape")
+    shapes = lookup(counts, totals, ["name"]).groupBy("shape")
     return materialize(shapes.agg(by_column.alias("likelihoods")))
 
 
 def _align(overlong: DataFrame, shapes: DataFrame) -> DataFrame:
     """Per record, the index of the piece with which each column starts, followed by that of any surplus."""
     pieces = overlong.select("record_id", "names", F.posexplode("pieces").alias("index", "piece"))
-    scored = pieces.withColumn("shape", _shape(F.col("piece"))).join(shapes, "shape", "left")
+    scored = lookup(pieces.withColumn("shape", _shape(F.col("piece"))), shapes, ["shape"], "left")
 
     def per_column(role: str, as_surplus: float) -> Column:
         seen = F.transform("names", lambda name: F.greatest(F.try_element_at("likelihoods", name)[role], F.lit(_UNSEEN)))

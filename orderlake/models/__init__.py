@@ -9,4 +9,5 @@ from datetime import timedelta
 from orderlake.schema import REFERENCE_DATE
 
 # The default cutoff: the start of the six-month gold window.
-HISTORY_END = REFERENCE_DATE - timedelta(days=180)
+HOLDOUT_DAYS = 180
+HISTORY_END = REFERENCE_DATE - timedelta(days=HOLDOUT_DAYS)

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import attach_summary
+from orderlake.operators.joins import lookup
 from orderlake.operators.ordered import ranked
 from orderlake.operators.recency import RecencyWindows, distinct_by_recency
 from orderlake.sources.scratch import materialize
@@ -31,7 +31,7 @@ def recency_clusters(
     else:
         labelled = _k_means(points, clusters, seed)
     labels = materialize(labelled.select("point", "customers", "cluster_no"))
-    return attach_summary(customers, labels, "point", "customers").select("customer_id", *counts, "cluster_no")
+    return lookup(customers, labels, ["point"], weight="customers").select("customer_id", *counts, "cluster_no")
 
 
 def _k_means(points: DataFrame, clusters: int, seed: int) -> DataFrame:

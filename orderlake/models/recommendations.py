@@ -6,16 +6,21 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.salting import own_slice
 from orderlake.functions.text import is_usable
 from orderlake.models import HISTORY_END
-from orderlake.operators.joins import attach_summary
+from orderlake.operators.joins import lookup
 from orderlake.operators.ordered import ranked
 from orderlake.sources.scratch import materialize
 
 # How many purchases' worth of evidence a taste group needs before it moves a product away from its overall share.
 PRIOR_PURCHASES = 5.0
 
-_PURCHASES_PER_BLOCK = 2_000_000
+# The factorisation handles all purchases of one customer or product in one task, so larger ones enter it in slices.
+PURCHASES_PER_SLICE = 50_000
+
+_PURCHASES_PER_BLOCK = 250_000
+_MIN_BLOCKS = 2
 
 
 def recommend_products(
@@ -31,36 +36,45 @@ def recommend_products(
     history = lines.where((F.col("order_date") < cutoff) & is_usable("customer_id") & is_usable("product_id"))
     bought = materialize(history.select("customer_id", "product_id").distinct())
     purchases = bought.count()
-    customers = _numbered(bought, "customer_id", "owned", "user")
-    products = _numbered(bought, "product_id", "buyers", "item")
-    ratings = attach_summary(attach_summary(bought, customers, "customer_id", "owned"), products, "product_id", "buyers")
-    customers = materialize(customers.join(_taste_groups(ratings, purchases, tastes, seed), "user"))
-    rankings = _group_rankings(attach_summary(bought, customers, "customer_id", "owned"), products, purchases)
+    customers = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("owned")))
+    products = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
+
+    groups = _taste_groups(_ratings(bought, customers, products), purchases, tastes, seed)
+    customers = materialize(customers.join(groups, F.hash("customer_id", F.lit(0)) == F.col("user")).drop("user"))
+    rankings = _group_rankings(lookup(bought, customers, ["customer_id"], weight="owned"), products, purchases)
 
-    best_first = Window.partitionBy("customer_id").orderBy("position")
+    shortlists = customers.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("owned") + top)))
     return (
-        customers.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("owned") + top)))
-        .join(rankings, ["taste", "position"])
+        lookup(shortlists, rankings, ["taste", "position"])
         .join(bought, ["customer_id", "product_id"], "left_anti")
-        .withColumn("product_rank", F.row_number().over(best_first))
+        .withColumn("product_rank", F.row_number().over(Window.partitionBy("customer_id").orderBy("position")))
         .where(F.col("product_rank") <= top)
         .select("customer_id", "product_rank", "product_id", (F.col("owned") * F.col("share")).alias("score"))
     )
 
 
-def _numbered(bought: DataFrame, key: str, size: str, number: str) -> DataFrame:
-    """Each key with its purchases and a dense number, since the factorisation takes only integer ids."""
-    return materialize(ranked(bought.groupBy(key).agg(F.count("*").alias(size)), [key], number))
+def _ratings(bought: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every purchase under the integer ids of its customer's and its product's slice.
+
+    The ids are hashes. Two that collide only share a taste; what is recommended goes by the real ids.
+    """
+    sized = lookup(lookup(bought, customers, ["customer_id"], weight="owned"), products, ["product_id"], weight="buyers")
+    return sized.select(
+        F.hash("customer_id", own_slice("product_id", "owned", PURCHASES_PER_SLICE)).alias("user"),
+        F.hash("product_id", own_slice("customer_id", "buyers", PURCHASES_PER_SLICE)).alias("item"),
+        F.lit(1.0).alias("rating"),
+    )
 
 
 def _taste_groups(ratings: DataFrame, purchases: int, tastes: int, seed: int) -> DataFrame:
     """Each user's `taste`: the strongest of their non-negative factors."""
     if not purchases:
         return ratings.select("user", F.lit(1).cast("bigint").alias("taste"))
-    blocks = max(4, purchases // _PURCHASES_PER_BLOCK)
+    tasks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     als = ALS(rank=tastes, maxIter=6, regParam=0.1, alpha=10, implicitPrefs=True, nonnegative=True, seed=seed)
-    factors = als.setNumBlocks(blocks).fit(ratings.select("user", "item", F.lit(1.0).alias("rating"))).userFactors
-    return factors.select(F.col("id").alias("user"), F.array_position("features", F.array_max("features")).alias("taste"))
+    model = als.setNumBlocks(max(_MIN_BLOCKS, min(tasks, purchases // _PURCHASES_PER_BLOCK))).fit(ratings)
+    strongest = F.array_position("features", F.array_max("features"))
+    return model.userFactors.select(F.col("id").alias("user"), strongest.alias("taste"))
 
 
 def _group_rankings(bought_by_taste: DataFrame, products: DataFrame, purchases: int) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.aggregates import heaviest
 from orderlake.functions.text import is_usable, words
 from orderlake.models import HISTORY_END
-from orderlake.operators.joins import attach_summary
+from orderlake.operators.joins import lookup
 from orderlake.sources.scratch import materialize
 
 # Votes are whole millionths, so their sum does not depend on the order in which tasks add them.
@@ -30,7 +31,7 @@ def propose_sub_categories(lines: DataFrame, cutoff: date = HISTORY_END) -> Data
     )
     examples = seen.where("is_example")
     names = seen.groupBy("product_name").agg(
-        _best_label("lines").alias("actual_sub_category"), F.bool_or("is_example").alias("is_example")
+        heaviest("label", "lines").alias("actual_sub_category"), F.bool_or("is_example").alias("is_example")
     )
     new_names = names.where("NOT is_example").drop("is_example")
 
@@ -39,18 +40,13 @@ def propose_sub_categories(lines: DataFrame, cutoff: date = HISTORY_END) -> Data
     vocabulary = uses.agg(F.sum("count").alias("examples"), F.collect_list(F.struct("label", "count")).alias("labels"))
     vote = (F.pow(F.col("count") / (F.col("examples") + 1), 2) * _VOTE_UNITS).cast("bigint")
     predictions = (
-        attach_summary(new_names.select("product_name", word), materialize(vocabulary), "word", "examples")
+        lookup(new_names.select("product_name", word), materialize(vocabulary), ["word"])
         .select("product_name", "examples", F.inline("labels"))
         .groupBy("product_name", "label")
         .agg(F.sum(vote).alias("votes"))
         .groupBy("product_name")
-        .agg(_best_label("votes").alias("voted"))
+        .agg(heaviest("label", "votes").alias("voted"))
     )
-    commonest = F.lit(examples.groupBy("label").count().agg(_best_label("count")).first()[0])
+    commonest = F.lit(examples.groupBy("label").count().agg(heaviest("label", "count")).first()[0])
     predicted = F.coalesce("voted", commonest).alias("predicted_sub_category")
     return new_names.join(predictions, "product_name", "left").select("product_name", "actual_sub_category", predicted)
-
-
-def _best_label(weight: str) -> Column:
-    """Aggregate: the non-null label of the greatest weight, ties going to the least label."""
-    return F.min(F.when(F.col("label").isNotNull(), F.struct(-F.col(weight), "label")))["label"]

@@ -2,18 +2,21 @@
 
 import logging
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import join_nulls_equal
+from orderlake.functions.aggregates import total
+from orderlake.operators.joins import lookup
 from orderlake.sources.scratch import materialize
 from orderlake.sources.table import Partition, PartitionedTable
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_FILE = 4_000_000
+MIN_ROWS_PER_FILE = 100_000
+MAX_ROWS_PER_FILE = 4_000_000
 
 
-def compact(table: PartitionedTable, rows_per_file: int = ROWS_PER_FILE) -> set[Partition]:
+def compact(table: PartitionedTable, rows_per_file: int | None = None) -> set[Partition]:
     """Rewrite the partitions that have more files than their rows need, and return them. No row changes.
 
     A large partition is spread over as many tasks as it needs files. Rows are dealt out by their position in
@@ -23,14 +26,19 @@ def compact(table: PartitionedTable, rows_per_file: int = ROWS_PER_FILE) -> set[
     stored = table.read()
     rows = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     per_file = rows.groupBy(*table.layout, "_file").count()
-    per_partition = per_file.groupBy(*table.layout).agg(
-        F.count("*").alias("_files"), F.ceil(F.sum("count") / rows_per_file).alias("_files_needed")
-    )
-    fragmented = materialize(per_partition.where("_files > _files_needed"))
+    sizes = materialize(per_file.groupBy(*table.layout).agg(F.count("*").alias("_files"), total("count").alias("_rows")))
+    files_needed = F.ceil(F.col("_rows") / (rows_per_file or _even_share(sizes)))
+    fragmented = sizes.withColumn("_files_needed", files_needed).where("_files > _files_needed")
     partitions = table.partitions_of(fragmented)
     if partitions:
-        dealt = join_nulls_equal(rows.where(table.within(partitions)), fragmented, list(table.layout))
+        dealt = lookup(rows.where(table.within(partitions)), fragmented, list(table.layout), weight="_rows")
         new_file = F.pmod(F.xxhash64("_file", "_row"), "_files_needed").alias("_new_file")
         table.rewrite(dealt.select(*stored.columns, new_file), partitions, file_column="_new_file")
     log.info("compacted %d partitions of %s", len(partitions), table.path)
     return partitions
+
+
+def _even_share(sizes: DataFrame) -> int:
+    """One task's share of the table's rows, kept within the sizes that suit a file."""
+    tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(sizes.agg(total("_rows")).first()[0] // tasks, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.reshape import named_rows
-from orderlake.operators.joins import attach_summary
+from orderlake.operators.joins import lookup
 from orderlake.sources.scratch import Iterations
 
 
@@ -26,12 +26,13 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
             break
         edges = next(contractions)(edges, nodes)
     sizes = nodes.where("node = least").select("least", (F.col("degree") + 1).alias("component_size"))
-    members = attach_summary(nodes, sizes, "least", "component_size")
+    members = lookup(nodes, sizes, ["least"], weight="component_size")
     return members.select("node", F.col("least").alias("component"), "component_size")
 
 
 def _oriented(rows: DataFrame, one: Column, other: Column) -> DataFrame:
-    return rows.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).distinct()
+    ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
+    return rows.where(one != other).select(*ends).distinct()
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -44,11 +45,11 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 
 def _pass_larger_neighbours_down(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    joined = attach_summary(edges, nodes.withColumnRenamed("node", "low"), "low", "degree")
+    joined = lookup(edges, nodes.withColumnRenamed("node", "low"), ["low"], weight="degree")
     return _oriented(joined, F.col("high"), F.col("least"))
 
 
 def _gather_smaller_neighbours(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    joined = attach_summary(edges, nodes.withColumnRenamed("node", "high"), "high", "degree")
+    joined = lookup(edges, nodes.withColumnRenamed("node", "high"), ["high"], weight="degree")
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return _oriented(joined, moved, F.col("least"))

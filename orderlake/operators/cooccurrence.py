@@ -1,29 +1,36 @@
 """Exact statistics on items that share baskets, in a way that one enormous basket cannot blow up.
 
-All functions take `memberships`, the distinct rows of `basket` and `item`, as `store_memberships` returns them.
+The functions take `memberships` as `store_memberships` returns them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import attach_summary
+from orderlake.functions.salting import every_slice, own_slice
+from orderlake.operators.joins import lookup
 from orderlake.operators.ordered import ranked
-from orderlake.sources.scratch import Iterations, materialize
+from orderlake.sources.scratch import materialize
 
 # A basket with more items than this is large: its work is avoided where possible and cut into slices of this size.
-LARGE_BASKET = 256
+LARGE_BASKET = 64
 
-# The memberships of one basket or item that meet in one join key while scores are passed around.
-MEMBERS_PER_SLICE = 100_000
 
-_STEPS_PER_SAVE = 5
+def store_memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
+    """A stored row for each distinct `item` of each basket, with the basket's number as `basket` and `basket_size`."""
+    members = materialize(rows.select(F.col(basket).alias("basket_name"), F.col(item).alias("item")).distinct())
+    sizes = members.groupBy("basket_name").agg(F.count("*").alias("basket_size"))
+    baskets = materialize(sizes.withColumn("basket", F.monotonically_increasing_id()))
+    numbered = lookup(members, baskets, ["basket_name"], weight="basket_size")
+    return materialize(numbered.select("basket", "item", "basket_size"))
 
 
-def store_memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
-    """The distinct `basket` and `item` values of the rows with each `basket_size`, stored for repeated use."""
-    members = materialize(rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).distinct())
-    sizes = members.groupBy("basket").agg(F.count("*").alias("basket_size"))
-    return materialize(attach_summary(members, sizes, "basket", "basket_size"))
+def number_items(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The memberships with items numbered from 1 by falling popularity, and a table of each `item` and `item_name`."""
+    named = memberships.withColumnRenamed("item", "item_name")
+    popularity = ranked(named.groupBy("item_name").count(), [F.desc("count"), "item_name"], "item")
+    items = materialize(popularity.withColumn("item", F.col("item").cast("int")))
+    numbered = lookup(named, items, ["item_name"], weight="count").select(*memberships.columns)
+    return materialize(numbered), items.select("item", "item_name")
 
 
 def pairs_sharing_baskets(memberships: DataFrame, min_shared: int, large_basket: int = LARGE_BASKET) -> DataFrame:
@@ -34,44 +41,33 @@ def pairs_sharing_baskets(memberships: DataFrame, min_shared: int, large_basket:
     baskets alone, and the held-back ones are only probed to complete each candidate's count.
     """
     held = materialize(_largest_baskets(memberships, min_shared - 1, large_basket).select("basket", "item"))
-    offered = memberships.where("basket_size > 1").join(held, ["basket", "item"], "left_anti")
-    left = offered.select("basket", _own_slice("item", "basket_size", large_basket), F.col("item").alias("item_a"))
-    right = offered.select("basket", _every_slice("basket_size", large_basket), F.col("item").alias("item_b"))
-    met = left.join(right, ["basket", "slice"]).where("item_a < item_b")
+    offered = _without(memberships.where("basket_size > 1"), held, large_basket)
+    left, right = (offered.withColumnRenamed("item", name) for name in ("item_a", "item_b"))
+    met = _meet_in_baskets(left, right, "item_a", large_basket).where("item_a < item_b")
     candidates = materialize(met.groupBy("item_a", "item_b").agg(F.count("*").alias("shared")))
 
     def probe(holder: str, partner: str, partner_baskets: DataFrame) -> DataFrame:
+        large = partner_baskets.where(F.col("basket_size") > large_basket).withColumnRenamed("item", partner)
         hits = candidates.join(held.withColumnRenamed("item", holder), holder)
-        hits = hits.join(partner_baskets.withColumnRenamed("item", partner), ["basket", partner], "left_semi")
-        return hits.select("item_a", "item_b", F.lit(1).alias("shared"))
+        return hits.join(large, ["basket", partner], "left_semi").select("item_a", "item_b", F.lit(1).alias("shared"))
 
     counts = candidates.union(probe("item_a", "item_b", memberships)).union(probe("item_b", "item_a", offered))
     return counts.groupBy("item_a", "item_b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
 
 
 def neighbour_counts(memberships: DataFrame, large_basket: int = LARGE_BASKET) -> DataFrame:
-    """For each `item`, the number of other items with which it shares a basket, as `neighbour_count`.
+    """For each numbered `item`, how many other items it shares a basket with, as `neighbour_count`.
 
     Baskets become sparse bit sets of 64 items per word, popular items side by side, and an item's neighbours are
     the union of its baskets. Its largest basket is not merged in but counted by its size and masked out.
     """
-    popularity = memberships.groupBy("item").count()
-    numbers = materialize(ranked(popularity, [F.desc("count"), "item"], "number"))
-    bit = F.expr("shiftleft(1L, CAST(number & 63 AS INT))")
-    basket_words = materialize(
-        attach_summary(memberships, numbers, "item", "count")
-        .groupBy("basket", "basket_size", F.shiftright("number", 6).alias("word"))
-        .agg(F.bit_or(bit).alias("bits"))
-    )
+    per_word = memberships.groupBy("basket", "basket_size", F.shiftright("item", 6).alias("word"))
+    basket_words = materialize(per_word.agg(F.bit_or(F.expr("shiftleft(1L, item & 63)")).alias("bits")))
     largest = materialize(_largest_baskets(memberships, 1, large_basket))
-    others = memberships.join(largest, ["basket", "item"], "left_anti")
-    united = (
-        others.select("basket", _own_slice("item", "basket_size", large_basket), "item")
-        .join(basket_words.select("*", _every_slice("basket_size", large_basket)), ["basket", "slice"])
-        .groupBy("item", "word")
-        .agg(F.bit_or("bits").alias("united"))
-    )
-    counted_twice = united.join(largest, "item").join(basket_words, ["basket", "word"])
+    met = _meet_in_baskets(_without(memberships, largest, large_basket), basket_words, "item", large_basket)
+    united = materialize(met.groupBy("item", "word").agg(F.bit_or("bits").alias("united")))
+    large_words = basket_words.where(F.col("basket_size") > large_basket)
+    counted_twice = united.join(largest, "item").join(large_words, ["basket", "word"])
     terms = (
         united.select("item", F.bit_count("united").alias("items"))
         .union(largest.select("item", "basket_size"))
@@ -80,51 +76,6 @@ def neighbour_counts(memberships: DataFrame, large_basket: int = LARGE_BASKET) -
     return terms.groupBy("item").agg((F.sum("items") - 1).alias("neighbour_count"))
 
 
-def shared_basket_pagerank(
-    memberships: DataFrame, steps: int = 20, damping: float = 0.85, members_per_slice: int = MEMBERS_PER_SLICE
-) -> DataFrame:
-    """The PageRank `score` of each `item`, where an edge weighs as many baskets as its two items share.
-
-    The edges are never built. In a step each item pays its score per unit of weight into each of its baskets and
-    then collects what the others paid in, which takes time linear in the memberships. Items without neighbours
-    spread their score over all items; they all have the same score, so one number follows them.
-    """
-    links = {"links": F.count_if(F.col("basket_size") > 1), "weight": F.sum(F.col("basket_size") - 1)}
-    items = materialize(memberships.groupBy("item").agg(*(value.alias(name) for name, value in links.items())))
-    item_count, isolated = items.agg(F.count("*"), F.count_if(F.col("links") == 0)).first()
-    flows = _score_flows(memberships, items.where("links > 0"), members_per_slice)
-
-    base = 1 / max(item_count, 1)
-    scores = items.where("links > 0").select("item", "links", F.lit(base).alias("score"))
-    saved = Iterations("scores")
-    for step in range(1, steps + 1):
-        base = (1 - damping + damping * isolated * base) / max(item_count, 1)
-        collected = _pass_scores(flows, scores, members_per_slice)
-        scores = collected.select("item", "links", (base + damping * F.col("collected")).alias("score"))
-        if step % _STEPS_PER_SAVE == 0:
-            scores = saved.advance(scores)
-    return scores.select("item", "score").union(items.where("links = 0").select("item", F.lit(base)))
-
-
-def _score_flows(memberships: DataFrame, linked_items: DataFrame, members_per_slice: int) -> DataFrame:
-    """The memberships that scores travel along. A private basket per item takes back what it paid itself."""
-    shared = attach_summary(memberships.where("basket_size > 1"), linked_items, "item", "links")
-    private = linked_items.withColumns({"basket": F.col("item"), "basket_size": F.lit(1), "gain": -F.col("links")})
-    flows = shared.withColumn("gain", F.lit(1)).unionByName(private)
-    item_slice = _own_slice("basket", "links", members_per_slice)
-    basket_slice = _own_slice("item", "basket_size", members_per_slice)
-    return materialize(flows.withColumns({"item_slice": item_slice, "basket_slice": basket_slice}))
-
-
-def _pass_scores(flows: DataFrame, scores: DataFrame, members_per_slice: int) -> DataFrame:
-    offers = scores.select("item", _every_slice("links", members_per_slice, "item_slice"), "score")
-    paid = flows.join(offers, ["item", "item_slice"]).groupBy("basket", "basket_size")
-    pots = paid.agg(F.sum(F.col("score") / F.col("weight")).alias("pot"))
-    pots = pots.select("*", _every_slice("basket_size", members_per_slice, "basket_slice"))
-    collected = flows.join(pots, ["basket", "basket_size", "basket_slice"]).groupBy("item", "links")
-    return collected.agg(F.sum(F.col("pot") * F.col("gain")).alias("collected"))
-
-
 def _largest_baskets(memberships: DataFrame, count: int, large_basket: int) -> DataFrame:
     """Each item's memberships in its `count` largest baskets, as far as those are large."""
     position = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("basket_size"), "basket"))
@@ -132,11 +83,15 @@ def _largest_baskets(memberships: DataFrame, count: int, large_basket: int) -> D
     return large.withColumn("position", position).where(F.col("position") <= count).drop("position")
 
 
-def _own_slice(member: str, group_size: str, slice_size: int) -> Column:
-    """The salt of a group's member. A group gets as many salts as its size calls for, so most get one."""
-    return F.pmod(F.xxhash64(member), F.ceil(F.col(group_size) / slice_size)).alias("slice")
+def _without(memberships: DataFrame, held: DataFrame, large_basket: int) -> DataFrame:
+    """The memberships that are not `held`. Only those of large baskets can be, so the others skip the join."""
+    is_large = F.col("basket_size") > large_basket
+    return memberships.where(~is_large).unionByName(
+        memberships.where(is_large).join(held, ["basket", "item"], "left_anti")
+    )
 
 
-def _every_slice(group_size: str, slice_size: int, name: str = "slice") -> Column:
-    """A generator of all salts of a group, for the other side of the join."""
-    return F.explode(F.sequence(F.lit(0), F.ceil(F.col(group_size) / slice_size) - 1)).alias(name)
+def _meet_in_baskets(members: DataFrame, contents: DataFrame, member: str, large_basket: int) -> DataFrame:
+    """Join members with the contents of their baskets, sharing the members of a large basket among many tasks."""
+    salted = members.select("basket", member, own_slice(member, "basket_size", large_basket).alias("slice"))
+    return salted.join(contents.withColumn("slice", every_slice("basket_size", large_basket)), ["basket", "slice"])

@@ -5,8 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Beyond the largest this many groups, none can hold more than a thousandth of the rows.
-BROADCAST_GROUPS = 1_000
+from orderlake.sources.scratch import materialize
+
+# The session setting for the largest table, in uncompressed bytes, that is broadcast whole.
+BROADCAST_LIMIT = "spark.orderlake.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 32 * 2**20
+_HASH_ENTRY_BYTES = 64
+
+# Beyond this many commonest keys, none can hold more than a thousandth of the rows.
+HOT_KEYS = 1_000
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -16,15 +23,33 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def attach_summary(
-    rows: DataFrame, summary: DataFrame, key: str, size: str, broadcast_groups: int = BROADCAST_GROUPS
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is within `BROADCAST_LIMIT`. Its rows are measured, since file sizes hide compression."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
+    row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + _HASH_ENTRY_BYTES
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    weight: str | None = None,
+    hot_keys: int = HOT_KEYS,
 ) -> DataFrame:
-    """Inner-join each row with the one row of `summary` for its key, without sending a hot key to one task.
+    """`join_nulls_equal` with a table that has at most one row per key, without sending a hot key to one task.
 
-    The summaries of the largest groups by the column `size`, a fixed number of rows, are broadcast, so the rows
-    of those groups are not shuffled at all. The remaining groups are small and take an ordinary join.
+    A table that is small enough is broadcast. Of a larger one, only the entries of the `hot_keys` commonest keys
+    are, so their rows are not shuffled at all, and the remaining keys take an ordinary join. `weight` names a
+    column of the table that already tells how common each key is; without it the rows are counted. The table is
+    read more than once, so it should be stored or cheap.
     """
-    largest = summary.orderBy(F.desc(size), key).limit(broadcast_groups)
-    hot = rows.join(F.broadcast(largest), key)
-    rest = rows.join(F.broadcast(largest.select(key)), key, "left_anti").join(summary, key)
-    return hot.unionByName(rest)
+    if fits_broadcast(table):
+        return join_nulls_equal(rows, F.broadcast(table), keys, how)
+    weighted = table if weight else rows.groupBy(*keys).count()
+    hot = F.broadcast(materialize(weighted.orderBy(F.desc(weight or "count")).limit(hot_keys).select(*keys)))
+    hot_entries = materialize(join_nulls_equal(table, hot, keys, "left_semi"))
+    hot_rows, other_rows = (join_nulls_equal(rows, hot, keys, side) for side in ("left_semi", "left_anti"))
+    joined_in_place = join_nulls_equal(hot_rows, F.broadcast(hot_entries), keys, how)
+    return joined_in_place.unionByName(join_nulls_equal(other_rows, table, keys, how))

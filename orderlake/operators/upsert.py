@@ -61,38 +61,56 @@ def merge_rows(stored: DataFrame | None, incoming: DataFrame, rule: MergeRule) -
     return latest_per_key(versions, rule.keys, rule.precedence).drop(INCOMING, *dropped)
 
 
-def prepare_upsert(table: PartitionedTable, incoming: DataFrame, rule: MergeRule) -> PreparedUpsert:
-    """Work out which partitions an upsert touches and what they will hold.
+class Merger:
+    """Upserts into one table by one rule, creating the table if it is absent.
 
-    The search reads only key and partition columns. A key's old partition is touched along with its new one,
-    so a row that moves leaves no copy behind.
+    Repeating an upsert changes no row, so an interrupted one is finished by running it again. The table's schema
+    is read from its files for the first upsert only, which matters to a stream that merges every minute.
     """
-    require_columns(incoming, (*rule.keys, *table.layout))
-    table.recover()
-    if not table.exists():
-        return PreparedUpsert(merge_rows(None, incoming, rule), None)
-
-    stored = table.read()
-    change = _reported_change(table, stored.drop(*rule.transient).schema, incoming.drop(*rule.transient).schema)
-    stored, incoming = change.apply(stored), change.apply(incoming)
-    if change.widens_table:
-        touched = table.partitions() | table.partitions_of(incoming)
-    elif rule.stored_keys_unique:
-        touched = _partitions_of_incoming_keys(table, stored, incoming, rule.keys)
-    else:
-        touched = _partitions_of_contested_keys(table, stored, incoming, rule.keys)
-    log.info("the upsert touches %d partitions of %s", len(touched), table.path)
-    return PreparedUpsert(merge_rows(stored.where(table.within(touched)), incoming, rule), frozenset(touched))
 
+    def __init__(self, table: PartitionedTable, rule: MergeRule):
+        self._table = table
+        self._rule = rule
+        self._schema: StructType | None = None
+
+    def upsert(self, incoming: DataFrame) -> StructType:
+        """Merge the rows into the table and return the table's schema."""
+        return self.write(self.prepare(incoming))
+
+    def prepare(self, incoming: DataFrame) -> PreparedUpsert:
+        """Work out which partitions an upsert touches and what they will hold.
+
+        The search reads only key and partition columns. A key's old partition is touched along with its new one,
+        so a row that moves leaves no copy behind.
+        """
+        table, rule = self._table, self._rule
+        require_columns(incoming, (*rule.keys, *table.layout))
+        table.recover()
+        if not table.exists():
+            return PreparedUpsert(merge_rows(None, incoming, rule), None)
+
+        stored = table.read(self._schema)
+        change = _reported_change(table, stored.drop(*rule.transient).schema, incoming.drop(*rule.transient).schema)
+        stored, incoming = change.apply(stored), change.apply(incoming)
+        if change.widens_table:
+            touched = table.partitions() | table.partitions_of(incoming)
+        elif rule.stored_keys_unique:
+            touched = _partitions_of_incoming_keys(table, stored, incoming, rule.keys)
+        else:
+            touched = _partitions_of_contested_keys(table, stored, incoming, rule.keys)
+        log.info("the upsert touches %d partitions of %s", len(touched), table.path)
+        return PreparedUpsert(merge_rows(stored.where(table.within(touched)), incoming, rule), frozenset(touched))
+
+    def write(self, prepared: PreparedUpsert) -> StructType:
+        """Store a prepared upsert and return the table's schema."""
+        prepared.write(self._table)
+        self._schema = prepared.rows.schema
+        return self._schema
 
-def upsert(table: PartitionedTable, incoming: DataFrame, rule: MergeRule) -> StructType:
-    """Merge `incoming` into the table, creating it if it is absent, and return the table's schema.
 
-    Repeating an upsert changes no row, so an interrupted one is finished by running it again.
-    """
-    prepared = prepare_upsert(table, incoming, rule)
-    prepared.write(table)
-    return prepared.rows.schema
+def upsert(table: PartitionedTable, incoming: DataFrame, rule: MergeRule) -> StructType:
+    """Merge one set of rows into the table, as a `Merger` does, and return the table's schema."""
+    return Merger(table, rule).upsert(incoming)
 
 
 def require_columns(rows: DataFrame, names: tuple[str, ...]) -> None:

@@ -21,13 +21,17 @@ MERGED_BRONZE = f"""
     SELECT * EXCLUDE (record_id)
     FROM (SELECT * FROM bronze_lines UNION ALL BY NAME {sql.bronze_rows("raw_increment")}) {_BRONZE_WINNER}"""
 
-EVOLVED_BRONZE = f"""
+_EVOLVED_DELIVERY = f"""
     WITH old_layout AS (SELECT * REPLACE (postal_code::VARCHAR AS postal_code), NULL::VARCHAR AS state FROM raw_evolved),
     incoming AS (
         SELECT typed.*, nullif(channel, '') AS channel, quantity, discount
-        FROM ({sql.bronze_rows("old_layout")}) typed JOIN raw_evolved USING (record_id))
+        FROM ({sql.bronze_rows("old_layout")}) typed JOIN raw_evolved USING (record_id))"""
+
+EVOLVED_BRONZE = f"""{_EVOLVED_DELIVERY}
     SELECT * EXCLUDE (record_id) FROM (FROM bronze_lines UNION ALL BY NAME FROM incoming) {_BRONZE_WINNER}"""
 
+BRONZE_WITH_INFERRED_TYPES = f"{_EVOLVED_DELIVERY} SELECT * EXCLUDE (record_id, state) FROM incoming {_BRONZE_WINNER}"
+
 RELOADED_DAYS = f"""
     WITH sides AS (
         SELECT *, false AS replaced FROM bronze_lines

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,7 @@ class Export:
     row_count: int
     file_count: int
     size_bytes: int
+    preview: list[Row]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The exported rows with their original types."""
@@ -45,8 +46,8 @@ def export_csv(
     """
     counted = Observation()
     try:
-        if preview_rows and log.isEnabledFor(logging.INFO):
-            log.info("first rows for %s:\n%s", path, "\n".join(str(row.asDict()) for row in rows.take(preview_rows)))
+        preview = rows.take(preview_rows)
+        log.info("first %d rows for %s:%s", len(preview), path, "".join(f"\n{row.asDict()}" for row in preview))
         write_csv(rows.observe(counted, F.count("*").alias("rows")), path, dialect, single_file)
         sizes = Folder(rows.sparkSession, path).file_sizes()
         if not sizes:
@@ -54,7 +55,7 @@ def export_csv(
     except Exception:
         log.exception("the export to %s failed", path)
         raise
-    export = Export(path, rows.schema, dialect, counted.get["rows"], len(sizes), sum(sizes))
+    export = Export(path, rows.schema, dialect, counted.get["rows"], len(sizes), sum(sizes), preview)
     log.info("exported %d rows of %d columns: %s", export.row_count, len(rows.columns), ", ".join(rows.columns))
     log.info("%s holds %d bytes in %d files", path, export.size_bytes, export.file_count)
     return export

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import run_stamp
 from orderlake.functions.text import empty_as_null, name_pieces
-from orderlake.operators.joins import join_nulls_equal
+from orderlake.operators.joins import join_nulls_equal, lookup
 from orderlake.operators.latest import latest_per_key
 from orderlake.operators.recency import RecencyWindows, distinct_by_recency
 from orderlake.operators.upsert import INCOMING, MergeRule, upsert
@@ -74,7 +74,7 @@ def refresh_customers(
     line away from a customer, publish the dataset anew instead.
     """
     affected = materialize(new_lines.select("customer_id").distinct())
-    after = customer_orders(join_nulls_equal(lines, affected, ["customer_id"], "left_semi"), windows)
+    after = customer_orders(lookup(lines, affected, ["customer_id"], "left_semi"), windows)
     counts = F.array(*windows.columns("orders"))
     gold.recover()
     before = gold.read().select(*CUSTOMER_KEY, counts.alias("before"))

@@ -4,6 +4,7 @@ Each function restores the layers it needs in a fresh scratch folder, runs the j
 stored. The snapshots are only read.
 """
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,13 @@ def schema_evolution_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_into_bronze(bronze.table, read_snapshot(spark, data_dir, "raw_evolved")).read()
 
 
+def inferred_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after ingesting `raw_evolved` as CSV files, with the types of its undeclared columns inferred."""
+    lake = scratch_lake(spark)
+    write_csv(read_snapshot(spark, data_dir, "raw_evolved"), lake.paths["raw"])
+    return ingest_delivery(lake.table(spark, "bronze"), lake.paths["raw"], replace(lake.csv, infer_types=True)).read()
+
+
 def partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and keys of each bronze day after reloading the days that `raw_increment` contains."""
     bronze = restore_layer(spark, data_dir, scratch_lake(spark), "bronze")

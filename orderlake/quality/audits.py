@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import DAY_FIRST, ISO_DATE, date_shape, parse_date
 from orderlake.functions.numbers import finite, is_finite, parse_amount
 from orderlake.functions.text import SEPARATORS, TRIMMED_FIELDS, matches, standardised
-from orderlake.operators.joins import attach_summary
+from orderlake.operators.joins import lookup
 from orderlake.operators.ordered import exact_quantiles
 from orderlake.schema import DATE_FIELDS
 from orderlake.sources.scratch import materialize
@@ -92,5 +92,5 @@ def amounts_far_above_median(lines: DataFrame, factor: float = 20, min_lines: in
     limit = factor * F.col("median_sales")
     products = exact_quantiles(priced, ["product_id"], "sales", shares)
     suspects = materialize(products.where((F.col("value_count") >= min_lines) & (F.col("max_sales") > limit)))
-    outliers = attach_summary(priced, suspects, "product_id", "value_count").where(sales > limit)
+    outliers = lookup(priced, suspects, ["product_id"]).where(sales > limit)
     return outliers.select(*priced.columns, "median_sales", (sales / F.col("median_sales")).alias("ratio"))

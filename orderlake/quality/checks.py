@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
+from orderlake.functions.aggregates import total
 from orderlake.functions.text import matches
 from orderlake.schema import CRITICAL_FIELDS, DATE_FIELDS, ID_FIELDS, LINE_KEY
 
@@ -82,8 +83,8 @@ def gold_report(dataset: DataFrame, layer: str, key: str) -> DataFrame:
         if name in dataset.columns:
             has_null_id |= F.col(name).isNull()
     per_key = dataset.groupBy(key).agg(F.count("*").alias("rows"), F.count_if(has_null_id).alias("null_rows"))
-    checks = [Check("duplicate_key", key, F.count_if(F.col("rows") > 1)), Check("null_key", key, _total("null_rows"))]
-    return run_checks(per_key, layer, checks, total_rows=_total("rows"))
+    checks = [Check("duplicate_key", key, F.count_if(F.col("rows") > 1)), Check("null_key", key, total("null_rows"))]
+    return run_checks(per_key, layer, checks, total_rows=total("rows"))
 
 
 def run_checks(rows: DataFrame, layer: str, checks: Sequence[Check], total_rows: Column | None = None) -> DataFrame:
@@ -109,7 +110,3 @@ def log_report(report: DataFrame) -> list[Row]:
 
 def _null_key(name: str) -> Check:
     return Check("null_key", name, F.count_if(F.col(name).isNull()))
-
-
-def _total(name: str) -> Column:
-    return F.coalesce(F.sum(name), F.lit(0))

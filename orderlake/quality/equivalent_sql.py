@@ -226,3 +226,84 @@ PARTITION_IMPACT = f"""
            CASE WHEN rows_before = 0 THEN 'new' WHEN rows_after = 0 THEN 'emptied'
                 WHEN rows_removed + rows_added > 0 THEN 'changed' ELSE 'untouched' END AS status
     FROM effects GROUP BY 1"""
+
+_SALES_RULES = [
+    ("missing_key", "order_id", "(SELECT count(*) FROM (FROM orders EXCEPT SELECT order_id FROM gold_sales))"),
+    ("unknown_key", "order_id", "(SELECT count(*) FROM (SELECT order_id FROM gold_sales EXCEPT FROM orders))"),
+    (
+        "wrong_partition",
+        "order_date",
+        """count(*) FILTER ([order_year, order_month, order_day]
+            IS DISTINCT FROM [year(order_date), month(order_date), day(order_date)])""",
+    ),
+    ("ship_before_order", "ship_date", "count(*) FILTER (ship_date < order_date)"),
+]
+
+_CUSTOMER_RULES = [
+    ("windows_not_nested", "customer_id", "count(*) FILTER (NOT nested)"),
+    ("orders_lost", "orders_all_time", "count(*) FILTER (published < placed)"),
+    ("orders_counted_twice", "orders_all_time", "count(*) FILTER (published > placed)"),
+]
+
+GOLD_CONSISTENCY = f"""
+    WITH gold_sales AS ({ORDER_SALES}), orders AS (SELECT order_id FROM silver_lines),
+    accounts AS (
+        SELECT sum(orders_all_time) AS published,
+               bool_and(orders_last_month <= orders_last_6_months AND orders_last_6_months <= orders_last_12_months
+                        AND orders_last_12_months <= orders_all_time) AS nested,
+               (SELECT count(DISTINCT order_id) FROM silver_lines s
+                WHERE s.customer_id IS NOT DISTINCT FROM g.customer_id) AS placed
+        FROM ({CUSTOMER_ORDERS}) g GROUP BY customer_id)
+    {_report("gold_sales", "gold_sales", _SALES_RULES)}
+    UNION ALL {_report("gold_customers", "accounts", _CUSTOMER_RULES)}"""
+
+_UP_TO_REFERENCE = "(SELECT * REPLACE (if(order_date <= '2018-12-30', order_date, NULL) AS order_date) FROM silver_lines)"
+
+FUTURE_ORDER_COUNTS = f"""
+    SELECT customer_id, customer_first_name, customer_last_name, segment, country,
+           {", ".join(f"sum(side * orders_{name})::BIGINT AS future_{name}" for name in sql.WINDOW_STARTS)}
+    FROM (SELECT *, 1 AS side FROM ({CUSTOMER_ORDERS})
+          UNION ALL SELECT *, -1 FROM ({sql.gold_customers(_UP_TO_REFERENCE)}))
+    GROUP BY ALL HAVING future_last_month > 0"""
+
+RECOVERED_ORDER_DATES = rf"""
+    WITH records AS (
+        SELECT *, {_ORDER_DATE} AS parsed,
+               regexp_extract(order_date, '^\s*(\d\d?/\d\d?/\d{{4}}|\d{{4}}-\d\d-\d\d)([ T]\d\d?:\d\d(:\d\d)?)?\s*$', 1)
+                   AS day_text
+        FROM raw_lines),
+    order_days AS (
+        SELECT order_id, parsed AS usual FROM records WHERE parsed IS NOT NULL AND trim(order_id, ' ') <> '' GROUP BY 1, 2
+        QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY count(*) DESC, parsed) = 1),
+    undated AS (
+        SELECT *, try_strptime(day_text, ['%d/%m/%Y', '%Y-%m-%d'])::DATE AS any_year,
+               if(year(any_year) > 0, any_year, NULL) AS reread
+        FROM records WHERE parsed IS NULL)
+    SELECT record_id, row_id, order_id, order_date, coalesce(reread, usual) AS recovered_date,
+           CASE WHEN reread IS NOT NULL THEN 'other_format' WHEN usual IS NOT NULL THEN 'same_order' END AS method
+    FROM undated LEFT JOIN order_days USING (order_id)"""
+
+SPELLING_VARIANTS = r"""
+    WITH spellings AS (
+        SELECT column_name, spelling, count(*) AS line_count,
+               trim(regexp_replace(lower(spelling), '[\t-\r\pZ]+', ' ', 'g'), ' ') AS folded
+        FROM (UNPIVOT (SELECT ship_mode, segment, country, state, city, category, sub_category FROM silver_lines)
+              ON COLUMNS(*) INTO NAME column_name VALUE spelling)
+        GROUP BY 1, 2)
+    SELECT column_name, spelling, line_count,
+           first_value(spelling) OVER (PARTITION BY column_name, folded ORDER BY line_count DESC, spelling) AS standard
+    FROM spellings WHERE folded <> '' QUALIFY spelling <> standard"""
+
+PADDED_POSTAL_CODES = """
+    WITH codes AS (
+        SELECT country, city, postal_code, count(*) AS line_count FROM silver_lines
+        WHERE trim(country, ' ') <> '' AND regexp_full_match(postal_code, '[0-9]+') GROUP BY ALL),
+    widths AS (
+        SELECT country, length(postal_code)::INT AS width FROM codes GROUP BY 1, 2
+        QUALIFY row_number() OVER (PARTITION BY country ORDER BY sum(line_count) DESC, width) = 1),
+    padded AS (
+        SELECT codes.*, lpad(postal_code, width, '0') AS repaired_code
+        FROM codes JOIN widths USING (country) WHERE length(postal_code) < width)
+    SELECT *, EXISTS (FROM codes c WHERE c.country = p.country AND c.city IS NOT DISTINCT FROM p.city
+                      AND c.postal_code = p.repaired_code) AS seen_in_city
+    FROM padded p"""

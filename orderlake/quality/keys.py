@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import finite, parse_amount, revenue
-from orderlake.operators.joins import attach_summary, join_nulls_equal
+from orderlake.operators.joins import lookup
 from orderlake.operators.ordered import with_previous
 from orderlake.schema import LINE_KEY, LINE_VALUES
 from orderlake.sources.scratch import materialize
@@ -18,8 +18,8 @@ def repeated_keys(lines: DataFrame) -> DataFrame:
     One version means harmless copies; several days mean a stale copy in another partition. Null counts as a value.
     Repeated keys are found from the key column alone, so only their rows are compared field by field.
     """
-    repeated = materialize(lines.groupBy(LINE_KEY).count().where("count > 1").select(LINE_KEY))
-    versions = join_nulls_equal(lines, repeated, [LINE_KEY], "left_semi").groupBy(LINE_KEY, *LINE_VALUES)
+    repeated = materialize(lines.groupBy(LINE_KEY).count().where("count > 1"))
+    versions = lookup(lines, repeated, [LINE_KEY], "left_semi", weight="count").groupBy(LINE_KEY, *LINE_VALUES)
     stamp = F.col("execution_datetime")
     return (
         versions.agg(F.count("*").alias("rows"), F.min(stamp).alias("first"), F.max(stamp).alias("last"))
@@ -37,12 +37,12 @@ def repeated_keys(lines: DataFrame) -> DataFrame:
 
 def key_gaps(lines: DataFrame) -> DataFrame:
     """Every run of line numbers that is absent between the least and the greatest row_id."""
-    key, previous = F.col(LINE_KEY), F.col("previous")
-    neighbours = with_previous(lines.select(key).where(key.isNotNull()).distinct(), LINE_KEY, "previous")
-    return neighbours.where(previous + 1 < key).select(
+    first, previous = F.col("first"), F.col("previous")
+    runs = with_previous(_present_runs(lines), "last", "previous")
+    return runs.where(previous + 1 < first).select(
         (previous + 1).alias("gap_start"),
-        (key - 1).alias("gap_end"),
-        F.try_subtract(key - 1, previous).alias("missing_ids"),
+        (first - 1).alias("gap_end"),
+        F.try_subtract(first - 1, previous).alias("missing_ids"),
     )
 
 
@@ -52,10 +52,10 @@ def order_conflicts(lines: DataFrame) -> DataFrame:
     Orders with a single combination of these fields, nearly all, are dropped before the fields are taken apart.
     """
     headers = materialize(lines.where(F.col("order_id").isNotNull()).groupBy("order_id", *ORDER_LEVEL_FIELDS).count())
-    disputed = headers.groupBy("order_id").agg(F.count("*").alias("headers")).where("headers > 1")
+    disputed = materialize(headers.groupBy("order_id").agg(F.count("*").alias("headers")).where("headers > 1"))
     as_text = [F.col(name).cast("string").alias(name) for name in ORDER_LEVEL_FIELDS]
     return (
-        attach_summary(headers, disputed, "order_id", "headers")
+        lookup(headers, disputed, ["order_id"], "left_semi", weight="headers")
         .unpivot(["order_id", "count"], as_text, "column_name", "value")
         .groupBy("order_id", "column_name", "value")
         .agg(F.sum("count").alias("lines"))
@@ -96,3 +96,21 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         revenue("bronze.amount").alias("bronze_sales"),
         revenue("silver.amount").alias("silver_sales"),
     )
+
+
+def _present_runs(lines: DataFrame) -> DataFrame:
+    """The row_ids as runs from `first` to `last`, each within one block of 64 numbers.
+
+    A block is one word of bits, so dense line numbers shrink up to 64 times before the shuffle.
+    """
+    key, bits = F.col(LINE_KEY), F.col("bits")
+    bit = F.expr(f"shiftleft(1L, CAST({LINE_KEY} & 63 AS INT))")
+    blocks = lines.where(key.isNotNull()).groupBy(key.bitwiseAND(-64).alias("block")).agg(F.bit_or(bit).alias("bits"))
+
+    def numbers_without(neighbours: Column) -> Column:
+        edges = bits.bitwiseAND(F.bitwise_not(neighbours))
+        places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(edges, place) == 1)
+        return F.transform(places, lambda place: F.col("block") + place)
+
+    firsts, lasts = numbers_without(F.shiftleft(bits, 1)), numbers_without(F.shiftrightunsigned(bits, 1))
+    return blocks.select(F.inline(F.arrays_zip(firsts, lasts))).toDF("first", "last")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.reshape import named_rows
 from orderlake.functions.text import empty_as_null, names_where
-from orderlake.operators.joins import join_nulls_equal
+from orderlake.operators.joins import join_nulls_equal, lookup
 from orderlake.operators.latest import latest_per_key
 from orderlake.plans.bronze import bronze_rows
 from orderlake.schema import DATE_FIELDS, LINE_KEY, LINE_VALUES
@@ -22,9 +22,10 @@ def change_feed(bronze: DataFrame, records: DataFrame) -> DataFrame:
     delivered = bronze_rows(records).select(LINE_KEY, "record_id", _STAMP, *LINE_VALUES)
     incoming = materialize(latest_per_key(delivered, [LINE_KEY], [_STAMP, "record_id"]))
     candidates = bronze.select(LINE_KEY, _STAMP, *LINE_VALUES)
-    candidates = join_nulls_equal(candidates, incoming.select(LINE_KEY), [LINE_KEY], "left_semi")
+    candidates = lookup(candidates, incoming.select(LINE_KEY), [LINE_KEY], "left_semi")
     comparable = [name if name in DATE_FIELDS else empty_as_null(F.col(name)).alias(name) for name in LINE_VALUES]
-    stored = latest_per_key(candidates, [LINE_KEY], [_STAMP]).select(LINE_KEY, F.struct(_STAMP, *comparable).alias("old"))
+    stored = latest_per_key(candidates, [LINE_KEY], [_STAMP])
+    stored = stored.select(LINE_KEY, F.struct(_STAMP, *comparable).alias("old"))
 
     old = F.col("old")
     differences = names_where({name: ~old[name].eqNullSafe(F.col(name)) for name in LINE_VALUES})

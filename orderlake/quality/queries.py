@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.plans.gold import customer_orders, order_sales
-from orderlake.quality import audits, checks, keys, loads, merge_preview
+from orderlake.quality import audits, checks, corrections, keys, loads, merge_preview, published
 from orderlake.quality.quarantine import quarantine_lines
 from orderlake.schema import DATE_FIELDS, ID_FIELDS, LINE_KEY
 from orderlake.sources.datasets import read_snapshot, write_dataset
@@ -62,8 +62,8 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of line numbers that reached neither `bronze_lines` nor `silver_lines`."""
-    bronze, silver = (read_snapshot(spark, data_dir, name).select(LINE_KEY) for name in ("bronze_lines", "silver_lines"))
-    return keys.key_gaps(bronze.union(silver))
+    bronze, silver = (read_snapshot(spark, data_dir, name) for name in ("bronze_lines", "silver_lines"))
+    return keys.key_gaps(bronze.select(LINE_KEY).union(silver.select(LINE_KEY)))
 
 
 def order_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +115,32 @@ def merge_partition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_preview.partition_impact(bronze, records)
 
 
+def gold_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether both gold datasets obey the business rules and agree with the `silver_lines` they were built from."""
+    lines = read_snapshot(spark, data_dir, "silver_lines")
+    return _logged(published.consistency_report(lines, order_sales(lines), customer_orders(lines)))
+
+
+def future_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold customer rows whose trailing counts include orders of `silver_lines` after the reference date."""
+    return published.future_order_counts(read_snapshot(spark, data_dir, "silver_lines"))
+
+
+def order_date_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proposed order date for each record of `raw_lines` that bronze stores without one."""
+    return corrections.recovered_order_dates(read_snapshot(spark, data_dir, "raw_lines"))
+
+
+def spelling_variant_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings in `silver_lines` that differ from a commoner one only in case and blanks."""
+    return corrections.spelling_variants(read_snapshot(spark, data_dir, "silver_lines"))
+
+
+def postal_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postal codes of `silver_lines` that have lost leading zeros, with those restored."""
+    return corrections.padded_postal_codes(read_snapshot(spark, data_dir, "silver_lines"))
+
+
 def _logged(report: DataFrame) -> DataFrame:
     """Store the report, so that logging it and returning it take one pass over the data."""
     stored = materialize(report)

@@ -1,10 +1,11 @@
 """Delivered CSV files of order lines."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from orderlake.functions.dates import DAY_FIRST
 from orderlake.functions.names import snake_case_header
@@ -26,13 +27,15 @@ class DeliveryFormat:
     """How a sender writes its files. Quotes inside a quoted field are doubled.
 
     `multi_line` allows line breaks inside quoted fields, at the price that each file is read by one task.
-    `infer_types` costs an extra pass and gives undeclared columns a type other than text.
+    `infer_types` costs an extra pass and gives undeclared columns a type other than text. `column_types` declares
+    further columns or overrides a declared one, by snake-case name and SQL type, as in `{"quantity": "int"}`.
     """
 
     delimiter: str = ","
     date_format: str = DAY_FIRST
     multi_line: bool = False
     infer_types: bool = False
+    column_types: Mapping[str, str] = field(default_factory=dict)
 
     def reader_options(self) -> dict[str, str | bool]:
         """The options of Spark's CSV reader for this format."""
@@ -42,8 +45,9 @@ class DeliveryFormat:
 def delivery_schema(spark: SparkSession, path: str, csv: DeliveryFormat = DeliveryFormat()) -> StructType:
     """The schema of the files at `path`: the header's own names with the declared types."""
     found = spark.read.options(**csv.reader_options(), inferSchema=csv.infer_types).csv(path).schema
+    declared = {**DECLARED_TYPES, **{name: DataType.fromDDL(kind) for name, kind in csv.column_types.items()}}
     names = snake_case_header(found.names)
-    return StructType([StructField(f.name, DECLARED_TYPES.get(name, f.dataType)) for f, name in zip(found, names)])
+    return StructType([StructField(f.name, declared.get(name, f.dataType)) for f, name in zip(found, names)])
 
 
 def read_delivery(spark: SparkSession, path: str, csv: DeliveryFormat = DeliveryFormat()) -> DataFrame:

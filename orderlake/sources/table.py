@@ -39,6 +39,9 @@ _PUBLISHED = "published.json"
 # A small write into many partitions spends its time creating files, so it is still worth spreading over all cores.
 _WRITE_CONF = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
+# Hadoop's local file system without its `.crc` side files. Other file systems ignore these options.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class UnfinishedRewriteError(RuntimeError):
     """The table is between two states, because a rewrite is running or was interrupted."""
@@ -46,12 +49,16 @@ class UnfinishedRewriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A snappy Parquet table at `path`, partitioned as `layout` says."""
+    """A snappy Parquet table at `path`, partitioned as `layout` says.
+
+    `success_markers` asks for a `_SUCCESS` file, and `checksum_files` for a `.crc` beside each file on a local disk.
+    """
 
     spark: SparkSession
     path: str
     layout: Layout
     success_markers: bool = True
+    checksum_files: bool = False
 
     def exists(self) -> bool:
         """Whether the path holds data. A failure to find out is raised, never taken for an absent table."""
@@ -171,5 +178,5 @@ class PartitionedTable:
         self._writer(self.spark.range(0).select(*columns)).mode("overwrite").parquet(self._folder.child(folder))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.option("compression", "snappy")
+        writer = rows.write.options(compression="snappy", **({} if self.checksum_files else _NO_CHECKSUM_FILES))
         return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", self.success_markers)

@@ -7,12 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions.dates import DAY_FIRST, day_parts
 from orderlake.operators.joins import join_nulls_equal
 from orderlake.operators.recency import RecencyWindows
-from orderlake.operators.upsert import MergeRule, upsert
+from orderlake.operators.upsert import Merger, MergeRule
 from orderlake.plans.bronze import bronze_rows
 from orderlake.plans.gold import CUSTOMER_KEY, ORDER_FIELDS, SALES_COLUMNS, with_customer_key
 from orderlake.plans.silver import clean_lines, tie_breakers
 from orderlake.quality.checks import bronze_report, log_report, silver_report
 from orderlake.schema import LINE_KEY
+from orderlake.sources.scratch import cached
 from orderlake.sources.table import PartitionedTable
 from orderlake.streaming.runner import Progress, first_met_now, start_stream, with_batch_time
 
@@ -25,12 +26,12 @@ def start_bronze(
     A `record_id` is stored with its line, so that an earlier record of the same load loses even if it comes later.
     """
     arrival = ("record_id",) if "record_id" in records.columns else ()
-    rule = MergeRule((LINE_KEY,), ("execution_datetime", *arrival), stored_keys_unique=True)
+    merger = Merger(bronze, MergeRule((LINE_KEY,), ("execution_datetime", *arrival), stored_keys_unique=True))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         rows = bronze_rows(batch, date_format=date_format)
         log_report(bronze_report(rows))
-        upsert(bronze, rows, rule)
+        merger.upsert(rows)
 
     return start_stream(records, merge, progress)
 
@@ -41,11 +42,12 @@ def start_silver(bronze_lines: DataFrame, silver: PartitionedTable, progress: Pr
     Lines keep their bronze stamp, which is what lets a late old version lose.
     """
     lines = clean_lines(bronze_lines)
-    rule = MergeRule((LINE_KEY,), ("execution_datetime", *tie_breakers(lines)), stored_keys_unique=True)
+    precedence = ("execution_datetime", *tie_breakers(lines))
+    merger = Merger(silver, MergeRule((LINE_KEY,), precedence, stored_keys_unique=True))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         log_report(silver_report(batch))
-        upsert(silver, batch, rule)
+        merger.upsert(batch)
 
     return start_stream(lines, merge, progress)
 
@@ -54,8 +56,8 @@ def start_gold_sales(silver_lines: DataFrame, gold: PartitionedTable, progress:
     """Keep one row per order, taken from its most recently stored line, whose stamp is `last_updated`."""
     last_updated = F.col("execution_datetime").alias("last_updated")
     orders = silver_lines.withColumns(day_parts()).select(*SALES_COLUMNS, last_updated)
-    rule = MergeRule(("order_id",), ("last_updated", *ORDER_FIELDS), stored_keys_unique=True)
-    return start_stream(orders, lambda batch, _batch_id: upsert(gold, batch, rule), progress)
+    merger = Merger(gold, MergeRule(("order_id",), ("last_updated", *ORDER_FIELDS), stored_keys_unique=True))
+    return start_stream(orders, lambda batch, _batch_id: merger.upsert(batch), progress)
 
 
 def start_gold_customers(
@@ -71,6 +73,7 @@ def start_gold_customers(
     inside = windows.membership(F.col("order_date"), "orders")
     entered = [first_met_now(test & F.col("order_id").isNotNull()).alias(name) for name, test in inside.items()]
     orders = with_batch_time(with_customer_key(silver_lines)).groupBy(*CUSTOMER_KEY, "order_id").agg(*entered)
+    merger = Merger(gold, MergeRule(CUSTOMER_KEY, ("batch_id",), stored_keys_unique=True))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         totals = batch.groupBy(*CUSTOMER_KEY).agg(*(F.count_if(F.col(name)).alias(name) for name in counts))
@@ -83,7 +86,7 @@ def start_gold_customers(
                 .withColumns({name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in counts})
                 .drop("stored")
             )
-        totals = totals.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        upsert(gold, totals, MergeRule(CUSTOMER_KEY, ("batch_id",), stored_keys_unique=True))
+        with cached(totals.withColumn("batch_id", F.lit(batch_id).cast("bigint"))) as changed:
+            merger.upsert(changed)
 
     return start_stream(orders, add, progress, mode="update")

@@ -7,7 +7,7 @@ from pyspark.sql.types import IntegerType, LongType
 
 from orderlake.functions.dates import parse_date
 from orderlake.functions.numbers import finite, parse_amount, revenue
-from orderlake.operators.upsert import INCOMING, MergeRule, PreparedUpsert, prepare_upsert, upsert
+from orderlake.operators.upsert import INCOMING, Merger, MergeRule, PreparedUpsert
 from orderlake.quality.checks import has_non_positive_sales, ships_before_order
 from orderlake.schema import ARRIVAL_ORDER, ID_FIELDS, LINE_FIELDS, LINE_KEY
 from orderlake.sources.table import Layout, PartitionedTable
@@ -49,16 +49,16 @@ def start_daily_sales(
         .withColumn("sales", parse_amount(F.col("sales")))
         .withColumns({"sales": finite("sales"), "order_year": F.year(day), "order_month": F.month(day)})
     )
-    rule = MergeRule((LINE_KEY,), ARRIVAL_ORDER, stored_keys_unique=True)
+    merger = Merger(current_lines, MergeRule((LINE_KEY,), ARRIVAL_ORDER, stored_keys_unique=True))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        merged = prepare_upsert(current_lines, batch, rule)
+        merged = merger.prepare(batch)
         days = merged.rows.groupBy(*totals.layout, day).agg(
             F.count("*").alias("line_count"), F.count("sales").alias("priced_lines"), revenue().alias("revenue")
         )
         totals.recover()
         PreparedUpsert(days, merged.partitions).write(totals)
-        merged.write(current_lines)
+        merger.write(merged)
 
     return start_stream(versions, merge, progress)
 
@@ -80,5 +80,5 @@ def start_quality_windows(
     start, end = F.col("window.start"), F.col("window.end")
     windows = counts.select(start.alias("window_start"), end.alias("window_end"), *counts.columns[1:])
     windows = windows.withColumn("window_year", F.year("window_start"))
-    rule = MergeRule(("window_year", "window_start"), (INCOMING,), stored_keys_unique=True)
-    return start_stream(windows, lambda batch, _batch_id: upsert(metrics, batch, rule), progress, mode="update")
+    merger = Merger(metrics, MergeRule(("window_year", "window_start"), (INCOMING,), stored_keys_unique=True))
+    return start_stream(windows, lambda batch, _batch_id: merger.upsert(batch), progress, mode="update")

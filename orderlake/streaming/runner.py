@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderlake.session import conf_defaults
+from orderlake.sources.scratch import cached
 
 # State that is never evicted outgrows the heap, so it is kept on disk unless the session says otherwise.
 _STATE_CONF = {
@@ -47,12 +48,8 @@ def start_stream(
     """
 
     def write_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.count()
+        with cached(batch):
             write_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", progress.checkpoint_path)
