@@ -25,7 +25,7 @@ _MARKET_LEVELS = {
 
 
 def dated_orders(lines: DataFrame) -> DataFrame:
-    """One row per customer_id and order_id, dated by its earliest line. Lines that lack any of the three are ignored."""
+    """One row per customer_id and order_id, dated by its earliest line. Lines without all three are ignored."""
     complete = lines.dropna(subset=["customer_id", "order_id", "order_date"])
     return complete.groupBy("customer_id", "order_id").agg(F.min("order_date").alias("order_date"))
 
@@ -96,7 +96,7 @@ def master_records(lines: DataFrame) -> DataFrame:
 
 
 def split_names(lines: DataFrame) -> DataFrame:
-    """Every distinct customer name as gold splits it, with the text that the split loses and its number of customers."""
+    """Every distinct customer name as gold splits it, with the text that is lost and its number of customers."""
     first, last, rest = name_pieces("customer_name")
     pieces = first.alias("customer_first_name"), last.alias("customer_last_name"), rest.alias("lost_text")
     names = lines.groupBy("customer_name").agg(F.count_distinct("customer_id").alias("customer_count"))
@@ -145,9 +145,8 @@ def rfm_scores(lines: DataFrame, reference_date: date = REFERENCE_DATE, grades:
     shares = {f"cut_{grade}": Fraction(grade, grades) for grade in range(1, grades)}
     quantiles = exact_quantiles(values, ["score"], "merit", shares).collect()
     cuts = {row.score: [row[name] for name in shares] for row in quantiles}
-    return customers.withColumns(
-        {name: sum(((merit > cut).cast("int") for cut in cuts.get(name, ())), F.lit(1)) for name, merit in merits.items()}
-    )
+    passed = {name: [(merit > cut).cast("int") for cut in cuts.get(name, ())] for name, merit in merits.items()}
+    return customers.withColumns({name: sum(passed[name], F.lit(1)) for name in merits})
 
 
 def cohorts(lines: DataFrame) -> DataFrame:

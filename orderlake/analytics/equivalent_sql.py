@@ -1,6 +1,7 @@
 """What the reports must return, in DuckDB SQL over `silver_lines`. Estimates are held against the exact figures."""
 
 from orderlake.functions import equivalent_sql as sql
+from orderlake.schema import LAYER_COLUMNS
 
 _ORDERS = """
     SELECT customer_id, order_id, min(order_date) AS ordered FROM silver_lines
@@ -227,7 +228,16 @@ HOT_KEYS = " UNION ALL ".join(
 )
 
 EXACT_CUSTOMER_RECENCY = f"""
-    SELECT customer_id, count(*) AS line_count, {sql.window_counts("order_id", "orders")} FROM silver_lines GROUP BY 1"""
+    SELECT customer_id, count(*) AS line_count, {sql.window_counts("order_id", "orders")}
+    FROM silver_lines GROUP BY 1"""
+
+EXACT_CARDINALITY = " UNION ALL ".join(
+    f"SELECT '{name}', count({name}), count(DISTINCT {name}) FROM silver_lines" for name in LAYER_COLUMNS
+)
+
+SORTED_AMOUNTS = """
+    SELECT category, year(order_date) AS order_year, list(sales ORDER BY sales) AS amounts
+    FROM silver_lines WHERE isfinite(sales) GROUP BY 1, 2"""
 
 EXACT_ACTIVE_CUSTOMERS = """
     SELECT segment, reference_date,

@@ -33,7 +33,8 @@ def run_command(spark: SparkSession, config: LakeConfig, options: argparse.Names
 def stream_command(spark: SparkSession, config: LakeConfig, options: argparse.Namespace) -> None:
     """Merge the CSV files that land in the raw folder into bronze, each file once."""
     raw = layer_path(config.paths, "raw")
-    records = stream_deliveries(spark, raw, delivery_schema(spark, raw, config.csv), config.csv, options.files_per_batch)
+    schema = delivery_schema(spark, raw, config.csv)
+    records = stream_deliveries(spark, raw, schema, config.csv, options.files_per_batch)
     progress = Progress(options.progress, options.interval)
     start_bronze(records, config.table(spark, "bronze"), progress, config.csv.date_format).awaitTermination()
 

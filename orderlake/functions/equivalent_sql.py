@@ -24,7 +24,8 @@ def day_first_date(text: str) -> str:
 def amount(text: str) -> str:
     """The number, NaN or infinity that the text spells, else null."""
     bare = rf"regexp_replace({text}, '^[ \t-\r]+|[ \t-\r]+$', '', 'g')"
-    return f"CASE WHEN regexp_full_match({bare}, '(?i){NUMBER}|nan|[+-]?inf(inity)?') THEN try_cast({bare} AS DOUBLE) END"
+    readable = f"regexp_full_match({bare}, '(?i){NUMBER}|nan|[+-]?inf(inity)?')"
+    return f"CASE WHEN {readable} THEN try_cast({bare} AS DOUBLE) END"
 
 
 def finite(number: str) -> str:
@@ -40,7 +41,7 @@ def revenue(number: str = "sales") -> str:
 def standardised(name: str) -> str:
     """A text column as silver stores it."""
     text = f"trim({name}, ' ')" if name in _TRIMMED else name
-    text = f"upper(replace({text}, 'ß', 'SS'))" if name == "country" else text
+    text = _upper_case(text) if name == "country" else text
     return rf"regexp_replace({text}, '[,\t\r\n]', ' ', 'g')"
 
 
@@ -82,4 +83,11 @@ def gold_customers(lines: str) -> str:
         FROM {lines} GROUP BY 1, 2, 3, 4, 5"""
 
 
+def _upper_case(text: str) -> str:
+    """DuckDB maps one letter to one, so the sharp s and the Latin ligatures are spelled out first."""
+    for letter in "ßﬀﬁﬂﬃﬄﬅﬆ":
+        text = f"replace({text}, '{letter}', '{letter.upper()}')"
+    return f"upper({text})"
+
+
 NEWEST_LINE_FIRST = greatest_first(("execution_datetime", *LINE_VALUES, *DAY_PARTS))

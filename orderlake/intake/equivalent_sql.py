@@ -91,7 +91,8 @@ COLUMN_TYPES = rf"""{_PARSED},
            CASE WHEN bool_and({_integer("v", "INT")} IS NOT NULL) THEN 'int'
                 WHEN bool_and({_integer("v", "BIGINT")} IS NOT NULL) THEN 'bigint'
                 WHEN bool_and(regexp_full_match(v, '{sql.NUMBER}|NaN')) THEN 'double'
-                WHEN bool_and(regexp_full_match(v, '\d\d\d\d-\d\d-\d\d') AND try_cast(v AS DATE) IS NOT NULL) THEN 'date'
+                WHEN bool_and(regexp_full_match(v, '\d\d\d\d-\d\d-\d\d') AND try_cast(v AS DATE) IS NOT NULL)
+                    THEN 'date'
                 WHEN bool_and(lower(v) IN ('true', 'false')) THEN 'boolean' ELSE 'string' END AS inferred_type,
            count(v) AS value_count
     FROM columns LEFT JOIN (FROM cells WHERE v <> '') USING (file_id, column_position) GROUP BY 1, 2, 3"""

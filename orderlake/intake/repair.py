@@ -86,7 +86,8 @@ def _align(overlong: DataFrame, shapes: DataFrame) -> DataFrame:
     scored = lookup(pieces.withColumn("shape", _shape(F.col("piece"))), shapes, ["shape"], "left")
 
     def per_column(role: str, as_surplus: float) -> Column:
-        seen = F.transform("names", lambda name: F.greatest(F.try_element_at("likelihoods", name)[role], F.lit(_UNSEEN)))
+        floor = F.lit(_UNSEEN)
+        seen = F.transform("names", lambda name: F.greatest(F.try_element_at("likelihoods", name)[role], floor))
         return F.array_append(seen, as_surplus).alias(role)
 
     step = F.struct("index", per_column("opens", _SURPLUS), per_column("continues", _UNSEEN))

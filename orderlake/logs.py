@@ -17,7 +17,8 @@ def logging_to(level: str = "INFO", log_dir: str | None = None) -> Iterator[None
     handlers[0].setLevel(level)
     if log_dir:
         Path(log_dir).mkdir(parents=True, exist_ok=True)
-        handlers.append(logging.FileHandler(Path(log_dir, f"orderlake-{utc_now():%Y%m%dT%H%M%S}.log"), encoding="utf-8"))
+        log_file = Path(log_dir, f"orderlake-{utc_now():%Y%m%dT%H%M%S}.log")
+        handlers.append(logging.FileHandler(log_file, encoding="utf-8"))
     logger = logging.getLogger("orderlake")
     earlier_level = logger.level
     logger.setLevel(logging.DEBUG)

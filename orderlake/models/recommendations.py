@@ -58,8 +58,8 @@ def _ratings(bought: DataFrame, customers: DataFrame, products: DataFrame) -> Da
 
     The ids are hashes. Two that collide only share a taste; what is recommended goes by the real ids.
     """
-    sized = lookup(lookup(bought, customers, ["customer_id"], weight="owned"), products, ["product_id"], weight="buyers")
-    return sized.select(
+    sized = lookup(bought, customers, ["customer_id"], weight="owned")
+    return lookup(sized, products, ["product_id"], weight="buyers").select(
         F.hash("customer_id", own_slice("product_id", "owned", PURCHASES_PER_SLICE)).alias("user"),
         F.hash("product_id", own_slice("customer_id", "buyers", PURCHASES_PER_SLICE)).alias("item"),
         F.lit(1.0).alias("rating"),

@@ -2,13 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.aggregates import total
 from orderlake.operators.joins import lookup
 from orderlake.sources.scratch import materialize
-from orderlake.sources.table import Partition, PartitionedTable
+from orderlake.sources.table import FILE_NUMBER, Partition, PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -20,25 +20,26 @@ def compact(table: PartitionedTable, rows_per_file: int | None = None) -> set[Pa
     """Rewrite the partitions that have more files than their rows need, and return them. No row changes.
 
     A large partition is spread over as many tasks as it needs files. Rows are dealt out by their position in
-    the old files, which is repeatable and splits even a flood of identical rows.
+    the old files, which is repeatable, fills each new file exactly, and splits even a flood of identical rows.
     """
     table.recover()
     stored = table.read()
     rows = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    per_file = rows.groupBy(*table.layout, "_file").count()
-    sizes = materialize(per_file.groupBy(*table.layout).agg(F.count("*").alias("_files"), total("count").alias("_rows")))
-    files_needed = F.ceil(F.col("_rows") / (rows_per_file or _even_share(sizes)))
-    fragmented = sizes.withColumn("_files_needed", files_needed).where("_files > _files_needed")
-    partitions = table.partitions_of(fragmented)
+    files = materialize(rows.groupBy(*table.layout, "_file").agg(F.count("*").alias("_rows")))
+    rows_per_file = rows_per_file or _even_share(files)
+    surplus = F.count("*") - F.ceil(F.sum("_rows") / rows_per_file)
+    partitions = table.partitions_of(files.groupBy(*table.layout).agg(surplus.alias("_surplus")).where("_surplus > 0"))
     if partitions:
-        dealt = lookup(rows.where(table.within(partitions)), fragmented, list(table.layout), weight="_rows")
-        new_file = F.pmod(F.xxhash64("_file", "_row"), "_files_needed").alias("_new_file")
-        table.rewrite(dealt.select(*stored.columns, new_file), partitions, file_column="_new_file")
+        first_row = F.sum("_rows").over(Window.partitionBy(*table.layout).orderBy("_file")) - F.col("_rows")
+        starts = files.select("_file", "_rows", first_row.alias("_first_row"))
+        placed = lookup(rows.where(table.within(partitions)), starts, ["_file"], weight="_rows")
+        new_file = F.floor((F.col("_first_row") + F.col("_row")) / rows_per_file)
+        table.rewrite(placed.select(*stored.columns, new_file.alias(FILE_NUMBER)), partitions, rows_per_file)
     log.info("compacted %d partitions of %s", len(partitions), table.path)
     return partitions
 
 
-def _even_share(sizes: DataFrame) -> int:
+def _even_share(files: DataFrame) -> int:
     """One task's share of the table's rows, kept within the sizes that suit a file."""
-    tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(sizes.agg(total("_rows")).first()[0] // tasks, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(files.agg(total("_rows")).first()[0] // tasks, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)

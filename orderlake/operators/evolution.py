@@ -86,6 +86,14 @@ def compare_schemas(stored: StructType, incoming: StructType) -> SchemaChange:
     )
 
 
+def conform(rows: DataFrame, stored: StructType) -> DataFrame:
+    """The rows in the stored types, so that their files can lie beside the stored ones."""
+    change = compare_schemas(stored, rows.schema)
+    if change.widens_table:
+        raise SchemaConflictError(f"only a merge can widen stored columns; {change}")
+    return change.apply(rows)
+
+
 def _merged_type(name: str, stored: DataType, incoming: DataType) -> DataType:
     as_text = stored == StringType() and isinstance(incoming, AtomicType)
     if as_text or incoming == NullType() or (stored in _TIMESTAMPS and incoming in _TIMESTAMPS):

@@ -1,7 +1,8 @@
 """Running totals, ranks, neighbours and exact quantiles over an order that is too large for one task.
 
 A window without a partition key, or with a hot one, sorts its rows in a single task. These operators cut the
-order into ranges, work within each range, and pass only one summary row per range across the cuts.
+order into ranges, work within each range, and pass only one summary row per range across the cuts. Unless the
+number of `ranges` is given, adaptive execution chooses it, up to the session's number of shuffle partitions.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,14 +18,18 @@ _RANGE = "_range"
 
 
 def running_totals(
-    rows: DataFrame, order: Sequence[Column | str], values: Sequence[str], groups: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    values: Sequence[str],
+    groups: Sequence[str] = (),
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add `running_<value>`, the sum up to and including each row, and `total_<value>`, that of its whole group.
 
     The values must not be null, and `order` must tell apart the rows of a group. Only groups that cross a cut
     need anything from other ranges, so the broadcast has at most two rows per range.
     """
-    ranged = _cut_into_ranges(rows, [*groups, *order])
+    ranged = _cut_into_ranges(rows, [*groups, *order], ranges)
     all_ranges = Window.partitionBy(*groups)
     earlier_ranges = all_ranges.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     subtotals = ranged.groupBy(*groups, _RANGE).agg(*(F.sum(name).alias(name) for name in values))
@@ -52,9 +57,9 @@ def ranked(rows: DataFrame, order: Sequence[Column | str], name: str, groups: Se
     return counted.select(*rows.columns, F.col("running__rows").alias(name))
 
 
-def with_previous(rows: DataFrame, value: str, name: str) -> DataFrame:
+def with_previous(rows: DataFrame, value: str, name: str, ranges: int | None = None) -> DataFrame:
     """Add the column `name` with the next smaller `value`, null for the least. Values are distinct and not null."""
-    ranged = _cut_into_ranges(rows, [value])
+    ranged = _cut_into_ranges(rows, [value], ranges)
     ends = ranged.groupBy(_RANGE).agg(F.max(value).alias("_end"))
     carried = ends.select(_RANGE, F.lag("_end").over(Window.orderBy(_RANGE)).alias("_previous_end"))
     previous = F.coalesce(F.lag(value).over(Window.partitionBy(_RANGE).orderBy(value)), "_previous_end")
@@ -74,6 +79,7 @@ def exact_quantiles(rows: DataFrame, groups: Sequence[str], value: str, shares:
     return cumulative.groupBy(*groups).agg(F.sum("count").alias("value_count"), *quantiles)
 
 
-def _cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _cut_into_ranges(rows: DataFrame, order: Sequence[Column | str], ranges: int | None) -> DataFrame:
     """Label rows with their range. The cuts come from a sample, so the labels are stored before anyone uses them."""
-    return materialize(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
+    cut = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
+    return materialize(cut.withColumn(_RANGE, F.spark_partition_id()))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import DAY_FIRST, day_parts, parse_date, run_stamp
 from orderlake.functions.names import with_snake_case_columns
 from orderlake.functions.text import empty_as_null
+from orderlake.operators.evolution import conform
 from orderlake.operators.upsert import INCOMING, MergeRule, require_columns, upsert
 from orderlake.plans.result import LayerResult
 from orderlake.quality.checks import bronze_report, log_report
@@ -71,4 +72,8 @@ def reload_days(bronze: PartitionedTable, records: DataFrame, run_time: datetime
 
     Nothing is merged by key, and the files of all other days stay as they are.
     """
-    bronze.overwrite_partitions(bronze_rows(records, run_time).drop("record_id"))
+    rows = bronze_rows(records, run_time).drop("record_id")
+    bronze.recover()
+    if bronze.exists():
+        rows = conform(rows, bronze.read().schema)
+    bronze.overwrite_partitions(rows)

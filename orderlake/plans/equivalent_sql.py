@@ -22,7 +22,8 @@ MERGED_BRONZE = f"""
     FROM (SELECT * FROM bronze_lines UNION ALL BY NAME {sql.bronze_rows("raw_increment")}) {_BRONZE_WINNER}"""
 
 _EVOLVED_DELIVERY = f"""
-    WITH old_layout AS (SELECT * REPLACE (postal_code::VARCHAR AS postal_code), NULL::VARCHAR AS state FROM raw_evolved),
+    WITH old_layout AS (
+        SELECT * REPLACE (postal_code::VARCHAR AS postal_code), NULL::VARCHAR AS state FROM raw_evolved),
     incoming AS (
         SELECT typed.*, nullif(channel, '') AS channel, quantity, discount
         FROM ({sql.bronze_rows("old_layout")}) typed JOIN raw_evolved USING (record_id))"""

@@ -25,12 +25,13 @@ def recovered_order_dates(records: DataFrame) -> DataFrame:
     `method` is 'other_format' if the text is a padded, unpadded, ISO or timed spelling of a real day, else
     'same_order' for the day that most other records of its order have, and null if there is no proposal.
     """
-    parsed = records.select("record_id", LINE_KEY, "order_id", "order_date", parse_date(F.col("order_date")).alias("day"))
-    undated = materialize(parsed.where("day IS NULL").withColumn("day", _lenient_date(F.col("order_date"))))
-    open_orders = materialize(undated.where(F.col("day").isNull() & is_usable("order_id")).select("order_id").distinct())
+    text, day = F.col("order_date"), F.col("day")
+    parsed = records.select("record_id", LINE_KEY, "order_id", text, parse_date(text).alias("day"))
+    undated = materialize(parsed.where(day.isNull()).withColumn("day", _lenient_date(text)))
+    open_orders = materialize(undated.where(day.isNull() & is_usable("order_id")).select("order_id").distinct())
     votes = lookup(parsed, open_orders, ["order_id"], "left_semi").groupBy("order_id", "day").count()
     usual = materialize(votes.groupBy("order_id").agg(heaviest("day", "count").alias("usual_day")))
-    method = F.when(F.col("day").isNotNull(), "other_format").when(F.col("usual_day").isNotNull(), "same_order")
+    method = F.when(day.isNotNull(), "other_format").when(F.col("usual_day").isNotNull(), "same_order")
     proposal = {"recovered_date": F.coalesce("day", "usual_day"), "method": method}
     return lookup(undated, usual, ["order_id"], "left").withColumns(proposal).drop("day", "usual_day")
 

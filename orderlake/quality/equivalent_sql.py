@@ -130,7 +130,8 @@ _NEWEST_AMOUNT = f"""
         PARTITION BY row_id ORDER BY {sql.greatest_first(("execution_datetime", "order_date", "amount"))}) = 1"""
 
 RECONCILED_LAYERS = f"""
-    WITH b AS (SELECT row_id, order_date, {sql.finite(sql.amount("sales"))} AS amount FROM bronze_lines {_NEWEST_AMOUNT}),
+    WITH b AS (
+        SELECT row_id, order_date, {sql.finite(sql.amount("sales"))} AS amount FROM bronze_lines {_NEWEST_AMOUNT}),
     s AS (SELECT row_id, order_date, {sql.finite("sales")} AS amount FROM silver_lines {_NEWEST_AMOUNT})
     SELECT if(b.row_id IS NULL, s.order_date, b.order_date) AS order_date,
            CASE WHEN s.row_id IS NULL THEN 'bronze_only' WHEN b.row_id IS NULL THEN 'silver_only'
@@ -188,7 +189,8 @@ VERSION_HISTORY = f"""
 
 MONTHLY_SALES_AS_OF_LOADS = f"""
     WITH kept AS (
-        SELECT as_of, loaded_at, date_trunc('month', {_ORDER_DATE})::DATE AS month_start, {sql.amount("sales")} AS amount
+        SELECT as_of, loaded_at, date_trunc('month', {_ORDER_DATE})::DATE AS month_start,
+               {sql.amount("sales")} AS amount
         FROM raw_lines JOIN (SELECT DISTINCT loaded_at AS as_of FROM raw_lines) ON loaded_at <= as_of
         QUALIFY row_number() OVER (PARTITION BY as_of, row_id ORDER BY loaded_at DESC, record_id DESC) = 1)
     SELECT as_of, month_start, count(*) AS line_count, {sql.revenue("amount")} AS revenue,
@@ -197,7 +199,8 @@ MONTHLY_SALES_AS_OF_LOADS = f"""
 
 _DIFFERENCES = "concat_ws(',', {})".format(
     ", ".join(
-        f"if(coalesce(i.{name}::VARCHAR, '') <> coalesce(s.{name}::VARCHAR, ''), '{name}', NULL)" for name in LINE_VALUES
+        f"if(coalesce(i.{name}::VARCHAR, '') <> coalesce(s.{name}::VARCHAR, ''), '{name}', NULL)"
+        for name in LINE_VALUES
     )
 )
 
@@ -257,7 +260,8 @@ GOLD_CONSISTENCY = f"""
     {_report("gold_sales", "gold_sales", _SALES_RULES)}
     UNION ALL {_report("gold_customers", "accounts", _CUSTOMER_RULES)}"""
 
-_UP_TO_REFERENCE = "(SELECT * REPLACE (if(order_date <= '2018-12-30', order_date, NULL) AS order_date) FROM silver_lines)"
+_UP_TO_REFERENCE = """
+    (SELECT * REPLACE (if(order_date <= '2018-12-30', order_date, NULL) AS order_date) FROM silver_lines)"""
 
 FUTURE_ORDER_COUNTS = f"""
     SELECT customer_id, customer_first_name, customer_last_name, segment, country,
@@ -273,7 +277,8 @@ RECOVERED_ORDER_DATES = rf"""
                    AS day_text
         FROM raw_lines),
     order_days AS (
-        SELECT order_id, parsed AS usual FROM records WHERE parsed IS NOT NULL AND trim(order_id, ' ') <> '' GROUP BY 1, 2
+        SELECT order_id, parsed AS usual
+        FROM records WHERE parsed IS NOT NULL AND trim(order_id, ' ') <> '' GROUP BY 1, 2
         QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY count(*) DESC, parsed) = 1),
     undated AS (
         SELECT *, try_strptime(day_text, ['%d/%m/%Y', '%Y-%m-%d'])::DATE AS any_year,

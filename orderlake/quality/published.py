@@ -31,8 +31,13 @@ def future_order_counts(lines: DataFrame, windows: RecencyWindows = RecencyWindo
     orders = with_customer_key(lines).where(F.col("order_id").isNotNull()).groupBy(*CUSTOMER_KEY, "order_id")
     dates = orders.agg(F.max(day).alias("latest"), F.max(F.when(day <= windows.reference_date, day)).alias("in_time"))
     inside = windows.membership(F.col("in_time"), "future")
-    counts = [F.count_if(~inside[f"future_{name}"].eqNullSafe(True)).alias(f"future_{name}") for name in windows.days]
-    return dates.where(F.col("latest") > windows.reference_date).groupBy(*CUSTOMER_KEY).agg(*counts)
+    names = [f"future_{name}" for name in windows.days]
+    return (
+        dates.where(F.col("latest") > windows.reference_date)
+        .groupBy(*CUSTOMER_KEY)
+        .agg(*(F.count_if(~inside[name].eqNullSafe(True)).alias(name) for name in names))
+        .where(F.array_max(F.array(*names)) > 0)
+    )
 
 
 def _sales_report(lines: DataFrame, sales: DataFrame) -> DataFrame:

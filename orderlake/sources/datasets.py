@@ -1,7 +1,10 @@
 """Datasets that need no declared layout: snapshots, plain Parquet outputs and anything a user points at."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlake.schema import DAY_PARTS
+from orderlake.session import conf_defaults
 from orderlake.sources.folders import Folder
 
 
@@ -16,10 +19,17 @@ def read_snapshot(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """Read a path ending in `.csv` as untyped CSV text with a header, and any other as Parquet."""
+    """Read a path ending in `.csv` as untyped CSV text with a header, and any other as Parquet.
+
+    Partition values stay text, so that a segment `007` does not become 7. Only the day parts are numbers.
+    """
     if path.rstrip("/").endswith(".csv"):
         return spark.read.csv(path, header=True, escape='"', multiLine=True)
-    return spark.read.parquet(path, mergeSchema=True)
+    with conf_defaults(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        rows = spark.read.parquet(path, mergeSchema=True)
+    types = {name: "string" for name, kind in rows.dtypes if kind == "void"}
+    types |= {name: "int" for name, kind in rows.dtypes if name in DAY_PARTS and kind in ("void", "string")}
+    return rows.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
 
 
 def write_dataset(rows: DataFrame, path: str) -> DataFrame:

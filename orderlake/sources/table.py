@@ -28,6 +28,9 @@ BY_DAY: Layout = dict.fromkeys(DAY_PARTS, IntegerType())
 BY_MONTH: Layout = dict.fromkeys(DAY_PARTS[:2], IntegerType())
 BY_SEGMENT: Layout = {"segment": StringType()}
 
+# In a rewrite with a set file size, the column that tells which of a partition's files a row belongs in.
+FILE_NUMBER = "_file_number"
+
 # Hive-style folder names: the stand-in for a null value, and the characters that are percent-encoded.
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ENCODED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
@@ -101,13 +104,13 @@ class PartitionedTable:
         else:
             self.replace(rows)
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[Partition], file_column: str | None = None) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Collection[Partition], rows_per_file: int = 0) -> None:
         """Make `rows`, which may be computed from the table itself, the content of `partitions`.
 
         The rows are first stored in a hidden folder of the table. A failure until then leaves the table as it
         was; after that, `recover` can finish the job from the stored copy, whichever partitions were already
-        swapped. Listed partitions that get no rows end up empty. If `file_column` is given, it is not stored,
-        and the rows of a partition that share its value go into one file.
+        swapped. Listed partitions that get no rows end up empty. Adaptive execution sizes the files,
+        unless `rows_per_file` is given; the rows then need a `FILE_NUMBER`, which is not stored.
         """
         staging = OwnFolder(self.spark, self._folder.child(_REWRITES), "rewrite")
         try:
@@ -115,7 +118,7 @@ class PartitionedTable:
         except Exception:
             staging.remove()
             raise
-        manifest = {"schema": rows.schema.jsonValue(), "partitions": sorted(partitions), "file_column": file_column}
+        manifest = {"schema": rows.schema.jsonValue(), "partitions": sorted(partitions), "rows_per_file": rows_per_file}
         staging.write_text(_PENDING, json.dumps(manifest))
         self._publish(staging)
         staging.remove()
@@ -153,11 +156,11 @@ class PartitionedTable:
     def _publish(self, staging: Folder) -> None:
         manifest = json.loads(staging.read_text(_PENDING))
         staged = self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(staging.child("rows"))
-        if file_column := manifest["file_column"]:
-            rows = staged.repartition(*self.layout, file_column).drop(file_column)
+        if rows_per_file := manifest["rows_per_file"]:
+            rows = staged.repartition(*self.layout, FILE_NUMBER).drop(FILE_NUMBER)
         else:
             rows = self._balanced(staged)
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file)
         for partition in {tuple(values) for values in manifest["partitions"]} - self.partitions_of(staged):
             self._write_empty(partition, rows.schema)
         staging.rename(_PENDING, _PUBLISHED)
@@ -166,7 +169,7 @@ class PartitionedTable:
         """Gather each partition's rows into few files, while adaptive execution splits the oversized ones."""
         return rows.hint("rebalance", *self.layout)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, **options: str | int) -> None:
         with conf_defaults(rows.sparkSession, _WRITE_CONF):
             self._writer(rows).options(**options).partitionBy(*self.layout).mode(mode).parquet(self.path)
 

@@ -65,7 +65,9 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(spark, data_dir, "silver_lines", monitors.start_quality_windows, layout).drop(*layout)
 
 
-def _backfill(spark: SparkSession, data_dir: str, name: str, job: Job, layout: Layout, as_csv: bool = False) -> DataFrame:
+def _backfill(
+    spark: SparkSession, data_dir: str, name: str, job: Job, layout: Layout, as_csv: bool = False
+) -> DataFrame:
     """Replay the whole snapshot `name` through `job` and return the table that the job keeps."""
     rows = read_snapshot(spark, data_dir, name)
     folder = scratch_folder(spark, "stream")
