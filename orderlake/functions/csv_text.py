@@ -33,12 +33,13 @@ def field_count(record: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """The unquoted fields of a well-formed record, else null."""
-    unquoted = F.transform(_quoted_fields(record), _unquote)
-    return F.when(is_well_formed(record), F.when(record.contains('"'), unquoted).otherwise(F.split(record, ",")))
+    return F.when(is_well_formed(record), split_fields(record))
 
 
-def _quoted_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+def split_fields(record: Column) -> Column:
+    """`fields` for a record that is already known to be well-formed."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

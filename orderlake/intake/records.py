@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.csv_text import field_count, fields, is_well_formed
+from orderlake.functions.csv_text import field_count, fields, is_well_formed, split_fields
 from orderlake.functions.dates import ISO_DATE, parse_date
 from orderlake.functions.numbers import DECIMAL, parse_integer
 from orderlake.functions.text import empty_as_null, matches
@@ -27,13 +27,13 @@ MAX_COLUMNS = 2_000
 def with_fault(files: DataFrame, records: DataFrame) -> DataFrame:
     """Each record with its file's `names`, its field counts and a `reason`, which is null if its structure is sound."""
     text, expected, found = F.col("record_text"), F.col("expected_fields"), F.col("found_fields")
+    # A filter on the reason repeats the record's parsing for every mention of `found`, so there is only one.
+    width_fault = F.coalesce(F.signum(found - expected).cast("int") + 1, F.lit(3))
     reason = (
         F.when(expected.isNull(), "no_header")
         .when(text == "", "empty")
-        .when(found.isNull(), "bad_quoting")
         .when(text == F.col("header"), "repeated_header")
-        .when(found < expected, "too_few_fields")
-        .when(found > expected, "too_many_fields")
+        .otherwise(F.get(F.lit(["too_few_fields", None, "too_many_fields", "bad_quoting"]), width_fault))
     )
     return (
         lookup(records, with_header(files).select("file_id", "header", "names"), ["file_id"], "left")
@@ -104,7 +104,7 @@ def combine_files(files: DataFrame, records: DataFrame) -> DataFrame:
     return (
         lookup(records, layouts, ["file_id"])
         .where(is_well_formed(F.col("record_text")))
-        .withColumn("fields", fields(F.col("record_text")))
+        .withColumn("fields", split_fields(F.col("record_text")))
         .select(*own, *typed_fields([f"{name}_" if name in own else name for name in columns]))
     )
 

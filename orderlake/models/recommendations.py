@@ -19,7 +19,7 @@ PRIOR_PURCHASES = 5.0
 # The factorisation handles all purchases of one customer or product in one task, so larger ones enter it in slices.
 PURCHASES_PER_SLICE = 50_000
 
-_PURCHASES_PER_BLOCK = 250_000
+_PURCHASES_PER_BLOCK = 50_000
 _MIN_BLOCKS = 2
 
 

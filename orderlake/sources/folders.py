@@ -6,6 +6,9 @@ from fnmatch import fnmatch
 
 from pyspark.sql import SparkSession
 
+# Write options for Hadoop's local file system without its `.crc` side files. Other file systems ignore them.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class ForeignContentError(RuntimeError):
     """An output path holds something that the job would not have written there."""

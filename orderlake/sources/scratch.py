@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources.folders import OwnFolder
+from orderlake.sources.folders import NO_CHECKSUM_FILES, OwnFolder
 
 _made: list[OwnFolder] = []
 
@@ -31,26 +31,26 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return folder
 
 
-def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table and return a scan of it.
 
     This cuts the lineage like `checkpoint()`, but later steps read only the columns they need, and Spark
     chooses their join strategies from the table's real size.
     """
-    path = (folder or scratch_folder(rows.sparkSession, "step")).child("rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows in the executors' caches within the block. The lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+def stored(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, read back in the session `spark`.
+
+    A streaming sink that needs its batch twice uses this, so that stateful work is never run a second time.
+    """
+    folder = scratch_folder(spark, "batch")
     try:
-        rows.count()
-        yield rows
+        yield _store(rows, folder)
     finally:
-        rows.unpersist()
+        _release(folder)
 
 
 class Iterations:
@@ -63,16 +63,24 @@ class Iterations:
     def advance(self, state: DataFrame) -> DataFrame:
         """Store the next state. The frame returned by the previous call is no longer readable afterwards."""
         folder = scratch_folder(state.sparkSession, self._label)
-        stored = materialize(state, folder)
+        scan = _store(state, folder)
         if self._current:
-            self._current.remove()
-            _made.remove(self._current)
+            _release(self._current)
         self._current = folder
-        return stored
+        return scan
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this application made. Call it once all results are consumed."""
     for folder in [folder for folder in _made if folder.spark.sparkContext is spark.sparkContext]:
-        folder.remove()
-        _made.remove(folder)
+        _release(folder)
+
+
+def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.options(**NO_CHECKSUM_FILES).parquet(folder.child("rows"))
+    return folder.spark.read.schema(rows.schema).parquet(folder.child("rows"))
+
+
+def _release(folder: OwnFolder) -> None:
+    folder.remove()
+    _made.remove(folder)

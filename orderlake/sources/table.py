@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType, IntegerType, StringType, StructField, St
 
 from orderlake.schema import DAY_PARTS
 from orderlake.session import conf_defaults
-from orderlake.sources.folders import Folder, OwnFolder
+from orderlake.sources.folders import NO_CHECKSUM_FILES, Folder, OwnFolder
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +42,6 @@ _PUBLISHED = "published.json"
 # A small write into many partitions spends its time creating files, so it is still worth spreading over all cores.
 _WRITE_CONF = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
-# Hadoop's local file system without its `.crc` side files. Other file systems ignore these options.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 
 class UnfinishedRewriteError(RuntimeError):
     """The table is between two states, because a rewrite is running or was interrupted."""
@@ -181,5 +178,5 @@ class PartitionedTable:
         self._writer(self.spark.range(0).select(*columns)).mode("overwrite").parquet(self._folder.child(folder))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.options(compression="snappy", **({} if self.checksum_files else _NO_CHECKSUM_FILES))
+        writer = rows.write.options(compression="snappy", **({} if self.checksum_files else NO_CHECKSUM_FILES))
         return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", self.success_markers)

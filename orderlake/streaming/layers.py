@@ -13,7 +13,7 @@ from orderlake.plans.gold import CUSTOMER_KEY, ORDER_FIELDS, SALES_COLUMNS, with
 from orderlake.plans.silver import clean_lines, tie_breakers
 from orderlake.quality.checks import bronze_report, log_report, silver_report
 from orderlake.schema import LINE_KEY
-from orderlake.sources.scratch import cached
+from orderlake.sources.scratch import stored
 from orderlake.sources.table import PartitionedTable
 from orderlake.streaming.runner import Progress, first_met_now, start_stream, with_batch_time
 
@@ -29,9 +29,9 @@ def start_bronze(
     merger = Merger(bronze, MergeRule((LINE_KEY,), ("execution_datetime", *arrival), stored_keys_unique=True))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        rows = bronze_rows(batch, date_format=date_format)
-        log_report(bronze_report(rows))
-        merger.upsert(rows)
+        with stored(bronze.spark, bronze_rows(batch, date_format=date_format)) as rows:
+            log_report(bronze_report(rows))
+            merger.upsert(rows)
 
     return start_stream(records, merge, progress)
 
@@ -46,8 +46,9 @@ def start_silver(bronze_lines: DataFrame, silver: PartitionedTable, progress: Pr
     merger = Merger(silver, MergeRule((LINE_KEY,), precedence, stored_keys_unique=True))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        log_report(silver_report(batch))
-        merger.upsert(batch)
+        with stored(silver.spark, batch) as rows:
+            log_report(silver_report(rows))
+            merger.upsert(rows)
 
     return start_stream(lines, merge, progress)
 
@@ -57,7 +58,12 @@ def start_gold_sales(silver_lines: DataFrame, gold: PartitionedTable, progress:
     last_updated = F.col("execution_datetime").alias("last_updated")
     orders = silver_lines.withColumns(day_parts()).select(*SALES_COLUMNS, last_updated)
     merger = Merger(gold, MergeRule(("order_id",), ("last_updated", *ORDER_FIELDS), stored_keys_unique=True))
-    return start_stream(orders, lambda batch, _batch_id: merger.upsert(batch), progress)
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        with stored(gold.spark, batch) as rows:
+            merger.upsert(rows)
+
+    return start_stream(orders, merge, progress)
 
 
 def start_gold_customers(
@@ -76,17 +82,22 @@ def start_gold_customers(
     merger = Merger(gold, MergeRule(CUSTOMER_KEY, ("batch_id",), stored_keys_unique=True))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy(*CUSTOMER_KEY).agg(*(F.count_if(F.col(name)).alias(name) for name in counts))
+        per_customer = batch.groupBy(*CUSTOMER_KEY).agg(*(F.count_if(name).alias(name) for name in counts))
+        added = per_customer.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         gold.recover()
-        if gold.exists():
-            stored = gold.read().select(*CUSTOMER_KEY, F.struct(*counts, "batch_id").alias("stored"))
-            totals = (
-                join_nulls_equal(totals, stored, CUSTOMER_KEY, "left")
-                .where(~F.col("stored.batch_id").eqNullSafe(batch_id))
-                .withColumns({name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in counts})
-                .drop("stored")
-            )
-        with cached(totals.withColumn("batch_id", F.lit(batch_id).cast("bigint"))) as changed:
-            merger.upsert(changed)
+        totals = _added_to(gold.read(added.schema), added, counts) if gold.exists() else added
+        with stored(gold.spark, totals) as rows:
+            merger.upsert(rows)
 
     return start_stream(orders, add, progress, mode="update")
+
+
+def _added_to(customers: DataFrame, added: DataFrame, counts: list[str]) -> DataFrame:
+    """The new totals of the customers in `added`, leaving out those whose stored row already includes that batch."""
+    before = customers.select(*CUSTOMER_KEY, F.struct(*counts, "batch_id").alias("before"))
+    return (
+        join_nulls_equal(added, before, CUSTOMER_KEY, "left")
+        .where(~F.col("before.batch_id").eqNullSafe(F.col("batch_id")))
+        .withColumns({name: F.col(name) + F.coalesce(f"before.{name}", F.lit(0)) for name in counts})
+        .drop("before")
+    )

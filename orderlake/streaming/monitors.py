@@ -10,6 +10,7 @@ from orderlake.functions.numbers import finite, parse_amount, revenue
 from orderlake.operators.upsert import INCOMING, Merger, MergeRule, PreparedUpsert
 from orderlake.quality.checks import has_non_positive_sales, ships_before_order
 from orderlake.schema import ARRIVAL_ORDER, ID_FIELDS, LINE_FIELDS, LINE_KEY
+from orderlake.sources.scratch import stored
 from orderlake.sources.table import Layout, PartitionedTable
 from orderlake.streaming.runner import Progress, first_met_now, start_stream, with_batch_time
 
@@ -52,13 +53,14 @@ def start_daily_sales(
     merger = Merger(current_lines, MergeRule((LINE_KEY,), ARRIVAL_ORDER, stored_keys_unique=True))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        merged = merger.prepare(batch)
-        days = merged.rows.groupBy(*totals.layout, day).agg(
-            F.count("*").alias("line_count"), F.count("sales").alias("priced_lines"), revenue().alias("revenue")
-        )
-        totals.recover()
-        PreparedUpsert(days, merged.partitions).write(totals)
-        merger.write(merged)
+        with stored(totals.spark, batch) as rows:
+            merged = merger.prepare(rows)
+            days = merged.rows.groupBy(*totals.layout, day).agg(
+                F.count("*").alias("line_count"), F.count("sales").alias("priced_lines"), revenue().alias("revenue")
+            )
+            totals.recover()
+            PreparedUpsert(days, merged.partitions).write(totals)
+            merger.write(merged)
 
     return start_stream(versions, merge, progress)
 
@@ -81,4 +83,9 @@ def start_quality_windows(
     windows = counts.select(start.alias("window_start"), end.alias("window_end"), *counts.columns[1:])
     windows = windows.withColumn("window_year", F.year("window_start"))
     merger = Merger(metrics, MergeRule(("window_year", "window_start"), (INCOMING,), stored_keys_unique=True))
-    return start_stream(windows, lambda batch, _batch_id: merger.upsert(batch), progress, mode="update")
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        with stored(metrics.spark, batch) as rows:
+            merger.upsert(rows)
+
+    return start_stream(windows, merge, progress, mode="update")

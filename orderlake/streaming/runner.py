@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderlake.session import conf_defaults
-from orderlake.sources.scratch import cached
 
 # State that is never evicted outgrows the heap, so it is kept on disk unless the session says otherwise.
 _STATE_CONF = {
@@ -17,6 +16,7 @@ _STATE_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -42,19 +42,11 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per
 def start_stream(
     rows: DataFrame, write_batch: Callable[[DataFrame, int], object], progress: Progress, mode: str = "append"
 ) -> StreamingQuery:
-    """Hand each batch of `rows` with its number to `write_batch`, resuming from the saved progress.
-
-    The batch is cached meanwhile, so that a sink may read it several times without repeating stateful work.
-    """
-
-    def write_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            write_batch(batch, batch_id)
-
+    """Hand each batch of `rows` with its number to `write_batch`, resuming from the saved progress."""
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", progress.checkpoint_path)
     with conf_defaults(rows.sparkSession, _STATE_CONF):
-        return writer.trigger(**trigger).foreachBatch(write_cached).start()
+        return writer.trigger(**trigger).foreachBatch(write_batch).start()
 
 
 def with_batch_time(rows: DataFrame) -> DataFrame:
