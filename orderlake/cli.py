@@ -27,7 +27,7 @@ Command = Callable[[SparkSession, LakeConfig, argparse.Namespace], None]
 
 def run_command(spark: SparkSession, config: LakeConfig, options: argparse.Namespace) -> None:
     """Take the delivered CSV files through bronze and silver and publish both gold datasets."""
-    run_medallion(spark, config, full_refresh=options.full_refresh)
+    run_medallion(spark, config, first_layer=options.from_layer, full_refresh=options.full_refresh)
 
 
 def stream_command(spark: SparkSession, config: LakeConfig, options: argparse.Namespace) -> None:
@@ -79,6 +79,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         return subparser
 
     run = command("run", run_command)
+    run.add_argument("--from-layer", default="bronze", choices=STORED_LAYERS, help="leave the earlier layers as stored")
     run.add_argument("--full-refresh", action="store_true", help="clean all of bronze again, not only what changed")
 
     stream = command("stream", stream_command)

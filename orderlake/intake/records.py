@@ -88,19 +88,24 @@ def typed_fields(columns: Sequence[str]) -> list[Column]:
     return [parsers.get(name, empty_as_null)(text).alias(name) for name, text in zip(columns, texts)]
 
 
-def combine_files(files: DataFrame, records: DataFrame) -> DataFrame:
+def combine_files(
+    files: DataFrame,
+    records: DataFrame,
+    expected: Sequence[str] = EXPECTED_COLUMNS,
+    file_columns: Sequence[str] = ("file_path",),
+) -> DataFrame:
     """The readable records of all files as one table, with columns matched by normalised name.
 
     Short records are filled with nulls and surplus fields are dropped. Every delivered column is kept; one that is
-    itself named record_id or file_path gets a trailing underscore, which no normalised name has.
+    named record_id or like one of the `file_columns` gets a trailing underscore, which no normalised name has.
     """
     usable = with_header(files).where(has_usable_names())
     delivered = usable.select(F.explode("names").alias("name")).distinct().take(MAX_COLUMNS + 1)
     if len(delivered) > MAX_COLUMNS:
         raise ValueError(f"the headers name more than {MAX_COLUMNS} different columns")
-    columns = [*EXPECTED_COLUMNS, *sorted({row.name for row in delivered} - set(EXPECTED_COLUMNS))]
-    layouts = usable.select("file_id", "file_path", column_positions(columns).alias("positions"))
-    own = ("record_id", "file_path")
+    columns = [*expected, *sorted({row.name for row in delivered} - set(expected))]
+    layouts = usable.select("file_id", *file_columns, column_positions(columns).alias("positions"))
+    own = ("record_id", *file_columns)
     return (
         lookup(records, layouts, ["file_id"])
         .where(is_well_formed(F.col("record_text")))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import DAY_FIRST, day_parts, parse_date, run_stamp
 from orderlake.functions.names import with_snake_case_columns
 from orderlake.functions.text import empty_as_null
+from orderlake.intake.landing import read_landed_files
+from orderlake.intake.screening import screened_records
 from orderlake.operators.evolution import conform
 from orderlake.operators.upsert import INCOMING, MergeRule, require_columns, upsert
 from orderlake.plans.result import LayerResult
 from orderlake.quality.checks import bronze_report, log_report
-from orderlake.schema import DATE_FIELDS, LAYER_COLUMNS, LINE_KEY, REQUIRED_FIELDS
+from orderlake.schema import DATE_FIELDS, LAYER_COLUMNS, LINE_KEY, POSITION, REQUIRED_FIELDS
 from orderlake.sources.deliveries import DeliveryFormat, read_delivery
 from orderlake.sources.table import PartitionedTable
 
@@ -31,11 +33,18 @@ def bronze_rows(records: DataFrame, run_time: datetime | None = None, date_forma
     for name in DATE_FIELDS:
         typed[name] = parse_date(F.col(name), date_format) if types[name] == "string" else F.col(name).cast("date")
     typed["execution_datetime"] = F.col("loaded_at") if "loaded_at" in types else run_stamp(run_time)
+    if POSITION in types:
+        typed[POSITION] = F.struct(POSITION, F.monotonically_increasing_id())
     rows = records.withColumns(typed).withColumns(day_parts()).drop("loaded_at")
     known = [name for name in LAYER_COLUMNS if name in rows.columns]
     return rows.select(*known, *(name for name in rows.columns if name not in known))
 
 
+def arrival_order(rows: DataFrame) -> tuple[str, ...]:
+    """The columns that tell which of two records of one load came later."""
+    return tuple(name for name in ("record_id", POSITION) if name in rows.columns)
+
+
 def merge_into_bronze(
     bronze: PartitionedTable,
     records: DataFrame,
@@ -49,7 +58,7 @@ def merge_into_bronze(
     delivery an earlier one. Records without a required column are refused before anything is written.
     """
     rows = bronze_rows(records, run_time, date_format)
-    arrival = ("record_id",) if "record_id" in rows.columns else ()
+    arrival = arrival_order(rows)
     quality = log_report(bronze_report(rows.drop(*arrival)))
     rule = MergeRule((LINE_KEY,), ("execution_datetime", INCOMING, *arrival), arrival, stored_keys_unique)
     return LayerResult(bronze, upsert(bronze, rows, rule), quality)
@@ -63,7 +72,10 @@ def ingest_delivery(
     stored_keys_unique: bool = False,
 ) -> LayerResult:
     """Read the CSV files at `raw_path` and merge them into bronze, which is created on the first load."""
-    records = read_delivery(bronze.spark, raw_path, csv)
+    if csv.screen_files:
+        records = screened_records(*read_landed_files(bronze.spark, raw_path))
+    else:
+        records = read_delivery(bronze.spark, raw_path, csv)
     return merge_into_bronze(bronze, records, run_time, csv.date_format, stored_keys_unique)
 
 
@@ -72,7 +84,7 @@ def reload_days(bronze: PartitionedTable, records: DataFrame, run_time: datetime
 
     Nothing is merged by key, and the files of all other days stay as they are.
     """
-    rows = bronze_rows(records, run_time).drop("record_id")
+    rows = bronze_rows(records, run_time).drop(*arrival_order(records))
     bronze.recover()
     if bronze.exists():
         rows = conform(rows, bronze.read().schema)

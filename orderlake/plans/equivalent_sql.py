@@ -1,6 +1,7 @@
 """What the lake's jobs must store, in DuckDB SQL over the table snapshots."""
 
 from orderlake.functions import equivalent_sql as sql
+from orderlake.intake.equivalent_sql import ADMISSION, BROKEN_RECORDS, COMBINED_FILES
 from orderlake.schema import LAYER_COLUMNS
 
 _BRONZE_WINNER = f"""
@@ -33,6 +34,13 @@ EVOLVED_BRONZE = f"""{_EVOLVED_DELIVERY}
 
 BRONZE_WITH_INFERRED_TYPES = f"{_EVOLVED_DELIVERY} SELECT * EXCLUDE (record_id, state) FROM incoming {_BRONZE_WINNER}"
 
+SCREENED_BRONZE = f"""
+    SELECT {", ".join(LAYER_COLUMNS)}
+    FROM (SELECT lines.*, loaded_at AS execution_datetime, {sql.DAY_PARTS_OF_ORDER_DATE}
+          FROM ({COMBINED_FILES}) lines ANTI JOIN ({BROKEN_RECORDS}) USING (record_id)
+          JOIN csv_records USING (record_id) JOIN csv_files USING (file_id) JOIN ({ADMISSION}) USING (file_id)
+          WHERE verdict = 'accepted') {_BRONZE_WINNER}"""
+
 RELOADED_DAYS = f"""
     WITH sides AS (
         SELECT *, false AS replaced FROM bronze_lines

@@ -7,7 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.config import LakeConfig, layer_path
+from orderlake.config import STORED_LAYERS, LakeConfig, UnknownLayerError, layer_path
 from orderlake.functions.dates import utc_now
 from orderlake.plans.bronze import ingest_delivery
 from orderlake.plans.gold import publish_customers, publish_sales
@@ -22,42 +22,45 @@ def run_medallion(
     spark: SparkSession,
     config: LakeConfig,
     run_time: datetime | None = None,
+    first_layer: str = "bronze",
     full_refresh: bool = False,
     on_layer_done: Callable[[str, LayerResult], None] | None = None,
 ) -> dict[str, LayerResult]:
-    """Build each layer from what the one before it stored, and return their results by name.
+    """Build each layer from `first_layer` on out of what the one before it stored. Returns the results by name.
 
     The same call serves the first run, every later one and a restart. Silver takes only the bronze partitions it
     has not seen, unless `full_refresh` is set, as it should be after the cleaning rules change. `on_layer_done`
     is told of each finished layer and may raise to stop the run, for example over its quality results. A failure
-    is logged and raised, and no later layer runs, so gold keeps showing the last complete run.
+    is logged and raised, and no later layer runs, so those keep showing the last complete run.
     """
+    if first_layer not in STORED_LAYERS:
+        raise UnknownLayerError(f"a run starts at one of {', '.join(STORED_LAYERS)}, not at {first_layer!r}")
     run_time = run_time or utc_now()
+    tables = {layer: config.table(spark, layer) for layer in STORED_LAYERS}
     results: dict[str, LayerResult] = {}
 
+    @cache
+    def rows_of(layer: str) -> DataFrame:
+        return results[layer].read() if layer in results else tables[layer].read()
+
     def bronze(table: PartitionedTable) -> LayerResult:
         return ingest_delivery(table, layer_path(config.paths, "raw"), config.csv, run_time, config.stored_keys_unique)
 
     def silver(table: PartitionedTable) -> LayerResult:
-        scan = results["bronze"].read() if full_refresh else unmerged_bronze(results["bronze"], table)
+        scan = rows_of("bronze") if full_refresh else unmerged_bronze(tables["bronze"], rows_of("bronze"), table)
         return merge_into_silver(table, scan, run_time, config.stored_keys_unique)
 
-    @cache
-    def silver_lines() -> DataFrame:
-        return results["silver"].read()
-
     def gold_sales(table: PartitionedTable) -> LayerResult:
-        return publish_sales(table, silver_lines(), config.paths["silver"], run_time)
+        return publish_sales(table, rows_of("silver"), tables["silver"].path, run_time)
 
     def gold_customers(table: PartitionedTable) -> LayerResult:
-        return publish_customers(table, silver_lines(), config.paths["silver"], config.windows, run_time)
+        return publish_customers(table, rows_of("silver"), tables["silver"].path, config.windows, run_time)
 
     jobs = {"bronze": bronze, "silver": silver, "gold_sales": gold_sales, "gold_customers": gold_customers}
-    tables = {layer: config.table(spark, layer) for layer in jobs}
-    for layer, job in jobs.items():
+    for layer in STORED_LAYERS[STORED_LAYERS.index(first_layer) :]:
         log.info("building %s at %s", layer, tables[layer].path)
         try:
-            results[layer] = job(tables[layer])
+            results[layer] = jobs[layer](tables[layer])
             if on_layer_done:
                 on_layer_done(layer, results[layer])
         except Exception:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.config import LakeConfig
 from orderlake.functions.dates import day_parts, run_stamp
+from orderlake.intake.screening import screened_records
 from orderlake.operators.recency import RecencyWindows
 from orderlake.plans.bronze import bronze_rows, ingest_delivery, merge_into_bronze, reload_days
 from orderlake.plans.export import export_csv, export_layers, measure_exports, sample_orders
@@ -20,7 +21,7 @@ from orderlake.plans.inspection import inspect_layer, lines_between, preview
 from orderlake.plans.medallion import run_medallion
 from orderlake.plans.result import LayerResult
 from orderlake.plans.silver import merge_into_silver, rebuild_silver
-from orderlake.schema import DAY_PARTS, LINE_KEY, PROVENANCE, REFERENCE_DATE
+from orderlake.schema import DAY_PARTS, LAYER_COLUMNS, LINE_KEY, PROVENANCE, REFERENCE_DATE
 from orderlake.sources.csv_files import CsvDialect, write_csv
 from orderlake.sources.datasets import read_snapshot, snapshot_path
 from orderlake.sources.deliveries import DeliveryFormat
@@ -66,6 +67,13 @@ def inferred_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_delivery(lake.table(spark, "bronze"), lake.paths["raw"], replace(lake.csv, infer_types=True)).read()
 
 
+def screened_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after loading the sound `csv_records` of those `csv_files` that pass admission."""
+    files, records = (read_snapshot(spark, data_dir, name) for name in ("csv_files", "csv_records"))
+    bronze = merge_into_bronze(scratch_lake(spark).table(spark, "bronze"), screened_records(files, records))
+    return bronze.read().select(*LAYER_COLUMNS)
+
+
 def partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and keys of each bronze day after reloading the days that `raw_increment` contains."""
     bronze = restore_layer(spark, data_dir, scratch_lake(spark), "bronze")

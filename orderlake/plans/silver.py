@@ -84,22 +84,21 @@ def merge_into_silver(
     return LayerResult(silver, upsert(silver, lines, rule), quality)
 
 
-def unmerged_bronze(bronze: LayerResult, silver: PartitionedTable) -> DataFrame:
-    """A scan of the bronze partitions that silver has not caught up with.
+def unmerged_bronze(bronze: PartitionedTable, scan: DataFrame, silver: PartitionedTable) -> DataFrame:
+    """The `scan` of bronze, cut down to the partitions that silver has not caught up with.
 
     Bronze files are never changed, only replaced under new names, and every silver line names the file it came
     from. A file that no silver line names is therefore still to be merged. That needs no saved progress, so it
     also finds what a failed run left behind. Bronze must hold each key once, as it does after any merge.
     """
-    scan = bronze.read()
     silver.recover()
     if not silver.exists():
         return scan
-    files = with_source_file(scan).select("file_path", *bronze.table.layout).distinct()
+    files = with_source_file(scan).select("file_path", *bronze.layout).distinct()
     unseen = files.join(silver.read().select("file_path").distinct(), "file_path", "left_anti")
-    partitions = bronze.table.partitions_of(unseen)
+    partitions = bronze.partitions_of(unseen)
     log.info("%d bronze partitions changed since silver was last merged", len(partitions))
-    return scan.where(bronze.table.within(partitions))
+    return scan.where(bronze.within(partitions))
 
 
 def _stamped(bronze_scan: DataFrame, run_time: datetime | None) -> DataFrame:

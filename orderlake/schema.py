@@ -36,6 +36,9 @@ CRITICAL_FIELDS = (*ID_FIELDS, "sales")
 # Among delivered records of one line, the greatest of these is the current one.
 ARRIVAL_ORDER = ("loaded_at", "record_id")
 
+# Where a record stood in its delivery. It takes the place of a record_id when the files have none.
+POSITION = "delivery_position"
+
 PROVENANCE = ("file_path", "execution_datetime")
 DAY_PARTS = ("order_year", "order_month", "order_day")
 LAYER_COLUMNS = (*LINE_FIELDS, *PROVENANCE, *DAY_PARTS)

@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, LongType, StringType, StructField, Struc
 
 from orderlake.functions.dates import DAY_FIRST
 from orderlake.functions.names import snake_case_header
-from orderlake.schema import LINE_KEY, LINE_VALUES
+from orderlake.schema import LINE_KEY, LINE_VALUES, POSITION
 
 # Dates and amounts stay text so that the layers can apply their own strict rules, and postal codes keep their
 # leading zeros. Only files that were re-published from an archive of earlier loads have the first three columns.
@@ -29,6 +29,7 @@ class DeliveryFormat:
     `multi_line` allows line breaks inside quoted fields, at the price that each file is read by one task.
     `infer_types` costs an extra pass and gives undeclared columns a type other than text. `column_types` declares
     further columns or overrides a declared one, by snake-case name and SQL type, as in `{"quantity": "int"}`.
+    `screen_files` lets files differ in their headers, and leaves out unusable files and broken records.
     """
 
     delimiter: str = ","
@@ -36,6 +37,12 @@ class DeliveryFormat:
     multi_line: bool = False
     infer_types: bool = False
     column_types: Mapping[str, str] = field(default_factory=dict)
+    screen_files: bool = False
+
+    def __post_init__(self) -> None:
+        is_plain = (self.delimiter, self.date_format) == (",", DAY_FIRST)
+        if self.screen_files and (not is_plain or self.infer_types or self.column_types):
+            raise ValueError(f"screened files have commas, {DAY_FIRST} dates and text in all further columns")
 
     def reader_options(self) -> dict[str, str | bool]:
         """The options of Spark's CSV reader for this format."""
@@ -51,7 +58,7 @@ def delivery_schema(spark: SparkSession, path: str, csv: DeliveryFormat = Delive
 
 
 def read_delivery(spark: SparkSession, path: str, csv: DeliveryFormat = DeliveryFormat()) -> DataFrame:
-    """The records of the files at `path`, with snake-case column names and their source file in `file_path`.
+    """The records of the files at `path`, with snake-case column names, their `file_path` and their `POSITION`.
 
     All files must share one header. A file with another one fails the read instead of filling the wrong columns.
     """
@@ -74,7 +81,11 @@ def stream_deliveries(
 
 
 def _normalised(scan: DataFrame) -> DataFrame:
-    names = snake_case_header(scan.columns)
-    if "file_path" in names:
-        return scan.toDF(*names)
-    return scan.select("*", F.col("_metadata.file_path")).toDF(*names, "file_path")
+    """Positions order the files by age and name, and then the blocks of a file. Bronze adds the order in a block."""
+    names, source = snake_case_header(scan.columns), F.col("_metadata")
+    added = {}
+    if "file_path" not in names:
+        added["file_path"] = source.file_path
+    if "record_id" not in names:
+        added[POSITION] = F.struct(source.file_modification_time, source.file_name, source.file_block_start)
+    return scan.select("*", *added.values()).toDF(*names, *added)

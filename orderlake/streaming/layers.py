@@ -8,11 +8,11 @@ from orderlake.functions.dates import DAY_FIRST, day_parts
 from orderlake.operators.joins import join_nulls_equal
 from orderlake.operators.recency import RecencyWindows
 from orderlake.operators.upsert import Merger, MergeRule
-from orderlake.plans.bronze import bronze_rows
+from orderlake.plans.bronze import arrival_order, bronze_rows
 from orderlake.plans.gold import CUSTOMER_KEY, ORDER_FIELDS, SALES_COLUMNS, with_customer_key
 from orderlake.plans.silver import clean_lines, tie_breakers
 from orderlake.quality.checks import bronze_report, log_report, silver_report
-from orderlake.schema import LINE_KEY
+from orderlake.schema import LINE_KEY, POSITION
 from orderlake.sources.scratch import stored
 from orderlake.sources.table import PartitionedTable
 from orderlake.streaming.runner import Progress, first_met_now, start_stream, with_batch_time
@@ -25,12 +25,12 @@ def start_bronze(
 
     A `record_id` is stored with its line, so that an earlier record of the same load loses even if it comes later.
     """
-    arrival = ("record_id",) if "record_id" in records.columns else ()
-    merger = Merger(bronze, MergeRule((LINE_KEY,), ("execution_datetime", *arrival), stored_keys_unique=True))
+    precedence = ("execution_datetime", *arrival_order(records))
+    merger = Merger(bronze, MergeRule((LINE_KEY,), precedence, transient=(POSITION,), stored_keys_unique=True))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         with stored(bronze.spark, bronze_rows(batch, date_format=date_format)) as rows:
-            log_report(bronze_report(rows))
+            log_report(bronze_report(rows.drop(POSITION)))
             merger.upsert(rows)
 
     return start_stream(records, merge, progress)

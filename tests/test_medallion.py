@@ -1,5 +1,6 @@
 """Whole runs from CSV files on disk to both gold datasets."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -7,9 +8,12 @@ from pyspark.sql import functions as F
 
 from orderlake.config import LakeConfig
 from orderlake.operators.upsert import MissingColumnsError
+from orderlake.plans.bronze import ingest_delivery
 from orderlake.plans.gold import customer_orders, order_sales, publish_customers, refresh_customers
 from orderlake.plans.medallion import run_medallion
-from orderlake.schema import PROVENANCE
+from orderlake.schema import LAYER_COLUMNS, PROVENANCE
+from orderlake.session import conf_defaults
+from orderlake.sources.deliveries import DeliveryFormat
 from tests.builders import data_files, deliver, silver_lines
 from tests.comparison import assert_same_rows
 
@@ -58,6 +62,35 @@ def test_stopped_run_keeps_gold_and_its_restart_touches_only_changed_days(spark,
     assert data_files(tmp_path / "silver/order_year=2017") == quiet_files
 
 
+@pytest.mark.parametrize("screened", [False, True])
+def test_newer_file_and_later_record_win_within_a_delivery(spark, tmp_path, lake, screened):
+    countdown = [{"row_id": 1, "sales": number} for number in range(99, 9, -1)]
+    os.utime(deliver(tmp_path / "raw/z.csv", *countdown, {"row_id": 2, "sales": "9"}), (0, 0))
+    deliver(tmp_path / "raw/a.csv", {"row_id": 2, "sales": "1"})
+    csv = DeliveryFormat(screen_files=screened)
+    with conf_defaults(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        bronze = ingest_delivery(lake.table(spark, "bronze"), lake.paths["raw"], csv).read()
+    assert bronze.columns == list(LAYER_COLUMNS)
+    assert_same_rows(bronze.select("row_id", "sales"), [(1, "10"), (2, "1")])
+
+
+def test_screening_loads_mixed_layouts_and_counts_what_it_leaves_out(spark, tmp_path, lake, caplog):
+    deliver(tmp_path / "raw/a.csv", {"row_id": 1})
+    # The unclosed quote and the file without a key are made up for the test.
+    (tmp_path / "raw/b.csv").write_text('shipDate,orderDate,rowID,Channel\n,01/02/2018,2,web\n,,3,"unclosed\n')
+    (tmp_path / "raw/c.csv").write_text("Order ID\nO1\n")
+    bronze = ingest_delivery(lake.table(spark, "bronze"), lake.paths["raw"], DeliveryFormat(screen_files=True))
+    assert_same_rows(bronze.read().select("row_id", "order_month", "channel"), [(1, 12, None), (2, 2, "web")])
+    assert "refused 1 files with 1 records: missing_columns" in caplog.text
+    assert "left out 1 broken records of the 3" in caplog.text
+
+
+def test_run_from_silver_needs_no_delivery(spark, tmp_path, lake):
+    ingest_delivery(lake.table(spark, "bronze"), deliver(tmp_path / "elsewhere.csv", {}))
+    layers = run_medallion(spark, lake, first_layer="silver")
+    assert list(layers) == ["silver", "gold_sales", "gold_customers"] and layers["gold_sales"].read().count() == 1
+
+
 def test_refused_delivery_runs_no_later_layer(spark, tmp_path, lake):
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw/a.csv").write_text("Order ID,Sales\nO1,5\n")
