@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.text import words
 from orderlake.models import HISTORY_END
+from orderlake.operators.joins import lookup
 from orderlake.sources.scratch import materialize
 
 MAX_PLAUSIBLE_DAYS = 60
@@ -40,6 +41,6 @@ def ship_delay(lines: DataFrame, cutoff: date = HISTORY_END) -> DataFrame:
     names = [f"median_{'_'.join(grouping)}" for grouping in _GROUPINGS]
     for name, grouping in zip(names, _GROUPINGS):
         medians = histogram.groupBy(*grouping).agg(F.when(F.sum("count") >= MIN_SHIPMENTS, median).alias(name))
-        predicted = predicted.join(medians, list(grouping), "left")
+        predicted = lookup(predicted, medians, grouping, "left")
     overall = F.lit(histogram.agg(median).first()[0]).cast("double")
     return predicted.select(*key, "actual_days", F.coalesce(*names, overall).alias("predicted_days"))

@@ -94,7 +94,7 @@ def unmerged_bronze(bronze: PartitionedTable, scan: DataFrame, silver: Partition
     silver.recover()
     if not silver.exists():
         return scan
-    files = with_source_file(scan).select("file_path", *bronze.layout).distinct()
+    files = with_source_file(scan.where("_metadata.row_index = 0")).select("file_path", *bronze.layout)
     unseen = files.join(silver.read().select("file_path").distinct(), "file_path", "left_anti")
     partitions = bronze.partitions_of(unseen)
     log.info("%d bronze partitions changed since silver was last merged", len(partitions))

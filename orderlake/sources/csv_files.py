@@ -10,6 +10,9 @@ from orderlake.sources.folders import Folder
 # A file with quoted line breaks is read by one task, so no file is allowed to grow large.
 ROWS_PER_FILE = 500_000
 
+# Quotes inside a field are doubled. Without the second option, the reader drops NUL characters next to a quote.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 @dataclass(frozen=True)
 class CsvDialect:
@@ -28,7 +31,7 @@ class CsvDialect:
             "header": self.header,
             "sep": self.delimiter,
             "nullValue": self.null_marker,
-            "escape": '"',
+            **DOUBLED_QUOTES,
             "lineSep": "\n",
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,

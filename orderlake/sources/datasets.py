@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.schema import DAY_PARTS
 from orderlake.session import conf_defaults
+from orderlake.sources.csv_files import DOUBLED_QUOTES
 from orderlake.sources.folders import Folder
 
 
@@ -24,7 +25,7 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     Partition values stay text, so that a segment `007` does not become 7. Only the day parts are numbers.
     """
     if path.rstrip("/").endswith(".csv"):
-        return spark.read.csv(path, header=True, escape='"', multiLine=True)
+        return spark.read.csv(path, header=True, multiLine=True, **DOUBLED_QUOTES)
     with conf_defaults(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
         rows = spark.read.parquet(path, mergeSchema=True)
     types = {name: "string" for name, kind in rows.dtypes if kind == "void"}

@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, LongType, StringType, StructField, Struc
 from orderlake.functions.dates import DAY_FIRST
 from orderlake.functions.names import snake_case_header
 from orderlake.schema import LINE_KEY, LINE_VALUES, POSITION
+from orderlake.sources.csv_files import DOUBLED_QUOTES
 
 # Dates and amounts stay text so that the layers can apply their own strict rules, and postal codes keep their
 # leading zeros. Only files that were re-published from an archive of earlier loads have the first three columns.
@@ -46,7 +47,7 @@ class DeliveryFormat:
 
     def reader_options(self) -> dict[str, str | bool]:
         """The options of Spark's CSV reader for this format."""
-        return {"header": True, "sep": self.delimiter, "escape": '"', "multiLine": self.multi_line}
+        return {"header": True, "sep": self.delimiter, "multiLine": self.multi_line, **DOUBLED_QUOTES}
 
 
 def delivery_schema(spark: SparkSession, path: str, csv: DeliveryFormat = DeliveryFormat()) -> StructType:

@@ -1,6 +1,6 @@
 """Streams into bronze, silver and gold. Arrival order and batch boundaries do not change what they store."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,7 @@ from orderlake.quality.checks import bronze_report, log_report, silver_report
 from orderlake.schema import LINE_KEY, POSITION
 from orderlake.sources.scratch import stored
 from orderlake.sources.table import PartitionedTable
-from orderlake.streaming.runner import Progress, first_met_now, start_stream, with_batch_time
+from orderlake.streaming.runner import Progress, start_stream
 
 
 def start_bronze(
@@ -77,8 +77,9 @@ def start_gold_customers(
     """
     counts = windows.columns("orders")
     inside = windows.membership(F.col("order_date"), "orders")
-    entered = [first_met_now(test & F.col("order_id").isNotNull()).alias(name) for name, test in inside.items()]
-    orders = with_batch_time(with_customer_key(silver_lines)).groupBy(*CUSTOMER_KEY, "order_id").agg(*entered)
+    entered = [_first_met_now(test & F.col("order_id").isNotNull()).alias(name) for name, test in inside.items()]
+    lines = with_customer_key(silver_lines).withColumn("batch_time", F.current_timestamp())
+    orders = lines.groupBy(*CUSTOMER_KEY, "order_id").agg(*entered)
     merger = Merger(gold, MergeRule(CUSTOMER_KEY, ("batch_id",), stored_keys_unique=True))
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -92,6 +93,14 @@ def start_gold_customers(
     return start_stream(orders, add, progress, mode="update")
 
 
+def _first_met_now(condition: Column) -> Column:
+    """Aggregate for update mode: whether the running batch holds the group's first row that meets the condition.
+
+    Spark saves `batch_time` with a batch's offsets, so a repeated batch gives the same answer.
+    """
+    return F.min(F.when(condition, F.col("batch_time"))) == F.max("batch_time")
+
+
 def _added_to(customers: DataFrame, added: DataFrame, counts: list[str]) -> DataFrame:
     """The new totals of the customers in `added`, leaving out those whose stored row already includes that batch."""
     before = customers.select(*CUSTOMER_KEY, F.struct(*counts, "batch_id").alias("before"))

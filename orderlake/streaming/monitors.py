@@ -1,40 +1,25 @@
-"""Streams beside the layers: distinct records, live daily revenue and quality over sliding windows."""
+"""Streams beside the layers: live daily revenue and quality over sliding windows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import IntegerType
 
 from orderlake.functions.dates import parse_date
 from orderlake.functions.numbers import finite, parse_amount, revenue
 from orderlake.operators.upsert import INCOMING, Merger, MergeRule, PreparedUpsert
 from orderlake.quality.checks import has_non_positive_sales, ships_before_order
-from orderlake.schema import ARRIVAL_ORDER, ID_FIELDS, LINE_FIELDS, LINE_KEY
+from orderlake.schema import ARRIVAL_ORDER, ID_FIELDS, LINE_KEY
 from orderlake.sources.scratch import stored
 from orderlake.sources.table import Layout, PartitionedTable
-from orderlake.streaming.runner import Progress, first_met_now, start_stream, with_batch_time
+from orderlake.streaming.runner import Progress, start_stream
 
-BY_BATCH: Layout = {"batch_id": LongType()}
 BY_WINDOW_YEAR: Layout = {"window_year": IntegerType()}
 
 # Spark counts windows from 1970-01-01, a Thursday.
 _OFFSET_TO_MONDAY = "4 days"
 
 
-def start_distinct_records(records: DataFrame, output: PartitionedTable, progress: Progress) -> StreamingQuery:
-    """Pass on each distinct record once, however long after it a resend comes. Corrections differ, so they pass.
-
-    `output` is partitioned `BY_BATCH`. Each batch adds its own folder, and a repeated batch writes the same rows.
-    """
-    seen = with_batch_time(records).groupBy(*LINE_FIELDS).agg(first_met_now(F.lit(True)).alias("is_new"))
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        new_records = batch.where("is_new").select(*LINE_FIELDS, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        output.overwrite_partitions(new_records)
-
-    return start_stream(seen, append, progress, mode="update")
-
-
 def start_daily_sales(
     records: DataFrame, current_lines: PartitionedTable, totals: PartitionedTable, progress: Progress
 ) -> StreamingQuery:

@@ -15,9 +15,11 @@ from orderlake.sources.scratch import scratch_folder
 from orderlake.sources.table import BY_DAY, BY_MONTH, BY_SEGMENT, Layout, PartitionedTable
 from orderlake.streaming import layers, monitors
 from orderlake.streaming.replay import replay
+from orderlake.streaming.resends import start_distinct_records
 from orderlake.streaming.runner import Progress, stream_parquet
 
 Job = Callable[[DataFrame, PartitionedTable, Progress], StreamingQuery]
+Consumer = Callable[[DataFrame, Progress], StreamingQuery]
 
 _ARRIVAL = {"raw_lines": "record_id", "bronze_lines": "execution_datetime", "silver_lines": "execution_datetime"}
 
@@ -46,7 +48,9 @@ def stream_gold_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct records that were passed on while `raw_lines` arrived."""
-    return _backfill(spark, data_dir, "raw_lines", monitors.start_distinct_records, monitors.BY_BATCH).drop("batch_id")
+    output = scratch_folder(spark, "stream").child("records")
+    _replay(spark, data_dir, "raw_lines", lambda records, progress: start_distinct_records(records, output, progress))
+    return spark.read.schema(read_snapshot(spark, data_dir, "raw_lines").select(*LINE_FIELDS).schema).parquet(output)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +73,15 @@ def _backfill(
     spark: SparkSession, data_dir: str, name: str, job: Job, layout: Layout, as_csv: bool = False
 ) -> DataFrame:
     """Replay the whole snapshot `name` through `job` and return the table that the job keeps."""
+    table = PartitionedTable(spark, scratch_folder(spark, "stream").child("table"), layout)
+    _replay(spark, data_dir, name, lambda arriving, progress: job(arriving, table, progress), as_csv)
+    return table.read()
+
+
+def _replay(spark: SparkSession, data_dir: str, name: str, consumer: Consumer, as_csv: bool = False) -> None:
     rows = read_snapshot(spark, data_dir, name)
     folder = scratch_folder(spark, "stream")
-    inbox, table = folder.child("inbox"), PartitionedTable(spark, folder.child("table"), layout)
+    inbox = folder.child("inbox")
 
     def land(instalment: DataFrame) -> None:
         if as_csv:
@@ -84,7 +94,6 @@ def _backfill(
             arriving = stream_deliveries(spark, inbox, rows.schema, DeliveryFormat(multi_line=True))
         else:
             arriving = stream_parquet(spark, inbox, rows.schema)
-        return job(arriving, table, Progress(folder.child("progress")))
+        return consumer(arriving, Progress(folder.child("progress")))
 
     replay(rows, _ARRIVAL[name], land, start)
-    return table.read()

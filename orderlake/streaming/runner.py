@@ -1,11 +1,10 @@
-"""Starting a stream whose batches are written by a function."""
+"""Reading arriving files and starting a stream from its saved progress."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderlake.session import conf_defaults
@@ -30,6 +29,12 @@ class Progress:
     checkpoint_path: str
     interval: str | None = None
 
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the writer's stream where it last stopped."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        with conf_defaults(spark, _STATE_CONF):
+            return writer.option("checkpointLocation", self.checkpoint_path).trigger(**trigger).start()
+
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that appear at `path`."""
@@ -43,20 +48,4 @@ def start_stream(
     rows: DataFrame, write_batch: Callable[[DataFrame, int], object], progress: Progress, mode: str = "append"
 ) -> StreamingQuery:
     """Hand each batch of `rows` with its number to `write_batch`, resuming from the saved progress."""
-    trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", progress.checkpoint_path)
-    with conf_defaults(rows.sparkSession, _STATE_CONF):
-        return writer.trigger(**trigger).foreachBatch(write_batch).start()
-
-
-def with_batch_time(rows: DataFrame) -> DataFrame:
-    """Add `batch_time`. Spark saves it with a batch's offsets, so a repeated batch gets the same value."""
-    return rows.withColumn("batch_time", F.current_timestamp())
-
-
-def first_met_now(condition: Column) -> Column:
-    """Aggregate for update mode: whether the running batch holds the group's first row that meets the condition.
-
-    This does the work of `dropDuplicates`, but as an aggregate it collapses a flood of copies before the shuffle.
-    """
-    return F.min(F.when(condition, F.col("batch_time"))) == F.max("batch_time")
+    return progress.start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(write_batch))

@@ -2,6 +2,7 @@
 
 import csv
 import math
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from orderlake.plans import queries
 from orderlake.plans.export import export_csv, sample_orders
 from orderlake.plans.inspection import inspect_layer, preview
 from orderlake.sources.csv_files import CsvDialect
-from orderlake.sources.datasets import read_snapshot
+from orderlake.sources.datasets import read_dataset, read_snapshot
+from orderlake.sources.deliveries import DeliveryFormat, read_delivery
 from orderlake.sources.folders import ForeignContentError
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -28,6 +30,14 @@ def test_another_csv_reader_gets_every_text_back(spark, tmp_path):
     assert (export.row_count, export.size_bytes, len(export.preview)) == (len(TEXTS), file.stat().st_size, 2)
 
 
+def test_every_reader_gets_back_any_mix_of_special_characters(spark, tmp_path):
+    rows = [("".join(characters),) * 2 for characters in product('"\\,\n\r \0#a\ufeff', repeat=3)]
+    export = export_csv(spark.createDataFrame(rows, "city string, state string"), str(tmp_path / "texts.csv"))
+    as_delivery = read_delivery(spark, export.path, DeliveryFormat(multi_line=True))
+    for found in (export.read(spark), read_dataset(spark, export.path), as_delivery):
+        assert_same_rows(found.select("city", "state"), rows)
+
+
 def test_export_replaces_an_earlier_one_and_can_tell_null_from_empty(spark, tmp_path):
     export_csv(spark.range(100), str(tmp_path))
     rows = [(1, None), (2, ""), (3, "a;b")]

@@ -7,6 +7,7 @@ import pytest
 from orderlake.sources.table import BY_DAY, BY_MONTH, BY_SEGMENT, PartitionedTable
 from orderlake.streaming import layers, monitors
 from orderlake.streaming.replay import instalments
+from orderlake.streaming.resends import start_distinct_records
 from orderlake.streaming.runner import Progress, stream_parquet
 from tests.builders import records, silver_lines
 from tests.comparison import assert_same_rows
@@ -54,8 +55,11 @@ def test_an_order_counts_once_in_each_window_that_a_line_takes_it_into(spark, fe
 def test_resends_are_suppressed_and_corrections_pass(spark, feed):
     first = records(spark, {"city": None}, {"city": None})
     second = records(spark, {"city": None, "loaded_at": LATER}, {"city": ""})
-    passed_on = feed(monitors.start_distinct_records, monitors.BY_BATCH, first, second)
-    assert_same_rows(passed_on.select("city", "batch_id"), [(None, 0), ("", 1)])
+
+    def job(arriving, output, progress):
+        return start_distinct_records(arriving, output.path, progress)
+
+    assert_same_rows(feed(job, {}, first, second).select("city"), [(None,), ("",)])
 
 
 def test_a_correction_takes_its_line_out_of_the_old_day(spark, tmp_path, feed):
