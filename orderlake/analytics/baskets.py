@@ -4,6 +4,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.aggregates import total
 from orderlake.functions.text import is_usable
 from orderlake.operators.cooccurrence import neighbour_counts, number_items, pairs_sharing_baskets, store_memberships
 from orderlake.operators.joins import lookup
@@ -14,7 +15,7 @@ from orderlake.sources.scratch import materialize
 def pair_affinity(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least `min_orders` orders, with confidence and lift."""
     memberships = _product_baskets(lines)
-    basket_count = memberships.select("basket").distinct().count()
+    basket_count = memberships.groupBy("basket_size").count().agg(total(F.expr("count DIV basket_size"))).first()[0]
     popular = materialize(memberships.groupBy("item").count().where(F.col("count") >= min_orders))
     eligible = lookup(memberships, popular, ["item"], "left_semi", weight="count")
     pairs = pairs_sharing_baskets(eligible, min_orders).toDF("product_a", "product_b", "pair_orders")

@@ -56,3 +56,8 @@ def name_pieces(name: Column | str) -> tuple[Column, Column, Column]:
 def names_where(conditions: dict[str, Column]) -> Column:
     """The names whose condition holds, in the given order, joined by commas."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+
+
+def digest(*columns: Column | str) -> Column:
+    """The SHA-256 of named values, to compare wide rows by 32 bytes. Null and empty text differ."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

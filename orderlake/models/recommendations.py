@@ -11,6 +11,7 @@ from orderlake.functions.text import is_usable
 from orderlake.models import HISTORY_END
 from orderlake.operators.joins import lookup
 from orderlake.operators.ordered import ranked
+from orderlake.session import tasks_for
 from orderlake.sources.scratch import materialize
 
 # How many purchases' worth of evidence a taste group needs before it moves a product away from its overall share.
@@ -19,8 +20,7 @@ PRIOR_PURCHASES = 5.0
 # The factorisation handles all purchases of one customer or product in one task, so larger ones enter it in slices.
 PURCHASES_PER_SLICE = 50_000
 
-_PURCHASES_PER_BLOCK = 50_000
-_MIN_BLOCKS = 2
+_MIN_PURCHASES_PER_BLOCK = 10_000
 
 
 def recommend_products(
@@ -70,9 +70,8 @@ def _taste_groups(ratings: DataFrame, purchases: int, tastes: int, seed: int) ->
     """Each user's `taste`: the strongest of their non-negative factors."""
     if not purchases:
         return ratings.select("user", F.lit(1).cast("bigint").alias("taste"))
-    tasks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     als = ALS(rank=tastes, maxIter=6, regParam=0.1, alpha=10, implicitPrefs=True, nonnegative=True, seed=seed)
-    model = als.setNumBlocks(max(_MIN_BLOCKS, min(tasks, purchases // _PURCHASES_PER_BLOCK))).fit(ratings)
+    model = als.setNumBlocks(tasks_for(ratings.sparkSession, purchases, _MIN_PURCHASES_PER_BLOCK)).fit(ratings)
     strongest = F.array_position("features", F.array_max("features"))
     return model.userFactors.select(F.col("id").alias("user"), strongest.alias("taste"))
 

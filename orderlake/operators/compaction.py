@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.aggregates import total
 from orderlake.operators.joins import lookup
+from orderlake.session import shuffle_tasks
 from orderlake.sources.scratch import materialize
 from orderlake.sources.table import FILE_NUMBER, Partition, PartitionedTable
 
@@ -41,5 +42,5 @@ def compact(table: PartitionedTable, rows_per_file: int | None = None) -> set[Pa
 
 def _even_share(files: DataFrame) -> int:
     """One task's share of the table's rows, kept within the sizes that suit a file."""
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(files.agg(total("_rows")).first()[0] // tasks, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
+    share = files.agg(total("_rows")).first()[0] // shuffle_tasks(files.sparkSession)
+    return min(max(share, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.salting import every_slice, own_slice
 from orderlake.operators.joins import fits_broadcast, lookup
+from orderlake.session import tasks_for
 from orderlake.sources.scratch import Iterations, materialize
 
 # The most memberships of one basket or item that meet in one join key.
 MEMBERS_PER_SLICE = 100_000
 
 _STEPS_PER_SAVE = 2
+_MIN_FLOWS_PER_TASK = 25_000
 
 
 def shared_basket_pagerank(
@@ -72,7 +74,8 @@ class _Network:
         flows = shared.withColumn("gain", F.lit(1)).unionByName(linked_items.withColumns(private))
         flows = materialize(flows.withColumns(slices))
         basket_key = ["basket"] if flows.where("basket_slice > 0").isEmpty() else ["basket", "basket_slice"]
-        flows = flows.repartition(*basket_key).sortWithinPartitions(*basket_key).persist()
+        tasks = tasks_for(flows.sparkSession, flows.count(), _MIN_FLOWS_PER_TASK)
+        flows = flows.repartition(tasks, *basket_key).sortWithinPartitions(*basket_key).persist()
         flows.count()
         return cls(flows, basket_key, members_per_slice, fits_broadcast(linked_items))
 

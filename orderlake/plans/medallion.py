@@ -12,7 +12,7 @@ from orderlake.functions.dates import utc_now
 from orderlake.plans.bronze import ingest_delivery
 from orderlake.plans.gold import publish_customers, publish_sales
 from orderlake.plans.result import LayerResult
-from orderlake.plans.silver import merge_into_silver, unmerged_bronze
+from orderlake.plans.silver import merge_into_silver, seed_silver, unmerged_bronze
 from orderlake.sources.table import PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -47,6 +47,8 @@ def run_medallion(
         return ingest_delivery(table, layer_path(config.paths, "raw"), config.csv, run_time, config.stored_keys_unique)
 
     def silver(table: PartitionedTable) -> LayerResult:
+        if "bronze" in results and not table.exists():
+            return seed_silver(table, rows_of("bronze"), run_time)
         scan = rows_of("bronze") if full_refresh else unmerged_bronze(tables["bronze"], rows_of("bronze"), table)
         return merge_into_silver(table, scan, run_time, config.stored_keys_unique)
 

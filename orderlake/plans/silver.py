@@ -66,6 +66,14 @@ def rebuild_silver(silver: PartitionedTable, bronze_scan: DataFrame, run_time: d
     return LayerResult(silver, newest.schema, log_report(silver_report(silver.read(newest.schema))))
 
 
+def seed_silver(silver: PartitionedTable, bronze_scan: DataFrame, run_time: datetime | None = None) -> LayerResult:
+    """Create silver from a bronze table that holds each row_id once. Files are cleaned as they lie, with no shuffle."""
+    lines = _stamped(bronze_scan, run_time).drop(_BRONZE_STAMP)
+    quality = log_report(silver_report(lines))
+    silver.replace(lines, rebalance=False)
+    return LayerResult(silver, lines.schema, quality)
+
+
 def merge_into_silver(
     silver: PartitionedTable,
     bronze_scan: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_start, parse_date
 from orderlake.functions.numbers import finite, parse_amount, to_cents
-from orderlake.functions.text import empty_as_null
+from orderlake.functions.text import digest, empty_as_null
 from orderlake.operators.latest import latest_per_key
 from orderlake.operators.ordered import running_totals, with_previous
 from orderlake.quality.checks import excess_rows, is_missing
@@ -75,13 +75,16 @@ def file_lineage(records: DataFrame) -> DataFrame:
 
 
 def version_history(records: DataFrame) -> DataFrame:
-    """Every version of each line with the period in which it was current. A mere resend starts no version."""
+    """Every version of each line with the period in which it was current. A mere resend starts no version.
+
+    Records are compared by a digest, so most of their columns stay out of the shuffles.
+    """
     by_load = Window.partitionBy(LINE_KEY).orderBy("loaded_at")
-    values = F.struct(*(empty_as_null(F.col(name)).alias(name) for name in LINE_VALUES))
-    keyed = records.where(F.col(LINE_KEY).isNotNull()).select(LINE_KEY, *ARRIVAL_ORDER, *LINE_VALUES)
+    content = digest(*(empty_as_null(F.col(name)).alias(name) for name in LINE_VALUES)).alias("content")
+    keyed = records.where(F.col(LINE_KEY).isNotNull()).select(LINE_KEY, *ARRIVAL_ORDER, "order_id", "sales", content)
     starts = (
         latest_per_key(keyed, [LINE_KEY, "loaded_at"], ["record_id"])
-        .withColumn("resent", values.eqNullSafe(F.lag(values).over(by_load)))
+        .withColumn("resent", F.col("content").eqNullSafe(F.lag("content").over(by_load)))
         .where("NOT resent")
     )
     valid_to = F.lead("loaded_at").over(by_load)

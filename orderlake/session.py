@@ -1,4 +1,4 @@
-"""Spark session settings for the command line. The jobs themselves run in any session."""
+"""Starting a session for the command line, and reading settings. The jobs themselves run in any session."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -36,6 +36,16 @@ def start_session(settings: SessionSettings = SessionSettings()) -> SparkSession
     return spark
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
+    """`shuffle_tasks`, or fewer for few rows. For steps that adaptive execution does not resize."""
+    return max(1, min(shuffle_tasks(spark), rows // min_rows_per_task))
+
+
 @contextmanager
 def conf_defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings for which the session has no value of its own."""

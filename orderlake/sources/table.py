@@ -78,10 +78,13 @@ class PartitionedTable:
                 return found
         return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table. They must not be read from the table itself."""
+    def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Make `rows` the whole table. They must not be read from the table itself.
+
+        Rows that come straight from a table of the same layout need no shuffle to `rebalance` them.
+        """
         self._folder.require_only(f"{next(iter(self.layout))}=*")
-        self._write(self._balanced(rows), "overwrite", partitionOverwriteMode="static")
+        self._write(self._balanced(rows) if rebalance else rows, "overwrite", partitionOverwriteMode="static")
         if not self._folder.holds_data():
             self._write_empty((_NULL_VALUE,) * len(self.layout), rows.schema)
 

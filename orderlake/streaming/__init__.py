@@ -2,4 +2,6 @@
 
 No job has a watermark, because a correction may come any time after its line. Spark repeats the batch that was
 running when a job stopped, so every sink here gives the same result when it is handed a batch twice.
+
+The input of a job is a folder to which files are only added. A table that merges rewrite is not such a folder.
 """

@@ -5,9 +5,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.functions.text import digest
 from orderlake.schema import LINE_FIELDS
 from orderlake.streaming.runner import Progress
 
@@ -18,8 +18,7 @@ def start_distinct_records(records: DataFrame, output_path: str, progress: Progr
     Corrections differ from what they correct, so they pass. The state is never dropped, which is why it holds a
     32-byte SHA-256 digest of each record rather than the record.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*LINE_FIELDS)), 256))
-    keyed = records.select(*LINE_FIELDS, digest.alias("digest"))
+    keyed = records.select(*LINE_FIELDS, digest(*LINE_FIELDS).alias("digest"))
     distinct = _thin_out_copies(keyed, "digest").dropDuplicates(["digest"]).drop("digest")
     return progress.start(records.sparkSession, distinct.writeStream.format("parquet").option("path", output_path))
 

@@ -31,7 +31,7 @@ def sample_tables() -> str:
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
-    """Enough rows to judge estimates and models."""
+    """Enough rows to measure estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
