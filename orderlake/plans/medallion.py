@@ -47,9 +47,11 @@ def run_medallion(
         return ingest_delivery(table, layer_path(config.paths, "raw"), config.csv, run_time, config.stored_keys_unique)
 
     def silver(table: PartitionedTable) -> LayerResult:
-        if "bronze" in results and not table.exists():
-            return seed_silver(table, rows_of("bronze"), run_time)
-        scan = rows_of("bronze") if full_refresh else unmerged_bronze(tables["bronze"], rows_of("bronze"), table)
+        scan, holds_keys_once = rows_of("bronze"), "bronze" in results or config.stored_keys_unique
+        if holds_keys_once and not table.exists():
+            return seed_silver(table, scan, run_time)
+        if holds_keys_once and not full_refresh:
+            scan = unmerged_bronze(tables["bronze"], scan, table)
         return merge_into_silver(table, scan, run_time, config.stored_keys_unique)
 
     def gold_sales(table: PartitionedTable) -> LayerResult:

@@ -100,8 +100,6 @@ def unmerged_bronze(bronze: PartitionedTable, scan: DataFrame, silver: Partition
     also finds what a failed run left behind. Bronze must hold each key once, as it does after any merge.
     """
     silver.recover()
-    if not silver.exists():
-        return scan
     files = with_source_file(scan.where("_metadata.row_index = 0")).select("file_path", *bronze.layout)
     unseen = files.join(silver.read().select("file_path").distinct(), "file_path", "left_anti")
     partitions = bronze.partitions_of(unseen)

@@ -98,6 +98,19 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+def daily_control_totals(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Rows of both layers and the silver amount per order day: a check after a run that shuffles no keys."""
+    in_bronze = F.col("in_bronze")
+    both = bronze.select("order_date", F.lit(True).alias("in_bronze")).unionByName(
+        silver.select("order_date", F.lit(False).alias("in_bronze"), "sales"), allowMissingColumns=True
+    )
+    return both.groupBy("order_date").agg(
+        F.count_if(in_bronze).alias("bronze_rows"),
+        F.count_if(~in_bronze).alias("silver_rows"),
+        revenue().alias("silver_sales"),
+    )
+
+
 def _present_runs(lines: DataFrame) -> DataFrame:
     """The row_ids as runs from `first` to `last`, each within one block of 64 numbers.
 

@@ -11,6 +11,7 @@ from orderlake.analytics import baskets, customers, estimates, identity, product
 from orderlake.config import LakeConfig, layer_path
 from orderlake.intake import headers, records, repair
 from orderlake.intake.landing import read_landed_files
+from orderlake.intake.screening import screened_records
 from orderlake.models import HOLDOUT_DAYS
 from orderlake.models.clusters import recency_clusters
 from orderlake.models.forecast import forecast_daily_orders
@@ -18,8 +19,9 @@ from orderlake.models.recommendations import recommend_products
 from orderlake.models.repeat_purchase import repeat_purchase
 from orderlake.models.ship_delay import ship_delay
 from orderlake.models.sub_category import propose_sub_categories
-from orderlake.quality import audits, checks, corrections, keys, published
+from orderlake.quality import audits, checks, corrections, keys, merge_preview, published, quarantine
 from orderlake.schema import ID_FIELDS
+from orderlake.sources.deliveries import read_delivery
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,11 @@ class Lake:
         """The files and the unparsed records at the raw path."""
         return read_landed_files(self.spark, layer_path(self.config.paths, "raw"))
 
+    @cached_property
+    def delivery(self) -> DataFrame:
+        """The parsed records at the raw path, whose files must share one header."""
+        return read_delivery(self.spark, layer_path(self.config.paths, "raw"), self.config.csv)
+
     @property
     def today(self) -> date:
         """The configured reference date."""
@@ -63,11 +70,16 @@ REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "combined-files": lambda lake: records.combine_files(*lake.landed),
     "broken-records": lambda lake: records.with_fault(*lake.landed).where("reason IS NOT NULL").drop("names"),
     "repaired-records": lambda lake: repair.repair_records(*lake.landed),
+    "date-formats": lambda lake: audits.date_outcomes(lake.delivery),
+    "merge-changes": lambda lake: merge_preview.change_feed(lake.layer("bronze"), screened_records(*lake.landed)),
+    "merge-impact": lambda lake: merge_preview.partition_impact(lake.layer("bronze"), screened_records(*lake.landed)),
     "bronze-quality": lambda lake: checks.bronze_report(lake.layer("bronze")),
     "amount-casts": lambda lake: audits.amount_outcomes(lake.layer("bronze")),
     "text-cleaning": lambda lake: audits.cleaning_effects(lake.layer("bronze")),
     "duplicate-keys": lambda lake: keys.repeated_keys(lake.layer("bronze")),
     "reconciliation": lambda lake: keys.reconcile_layers(lake.layer("bronze"), lake.lines),
+    "control-totals": lambda lake: keys.daily_control_totals(lake.layer("bronze"), lake.lines),
+    "invalid-lines": lambda lake: quarantine.with_reasons(lake.lines).where("reasons != ''"),
     "silver-quality": lambda lake: checks.silver_report(lake.lines),
     "key-gaps": lambda lake: keys.key_gaps(lake.lines),
     "order-conflicts": lambda lake: keys.order_conflicts(lake.lines),

@@ -6,14 +6,18 @@ from fnmatch import fnmatch
 
 from pyspark.sql import SparkSession
 
-# Write options for Hadoop's local file system without its `.crc` side files. Other file systems ignore them.
-NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 
 class ForeignContentError(RuntimeError):
     """An output path holds something that the job would not have written there."""
 
 
+def without_checksum_files(spark: SparkSession) -> dict[str, str]:
+    """Write options that leave out the `.crc` files on a local disk, unless the session has its own way to write it."""
+    if spark.conf.get("spark.hadoop.fs.file.impl", None):
+        return {}
+    return {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
 def _is_visible(name: str) -> bool:
     return not name.startswith(("_", "."))
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources.folders import NO_CHECKSUM_FILES, OwnFolder
+from orderlake.sources.folders import OwnFolder, without_checksum_files
 
 _made: list[OwnFolder] = []
 
@@ -77,7 +77,7 @@ def release_scratch(spark: SparkSession) -> None:
 
 
 def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.options(**NO_CHECKSUM_FILES).parquet(folder.child("rows"))
+    rows.write.options(**without_checksum_files(folder.spark)).parquet(folder.child("rows"))
     return folder.spark.read.schema(rows.schema).parquet(folder.child("rows"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType, IntegerType, StringType, StructField, St
 
 from orderlake.schema import DAY_PARTS
 from orderlake.session import conf_defaults
-from orderlake.sources.folders import NO_CHECKSUM_FILES, Folder, OwnFolder
+from orderlake.sources.folders import Folder, OwnFolder, without_checksum_files
 
 log = logging.getLogger(__name__)
 
@@ -181,5 +181,6 @@ class PartitionedTable:
         self._writer(self.spark.range(0).select(*columns)).mode("overwrite").parquet(self._folder.child(folder))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.options(compression="snappy", **({} if self.checksum_files else NO_CHECKSUM_FILES))
+        file_system = {} if self.checksum_files else without_checksum_files(self.spark)
+        writer = rows.write.options(compression="snappy", **file_system)
         return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", self.success_markers)

@@ -10,6 +10,7 @@ import yaml
 from orderlake.cli import load_config, parse_arguments
 from orderlake.config import LakeConfig
 from orderlake.logs import logging_to
+from orderlake.reports import REPORTS, Lake
 from tests.builders import deliver
 from tests.comparison import assert_same_rows
 
@@ -79,6 +80,7 @@ def test_export_writes_every_layer(spark, lake, tmp_path):
     "name, column, expected",
     [
         ("key-gaps", "gap_start", [2]),
+        ("control-totals", "silver_sales", [10.0, 10.0]),
         ("file-admission", "verdict", ["accepted"]),
         ("order-totals", "order_date", [date(2018, 12, 15), date(2019, 3, 1)]),
     ],
@@ -88,6 +90,11 @@ def test_reports_run_on_the_lake(spark, lake, tmp_path, name, column, expected):
     assert_same_rows(spark.read.parquet(str(tmp_path)).select(column), zip(expected))
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_every_named_report_fits_the_stored_layers(spark, lake, name):
+    assert REPORTS[name](Lake(spark, LakeConfig.from_yaml(str(lake / "lake.yaml")))).columns
+
+
 def test_stream_merges_each_landed_file_once(spark, tmp_path):
     def stamps():
         call(spark, tmp_path, "stream", "--progress", tmp_path / "progress")

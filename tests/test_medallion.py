@@ -85,10 +85,13 @@ def test_screening_loads_mixed_layouts_and_counts_what_it_leaves_out(spark, tmp_
     assert "left out 1 broken records of the 3" in caplog.text
 
 
-def test_run_from_silver_needs_no_delivery(spark, tmp_path, lake):
-    ingest_delivery(lake.table(spark, "bronze"), deliver(tmp_path / "elsewhere.csv", {}))
-    layers = run_medallion(spark, lake, first_layer="silver")
-    assert list(layers) == ["silver", "gold_sales", "gold_customers"] and layers["gold_sales"].read().count() == 1
+def test_runs_from_silver_need_no_delivery_and_revive_no_stale_copy(spark, lake):
+    stale_copy = {"order_date": date(2018, 1, 1), "execution_datetime": datetime(2018, 1, 2)}
+    lake.table(spark, "bronze").replace(silver_lines(spark, {}, stale_copy))
+    for _ in range(2):
+        layers = run_medallion(spark, lake, first_layer="silver")
+        assert list(layers) == ["silver", "gold_sales", "gold_customers"]
+        assert_same_rows(layers["gold_sales"].read().select("order_month"), [[12]])
 
 
 def test_refused_delivery_runs_no_later_layer(spark, tmp_path, lake):
