@@ -37,10 +37,12 @@ def ship_delay(lines: DataFrame, cutoff: date = HISTORY_END) -> DataFrame:
     histogram = materialize(known.groupBy(*_GROUPINGS[0], "actual_days").count())
     median = F.percentile("actual_days", 0.5, F.col("count"))
 
-    predicted = shipments.where(F.col("order_date") >= cutoff)
+    recent = shipments.where(F.col("order_date") >= cutoff)
+    groups = recent.select(*_GROUPINGS[0]).distinct()
     names = [f"median_{'_'.join(grouping)}" for grouping in _GROUPINGS]
     for name, grouping in zip(names, _GROUPINGS):
         medians = histogram.groupBy(*grouping).agg(F.when(F.sum("count") >= MIN_SHIPMENTS, median).alias(name))
-        predicted = lookup(predicted, medians, grouping, "left")
+        groups = groups.join(medians, list(grouping), "left")
     overall = F.lit(histogram.agg(median).first()[0]).cast("double")
-    return predicted.select(*key, "actual_days", F.coalesce(*names, overall).alias("predicted_days"))
+    predictions = materialize(groups.select(*_GROUPINGS[0], F.coalesce(*names, overall).alias("predicted_days")))
+    return lookup(recent, predictions, _GROUPINGS[0]).select(*key, "actual_days", "predicted_days")
