@@ -56,11 +56,15 @@ class Folder:
         return [s.getLen() for s in self._statuses() if s.isFile() and _is_visible(s.getPath().getName())]
 
     def write_text(self, name: str, text: str) -> None:
+        """`write_bytes` for UTF-8 text."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears complete or not at all."""
         draft = f"{name}.draft"
         stream = self._file_system().create(self._hadoop_path(self.child(draft)), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.rename(draft, name)
