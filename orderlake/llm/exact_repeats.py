@@ -100,7 +100,7 @@ def _confirmed(findings: DataFrame) -> DataFrame:
 
 
 def _find_pieces(batches: Batches, min_bytes: int) -> Batches:
-    """Equal pieces that follow each other, as in periodic text, become one row that reaches to the `end` of the last."""
+    """Equal pieces that follow each other, as in periodic text, become one row with the `end` of the last."""
     seed_bytes = max(1, min_bytes // 3)
     for chunk in text_chunks(batches, max_bytes=2**20):
         data, bounds = text_bytes(chunk["text"])
