@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def own_slice(member: str, group_size: str, slice_size: int) -> Column:
+def own_slice(member: Column | str, group_size: str, slice_size: int) -> Column:
     """The salt of one member of a group. It is a hash, so a retried task gives the same one."""
     return F.pmod(F.xxhash64(member), _slice_count(group_size, slice_size)).cast("int")
 

@@ -1,74 +1,72 @@
 """The two intake tables from the CSV files in a landing folder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.csv_text import is_well_formed
-from orderlake.operators.ordered import ranked
+from orderlake.operators.joins import lookup
+from orderlake.operators.ordered import running_totals
 from orderlake.sources.scratch import materialize
 
-# The lines that one task puts together into records.
-LINES_PER_CHUNK = 100_000
-
 
 def read_landed_files(
-    spark: SparkSession, path: str, max_record_lines: int = 10, lines_per_chunk: int = LINES_PER_CHUNK
+    spark: SparkSession, path: str | Sequence[str], ranges: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The `files` and `records` of all non-empty files under `path`. A file's feed is the name of its folder.
 
-    Files are read as plain lines, so a large one is split over many tasks even though quoted fields may hold line
-    breaks. A line that leaves a quote open is joined with the following ones if that gives a well-formed record of
-    at most `max_record_lines` lines. Otherwise it stays a broken record of its own, so an unclosed quote cannot
+    Files are read as plain lines and numbered in `ranges`, so a large one is split over many tasks even though quoted
+    fields may hold line breaks. A line that leaves a quote open is joined with the following ones, however many, if
+    that gives a well-formed record. Otherwise it stays a broken record of its own, so an unclosed quote cannot
     swallow the rest of its file. Every line ends up in exactly one record.
     """
-    if not 1 < max_record_lines <= lines_per_chunk:
-        raise ValueError(f"max_record_lines must lie between 2 and {lines_per_chunk}, not {max_record_lines}")
-    source = F.col("_metadata")
+    source, text, quote = F.col("_metadata"), F.col("value"), F.lit('"')
+    fits_inside_quotes = ~text.contains('"') | is_well_formed(F.concat(quote, text, quote))
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         source.file_path.alias("file_path"),
         source.file_modification_time.cast("timestamp_ntz").alias("loaded_at"),
         source.file_block_start.alias("block"),
         F.monotonically_increasing_id().alias("position"),
-        "value",
+        F.lit(1).alias("lines"),
+        (~fits_inside_quotes).cast("int").alias("stops"),
+        text,
     )
-    numbered = ranked(lines, ["file_path", "block", "position"], "record_id")
-    texts = materialize(_records(numbered, max_record_lines - 1, lines_per_chunk))
+    counted = running_totals(lines, ["file_path", "block", "position"], ["lines", "stops"], ranges=ranges)
+    numbers = F.col("running_lines").alias("line"), F.col("running_stops").alias("stop"), F.expr("stops = 1 AS is_stop")
+    texts = materialize(_records(materialize(counted.select("file_path", "loaded_at", *numbers, text))))
     texts = texts.withColumn("file_id", F.xxhash64("file_path"))
+
+    firsts = materialize(texts.groupBy("file_path").agg(F.min("record_id").alias("record_id")).select("record_id"))
+    headers, records = (lookup(texts, firsts, ["record_id"], side) for side in ("left_semi", "left_anti"))
     feed = F.split_part("file_path", F.lit("/"), F.lit(-2)).alias("feed")
-    header = F.col("record_text").alias("header_text")
-    files = texts.where("is_header").select("file_id", feed, "file_path", "loaded_at", header)
-    return files, texts.where("NOT is_header").select("record_id", "file_id", "record_text")
+    files = headers.select("file_id", feed, "file_path", "loaded_at", F.col("record_text").alias("header_text"))
+    return materialize(files), records.select("record_id", "file_id", "record_text")
 
 
-def _records(lines: DataFrame, reach: int, lines_per_chunk: int) -> DataFrame:
-    """Join each line with an odd number of quotes to the next such line within `reach`, if the result is sound.
+def _records(lines: DataFrame) -> DataFrame:
+    """Put the lines of each record together. `stop` counts the lines so far that cannot lie inside a quoted field.
 
-    A line that could close an earlier record never opens one. Chunks overlap by all the lines that this looks at.
+    A record of several lines runs from one such line to the next, so its lines are found by that count.
     """
-    number, text = F.col("record_id"), F.col("value")
+    spans = _spans(lines.where("is_stop"))
+    by_stop = materialize(spans.withColumn("stop", F.explode(F.array("stop", F.col("stop") + 1))))
+    placed = lookup(lines, by_stop, ["stop"], "left")
+    is_joined, origin = (F.col("line") <= F.col("last")).eqNullSafe(True), ("file_path", "loaded_at")
+    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
+    joined = placed.where(is_joined).groupBy(*origin, "first").agg(F.array_join(in_order, "\n"))
+    records = placed.where(~is_joined).select(*origin, F.col("line").alias("record_id"), "value").union(joined)
+    return records.select(*origin, "record_id", _without_line_end(F.col("value")).alias("record_text"))
 
-    def chunk_of(line: Column) -> Column:
-        return F.floor(line / lines_per_chunk)
 
-    in_order = Window.partitionBy("file_path", "chunk").orderBy(number)
-    has_odd_quotes = F.regexp_count(text, F.lit('"')) % 2 == 1
-    next_odd = F.min(F.when(F.col("odd"), number)).over(in_order.rowsBetween(1, reach))
-    ahead = F.array(*(F.lead(text, offset).over(in_order) for offset in range(reach + 1)))
-    joined = F.when(F.col("odd"), F.array_join(F.slice(ahead, 1, (F.col("next_odd") - number + 1).cast("int")), "\n"))
-    joins = is_well_formed(_without_line_end(F.col("joined")))
-    taken_until = F.max(F.when(F.col("joins"), F.col("next_odd"))).over(in_order.rowsBetween(-reach, -1))
-    return (
-        lines.withColumn("chunk", F.explode(F.sequence(chunk_of(number - 2 * reach), chunk_of(number + 2 * reach))))
-        .withColumn("odd", has_odd_quotes)
-        .withColumns({"next_odd": next_odd, "is_header": F.lag(number).over(in_order).isNull()})
-        .withColumn("joined", joined)
-        .withColumn("joins", joins)
-        .withColumn("joins", F.col("joins") & ~taken_until.eqNullSafe(number))
-        .withColumn("is_taken", F.coalesce(taken_until >= number, F.lit(False)))
-        .where((F.col("chunk") == chunk_of(number)) & ~F.col("is_taken"))
-        .withColumn("record_text", _without_line_end(F.when(F.col("joins"), F.col("joined")).otherwise(text)))
-        .select("file_path", "loaded_at", "is_header", number, "record_text")
-    )
+def _spans(stops: DataFrame) -> DataFrame:
+    """The `first` and `last` line of each record of several. A line that can close a record never opens one."""
+    text, quote = F.col("value"), F.lit('"')
+    opens, closes = is_well_formed(F.concat(text, quote)), is_well_formed(F.concat(quote, _without_line_end(text)))
+    openers = stops.where(opens).select("file_path", "stop", F.col("line").alias("first"))
+    closers = stops.where(closes).select("file_path", (F.col("stop") - 1).alias("stop"), F.col("line").alias("last"))
+    spans = openers.join(closers, ["file_path", "stop"]).drop("file_path")
+    return spans.join(spans.select(F.col("last").alias("first")), "first", "left_anti")
 
 
 def _without_line_end(text: Column) -> Column:

@@ -12,7 +12,7 @@ from orderlake.functions.numbers import DECIMAL, parse_integer
 from orderlake.functions.text import empty_as_null, matches
 from orderlake.intake.headers import has_usable_names, header_names, with_header
 from orderlake.operators.joins import lookup
-from orderlake.schema import DATE_FIELDS, LINE_FIELDS, LINE_KEY
+from orderlake.schema import DATE_FIELDS, FURTHER_FIELDS, LINE_FIELDS, LINE_KEY
 from orderlake.sources.datasets import write_dataset
 
 log = logging.getLogger(__name__)
@@ -20,9 +20,6 @@ log = logging.getLogger(__name__)
 # Columns of the combined table even if no file delivers them.
 EXPECTED_COLUMNS = (*LINE_FIELDS, "quantity", "discount")
 
-# More distinct header names than this mean that data was mistaken for headers.
-MAX_COLUMNS = 2_000
-
 
 def with_fault(files: DataFrame, records: DataFrame) -> DataFrame:
     """Each record with its file's `names`, its field counts and a `reason`, which is null if its structure is sound."""
@@ -81,9 +78,9 @@ def column_positions(columns: Sequence[str]) -> Column:
     return F.transform(F.lit(list(columns)), lambda name: (F.array_position("names", name) - 1).cast("int"))
 
 
-def typed_fields(columns: Sequence[str]) -> list[Column]:
+def typed_fields(columns: Sequence[str], text_keys: bool = False) -> list[Column]:
     """The columns picked out of a record's `fields` by its file's `positions`, with the key and the dates typed."""
-    parsers = {LINE_KEY: parse_integer, **dict.fromkeys(DATE_FIELDS, parse_date)}
+    parsers = {LINE_KEY: empty_as_null if text_keys else parse_integer, **dict.fromkeys(DATE_FIELDS, parse_date)}
     texts = (F.get("fields", F.col("positions")[index]) for index in range(len(columns)))
     return [parsers.get(name, empty_as_null)(text).alias(name) for name, text in zip(columns, texts)]
 
@@ -93,24 +90,29 @@ def combine_files(
     records: DataFrame,
     expected: Sequence[str] = EXPECTED_COLUMNS,
     file_columns: Sequence[str] = ("file_path",),
+    further_columns: int = 100,
+    text_keys: bool = False,
 ) -> DataFrame:
     """The readable records of all files as one table, with columns matched by normalised name.
 
-    Short records are filled with nulls and surplus fields are dropped. Every delivered column is kept; one that is
-    named record_id or like one of the `file_columns` gets a trailing underscore, which no normalised name has.
+    Short records are filled with nulls and surplus fields are dropped. Every delivered field is kept by its name,
+    however many names there are: the `further_columns` that most files have become columns beside the expected ones,
+    and any others go into `FURTHER_FIELDS`. A column that is named like one of the table's own gets a trailing
+    underscore, which no normalised name has. A key that is no integer is null, unless `text_keys` keeps all as text.
     """
     usable = with_header(files).where(has_usable_names())
-    delivered = usable.select(F.explode("names").alias("name")).distinct().take(MAX_COLUMNS + 1)
-    if len(delivered) > MAX_COLUMNS:
-        raise ValueError(f"the headers name more than {MAX_COLUMNS} different columns")
-    columns = [*expected, *sorted({row.name for row in delivered} - set(expected))]
-    layouts = usable.select("file_id", *file_columns, column_positions(columns).alias("positions"))
-    own = ("record_id", *file_columns)
+    further = usable.select(F.explode("names").alias("name")).where(~F.col("name").isin(*expected)).groupBy("name")
+    commonest = [row.name for row in further.count().orderBy(F.desc("count"), "name").take(further_columns + 1)]
+    columns, own = [*expected, *sorted(commonest[:further_columns])], ("record_id", *file_columns)
+    picked = typed_fields([f"{name}_" if name in (*own, FURTHER_FIELDS) else name for name in columns], text_keys)
+    if len(commonest) > further_columns:
+        picked.append(_other_fields(columns).alias(FURTHER_FIELDS))
+    layouts = usable.select("file_id", *file_columns, "names", column_positions(columns).alias("positions"))
     return (
         lookup(records, layouts, ["file_id"])
         .where(is_well_formed(F.col("record_text")))
         .withColumn("fields", split_fields(F.col("record_text")))
-        .select(*own, *typed_fields([f"{name}_" if name in own else name for name in columns]))
+        .select(*own, *picked)
     )
 
 
@@ -137,3 +139,12 @@ def ingest_files(files: DataFrame, records: DataFrame, table_path: str, report_p
     for reason, file_count, skipped in report.groupBy("reason").agg(F.count("*"), F.sum("skipped_records")).collect():
         log.warning("skipped %d records in %d files: %s; see %s", skipped, file_count, reason, report_path)
     return table
+
+
+def _other_fields(columns: Sequence[str]) -> Column:
+    """A record's filled fields outside the columns as a JSON object, or null if there are none."""
+
+    def is_left_over(entry: Column) -> Column:
+        return (entry["fields"] != "") & ~entry["names"].isin(*columns)
+
+    return F.nullif(F.to_json(F.map_from_entries(F.filter(F.arrays_zip("names", "fields"), is_left_over))), F.lit("{}"))

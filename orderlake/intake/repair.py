@@ -8,7 +8,6 @@ to columns decides which commas those were. The work is linear in a record's len
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.aggregates import total
 from orderlake.functions.csv_text import QUOTED_FIELD, split_fields
 from orderlake.functions.text import names_where
 from orderlake.intake.records import EXPECTED_COLUMNS, column_positions, typed_fields, with_fault
@@ -70,11 +69,9 @@ def _learn_shapes(sound: DataFrame) -> DataFrame:
     values = sound.select(F.inline(F.arrays_zip("names", split_fields(F.col("record_text"))))).toDF("name", "value")
     roles = {"opens": F.col("index") == 0, "continues": F.col("index") > 0}
     counts = materialize(
-        values.groupBy("name", "value")
-        .count()
-        .select("name", "count", F.posexplode(F.split("value", ",")).alias("index", "piece"))
+        values.select("name", F.posexplode(F.split("value", ",")).alias("index", "piece"))
         .groupBy("name", _shape(F.col("piece")).alias("shape"))
-        .agg(*(total(F.when(holds, F.col("count"))).alias(role) for role, holds in roles.items()))
+        .agg(*(F.count_if(holds).alias(role) for role, holds in roles.items()))
     )
     totals = counts.groupBy("name").agg(F.sum("opens").alias("values"))
     likelihood = F.struct(*(F.log(F.col(role) / F.col("values")).alias(role) for role in ("opens", "continues")))

@@ -8,23 +8,25 @@ from pyspark.sql import functions as F
 from orderlake.intake.headers import admission
 from orderlake.intake.records import combine_files, with_fault
 from orderlake.schema import LINE_FIELDS
+from orderlake.sources.deliveries import with_typed_key
 from orderlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
-def screened_records(files: DataFrame, records: DataFrame) -> DataFrame:
+def screened_records(files: DataFrame, records: DataFrame, text_keys: bool = False) -> DataFrame:
     """The structurally sound records of the files that bronze can load, each with its file's `loaded_at`.
 
-    A refused file or a broken record does not stop the others. How many were left out is logged.
+    A refused file or a broken record does not stop the others. How many were left out is logged. With
+    `text_keys`, keys are typed as in any delivery; otherwise one that is no integer is null.
     """
     verdicts = materialize(admission(files, records))
     accepted = materialize(files.join(verdicts.where("verdict = 'accepted'"), "file_id", "left_semi"))
     sound = with_fault(accepted, records).where("reason IS NULL").select(*records.columns)
-    lines = materialize(combine_files(accepted, sound, LINE_FIELDS, file_columns=("file_path", "loaded_at")))
+    lines = materialize(combine_files(accepted, sound, LINE_FIELDS, ("file_path", "loaded_at"), text_keys=text_keys))
     for verdict, file_count, offered in verdicts.groupBy("verdict").agg(F.count("*"), F.sum("record_count")).collect():
         if verdict != "accepted":
             log.warning("refused %d files with %d records: %s", file_count, offered, verdict)
         elif broken := offered - lines.count():
             log.warning("left out %d broken records of the %d in accepted files", broken, offered)
-    return lines
+    return with_typed_key(lines)

@@ -1,5 +1,6 @@
 """Schema evolution by column name."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql.types import (
     DoubleType,
     FloatType,
     IntegerType,
+    IntegralType,
     LongType,
     NullType,
     ShortType,
@@ -71,15 +73,18 @@ class SchemaChange:
         return rows.withColumns({change.name: F.col(change.name).cast(change.merged) for change in self.retyped})
 
 
-def compare_schemas(stored: StructType, incoming: StructType) -> SchemaChange:
-    """Match columns by name, and refuse type changes that a union would coerce silently or fail on halfway."""
+def compare_schemas(stored: StructType, incoming: StructType, keys: Collection[str] = ()) -> SchemaChange:
+    """Match columns by name, and refuse type changes that a union would coerce silently or fail on halfway.
+
+    `keys` are only ever compared, so whole numbers among them may also be widened to text.
+    """
     old = {field.name: field.dataType for field in stored}
     new = {field.name: field.dataType for field in incoming}
     return SchemaChange(
         added=tuple(name for name in new if name not in old),
         absent=tuple(name for name in old if name not in new),
         retyped=tuple(
-            Retyping(name, old[name], new[name], _merged_type(name, old[name], new[name]))
+            Retyping(name, old[name], new[name], _merged_type(name, old[name], new[name], name in keys))
             for name in old
             if name in new and old[name].simpleString() != new[name].simpleString()
         ),
@@ -94,7 +99,9 @@ def conform(rows: DataFrame, stored: StructType) -> DataFrame:
     return change.apply(rows)
 
 
-def _merged_type(name: str, stored: DataType, incoming: DataType) -> DataType:
+def _merged_type(name: str, stored: DataType, incoming: DataType, is_key: bool) -> DataType:
+    if is_key and isinstance(stored, IntegralType) and incoming == StringType():
+        return incoming
     as_text = stored == StringType() and isinstance(incoming, AtomicType)
     if as_text or incoming == NullType() or (stored in _TIMESTAMPS and incoming in _TIMESTAMPS):
         return stored

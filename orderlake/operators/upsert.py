@@ -1,15 +1,17 @@
 """Latest-wins upsert into a partitioned table, rewriting only the partitions in which a key is at stake."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
-from orderlake.operators.evolution import SchemaChange, compare_schemas
-from orderlake.operators.joins import join_nulls_equal
+from orderlake.operators.evolution import compare_schemas, conform
+from orderlake.operators.joins import join_nulls_equal, lookup
 from orderlake.operators.latest import latest_per_key
+from orderlake.sources.scratch import materialize
 from orderlake.sources.table import Partition, PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -27,8 +29,8 @@ class MergeRule:
     """What identifies a row, and which of its versions wins.
 
     `precedence` is compared from left to right and the greatest wins. `transient` columns of the incoming rows
-    take part in that but are not stored. Set `stored_keys_unique` for a table that only upserts have written:
-    it spares the search for repeated keys in the whole table.
+    take part in that but are not stored. The whole table is searched for repeated keys, unless an earlier
+    upsert has noted that there are none or `stored_keys_unique` promises it.
     """
 
     keys: tuple[str, ...]
@@ -39,10 +41,11 @@ class MergeRule:
 
 @dataclass(frozen=True)
 class PreparedUpsert:
-    """The future content of the partitions that an upsert touches. `partitions` is None for a first load."""
+    """The future `rows` of the `partitions` that an upsert touches, and the `stored` ones. A first load has neither."""
 
     rows: DataFrame
-    partitions: frozenset[Partition] | None
+    partitions: frozenset[Partition] | None = None
+    stored: DataFrame | None = None
 
     def write(self, table: PartitionedTable) -> None:
         """Store the rows. They cannot be computed again afterwards, since their input has been replaced."""
@@ -87,19 +90,22 @@ class Merger:
         require_columns(incoming, (*rule.keys, *table.layout))
         table.recover()
         if not table.exists():
-            return PreparedUpsert(merge_rows(None, incoming, rule), None)
+            return PreparedUpsert(merge_rows(None, incoming, rule))
 
-        stored = table.read(self._schema)
-        change = _reported_change(table, stored.drop(*rule.transient).schema, incoming.drop(*rule.transient).schema)
+        stored, facts = table.state() if self._schema is None else (table.read(self._schema), {})
+        change = compare_schemas(stored.drop(*rule.transient).schema, incoming.drop(*rule.transient).schema, rule.keys)
+        if change:
+            log.warning("the incoming columns differ from those of %s: %s", table.path, change)
         stored, incoming = change.apply(stored), change.apply(incoming)
         if change.widens_table:
             touched = table.partitions() | table.partitions_of(incoming)
-        elif rule.stored_keys_unique:
+        elif rule.stored_keys_unique or holds_keys_once(facts, rule.keys):
             touched = _partitions_of_incoming_keys(table, stored, incoming, rule.keys)
         else:
             touched = _partitions_of_contested_keys(table, stored, incoming, rule.keys)
         log.info("the upsert touches %d partitions of %s", len(touched), table.path)
-        return PreparedUpsert(merge_rows(stored.where(table.within(touched)), incoming, rule), frozenset(touched))
+        stored = stored.where(table.within(touched))
+        return PreparedUpsert(merge_rows(stored, incoming, rule), frozenset(touched), stored)
 
     def write(self, prepared: PreparedUpsert) -> StructType:
         """Store a prepared upsert and return the table's schema."""
@@ -110,7 +116,33 @@ class Merger:
 
 def upsert(table: PartitionedTable, incoming: DataFrame, rule: MergeRule) -> StructType:
     """Merge one set of rows into the table, as a `Merger` does, and return the table's schema."""
-    return Merger(table, rule).upsert(incoming)
+    schema = Merger(table, rule).upsert(incoming)
+    note_unique_keys(table, schema, rule.keys)
+    return schema
+
+
+def note_unique_keys(table: PartitionedTable, schema: StructType, keys: Sequence[str]) -> None:
+    """Record that the table holds each key once. Any other write makes the note void."""
+    table.note(schema, unique_keys=list(keys))
+
+
+def holds_keys_once(facts: Mapping[str, object], keys: Sequence[str]) -> bool:
+    """Whether a table's facts say so."""
+    return facts.get("unique_keys") == list(keys)
+
+
+def replace_keys(table: PartitionedTable, keys: DataFrame, rows: DataFrame) -> None:
+    """Make `rows` all that the table holds under some `keys`, a stored table of distinct values of its key columns.
+
+    A key without a row is deleted. Only partitions that lose or gain a row are rewritten.
+    """
+    table.recover()
+    stored = table.read()
+    rows = materialize(conform(rows, stored.schema))
+    outdated = lookup(stored, keys, keys.columns, "left_semi")
+    if touched := table.partitions_of(outdated.select(*table.layout).union(rows.select(*table.layout))):
+        others = lookup(stored.where(table.within(touched)), keys, keys.columns, "left_anti")
+        table.rewrite(others.unionByName(rows, allowMissingColumns=True), touched)
 
 
 def require_columns(rows: DataFrame, names: tuple[str, ...]) -> None:
@@ -120,13 +152,6 @@ def require_columns(rows: DataFrame, names: tuple[str, ...]) -> None:
         raise MissingColumnsError(f"the rows cannot be merged without {', '.join(missing)}")
 
 
-def _reported_change(table: PartitionedTable, stored: StructType, incoming: StructType) -> SchemaChange:
-    change = compare_schemas(stored, incoming)
-    if change:
-        log.warning("the incoming columns differ from those of %s: %s", table.path, change)
-    return change
-
-
 def _partitions_of_contested_keys(
     table: PartitionedTable, stored: DataFrame, incoming: DataFrame, keys: tuple[str, ...]
 ) -> set[Partition]:
@@ -145,6 +170,8 @@ def _partitions_of_incoming_keys(
     table: PartitionedTable, stored: DataFrame, incoming: DataFrame, keys: tuple[str, ...]
 ) -> set[Partition]:
     """Partitions holding a key that arrives. The range of the arriving keys lets Parquet skip row groups."""
+    if set(table.layout) <= set(keys):
+        return table.partitions_of(incoming)
     if isinstance(incoming.schema[keys[0]].dataType, (IntegralType, StringType)):
         key = F.col(keys[0])
         least, greatest = incoming.agg(F.min(key), F.max(key)).first()

@@ -1,23 +1,30 @@
 """Bronze: the latest delivered version of every order line, with dates typed and all other text as it came."""
 
+import logging
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderlake.functions.dates import DAY_FIRST, day_parts, parse_date, run_stamp
+from orderlake.functions.dates import DAY_FIRST, day_parts, parse_date, run_stamp, utc_now
 from orderlake.functions.names import with_snake_case_columns
 from orderlake.functions.text import empty_as_null
 from orderlake.intake.landing import read_landed_files
 from orderlake.intake.screening import screened_records
 from orderlake.operators.evolution import conform
+from orderlake.operators.ordered import ranked
 from orderlake.operators.upsert import INCOMING, MergeRule, require_columns, upsert
 from orderlake.plans.result import LayerResult
 from orderlake.quality.checks import bronze_report, log_report
 from orderlake.schema import DATE_FIELDS, LAYER_COLUMNS, LINE_KEY, POSITION, REQUIRED_FIELDS
 from orderlake.sources.deliveries import DeliveryFormat, read_delivery
+from orderlake.sources.ledger import Ledger
 from orderlake.sources.table import PartitionedTable
 
+log = logging.getLogger(__name__)
+
 
 def bronze_rows(records: DataFrame, run_time: datetime | None = None, date_format: str = DAY_FIRST) -> DataFrame:
     """Delivered records in the bronze schema, followed by any further columns they have. No record is dropped.
@@ -33,8 +40,6 @@ def bronze_rows(records: DataFrame, run_time: datetime | None = None, date_forma
     for name in DATE_FIELDS:
         typed[name] = parse_date(F.col(name), date_format) if types[name] == "string" else F.col(name).cast("date")
     typed["execution_datetime"] = F.col("loaded_at") if "loaded_at" in types else run_stamp(run_time)
-    if POSITION in types:
-        typed[POSITION] = F.struct(POSITION, F.monotonically_increasing_id())
     rows = records.withColumns(typed).withColumns(day_parts()).drop("loaded_at")
     known = [name for name in LAYER_COLUMNS if name in rows.columns]
     return rows.select(*known, *(name for name in rows.columns if name not in known))
@@ -71,12 +76,44 @@ def ingest_delivery(
     run_time: datetime | None = None,
     stored_keys_unique: bool = False,
 ) -> LayerResult:
-    """Read the CSV files at `raw_path` and merge them into bronze, which is created on the first load."""
-    if csv.screen_files:
-        records = screened_records(*read_landed_files(bronze.spark, raw_path))
-    else:
-        records = read_delivery(bronze.spark, raw_path, csv)
-    return merge_into_bronze(bronze, records, run_time, csv.date_format, stored_keys_unique)
+    """Merge the CSV files at `raw_path` that bronze has not had yet. It is created on the first load.
+
+    Files are entered in the table's `Ledger` after the merge, so loaded ones may stay where they are, and a run that
+    fails in between loads its files again.
+    """
+    run_time, ledger = run_time or utc_now(), Ledger(bronze)
+    bronze.recover()
+    files = ledger.unseen(raw_path, recursive=csv.screen_files)
+    if not files.paths:
+        if not bronze.exists():
+            raise FileNotFoundError(f"{raw_path} holds no file with content")
+        log.info("%s holds no new file", raw_path)
+        stored = bronze.read()
+        return LayerResult(bronze, stored.schema, log_report(bronze_report(stored.limit(0))))
+    known = bronze.read().schema if csv.infer_types and bronze.exists() else StructType()
+    records = _read_files(bronze.spark, files.paths, csv, known)
+    result = merge_into_bronze(bronze, records, run_time, csv.date_format, stored_keys_unique)
+    ledger.record(files, run_time)
+    return result
+
+
+def loaded_records(bronze: PartitionedTable, csv: DeliveryFormat = DeliveryFormat()) -> DataFrame:
+    """Every record that bronze was ever given, read again load by load, with a `loaded_at` and a `record_id`.
+
+    The delivered files are the archive, so they must still be where and as they were.
+    """
+    stored, loads = bronze.read().schema, []
+    for run_time, paths in Ledger(bronze).loads().items():
+        records = _read_files(bronze.spark, paths, csv, stored)
+        records = records.withColumn(LINE_KEY, F.col(LINE_KEY).cast(stored[LINE_KEY].dataType))
+        if "loaded_at" not in records.columns:
+            records = records.withColumn("loaded_at", run_stamp(run_time))
+        loads.append(records)
+    records = reduce(lambda earlier, later: earlier.unionByName(later, allowMissingColumns=True), loads)
+    if POSITION not in records.columns:
+        return records
+    numbered = ranked(records, ["loaded_at", *arrival_order(records)], "_number")
+    return numbered.withColumn("record_id", F.col("_number")).drop("_number", POSITION)
 
 
 def reload_days(bronze: PartitionedTable, records: DataFrame, run_time: datetime | None = None) -> None:
@@ -89,3 +126,9 @@ def reload_days(bronze: PartitionedTable, records: DataFrame, run_time: datetime
     if bronze.exists():
         rows = conform(rows, bronze.read().schema)
     bronze.overwrite_partitions(rows)
+
+
+def _read_files(spark: SparkSession, paths: list[str], csv: DeliveryFormat, stored: StructType) -> DataFrame:
+    if csv.screen_files:
+        return screened_records(*read_landed_files(spark, paths), text_keys=True)
+    return read_delivery(spark, paths, csv, stored)

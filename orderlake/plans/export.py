@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.functions.aggregates import total
 from orderlake.sources.csv_files import CsvDialect, read_csv, write_csv
 from orderlake.sources.datasets import read_dataset
 from orderlake.sources.folders import Folder
@@ -49,13 +50,14 @@ def export_csv(
         preview = rows.take(preview_rows)
         log.info("first %d rows for %s:%s", len(preview), path, "".join(f"\n{row.asDict()}" for row in preview))
         write_csv(rows.observe(counted, F.count("*").alias("rows")), path, dialect, single_file)
-        sizes = Folder(rows.sparkSession, path).file_sizes()
-        if not sizes:
+        folder = Folder(rows.sparkSession, path)
+        if not folder.holds_data():
             raise FileNotFoundError(f"the export wrote no file to {path}")
     except Exception:
         log.exception("the export to %s failed", path)
         raise
-    export = Export(path, rows.schema, dialect, counted.get["rows"], len(sizes), sum(sizes), preview)
+    file_count, size_bytes = folder.files().agg(F.count("*"), total("length")).first()
+    export = Export(path, rows.schema, dialect, counted.get["rows"], file_count, size_bytes, preview)
     log.info("exported %d rows of %d columns: %s", export.row_count, len(rows.columns), ", ".join(rows.columns))
     log.info("%s holds %d bytes in %d files", path, export.size_bytes, export.file_count)
     return export

@@ -1,5 +1,8 @@
 """Gold: the two published datasets, one row per order and one row per customer."""
 
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,18 +13,43 @@ from orderlake.functions.text import empty_as_null, name_pieces
 from orderlake.operators.joins import join_nulls_equal, lookup
 from orderlake.operators.latest import latest_per_key
 from orderlake.operators.recency import RecencyWindows, distinct_by_recency
-from orderlake.operators.upsert import INCOMING, MergeRule, upsert
+from orderlake.operators.upsert import INCOMING, MergeRule, replace_keys, upsert
 from orderlake.plans.result import LayerResult
 from orderlake.quality.checks import gold_report, log_report
 from orderlake.schema import DAY_PARTS
 from orderlake.sources.scratch import materialize
 from orderlake.sources.table import PartitionedTable
 
+log = logging.getLogger(__name__)
+
 ORDER_FIELDS = ("order_date", "ship_date", "ship_mode", "city")
 SALES_COLUMNS = ("order_id", "order_date", *DAY_PARTS, "ship_date", "ship_mode", "city")
 CUSTOMER_KEY = ("customer_id", "customer_first_name", "customer_last_name", "segment", "country")
 
 
+@dataclass(frozen=True)
+class SilverChange:
+    """The versions of silver `before` and `after` a run, and the order and customer ids that it `affected`.
+
+    Gold notes which version it was built from. If that is `before`, only the affected rows are computed again. After
+    a stopped run, or with other settings, it is not, and gold is rebuilt.
+    """
+
+    before: str | None
+    after: str
+    affected: DataFrame | None
+
+
+@dataclass(frozen=True)
+class _Dataset:
+    """How lines become a gold dataset. All lines of a row share its `key`."""
+
+    layer: str
+    key: str
+    build: Callable[[DataFrame], DataFrame]
+    settings: str = ""
+
+
 def order_sales(lines: DataFrame) -> DataFrame:
     """One row per order_id, null included. All its values come from one line, the most recently stored."""
     candidates = lines.select(*SALES_COLUMNS, "execution_datetime")
@@ -41,10 +69,21 @@ def customer_orders(lines: DataFrame, windows: RecencyWindows = RecencyWindows()
 
 
 def publish_sales(
-    gold: PartitionedTable, lines: DataFrame, silver_path: str, run_time: datetime | None = None
+    gold: PartitionedTable,
+    lines: DataFrame,
+    silver_path: str,
+    run_time: datetime | None = None,
+    change: SilverChange | None = None,
 ) -> LayerResult:
-    """Replace gold sales with the orders of `lines`, which were read from `silver_path`, and check its key."""
-    return _publish(gold, _stamped(order_sales(lines), silver_path, run_time), "gold_sales", "order_id")
+    """Make gold sales hold the orders of `lines`, which were read from `silver_path`, and check its key.
+
+    A failure is logged and raised, and leaves the earlier dataset readable.
+    """
+
+    def build(some_lines: DataFrame) -> DataFrame:
+        return _stamped(order_sales(some_lines), silver_path, run_time)
+
+    return _publish(gold, _Dataset("gold_sales", "order_id", build), lines, change)
 
 
 def publish_customers(
@@ -53,10 +92,14 @@ def publish_customers(
     silver_path: str,
     windows: RecencyWindows = RecencyWindows(),
     run_time: datetime | None = None,
+    change: SilverChange | None = None,
 ) -> LayerResult:
-    """Replace gold customers with the counts of `lines`, which were read from `silver_path`, and check its key."""
-    customers = _stamped(customer_orders(lines, windows), silver_path, run_time)
-    return _publish(gold, customers, "gold_customers", "customer_id")
+    """Make gold customers hold the counts of `lines`, in the way of `publish_sales`."""
+
+    def build(some_lines: DataFrame) -> DataFrame:
+        return _stamped(customer_orders(some_lines, windows), silver_path, run_time)
+
+    return _publish(gold, _Dataset("gold_customers", "customer_id", build, repr(windows)), lines, change)
 
 
 def refresh_customers(
@@ -90,6 +133,21 @@ def _stamped(rows: DataFrame, silver_path: str, run_time: datetime | None) -> Da
     return rows.withColumns({"file_path": F.lit(silver_path), "execution_datetime": run_stamp(run_time)})
 
 
-def _publish(gold: PartitionedTable, rows: DataFrame, layer: str, key: str) -> LayerResult:
-    gold.replace(rows)
-    return LayerResult(gold, rows.schema, log_report(gold_report(gold.read(rows.schema), layer, key)))
+def _publish(gold: PartitionedTable, dataset: _Dataset, lines: DataFrame, change: SilverChange | None) -> LayerResult:
+    rows = dataset.build(lines)
+    try:
+        gold.recover()
+        built_from = gold.state().facts.get("built_from") if change and gold.exists() else None
+        if change and built_from == [change.after, dataset.settings]:
+            log.info("%s is up to date", dataset.layer)
+        elif change and built_from == [change.before, dataset.settings] and change.affected is not None:
+            keys = materialize(change.affected.select(dataset.key).distinct())
+            replace_keys(gold, keys, dataset.build(lookup(lines, keys, [dataset.key], "left_semi")))
+        else:
+            gold.replace(rows)
+    except Exception:
+        log.exception("publishing %s at %s failed", dataset.layer, gold.path)
+        raise
+    if change:
+        gold.note(rows.schema, built_from=[change.after, dataset.settings])
+    return LayerResult(gold, rows.schema, log_report(gold_report(gold.read(rows.schema), dataset.layer, dataset.key)))

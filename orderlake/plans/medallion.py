@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.config import STORED_LAYERS, LakeConfig, UnknownLayerError, layer_path
 from orderlake.functions.dates import utc_now
+from orderlake.operators.upsert import holds_keys_once
 from orderlake.plans.bronze import ingest_delivery
-from orderlake.plans.gold import publish_customers, publish_sales
+from orderlake.plans.gold import SilverChange, publish_customers, publish_sales
 from orderlake.plans.result import LayerResult
 from orderlake.plans.silver import merge_into_silver, seed_silver, unmerged_bronze
-from orderlake.sources.table import PartitionedTable
+from orderlake.schema import LINE_KEY
+from orderlake.sources.table import PartitionedTable, version_of
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +30,9 @@ def run_medallion(
 ) -> dict[str, LayerResult]:
     """Build each layer from `first_layer` on out of what the one before it stored. Returns the results by name.
 
-    The same call serves the first run, every later one and a restart. Silver takes only the bronze partitions it
-    has not seen, unless `full_refresh` is set, as it should be after the cleaning rules change. `on_layer_done`
+    The same call serves the first run, every later one and a restart. Bronze takes only the files, silver only
+    the bronze partitions and gold only the orders and customers that are new or changed. `full_refresh` takes all of
+    bronze through silver and gold again, as is needed after the cleaning rules change. `on_layer_done`
     is told of each finished layer and may raise to stop the run, for example over its quality results. A failure
     is logged and raised, and no later layer runs, so those keep showing the last complete run.
     """
@@ -38,27 +41,36 @@ def run_medallion(
     run_time = run_time or utc_now()
     tables = {layer: config.table(spark, layer) for layer in STORED_LAYERS}
     results: dict[str, LayerResult] = {}
-
-    @cache
-    def rows_of(layer: str) -> DataFrame:
-        return results[layer].read() if layer in results else tables[layer].read()
+    silver_before: str | None = None
 
     def bronze(table: PartitionedTable) -> LayerResult:
         return ingest_delivery(table, layer_path(config.paths, "raw"), config.csv, run_time, config.stored_keys_unique)
 
     def silver(table: PartitionedTable) -> LayerResult:
-        scan, holds_keys_once = rows_of("bronze"), "bronze" in results or config.stored_keys_unique
-        if holds_keys_once and not table.exists():
+        nonlocal silver_before
+        scan, facts = tables["bronze"].state()
+        is_merged = config.stored_keys_unique or holds_keys_once(facts, (LINE_KEY,))
+        table.recover()
+        if is_merged and not table.exists():
             return seed_silver(table, scan, run_time)
-        if holds_keys_once and not full_refresh:
-            scan = unmerged_bronze(tables["bronze"], scan, table)
-        return merge_into_silver(table, scan, run_time, config.stored_keys_unique)
+        if is_merged and not full_refresh:
+            lines, facts = table.state()
+            silver_before, scan = facts.get("version"), unmerged_bronze(tables["bronze"], scan, lines)
+        return merge_into_silver(table, scan, run_time, config.stored_keys_unique, silver_before is not None)
+
+    @cache
+    def silver_now() -> tuple[DataFrame, SilverChange | None]:
+        merged = results.get("silver")
+        lines, affected = (merged.read(), merged.affected) if merged else (tables["silver"].read(), None)
+        return lines, None if full_refresh else SilverChange(silver_before, version_of(lines), affected)
 
     def gold_sales(table: PartitionedTable) -> LayerResult:
-        return publish_sales(table, rows_of("silver"), tables["silver"].path, run_time)
+        lines, change = silver_now()
+        return publish_sales(table, lines, tables["silver"].path, run_time, change)
 
     def gold_customers(table: PartitionedTable) -> LayerResult:
-        return publish_customers(table, rows_of("silver"), tables["silver"].path, config.windows, run_time)
+        lines, change = silver_now()
+        return publish_customers(table, lines, tables["silver"].path, config.windows, run_time, change)
 
     jobs = {"bronze": bronze, "silver": silver, "gold_sales": gold_sales, "gold_customers": gold_customers}
     for layer in STORED_LAYERS[STORED_LAYERS.index(first_layer) :]:

@@ -10,11 +10,15 @@ from orderlake.sources.table import PartitionedTable
 
 @dataclass(frozen=True)
 class LayerResult:
-    """The written table, its schema, and the results of the quality checks made on the way."""
+    """The written table, its schema, and the results of the quality checks made on the way.
+
+    A merge into silver can also tell the order and customer ids that it `affected`.
+    """
 
     table: PartitionedTable
     schema: StructType
     quality: list[Row]
+    affected: DataFrame | None = None
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""

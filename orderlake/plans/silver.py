@@ -5,15 +5,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.functions.dates import run_stamp
 from orderlake.functions.numbers import parse_amount
 from orderlake.functions.text import standardised
 from orderlake.operators.latest import latest_per_key
-from orderlake.operators.upsert import INCOMING, MergeRule, upsert
+from orderlake.operators.upsert import INCOMING, Merger, MergeRule, note_unique_keys
 from orderlake.plans.result import LayerResult
 from orderlake.quality.checks import log_report, silver_report
-from orderlake.schema import DATE_FIELDS, DAY_PARTS, LINE_KEY, LINE_VALUES
+from orderlake.schema import DATE_FIELDS, DAY_PARTS, FURTHER_FIELDS, LINE_KEY, LINE_VALUES
+from orderlake.sources.scratch import materialize
 from orderlake.sources.table import PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -31,7 +33,7 @@ _BRONZE_STAMP = "_bronze_stamp"
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Give the columns their silver types, with null for what does not convert, and standardise all other text.
 
-    `file_path` is left alone, because it must keep naming a file.
+    The key, `file_path` and the JSON of further fields are left alone, because they must keep their meaning.
     """
     cleaned = {}
     for name, kind in lines.dtypes:
@@ -39,7 +41,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
             cleaned[name] = parse_amount(F.col(name))
         elif name in SILVER_TYPES:
             cleaned[name] = F.col(name).try_cast(SILVER_TYPES[name])
-        elif kind == "string" and name != "file_path":
+        elif kind == "string" and name not in (LINE_KEY, "file_path", FURTHER_FIELDS):
             cleaned[name] = standardised(F.col(name), name)
     return lines.withColumns(cleaned)
 
@@ -71,6 +73,7 @@ def seed_silver(silver: PartitionedTable, bronze_scan: DataFrame, run_time: date
     lines = _stamped(bronze_scan, run_time).drop(_BRONZE_STAMP)
     quality = log_report(silver_report(lines))
     silver.replace(lines, rebalance=False)
+    note_unique_keys(silver, lines.schema, (LINE_KEY,))
     return LayerResult(silver, lines.schema, quality)
 
 
@@ -79,29 +82,36 @@ def merge_into_silver(
     bronze_scan: DataFrame,
     run_time: datetime | None = None,
     stored_keys_unique: bool = False,
+    list_affected: bool = False,
 ) -> LayerResult:
     """Clean bronze lines, report their quality and upsert them by row_id.
 
     Bronze is the authority: its line beats a stored one whatever their stamps. Stored lines that bronze no
-    longer holds stay.
+    longer holds stay. `list_affected` keeps the order and customer ids that the touched days had or get.
     """
     lines = _stamped(bronze_scan, run_time)
     quality = log_report(silver_report(lines))
     precedence = (INCOMING, _BRONZE_STAMP, "execution_datetime", *tie_breakers(lines))
     rule = MergeRule((LINE_KEY,), precedence, (_BRONZE_STAMP,), stored_keys_unique)
-    return LayerResult(silver, upsert(silver, lines, rule), quality)
+    merger = Merger(silver, rule)
+    prepared, affected = merger.prepare(lines), None
+    if list_affected and prepared.stored is not None:
+        ids = StructType([f for f in prepared.rows.schema if f.name in ("order_id", "customer_id")]).toNullable()
+        affected = materialize(prepared.stored.to(ids).union(lines.to(ids)).distinct()) if ids.fields else None
+    schema = merger.write(prepared)
+    note_unique_keys(silver, schema, rule.keys)
+    return LayerResult(silver, schema, quality, affected)
 
 
-def unmerged_bronze(bronze: PartitionedTable, scan: DataFrame, silver: PartitionedTable) -> DataFrame:
+def unmerged_bronze(bronze: PartitionedTable, scan: DataFrame, silver_lines: DataFrame) -> DataFrame:
     """The `scan` of bronze, cut down to the partitions that silver has not caught up with.
 
     Bronze files are never changed, only replaced under new names, and every silver line names the file it came
     from. A file that no silver line names is therefore still to be merged. That needs no saved progress, so it
     also finds what a failed run left behind. Bronze must hold each key once, as it does after any merge.
     """
-    silver.recover()
     files = with_source_file(scan.where("_metadata.row_index = 0")).select("file_path", *bronze.layout)
-    unseen = files.join(silver.read().select("file_path").distinct(), "file_path", "left_anti")
+    unseen = files.join(silver_lines.select("file_path").distinct(), "file_path", "left_anti")
     partitions = bronze.partitions_of(unseen)
     log.info("%d bronze partitions changed since silver was last merged", len(partitions))
     return scan.where(bronze.within(partitions))

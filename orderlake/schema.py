@@ -39,6 +39,9 @@ ARRIVAL_ORDER = ("loaded_at", "record_id")
 # Where a record stood in its delivery. It takes the place of a record_id when the files have none.
 POSITION = "delivery_position"
 
+# A JSON object with those delivered fields of a record that have no column of their own.
+FURTHER_FIELDS = "further_fields"
+
 PROVENANCE = ("file_path", "execution_datetime")
 DAY_PARTS = ("order_year", "order_month", "order_day")
 LAYER_COLUMNS = (*LINE_FIELDS, *PROVENANCE, *DAY_PARTS)

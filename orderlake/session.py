@@ -1,5 +1,7 @@
 """Starting a session for the command line, and reading settings. The jobs themselves run in any session."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -15,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = threading.Lock()
+
 
 @dataclass(frozen=True)
 class SessionSettings:
@@ -48,12 +53,22 @@ def tasks_for(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
 
 @contextmanager
 def conf_defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings for which the session has no value of its own."""
-    unset = [key for key in conf if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, conf[key])
+    """Within the block, apply those of the settings for which the session has no value of its own.
+
+    Blocks may overlap, as the batches of two streams do: a setting stays until the last block that wants it ends.
+    """
+    with _borrowing:
+        borrowed = [key for key in conf if _borrowers[spark, key] or spark.conf.get(key, None) is None]
+        for key in borrowed:
+            if not _borrowers[spark, key]:
+                spark.conf.set(key, conf[key])
+            _borrowers[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _borrowing:
+            for key in borrowed:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)

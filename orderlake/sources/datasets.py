@@ -7,6 +7,7 @@ from orderlake.schema import DAY_PARTS
 from orderlake.session import conf_defaults
 from orderlake.sources.csv_files import DOUBLED_QUOTES
 from orderlake.sources.folders import Folder
+from orderlake.sources.table import require_settled
 
 
 def snapshot_path(data_dir: str, name: str) -> str:
@@ -22,10 +23,12 @@ def read_snapshot(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Read a path ending in `.csv` as untyped CSV text with a header, and any other as Parquet.
 
-    Partition values stay text, so that a segment `007` does not become 7. Only the day parts are numbers.
+    Partition values stay text, so that a segment `007` does not become 7. Only the day parts are numbers. A table
+    that is being rewritten is refused.
     """
     if path.rstrip("/").endswith(".csv"):
         return spark.read.csv(path, header=True, multiLine=True, **DOUBLED_QUOTES)
+    require_settled(spark, path)
     with conf_defaults(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
         rows = spark.read.parquet(path, mergeSchema=True)
     types = {name: "string" for name, kind in rows.dtypes if kind == "void"}

@@ -1,33 +1,45 @@
 """Delivered CSV files of order lines."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from orderlake.functions.dates import DAY_FIRST
 from orderlake.functions.names import snake_case_header
-from orderlake.schema import LINE_KEY, LINE_VALUES, POSITION
+from orderlake.functions.text import empty_as_null, matches
+from orderlake.schema import LINE_FIELDS, LINE_KEY, POSITION
 from orderlake.sources.csv_files import DOUBLED_QUOTES
+from orderlake.sources.scratch import materialize
 
-# Dates and amounts stay text so that the layers can apply their own strict rules, and postal codes keep their
+# Keys, dates and amounts are read as text so that strict rules can be applied to them, and postal codes keep their
 # leading zeros. Only files that were re-published from an archive of earlier loads have the first three columns.
 DECLARED_TYPES = {
     "record_id": LongType(),
     "file_path": StringType(),
     "loaded_at": TimestampNTZType(),
-    LINE_KEY: LongType(),
-    **dict.fromkeys(LINE_VALUES, StringType()),
+    **dict.fromkeys(LINE_FIELDS, StringType()),
 }
 
+_MISSHAPEN = "_misshapen_record"
+_SCREENING_HINT = "set csv.screen_files to load the sound records and leave out the broken ones"
+
+
+class BrokenDeliveryError(ValueError):
+    """Files that cannot be read without losing or merging lines."""
+
 
 @dataclass(frozen=True)
 class DeliveryFormat:
     """How a sender writes its files. Quotes inside a quoted field are doubled.
 
-    `multi_line` allows line breaks inside quoted fields, at the price that each file is read by one task.
+    A file with line breaks inside quoted fields is read by one task, and any other by as many as its size needs.
+    `multi_line` takes every file for the first kind, which spares the search for them.
     `infer_types` costs an extra pass and gives undeclared columns a type other than text. `column_types` declares
     further columns or overrides a declared one, by snake-case name and SQL type, as in `{"quantity": "int"}`.
     `screen_files` lets files differ in their headers, and leaves out unusable files and broken records.
@@ -47,24 +59,62 @@ class DeliveryFormat:
 
     def reader_options(self) -> dict[str, str | bool]:
         """The options of Spark's CSV reader for this format."""
-        return {"header": True, "sep": self.delimiter, "multiLine": self.multi_line, **DOUBLED_QUOTES}
+        return {"header": True, "sep": self.delimiter, **DOUBLED_QUOTES}
 
 
-def delivery_schema(spark: SparkSession, path: str, csv: DeliveryFormat = DeliveryFormat()) -> StructType:
-    """The schema of the files at `path`: the header's own names with the declared types."""
-    found = spark.read.options(**csv.reader_options(), inferSchema=csv.infer_types).csv(path).schema
-    declared = {**DECLARED_TYPES, **{name: DataType.fromDDL(kind) for name, kind in csv.column_types.items()}}
+def delivery_schema(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    csv: DeliveryFormat = DeliveryFormat(),
+    stored: StructType = StructType(),
+) -> StructType:
+    """The schema of the files at `path`: the header's own names with the declared types.
+
+    What is `stored` as text is read as text, so that inference cannot turn `007` into `7`.
+    """
+    reader = spark.read.options(**csv.reader_options(), multiLine=csv.multi_line or csv.infer_types)
+    found = reader.csv(path, inferSchema=csv.infer_types).schema
+    declared = {f.name: f.dataType for f in stored if f.dataType == StringType()} | DECLARED_TYPES
+    declared |= {name: DataType.fromDDL(kind) for name, kind in csv.column_types.items() if name != LINE_KEY}
     names = snake_case_header(found.names)
     return StructType([StructField(f.name, declared.get(name, f.dataType)) for f, name in zip(found, names)])
 
 
-def read_delivery(spark: SparkSession, path: str, csv: DeliveryFormat = DeliveryFormat()) -> DataFrame:
+def read_delivery(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    csv: DeliveryFormat = DeliveryFormat(),
+    stored: StructType = StructType(),
+) -> DataFrame:
     """The records of the files at `path`, with snake-case column names, their `file_path` and their `POSITION`.
 
-    All files must share one header. A file with another one fails the read instead of filling the wrong columns.
+    The files are parsed once, into a scratch table, and the key is typed by `with_typed_key`. An inferred column
+    without any value takes its `stored` type. All files must share one header: one with another fails the read
+    instead of filling the wrong columns. So does an unclosed quote, which would swallow the records after it.
+    """
+    records = _parsed(spark, path, delivery_schema(spark, path, csv, stored), csv)
+    if csv.infer_types:
+        inferred = {name for name, kind in records.dtypes if kind == "string"} - {*DECLARED_TYPES, *csv.column_types}
+        doubtful = [f for f in stored if f.name in inferred and f.dataType != StringType()]
+        filled = records.agg(F.array(*(F.count(f.name) for f in doubtful))).first()[0]
+        records = records.withColumns({f.name: F.lit(None).cast(f.dataType) for f, n in zip(doubtful, filled) if not n})
+    return with_typed_key(records, csv.column_types.get(LINE_KEY))
+
+
+def with_typed_key(records: DataFrame, declared: str | None = None) -> DataFrame:
+    """Turn a text key into a bigint if every value is spelled exactly as its number prints. Otherwise it stays text.
+
+    So `7`, `07` and `A7` remain three lines, and only an empty field is a null key. If a type is `declared`, a key
+    that it cannot hold in that way is refused. The records are read twice, so they should be stored.
     """
-    reader = spark.read.schema(delivery_schema(spark, path, csv))
-    return _normalised(reader.options(**csv.reader_options(), enforceSchema=False).csv(path))
+    if dict(records.dtypes).get(LINE_KEY) != "string":
+        return records
+    text = empty_as_null(F.col(LINE_KEY))
+    typed = text.try_cast(declared or "bigint")
+    (misfit,) = records.agg(F.min(F.when(~typed.cast("string").eqNullSafe(text), text))).first()
+    if misfit is not None and declared:
+        raise BrokenDeliveryError(f"{LINE_KEY} is declared as {declared}, but the delivery has the key {misfit!r}")
+    return records.withColumn(LINE_KEY, typed if misfit is None else text)
 
 
 def stream_deliveries(
@@ -74,19 +124,75 @@ def stream_deliveries(
     csv: DeliveryFormat = DeliveryFormat(),
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """`read_delivery` as a stream of the files that land at `path`. `schema` has the header's own names."""
-    reader = spark.readStream.schema(schema).options(**csv.reader_options(), enforceSchema=False)
+    """The records of the files that land at `path`, each file read by one task. `schema` has the header's own names."""
+    reader = spark.readStream.schema(schema).options(**csv.reader_options(), multiLine=True, enforceSchema=False)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _normalised(reader.csv(path))
 
 
+def exact_path(path: str) -> str:
+    """The path as a glob that matches nothing else."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def with_place_in_block(records: DataFrame) -> DataFrame:
+    """Complete the `POSITION` of records that are still in the order in which they were scanned."""
+    if POSITION not in records.columns:
+        return records
+    return records.withColumn(POSITION, F.struct(POSITION, F.monotonically_increasing_id().alias("place")))
+
+
+def _parsed(spark: SparkSession, path: str | Sequence[str], schema: StructType, csv: DeliveryFormat) -> DataFrame:
+    def scan(files: str | Sequence[str], whole: bool) -> DataFrame:
+        reader = spark.read.schema(StructType([*schema, StructField(_MISSHAPEN, StringType())]))
+        options = {"multiLine": whole, "enforceSchema": False, "columnNameOfCorruptRecord": _MISSHAPEN}
+        return _normalised(reader.options(**csv.reader_options(), **options).csv(files))
+
+    groups = {True: path} if csv.multi_line else _files_by_line_breaks(spark, path, csv.delimiter)
+    records = reduce(DataFrame.union, (scan(files, whole) for whole, files in groups.items()))
+    spans_lines = F.concat_ws("", *snake_case_header(schema.names)).contains("\n")
+    swallowing, seen = F.when(F.col(_MISSHAPEN).isNotNull() & spans_lines, F.col("file_path")), Observation()
+    records = materialize(with_place_in_block(records).observe(seen, F.min(swallowing).alias("file")).drop(_MISSHAPEN))
+    if seen.get["file"] is not None:
+        raise BrokenDeliveryError(f"an unclosed quote joins records of {seen.get['file']}; {_SCREENING_HINT}")
+    return records
+
+
+def _files_by_line_breaks(spark: SparkSession, path: str | Sequence[str], delimiter: str) -> dict[bool, list[str]]:
+    """The files, grouped by whether a line of theirs ends inside a quoted field. One row per file is collected."""
+    lines, line = spark.read.text(path), F.col("value")
+    odd = lines.where((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1)
+    per_file = odd.groupBy("_metadata.file_path").agg(F.count("*"), F.bool_or(_ends_inside_quotes(line, delimiter)))
+    broken_up = set()
+    for uri, odd_lines, has_open_line in per_file.collect():
+        if has_open_line and odd_lines % 2:
+            raise BrokenDeliveryError(f"{uri} has an unpaired quote; {_SCREENING_HINT}")
+        if has_open_line:
+            broken_up.add(_plain_path(uri))
+    groups = {}
+    for file in map(_plain_path, lines.inputFiles()):
+        groups.setdefault(file in broken_up, []).append(exact_path(file))
+    return groups
+
+
+def _plain_path(uri: str) -> str:
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def _ends_inside_quotes(line: Column, delimiter: str) -> Column:
+    separator, opened = re.escape(delimiter), '"[^"]*+(?:""[^"]*+)*+'
+    closed_field = f'(?:{opened}"|(?!"))(?:(?!{separator}).)*+'
+    return matches(line, f"(?s)(?:{closed_field}{separator})*+{opened}")
+
+
 def _normalised(scan: DataFrame) -> DataFrame:
-    """Positions order the files by age and name, and then the blocks of a file. Bronze adds the order in a block."""
-    names, source = snake_case_header(scan.columns), F.col("_metadata")
+    """Positions order the files by age and path, and then the blocks of a file."""
+    delivered, source = [name for name in scan.columns if name != _MISSHAPEN], F.col("_metadata")
+    names = dict(zip(delivered, snake_case_header(delivered)))
     added = {}
-    if "file_path" not in names:
+    if "file_path" not in names.values():
         added["file_path"] = source.file_path
-    if "record_id" not in names:
-        added[POSITION] = F.struct(source.file_modification_time, source.file_name, source.file_block_start)
-    return scan.select("*", *added.values()).toDF(*names, *added)
+    if "record_id" not in names.values():
+        added[POSITION] = F.struct(source.file_modification_time, source.file_path, source.file_block_start)
+    return scan.select("*", *added.values()).toDF(*(names.get(name, name) for name in scan.columns), *added)

@@ -4,7 +4,8 @@ import uuid
 from dataclasses import dataclass
 from fnmatch import fnmatch
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class ForeignContentError(RuntimeError):
@@ -52,9 +53,17 @@ class Folder:
             raise ForeignContentError(f"{self.path} is not an earlier output of this job: it holds {foreign[:3]}")
 
     def file_sizes(self) -> list[int]:
-        """The bytes of each visible file directly in this folder."""
+        """The bytes of each visible file directly in this folder. For many files, `files` is faster."""
         return [s.getLen() for s in self._statuses() if s.isFile() and _is_visible(s.getPath().getName())]
 
+    def files(self, recursive: bool = True) -> DataFrame:
+        """The `path`, `length` and `modificationTime` of each visible file with content. No file is opened.
+
+        `uri` is the path as a scan's `_metadata` spells it.
+        """
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(self.path)
+        return listing.select("path", "length", "modificationTime", F.col("_metadata.file_path").alias("uri"))
+
     def write_text(self, name: str, text: str) -> None:
         """`write_bytes` for UTF-8 text."""
         self.write_bytes(name, text.encode())
@@ -62,12 +71,16 @@ class Folder:
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears complete or not at all."""
         draft = f"{name}.draft"
-        stream = self._file_system().create(self._hadoop_path(self.child(draft)), False)
+        self.overwrite(draft, content)
+        self.rename(draft, name)
+
+    def overwrite(self, name: str, content: bytes) -> None:
+        """Give a small file new content. A crash can leave it incomplete."""
+        stream = self._file_system().create(self._hadoop_path(self.child(name)), True)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        self.rename(draft, name)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

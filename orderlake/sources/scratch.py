@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.sources.folders import OwnFolder, without_checksum_files
 
 _made: list[OwnFolder] = []
+_local_roots: list[tempfile.TemporaryDirectory] = []
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder. Only a single-machine session may fall back to a local one."""
+    """The session's shared checkpoint folder. A single-machine session without one gets one until Python exits."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
+    _local_roots.append(tempfile.TemporaryDirectory(prefix="orderlake-", ignore_cleanup_errors=True))
+    context.setCheckpointDir(_local_roots[-1].name)
     return context.getCheckpointDir()
 
 

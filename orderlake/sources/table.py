@@ -5,18 +5,19 @@ The tables are plain Hive-style folders that any Parquet reader understands. One
 
 import json
 import logging
-import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
 
 from orderlake.schema import DAY_PARTS
 from orderlake.session import conf_defaults
-from orderlake.sources.folders import Folder, OwnFolder, without_checksum_files
+from orderlake.sources.folders import Folder, ForeignContentError, OwnFolder, without_checksum_files
 
 log = logging.getLogger(__name__)
 
@@ -31,13 +32,13 @@ BY_SEGMENT: Layout = {"segment": StringType()}
 # In a rewrite with a set file size, the column that tells which of a partition's files a row belongs in.
 FILE_NUMBER = "_file_number"
 
-# Hive-style folder names: the stand-in for a null value, and the characters that are percent-encoded.
+# What stands for a null value in a Hive-style folder name.
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
-_ENCODED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 _REWRITES = "_rewrites"
 _PENDING = "pending.json"
 _PUBLISHED = "published.json"
+_NOTE = "_table.json"
 
 # A small write into many partitions spends its time creating files, so it is still worth spreading over all cores.
 _WRITE_CONF = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
@@ -47,6 +48,25 @@ class UnfinishedRewriteError(RuntimeError):
     """The table is between two states, because a rewrite is running or was interrupted."""
 
 
+def require_settled(spark: SparkSession, path: str) -> None:
+    """Refuse a path in which old and new partitions may lie side by side."""
+    if _pending_rewrites(Folder(spark, path)):
+        raise UnfinishedRewriteError(f"{path} is partly rewritten; the next job that writes it finishes that")
+
+
+def version_of(scan: DataFrame) -> str:
+    """A digest of the names of a scan's files, which stay in the JVM. Spark never writes a name twice."""
+    files = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSet()
+    return f"{files.size()}:{files.hashCode()}"
+
+
+class TableState(NamedTuple):
+    """The stored `rows`, and the `facts` that their writer noted. There are none once another has changed a file."""
+
+    rows: DataFrame
+    facts: Mapping[str, Any]
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A snappy Parquet table at `path`, partitioned as `layout` says.
@@ -62,31 +82,54 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether the path holds data. A failure to find out is raised, never taken for an absent table."""
-        return self._folder.holds_data() or bool(self._pending_rewrites())
+        return self._folder.holds_data() or bool(_pending_rewrites(self._folder))
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The stored rows, with the columns of all files together.
 
-        Passing the `schema` spares reading every file's footer.
+        Every file's footer is read for that, unless the `schema` is passed or was noted.
         """
-        if self._pending_rewrites():
-            raise UnfinishedRewriteError(f"{self.path} is partly rewritten; the next job that writes it finishes that")
         if schema is None:
-            found = self.spark.read.parquet(self.path, mergeSchema=True)
-            schema = StructType([StructField(f.name, self.layout.get(f.name, f.dataType)) for f in found.schema])
-            if schema == found.schema:
-                return found
+            return self.state().rows
+        require_settled(self.spark, self.path)
         return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
+    def state(self) -> TableState:
+        """The stored rows with what is known about them."""
+        require_settled(self.spark, self.path)
+        if facts := self._noted():
+            rows = self.spark.read.schema(StructType.fromJson(facts["schema"])).parquet(self.path)
+            if version_of(rows) == facts["version"]:
+                return TableState(rows, facts)
+        found = self.spark.read.parquet(self.path, mergeSchema=True)
+        schema = StructType([StructField(f.name, self.layout.get(f.name, f.dataType)) for f in found.schema])
+        return TableState(found if schema == found.schema else self.read(schema), {})
+
+    def note(self, schema: StructType, **facts: Any) -> None:
+        """Record the schema and further facts about the present files, which later jobs then need not find out."""
+        content = {"version": version_of(self.read(schema)), "schema": schema.jsonValue(), **facts}
+        self._folder.overwrite(_NOTE, json.dumps(content).encode())
+
     def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Make `rows` the whole table. They must not be read from the table itself.
+        """Make `rows` the whole table. Earlier rows stay readable until the new ones are committed, also on a failure.
 
-        Rows that come straight from a table of the same layout need no shuffle to `rebalance` them.
+        A new table whose rows come straight from one of the same layout needs no shuffle to `rebalance` them.
         """
         self._folder.require_only(f"{next(iter(self.layout))}=*")
-        self._write(self._balanced(rows) if rebalance else rows, "overwrite", partitionOverwriteMode="static")
-        if not self._folder.holds_data():
-            self._write_empty((_NULL_VALUE,) * len(self.layout), rows.schema)
+        self.recover()
+        if not self.exists():
+            self._write(self._balanced(rows) if rebalance else rows, "overwrite", partitionOverwriteMode="static")
+            self._keep_columns(rows.schema)
+            return
+        old_files = self._folder.files()
+        staging = self._stage(rows, self._partitions_of_files(old_files))
+        try:
+            self._publish(staging)
+        except Exception:
+            if version_of(self._folder.files()) == version_of(old_files):
+                staging.remove()
+            raise
+        staging.remove()
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as new files."""
@@ -112,27 +155,23 @@ class PartitionedTable:
         swapped. Listed partitions that get no rows end up empty. Adaptive execution sizes the files,
         unless `rows_per_file` is given; the rows then need a `FILE_NUMBER`, which is not stored.
         """
-        staging = OwnFolder(self.spark, self._folder.child(_REWRITES), "rewrite")
-        try:
-            rows.write.parquet(staging.child("rows"))
-        except Exception:
-            staging.remove()
-            raise
-        manifest = {"schema": rows.schema.jsonValue(), "partitions": sorted(partitions), "rows_per_file": rows_per_file}
-        staging.write_text(_PENDING, json.dumps(manifest))
+        staging = self._stage(rows, partitions, rows_per_file)
         self._publish(staging)
         staging.remove()
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run began to publish. Its staging folder is left for the operator."""
-        for staging in self._pending_rewrites():
+        for staging in _pending_rewrites(self._folder):
             self._publish(staging)
             log.warning("finished an interrupted rewrite of %s; %s is no longer needed", self.path, staging.path)
 
+    def leftovers(self) -> list[str]:
+        """The staging folders of interrupted runs, which may hold rows that the table no longer has."""
+        return [folder.path for folder in _staging_folders(self._folder)]
+
     def partitions(self) -> set[Partition]:
-        """Every partition that has a file, emptied ones included."""
-        folders = {tuple(unquote(file).split("/")[-len(self.layout) - 1 : -1]) for file in self.read().inputFiles()}
-        return {tuple(unquote(name.partition("=")[2]) for name in folder) for folder in folders}
+        """Every partition that has a data file."""
+        return self._partitions_of_files(self._folder.files())
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` fall into: one small tuple per folder, however many rows there are."""
@@ -144,14 +183,41 @@ class PartitionedTable:
         values = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL_VALUE)) for name in self.layout]
         return F.concat_ws("\0", *values).isin(["\0".join(partition) for partition in partitions])
 
+    @property
+    def write_options(self) -> dict[str, str | bool]:
+        """The options of Spark's writers for the table's compression and side files."""
+        file_system = {} if self.checksum_files else without_checksum_files(self.spark)
+        markers = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": self.success_markers}
+        return {"compression": "snappy", **markers, **file_system}
+
     @property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _pending_rewrites(self) -> list[Folder]:
-        parent = Folder(self.spark, self._folder.child(_REWRITES))
-        folders = [Folder(self.spark, parent.child(name)) for name in parent.names()]
-        return [folder for folder in folders if _PENDING in folder.names()]
+    def _noted(self) -> dict[str, Any]:
+        """The last note, or nothing if there is none or a crash cut it short."""
+        try:
+            return json.loads(self._folder.read_text(_NOTE)) if _NOTE in self._folder.names() else {}
+        except json.JSONDecodeError:
+            return {}
+
+    def _partitions_of_files(self, files: DataFrame) -> set[Partition]:
+        pattern = "".join(f"/{name}=[^/]*" for name in self.layout) + r"(?=/[^/]*\z)"
+        folders = [folder for (folder,) in files.select(F.regexp_extract("path", pattern, 0)).distinct().collect()]
+        if "" in folders:
+            raise ForeignContentError(f"{self.path} holds files that are not partitioned by {', '.join(self.layout)}")
+        return {tuple(unquote(name.partition("=")[2]) for name in folder.split("/")[1:]) for folder in folders}
+
+    def _stage(self, rows: DataFrame, partitions: Collection[Partition], rows_per_file: int = 0) -> OwnFolder:
+        staging = OwnFolder(self.spark, self._folder.child(_REWRITES), "rewrite")
+        try:
+            rows.write.parquet(staging.child("rows"))
+        except Exception:
+            staging.remove()
+            raise
+        manifest = {"schema": rows.schema.jsonValue(), "partitions": sorted(partitions), "rows_per_file": rows_per_file}
+        staging.write_text(_PENDING, json.dumps(manifest))
+        return staging
 
     def _publish(self, staging: Folder) -> None:
         manifest = json.loads(staging.read_text(_PENDING))
@@ -161,8 +227,8 @@ class PartitionedTable:
         else:
             rows = self._balanced(staged)
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file)
-        for partition in {tuple(values) for values in manifest["partitions"]} - self.partitions_of(staged):
-            self._write_empty(partition, rows.schema)
+        if emptied := {tuple(values) for values in manifest["partitions"]} - self.partitions_of(staged):
+            self._empty(emptied, rows.schema)
         staging.rename(_PENDING, _PUBLISHED)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
@@ -173,14 +239,46 @@ class PartitionedTable:
         with conf_defaults(rows.sparkSession, _WRITE_CONF):
             self._writer(rows).options(**options).partitionBy(*self.layout).mode(mode).parquet(self.path)
 
-    def _write_empty(self, partition: Partition, schema: StructType) -> None:
-        """Store a partition without rows: a dynamic overwrite only reaches the partitions it has rows for."""
-        values = [_ENCODED.sub(lambda match: f"%{ord(match.group()):02X}", value) for value in partition]
-        folder = "/".join(f"{name}={value}" for name, value in zip(self.layout, values, strict=True))
-        columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema if f.name not in self.layout]
-        self._writer(self.spark.range(0).select(*columns)).mode("overwrite").parquet(self._folder.child(folder))
+    def _empty(self, partitions: Collection[Partition], schema: StructType) -> None:
+        """A dynamic overwrite reaches only partitions that it has rows for, so one job gives each a hidden marker.
+
+        A whole year or segment without rows is overwritten with nothing instead, after which it has no folder.
+        """
+        markers = self.spark.createDataFrame(pa.table(dict(zip(self.layout, zip(*partitions)))))
+        writer = self._writer(markers.withColumn("value", F.lit(""))).option("mapreduce.output.basename", "_emptied")
+        writer = writer.options(partitionOverwriteMode="dynamic", compression="none").partitionBy(*self.layout)
+        writer.mode("overwrite").text(self.path)
+        self._keep_columns(schema)
+        for name in self._folder.names():
+            if "=" in name and not Folder(self.spark, self._folder.child(name)).holds_data():
+                self._overwrite_with_nothing(unquote(name.partition("=")[2]), schema)
+
+    def _overwrite_with_nothing(self, outer_value: str, schema: StructType) -> None:
+        outer, *inner = self.layout
+        partition, nothing = ", ".join([f"{outer} = :value", *inner]), self._no_rows(schema).drop(outer)
+        reader = self.spark.read.schema(StructType([*nothing.schema, StructField(outer, StringType())]))
+        table = reader.options(**self.write_options, partitionOverwriteMode="static").parquet(self.path)
+        statement = f"INSERT OVERWRITE {{table}} PARTITION ({partition}) TABLE {{nothing}}"
+        self.spark.sql(statement, {"value": outer_value}, table=table, nothing=nothing)
+
+    def _keep_columns(self, schema: StructType) -> None:
+        """Give a table without rows an empty file, from which readers learn its columns."""
+        if not self._folder.holds_data():
+            folder = self._folder.child("/".join(f"{name}={_NULL_VALUE}" for name in self.layout))
+            self._writer(self._no_rows(schema).drop(*self.layout)).mode("append").parquet(folder)
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        names = [*(name for name in schema.names if name not in self.layout), *self.layout]
+        return self.spark.range(0).select(*(F.lit(None).cast(schema[name].dataType).alias(name) for name in names))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        file_system = {} if self.checksum_files else without_checksum_files(self.spark)
-        writer = rows.write.options(compression="snappy", **file_system)
-        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", self.success_markers)
+        return rows.write.options(**self.write_options)
+
+
+def _staging_folders(table: Folder) -> list[Folder]:
+    parent = Folder(table.spark, table.child(_REWRITES))
+    return [Folder(table.spark, parent.child(name)) for name in parent.names()]
+
+
+def _pending_rewrites(table: Folder) -> list[Folder]:
+    return [folder for folder in _staging_folders(table) if _PENDING in folder.names()]

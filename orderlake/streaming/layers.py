@@ -1,8 +1,9 @@
 """Streams into bronze, silver and gold. Arrival order and batch boundaries do not change what they store."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType
 
 from orderlake.functions.dates import DAY_FIRST, day_parts
 from orderlake.operators.joins import join_nulls_equal
@@ -13,13 +14,20 @@ from orderlake.plans.gold import CUSTOMER_KEY, ORDER_FIELDS, SALES_COLUMNS, with
 from orderlake.plans.silver import clean_lines, tie_breakers
 from orderlake.quality.checks import bronze_report, log_report, silver_report
 from orderlake.schema import LINE_KEY, POSITION
+from orderlake.sources.deliveries import with_place_in_block, with_typed_key
 from orderlake.sources.scratch import stored
-from orderlake.sources.table import PartitionedTable
+from orderlake.sources.table import BY_SEGMENT, Layout, PartitionedTable
 from orderlake.streaming.runner import Progress, start_stream
 
+BY_SEGMENT_AND_BUCKET: Layout = {**BY_SEGMENT, "customer_bucket": IntegerType()}
+
 
 def start_bronze(
-    records: DataFrame, bronze: PartitionedTable, progress: Progress, date_format: str = DAY_FIRST
+    records: DataFrame,
+    bronze: PartitionedTable,
+    progress: Progress,
+    date_format: str = DAY_FIRST,
+    key_type: str | None = None,
 ) -> StreamingQuery:
     """Upsert arriving records into bronze by row_id, reporting each batch's quality.
 
@@ -29,7 +37,8 @@ def start_bronze(
     merger = Merger(bronze, MergeRule((LINE_KEY,), precedence, transient=(POSITION,), stored_keys_unique=True))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        with stored(bronze.spark, bronze_rows(batch, date_format=date_format)) as rows:
+        with stored(bronze.spark, bronze_rows(with_place_in_block(batch), date_format=date_format)) as texts:
+            rows = with_typed_key(texts, key_type)
             log_report(bronze_report(rows.drop(POSITION)))
             merger.upsert(rows)
 
@@ -67,38 +76,38 @@ def start_gold_sales(silver_lines: DataFrame, gold: PartitionedTable, progress:
 
 
 def start_gold_customers(
-    silver_lines: DataFrame, gold: PartitionedTable, progress: Progress, windows: RecencyWindows = RecencyWindows()
+    silver_lines: DataFrame,
+    gold: PartitionedTable,
+    progress: Progress,
+    windows: RecencyWindows = RecencyWindows(),
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Keep each customer's distinct order counts current as lines are added.
 
-    The state has a row per customer and order, so a large customer is spread over all tasks, and a batch adds
-    only the orders that enter a window for the first time. Each stored row names the last batch that changed it
-    in `batch_id`, so a repeated batch is not added twice. The table therefore belongs to this `progress`.
+    The state remembers which order of which customer has entered which window, so a large customer is spread over
+    all tasks, and a batch adds only the entries that are new. Each stored row names the last batch that changed it
+    in `batch_id`, so a repeated batch is not added twice. In a table `BY_SEGMENT_AND_BUCKET`, a batch reads and
+    rewrites only the hash buckets of its own customers. The table belongs to this `progress` and number of `buckets`.
     """
     counts = windows.columns("orders")
-    inside = windows.membership(F.col("order_date"), "orders")
-    entered = [_first_met_now(test & F.col("order_id").isNotNull()).alias(name) for name, test in inside.items()]
-    lines = with_customer_key(silver_lines).withColumn("batch_time", F.current_timestamp())
-    orders = lines.groupBy(*CUSTOMER_KEY, "order_id").agg(*entered)
-    merger = Merger(gold, MergeRule(CUSTOMER_KEY, ("batch_id",), stored_keys_unique=True))
+    inside = windows.membership(F.col("order_date"), "orders").values()
+    window = F.explode(F.array_compact(F.array(*(F.when(test, number) for number, test in enumerate(inside)))))
+    entries = with_customer_key(silver_lines).select(*CUSTOMER_KEY, "order_id", window.alias("window")).dropDuplicates()
+    entered = [F.count(F.when(F.col("window") == n, F.col("order_id"))).alias(name) for n, name in enumerate(counts)]
+    bucket = F.pmod(F.hash("customer_id"), F.lit(buckets))
+    merger = Merger(gold, MergeRule((*CUSTOMER_KEY, "customer_bucket"), ("batch_id",), stored_keys_unique=True))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        per_customer = batch.groupBy(*CUSTOMER_KEY).agg(*(F.count_if(name).alias(name) for name in counts))
-        added = per_customer.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        gold.recover()
-        totals = _added_to(gold.read(added.schema), added, counts) if gold.exists() else added
-        with stored(gold.spark, totals) as rows:
-            merger.upsert(rows)
-
-    return start_stream(orders, add, progress, mode="update")
-
-
-def _first_met_now(condition: Column) -> Column:
-    """Aggregate for update mode: whether the running batch holds the group's first row that meets the condition.
-
-    Spark saves `batch_time` with a batch's offsets, so a repeated batch gives the same answer.
-    """
-    return F.min(F.when(condition, F.col("batch_time"))) == F.max("batch_time")
+        marks = {"batch_id": F.lit(batch_id).cast("bigint"), "customer_bucket": bucket}
+        with stored(gold.spark, batch.groupBy(*CUSTOMER_KEY).agg(*entered).withColumns(marks)) as added:
+            gold.recover()
+            if gold.exists():
+                touched = gold.read(added.schema).where(gold.within(gold.partitions_of(added)))
+                merger.upsert(_added_to(touched, added, counts))
+            else:
+                merger.upsert(added)
+
+    return start_stream(entries, add, progress)
 
 
 def _added_to(customers: DataFrame, added: DataFrame, counts: list[str]) -> DataFrame:

@@ -1,17 +1,19 @@
 """Streams beside the layers: live daily revenue and quality over sliding windows."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
 
-from orderlake.functions.dates import parse_date
+from orderlake.functions.dates import day_parts, parse_date
 from orderlake.functions.numbers import finite, parse_amount, revenue
 from orderlake.operators.upsert import INCOMING, Merger, MergeRule, PreparedUpsert
 from orderlake.quality.checks import has_non_positive_sales, ships_before_order
 from orderlake.schema import ARRIVAL_ORDER, ID_FIELDS, LINE_KEY
 from orderlake.sources.scratch import stored
-from orderlake.sources.table import Layout, PartitionedTable
+from orderlake.sources.table import Layout, Partition, PartitionedTable
 from orderlake.streaming.runner import Progress, start_stream
 
 BY_WINDOW_YEAR: Layout = {"window_year": IntegerType()}
@@ -25,27 +27,34 @@ def start_daily_sales(
 ) -> StreamingQuery:
     """Keep lines and revenue per order day current while corrections replace earlier versions of a line.
 
-    `current_lines` remembers each line's day and amount. Both tables are partitioned `BY_MONTH`, and the months
-    that a batch touches are summed afresh, so nothing is ever subtracted. The totals are written first: until the
-    lines follow, a repeated batch still finds the months that lines moved out of.
+    `current_lines` remembers each line's day and amount and is best partitioned `BY_DAY`; `totals`, with one row per
+    day, `BY_MONTH`. The partitions of lines that a batch touches are merged once and summed afresh, so nothing is
+    ever subtracted. The totals are written first: until the lines follow, a repeated batch still finds the days that
+    lines moved out of.
     """
     day = F.col("order_date")
     versions = (
         records.select(LINE_KEY, *ARRIVAL_ORDER, parse_date(day).alias("order_date"), "sales")
         .withColumn("sales", parse_amount(F.col("sales")))
-        .withColumns({"sales": finite("sales"), "order_year": F.year(day), "order_month": F.month(day)})
+        .withColumns({"sales": finite("sales"), **day_parts()})
     )
+    sums = F.count("*").alias("line_count"), F.count("sales").alias("priced_lines"), revenue().alias("revenue")
     merger = Merger(current_lines, MergeRule((LINE_KEY,), ARRIVAL_ORDER, stored_keys_unique=True))
 
+    def store_totals(days: DataFrame, summed: Collection[Partition] | None) -> None:
+        totals.recover()
+        if summed is None:
+            totals.replace(days)
+        elif months := {partition[: len(totals.layout)] for partition in summed}:
+            earlier = totals.read(days.schema).where(totals.within(months)).withColumns(day_parts())
+            totals.rewrite(earlier.where(~current_lines.within(summed)).select(*days.columns).union(days), months)
+
     def merge(batch: DataFrame, _batch_id: int) -> None:
         with stored(totals.spark, batch) as rows:
             merged = merger.prepare(rows)
-            days = merged.rows.groupBy(*totals.layout, day).agg(
-                F.count("*").alias("line_count"), F.count("sales").alias("priced_lines"), revenue().alias("revenue")
-            )
-            totals.recover()
-            PreparedUpsert(days, merged.partitions).write(totals)
-            merger.write(merged)
+            with stored(totals.spark, merged.rows) as lines:
+                store_totals(lines.groupBy(*totals.layout, day).agg(*sums), merged.partitions)
+                merger.write(PreparedUpsert(lines, merged.partitions))
 
     return start_stream(versions, merge, progress)
 

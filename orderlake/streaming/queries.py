@@ -12,7 +12,7 @@ from orderlake.sources.csv_files import append_csv
 from orderlake.sources.datasets import read_snapshot
 from orderlake.sources.deliveries import DeliveryFormat, stream_deliveries
 from orderlake.sources.scratch import scratch_folder
-from orderlake.sources.table import BY_DAY, BY_MONTH, BY_SEGMENT, Layout, PartitionedTable
+from orderlake.sources.table import BY_DAY, BY_MONTH, Layout, PartitionedTable
 from orderlake.streaming import layers, monitors
 from orderlake.streaming.replay import replay
 from orderlake.streaming.resends import start_distinct_records
@@ -42,7 +42,7 @@ def stream_gold_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer order counts after `silver_lines` has arrived."""
-    customers = _backfill(spark, data_dir, "silver_lines", layers.start_gold_customers, BY_SEGMENT)
+    customers = _backfill(spark, data_dir, "silver_lines", layers.start_gold_customers, layers.BY_SEGMENT_AND_BUCKET)
     return customers.select(*CUSTOMER_KEY, *RecencyWindows().columns("orders"))
 
 
@@ -55,7 +55,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and revenue per order day after `raw_lines` has arrived with all its corrections."""
-    current_lines = PartitionedTable(spark, scratch_folder(spark, "stream").child("current_lines"), BY_MONTH)
+    current_lines = PartitionedTable(spark, scratch_folder(spark, "stream").child("current_lines"), BY_DAY)
 
     def job(records: DataFrame, totals: PartitionedTable, progress: Progress) -> StreamingQuery:
         return monitors.start_daily_sales(records, current_lines, totals, progress)

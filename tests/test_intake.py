@@ -1,5 +1,7 @@
 """Delivered files as text. All records, and the damage done to them, are made up."""
 
+import json
+
 import pytest
 
 from orderlake.intake import headers, records
@@ -24,7 +26,7 @@ def delivered(spark, *files):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_landed_files_are_cut_into_records_across_tasks_and_chunks(spark, tmp_path, line_end):
+def test_landed_files_are_cut_into_records_across_tasks_and_ranges(spark, tmp_path, line_end):
     kinds = ["{},plain", '{},"two\nlines"', '{},"a ""b""\r\n\nc"']
     kinds += ['{},"unclosed', "{},x", '{},"sound, too"', "", '{},3"x']
     texts = [kind.format(number) for number in range(20) for kind in kinds]
@@ -32,12 +34,27 @@ def test_landed_files_are_cut_into_records_across_tasks_and_chunks(spark, tmp_pa
     (tmp_path / "north/a.csv").write_bytes(line_end.join(["Row ID,Name", *texts, ""]).encode())
     (tmp_path / "north/b.csv").write_bytes(b'"Row\nID"')
     with conf_defaults(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        files, found = read_landed_files(spark, str(tmp_path), max_record_lines=4, lines_per_chunk=7)
+        files, found = read_landed_files(spark, str(tmp_path), ranges=23)
     assert [row.record_text for row in found.orderBy("record_id").collect()] == texts
     assert_same_rows(files.select("feed", "header_text"), [("north", "Row ID,Name"), ("north", '"Row\nID"')])
     assert_same_rows(headers.file_shapes(files, found).select("column_count", "row_count"), [(2, 140), (1, 0)])
 
 
+def test_a_record_of_any_number_of_lines_stays_whole(spark, tmp_path):
+    texts = ['1,"unclosed', "2,plain", '3,"' + "\n".join(f'line ""{number}""' for number in range(500)) + '"', "4,last"]
+    (tmp_path / "a.csv").write_text("\n".join(["Row ID,Name", *texts]))
+    _, found = read_landed_files(spark, str(tmp_path), ranges=5)
+    assert [row.record_text for row in found.orderBy("record_id").collect()] == texts
+
+
+def test_a_very_wide_header_stops_nothing_and_loses_no_field(spark):
+    wide = {f"extra{number}": f"value {number}" for number in range(2_001)}
+    files = [",".join(wide), ",".join(wide.values())], ["Row ID,Zone", "1,east"], ["Zone", "west"]
+    first, *others = records.combine_files(*delivered(spark, *files)).orderBy("record_id").collect()
+    assert wide.items() <= (first.asDict() | json.loads(first.further_fields)).items()
+    assert [(row.row_id, row.zone, row.further_fields) for row in others] == [(1, "east", None), (None, "west", None)]
+
+
 def test_combined_table_keeps_further_columns_and_reports_what_it_skips(spark, tmp_path):
     files = ["Row ID,Gift Wrap", "1,yes", '2,"open', ""], ["sales,rowID", "5.0,3,surplus", "6.0"], ["A,a", "1,2"]
     table = records.ingest_files(*delivered(spark, *files), str(tmp_path / "lines"), str(tmp_path / "skipped"))

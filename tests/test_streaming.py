@@ -9,7 +9,7 @@ from orderlake.streaming import layers, monitors
 from orderlake.streaming.replay import instalments
 from orderlake.streaming.resends import start_distinct_records
 from orderlake.streaming.runner import Progress, stream_parquet
-from tests.builders import records, silver_lines
+from tests.builders import data_files, records, silver_lines
 from tests.comparison import assert_same_rows
 
 LATER = datetime(2019, 2, 1)
@@ -52,6 +52,34 @@ def test_an_order_counts_once_in_each_window_that_a_line_takes_it_into(spark, fe
     assert_same_rows(counts, [("C1", 1, 1, 2), (None, 0, 0, 0)])
 
 
+def test_a_small_batch_rewrites_only_its_own_bucket(spark, tmp_path, feed):
+    files_before_each_start = []
+
+    def job(arriving, gold, progress):
+        files_before_each_start.append(data_files(gold.path))
+        return layers.start_gold_customers(arriving, gold, progress)
+
+    many = silver_lines(spark, *({"customer_id": f"C{number}"} for number in range(30)))
+    gold = feed(job, layers.BY_SEGMENT_AND_BUCKET, many, silver_lines(spark, {"order_id": "O2"}))
+    assert_same_rows(gold.groupBy("orders_all_time").count(), [(1, 29), (2, 1)])
+    before, after = files_before_each_start[1], data_files(tmp_path / "table")
+    assert len(before) > 8 and len(before - after) == 1
+
+
+def test_a_correction_rewrites_only_the_lines_of_its_own_days(spark, tmp_path, feed):
+    files_before_each_start = []
+
+    def job(arriving, totals, progress):
+        current_lines = PartitionedTable(spark, str(tmp_path / "lines"), BY_DAY)
+        files_before_each_start.append(data_files(current_lines.path))
+        return monitors.start_daily_sales(arriving, current_lines, totals, progress)
+
+    first = records(spark, *({"row_id": day, "order_date": f"0{day}/12/2018"} for day in (1, 2, 3)))
+    totals = feed(job, BY_MONTH, first, records(spark, {"loaded_at": LATER, "order_date": "02/12/2018"}))
+    assert_same_rows(totals.selectExpr("day(order_date)", "line_count"), [(2, 2), (3, 1)])
+    assert [file.parent.name for file in files_before_each_start[1] & data_files(tmp_path / "lines")] == ["order_day=3"]
+
+
 def test_resends_are_suppressed_and_corrections_pass(spark, feed):
     first = records(spark, {"city": None}, {"city": None})
     second = records(spark, {"city": None, "loaded_at": LATER}, {"city": ""})
