@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
-from orderlake.operators.ordered import ranked
 from orderlake.operators.recency import RecencyWindows, distinct_by_recency
 from orderlake.sources.scratch import materialize
 
@@ -19,18 +18,17 @@ def recency_clusters(
     """Each customer's order counts and their `cluster_no` from k-means on ln(1 + count).
 
     Most customers share their counts with many others, so the model is fitted on the distinct points, weighted
-    by their customers.
+    by their customers. A single point leaves nothing to separate.
     """
     known = lines.where(F.col("customer_id").isNotNull())
     customers = distinct_by_recency(known, ["customer_id"], "order_id", "order_date", "orders", windows)
     counts = windows.columns("orders")
     customers = materialize(customers).withColumn("point", F.array(*counts))
     points = materialize(customers.groupBy("point").agg(F.count("*").alias("customers")))
-    if points.count() <= clusters:
-        labelled = ranked(points, ["point"], "number").withColumn("cluster_no", (F.col("number") - 1).cast("int"))
-    else:
-        labelled = _k_means(points, clusters, seed)
-    labels = materialize(labelled.select("point", "customers", "cluster_no"))
+    clusters = min(clusters, points.count())
+    if clusters < 2:
+        return customers.select("customer_id", *counts, F.lit(0).alias("cluster_no"))
+    labels = materialize(_k_means(points, clusters, seed).select("point", "customers", "cluster_no"))
     return lookup(customers, labels, ["point"], weight="customers").select("customer_id", *counts, "cluster_no")
 
 
@@ -38,6 +36,7 @@ def _k_means(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Label the points, starting again from other centres if a cluster ends up empty."""
     features = points.withColumn("features", array_to_vector(F.transform("point", lambda count: F.log1p(count))))
     estimator = KMeans(k=clusters, weightCol="customers", predictionCol="cluster_no", maxIter=50, tol=0.005)
+    estimator.setInitSteps(clusters - 1)
     for attempt in range(_ATTEMPTS):
         model = estimator.setSeed(seed + attempt).fit(features)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.models.category_recommendations import recommend_by_sub_category
 from orderlake.models.clusters import recency_clusters
 from orderlake.models.forecast import forecast_daily_orders
 from orderlake.models.recommendations import recommend_products
@@ -39,3 +40,8 @@ def daily_orders_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each customer that they have not bought yet."""
     return recommend_products(read_snapshot(spark, data_dir, "silver_lines"))
+
+
+def category_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unbought products for each customer, led by the sub-categories that they buy most."""
+    return recommend_by_sub_category(read_snapshot(spark, data_dir, "silver_lines"))

@@ -3,77 +3,84 @@
 from datetime import date
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.salting import own_slice
-from orderlake.functions.text import is_usable
+from orderlake.functions.salting import every_slice, own_slice
 from orderlake.models import HISTORY_END
+from orderlake.models.shortlists import best_per_customer, purchase_history, unbought_from
 from orderlake.operators.joins import lookup
 from orderlake.operators.ordered import ranked
-from orderlake.session import tasks_for
 from orderlake.sources.scratch import materialize
 
 # How many purchases' worth of evidence a taste group needs before it moves a product away from its overall share.
 PRIOR_PURCHASES = 5.0
 
-# The factorisation handles all purchases of one customer or product in one task, so larger ones enter it in slices.
-PURCHASES_PER_SLICE = 50_000
-
-_MIN_PURCHASES_PER_BLOCK = 10_000
+# How many products of their own group's ranking a customer chooses among for each one that is recommended.
+_CHOICE = 3
 
 
 def recommend_products(
-    lines: DataFrame, cutoff: date = HISTORY_END, top: int = 10, tastes: int = 20, seed: int = 0
+    lines: DataFrame,
+    cutoff: date = HISTORY_END,
+    top: int = 10,
+    tastes: int = 20,
+    blocks: int = 4,
+    slice_size: int = 50_000,
+    seed: int = 0,
 ) -> DataFrame:
     """Each customer's `top` unbought products, learned from who bought what before `cutoff`.
 
-    Matrix factorisation sorts the customers into taste groups, and each group ranks the whole catalogue by its
-    smoothed purchases. A customer who owns k products finds their exact best ones among the first k + `top` of
-    that ranking, so customers are never compared with all products. `score` is the number of purchases of the
-    product to expect if the customer bought as many products again.
+    Matrix factorisation gives each customer a mix of tastes. Those with the same strongest taste form a group, which
+    ranks the whole catalogue by its smoothed purchases. A customer's shortlist is the head of their group's ranking,
+    and their own mix of all groups' shares orders it. `score` is the number of purchases of the product to expect if
+    the customer bought as many products again. Give the factorisation one of its `blocks` per million purchases or so.
     """
-    history = lines.where((F.col("order_date") < cutoff) & is_usable("customer_id") & is_usable("product_id"))
-    bought = materialize(history.select("customer_id", "product_id").distinct())
-    purchases = bought.count()
-    customers = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("owned")))
+    bought = materialize(purchase_history(lines, cutoff).select("customer_id", "product_id").distinct())
     products = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    customers = materialize(taste_mixes(bought, tastes, blocks, slice_size, seed))
+    groups = customers.select("customer_id", "owned", "taste")
+    rankings = _group_rankings(lookup(bought, groups, ["customer_id"], weight="owned"), products, bought.count())
 
-    groups = _taste_groups(_ratings(bought, customers, products), purchases, tastes, seed)
-    customers = materialize(customers.join(groups, F.hash("customer_id", F.lit(0)) == F.col("user")).drop("user"))
-    rankings = _group_rankings(lookup(bought, customers, ["customer_id"], weight="owned"), products, purchases)
-
-    shortlists = customers.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("owned") + top)))
-    return (
-        lookup(shortlists, rankings, ["taste", "position"])
-        .join(bought, ["customer_id", "product_id"], "left_anti")
-        .withColumn("product_rank", F.row_number().over(Window.partitionBy("customer_id").orderBy("position")))
-        .where(F.col("product_rank") <= top)
-        .select("customer_id", "product_rank", "product_id", (F.col("owned") * F.col("share")).alias("score"))
-    )
+    shares = F.sort_array(F.collect_list(F.struct("taste", "share"))).alias("shares")
+    appeal = materialize(rankings.groupBy("product_id").agg(shares, F.max("share").alias("best_share")))
+    offers = unbought_from(customers.withColumn("depth", F.col("owned") + _CHOICE * top), rankings, "taste", bought)
+    mixed = F.aggregate("shares", F.lit(0.0), lambda sum_, group: sum_ + F.col("mix")[group.taste] * group.share)
+    scored = lookup(offers, appeal, ["product_id"], weight="best_share").withColumn("score", F.col("owned") * mixed)
+    best = best_per_customer(scored, [F.desc("score"), "product_id"], top)
+    return best.select("customer_id", "product_rank", "product_id", "score")
 
 
-def _ratings(bought: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every purchase under the integer ids of its customer's and its product's slice.
+def taste_mixes(bought: DataFrame, tastes: int, blocks: int, slice_size: int, seed: int = 0) -> DataFrame:
+    """Each customer's `owned` products, their `mix` of the tastes, which adds up to 1, and their strongest `taste`.
 
-    The ids are hashes. Two that collide only share a taste; what is recommended goes by the real ids.
+    The factorisation handles all purchases of one customer or product in one task, so those with more than
+    `slice_size` enter it in slices. A customer's factors are the sum over all their slices.
     """
-    sized = lookup(bought, customers, ["customer_id"], weight="owned")
-    return lookup(sized, products, ["product_id"], weight="buyers").select(
-        F.hash("customer_id", own_slice("product_id", "owned", PURCHASES_PER_SLICE)).alias("user"),
-        F.hash("product_id", own_slice("customer_id", "buyers", PURCHASES_PER_SLICE)).alias("item"),
-        F.lit(1.0).alias("rating"),
+    users, items = _slices(bought, "customer_id", "user", slice_size), _slices(bought, "product_id", "item", slice_size)
+    ratings = bought.withColumn("rating", F.lit(1.0))
+    for slices, key, other in ((users, "customer_id", "product_id"), (items, "product_id", "customer_id")):
+        number, sized = slices.columns[-1], lookup(ratings, slices.where("slice = 0"), [key], weight="count")
+        ratings = sized.withColumn(number, F.col(number) + own_slice(other, "count", slice_size)).drop("slice", "count")
+
+    factors = users.select("user", F.array().cast("array<float>").alias("features"))
+    if not bought.isEmpty():
+        als = ALS(rank=tastes, maxIter=6, regParam=0.1, alpha=10, implicitPrefs=True, nonnegative=True, seed=seed)
+        factors = als.setNumBlocks(blocks).fit(ratings).userFactors.withColumnRenamed("id", "user")
+    sums = (F.coalesce(F.sum(F.get("features", taste)), F.lit(0.0)) + 1e-9 for taste in range(tastes))
+    summed = users.join(factors, "user", "left").groupBy("customer_id", "count").agg(F.array(*sums).alias("factors"))
+    return summed.withColumn("all", F.aggregate("factors", F.lit(0.0), lambda a, b: a + b)).select(
+        "customer_id",
+        F.col("count").alias("owned"),
+        F.transform("factors", lambda factor: factor / F.col("all")).alias("mix"),
+        (F.array_position("factors", F.array_max("factors")) - 1).alias("taste"),
     )
 
 
-def _taste_groups(ratings: DataFrame, purchases: int, tastes: int, seed: int) -> DataFrame:
-    """Each user's `taste`: the strongest of their non-negative factors."""
-    if not purchases:
-        return ratings.select("user", F.lit(1).cast("bigint").alias("taste"))
-    als = ALS(rank=tastes, maxIter=6, regParam=0.1, alpha=10, implicitPrefs=True, nonnegative=True, seed=seed)
-    model = als.setNumBlocks(tasks_for(ratings.sparkSession, purchases, _MIN_PURCHASES_PER_BLOCK)).fit(ratings)
-    strongest = F.array_position("features", F.array_max("features"))
-    return model.userFactors.select(F.col("id").alias("user"), strongest.alias("taste"))
+def _slices(bought: DataFrame, key: str, number: str, slice_size: int) -> DataFrame:
+    """Each `slice` of each value of `key` with that value's `count`, numbered without gaps in the column `number`."""
+    slices = bought.groupBy(key).count().withColumn("slice", every_slice("count", slice_size))
+    return materialize(ranked(slices, [key, "slice"], number))
 
 
 def _group_rankings(bought_by_taste: DataFrame, products: DataFrame, purchases: int) -> DataFrame:

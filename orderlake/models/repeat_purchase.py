@@ -11,37 +11,32 @@ from orderlake.models import HISTORY_END
 from orderlake.schema import REFERENCE_DATE
 from orderlake.sources.scratch import materialize
 
-# With fewer customers of either outcome to learn from, a regression would only fit noise.
-MIN_EXAMPLES = 10
-
-# Ages are cut off here, so that one mistyped year does not make a customer a century old.
-_MAX_AGE_DAYS = 1_000
+# The regression's prior: one imagined regular who ordered again, and one imagined one-time customer who did not.
+_PRIOR_CUSTOMERS = """
+    VALUES (0.03D, 3, 6, 10, true), (0.003D, 0, 0, 300, false)
+    AS prior (daily_rate, orders_90_days, orders_180_days, idle_days, ordered_again)"""
 
 
 def repeat_purchase(lines: DataFrame, cutoff: date = HISTORY_END, last_day: date = REFERENCE_DATE) -> DataFrame:
     """For each customer known before `cutoff`, the probability of an order from then through `last_day`.
 
     Training replays the same question one period earlier, wholly inside the history: a logistic regression learns
-    from the customers' standing then and whether they ordered before `cutoff`. Where that leaves too few
-    examples, the probability is that of a Poisson process at the customer's own order rate.
+    from the customers' standing then and whether they ordered before `cutoff`. A penalty and two imagined
+    customers keep it defined and moderate however few real ones there are.
     """
     period = last_day - cutoff + timedelta(days=1)
     columns = ["customer_id", "order_id", "order_date"]
     orders = lines.select(*columns).dropna().where(F.col("order_date") <= last_day)
-    training = materialize(_standing(orders.where(F.col("order_date") < cutoff), cutoff - period))
-
-    again = F.col("ordered_again")
-    if min(training.agg(F.count_if(again), F.count_if(~again)).first()) >= MIN_EXAMPLES:
-        probability = _learned_probability(training)
-    else:
-        probability = 1 - F.exp(-period.days * F.col("daily_rate"))
-    return _standing(orders, cutoff).select("customer_id", "past_orders", again, probability.alias("probability"))
+    training = _standing(orders.where(F.col("order_date") < cutoff), cutoff - period)
+    prior = lines.sparkSession.sql(_PRIOR_CUSTOMERS)
+    probability = _learned_probability(materialize(training.select(*prior.columns).union(prior))).alias("probability")
+    return _standing(orders, cutoff).select("customer_id", "past_orders", "ordered_again", probability)
 
 
 def _standing(orders: DataFrame, as_of: date) -> DataFrame:
     """What was known of each customer before `as_of`, and whether `orders` has a later row of theirs."""
     age = F.datediff(F.lit(as_of), "order_date")
-    past_age = F.when(age > 0, F.least(age, F.lit(_MAX_AGE_DAYS)))
+    past_age = F.when(age > 0, age)
     per_order = orders.groupBy("customer_id", "order_id").agg(
         F.min(past_age).alias("age"), F.bool_or(age <= 0).alias("later")
     )

@@ -11,7 +11,9 @@ from orderlake.operators.joins import lookup
 from orderlake.sources.scratch import materialize
 
 MAX_PLAUSIBLE_DAYS = 60
-MIN_SHIPMENTS = 10
+
+# The prediction for the next wider group weighs as much as so many of a group's own shipments.
+PRIOR_SHIPMENTS = 2
 
 # From the most specific group of shipments to the least.
 _GROUPINGS = (("mode", "place", "weekend"), ("mode", "place"), ("mode",))
@@ -21,8 +23,8 @@ def ship_delay(lines: DataFrame, cutoff: date = HISTORY_END) -> DataFrame:
     """Predicted days to ship for every shipment ordered from `cutoff` on, also where the real ones are unknown.
 
     The prediction is the median of earlier shipments with the same mode, country and kind of weekday, which is
-    what minimises the absolute error. A group with too few of them falls back to a wider one, and finally to all.
-    Each median keeps at most one counter per plausible number of days.
+    what minimises the absolute error. It is drawn towards that of the wider groups, the more the fewer shipments
+    it rests on, and rounded to whole days. Each median keeps at most one counter per plausible number of days.
     """
     key = ("order_id", "ship_mode", "country", "order_date", "ship_date")
     days = F.datediff("ship_date", "order_date")
@@ -38,11 +40,11 @@ def ship_delay(lines: DataFrame, cutoff: date = HISTORY_END) -> DataFrame:
     median = F.percentile("actual_days", 0.5, F.col("count"))
 
     recent = shipments.where(F.col("order_date") >= cutoff)
-    groups = recent.select(*_GROUPINGS[0]).distinct()
-    names = [f"median_{'_'.join(grouping)}" for grouping in _GROUPINGS]
-    for name, grouping in zip(names, _GROUPINGS):
-        medians = histogram.groupBy(*grouping).agg(F.when(F.sum("count") >= MIN_SHIPMENTS, median).alias(name))
-        groups = groups.join(medians, list(grouping), "left")
     overall = F.lit(histogram.agg(median).first()[0]).cast("double")
-    predictions = materialize(groups.select(*_GROUPINGS[0], F.coalesce(*names, overall).alias("predicted_days")))
+    groups = recent.select(*_GROUPINGS[0], overall.alias("days")).distinct()
+    for grouping in reversed(_GROUPINGS):
+        own = histogram.groupBy(*grouping).agg(median.alias("median"), F.sum("count").alias("seen"))
+        shrunk = (F.col("seen") * F.col("median") + PRIOR_SHIPMENTS * F.col("days")) / (F.col("seen") + PRIOR_SHIPMENTS)
+        groups = groups.join(own, list(grouping), "left").select(*_GROUPINGS[0], F.nvl(shrunk, "days").alias("days"))
+    predictions = materialize(groups.select(*_GROUPINGS[0], F.round("days").alias("predicted_days")))
     return lookup(recent, predictions, _GROUPINGS[0]).select(*key, "actual_days", "predicted_days")

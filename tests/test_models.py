@@ -2,15 +2,22 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from functools import cache
 from itertools import islice
 from statistics import mean
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from orderlake.functions.equivalent_sql import window_counts
-from orderlake.models import queries
+from orderlake.models import HISTORY_END, queries
+from orderlake.models.category_recommendations import recommend_by_sub_category
+from orderlake.models.clusters import recency_clusters
 from orderlake.models.forecast import forecast_daily_orders
+from orderlake.models.recommendations import taste_mixes
 from orderlake.models.repeat_purchase import repeat_purchase
 from orderlake.models.ship_delay import ship_delay
 from orderlake.models.sub_category import propose_sub_categories
@@ -19,6 +26,7 @@ from tests.builders import silver_lines
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 EARLY = date(2018, 1, 1)
+RECOMMENDERS = [queries.product_recommendations, queries.category_product_recommendations]
 
 
 def purchases(tables, condition):
@@ -27,9 +35,10 @@ def purchases(tables, condition):
     return {customer: set(products) for customer, products in run_sql(sql, tables)[1]}
 
 
-def recommendations(spark, tables):
+@cache
+def recommendations(spark, tables, query):
     per_customer = defaultdict(list)
-    for row in sorted(queries.product_recommendations(spark, tables).collect()):
+    for row in sorted(query(spark, tables).collect()):
         per_customer[row.customer_id].append(row)
     return per_customer
 
@@ -125,22 +134,26 @@ def test_forecast_follows_weekdays_and_not_promotions_or_the_future(spark):
     assert_same_rows(found, expected)
 
 
-def test_recommendations_hit_about_as_often_as_best_sellers_or_more(spark, large_tables):
+@pytest.mark.parametrize(
+    "query, share", [(queries.product_recommendations, 0.8), (queries.category_product_recommendations, 1.15)]
+)
+def test_recommendations_hit_about_as_often_as_best_sellers_or_more(spark, large_tables, query, share):
     owned, later = (purchases(large_tables, f"order_date {side} '2018-07-03'") for side in ("<", ">="))
     buyers = Counter(product for products in owned.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
-    proposed = recommendations(spark, large_tables)
+    proposed = recommendations(spark, large_tables, query)
 
     def hits(proposals_for):
         return sum(not later.get(customer, set()).isdisjoint(proposals_for(customer)) for customer in owned)
 
     baseline = hits(lambda customer: islice((best for best in best_sellers if best not in owned[customer]), 10))
-    assert hits(lambda customer: [row.product_id for row in proposed[customer]]) >= 0.8 * baseline
+    assert hits(lambda customer: [row.product_id for row in proposed[customer]]) >= share * baseline
 
 
-def test_every_customer_gets_ten_unbought_products_or_all_there_are(spark, awkward_tables):
+@pytest.mark.parametrize("query", RECOMMENDERS)
+def test_every_customer_gets_ten_unbought_products_or_all_there_are(spark, awkward_tables, query):
     owned = purchases(awkward_tables, "order_date < '2018-07-03'")
-    catalogue, proposed = set().union(*owned.values()), recommendations(spark, awkward_tables)
+    catalogue, proposed = set().union(*owned.values()), recommendations(spark, awkward_tables, query)
     assert proposed.keys() <= owned.keys()
     for customer, products in owned.items():
         rows, unbought = proposed[customer], catalogue - products
@@ -149,8 +162,49 @@ def test_every_customer_gets_ten_unbought_products_or_all_there_are(spark, awkwa
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
 
 
-@pytest.mark.parametrize(
-    "query", [queries.customer_recency_clusters, queries.repeat_purchase_model, queries.product_recommendations]
-)
+def test_all_slices_of_a_customer_decide_their_taste(spark, monkeypatch):
+    def count_odd_and_even_items(_als, ratings):
+        factors = F.expr("array(count_if(item % 2 = 1), count_if(item % 2 = 0)) AS features")
+        return SimpleNamespace(userFactors=ratings.groupBy(F.col("user").alias("id")).agg(factors))
+
+    monkeypatch.setattr(ALS, "fit", count_odd_and_even_items)
+    bought = spark.createDataFrame([("C1", f"P{number}") for number in range(25)], ["customer_id", "product_id"])
+    found = taste_mixes(bought, tastes=2, blocks=1, slice_size=3).first()
+    assert (found.owned, found.taste) == (25, 0) and found.mix == pytest.approx([13 / 25, 12 / 25])
+
+
+def test_the_favourite_sub_category_gets_a_place_among_stronger_products(spark):
+    def bought(customer, product, sub_category):
+        return {"customer_id": customer, "product_id": product, "sub_category": sub_category, "order_date": EARLY}
+
+    crowd = [bought(f"C{number}", product, "Tents") for number in range(20) for product in ("T1", "T2", "T3")]
+    crowd += [bought(f"C{number}", "S1", "Saws") for number in range(20)] + [bought("C0", "S2", "Saws")]
+    found = recommend_by_sub_category(silver_lines(spark, *crowd, bought("me", "S1", " ")), top=2)
+    mine = found.where("customer_id = 'me'").select("product_rank", "product_id", "sub_category", "favourite")
+    assert_same_rows(mine, [(1, "T1", "Tents", "Saws"), (2, "S2", "Saws", "Saws")])
+
+
+def test_a_handful_of_customers_get_the_same_models_as_many(spark):
+    ages = {"regular": range(5, 170, 20), "lapsed": [1_500], "long_gone": [3_000]}
+    orders = [
+        {"customer_id": customer, "order_id": f"O{age}", "order_date": HISTORY_END - timedelta(days=age)}
+        for customer, own_ages in ages.items()
+        for age in own_ages
+    ]
+    chances = dict(repeat_purchase(silver_lines(spark, *orders)).select("customer_id", "probability").collect())
+    assert 1 > chances["regular"] > chances["lapsed"] > chances["long_gone"] > 0
+    clusters = dict(recency_clusters(silver_lines(spark, *orders)).select("customer_id", "cluster_no").collect())
+    assert clusters["lapsed"] == clusters["long_gone"] != clusters["regular"]
+
+
+def test_a_few_shipments_move_their_group_part_of_the_way(spark):
+    def shipped(number, mode, days):
+        return {"order_id": f"O{number}", "ship_mode": mode, "order_date": EARLY, "ship_date": EARLY + timedelta(days)}
+
+    history = [shipped(number, "Freight", 9) for number in range(20)] + [shipped(0, "Courier", 1)]
+    assert 1 < ship_delay(silver_lines(spark, *history, {})).first().predicted_days < 9
+
+
+@pytest.mark.parametrize("query", [queries.customer_recency_clusters, queries.repeat_purchase_model, *RECOMMENDERS])
 def test_nothing_to_fit_is_no_error(spark, empty_tables, query):
     assert query(spark, empty_tables).isEmpty()
