@@ -20,12 +20,9 @@ def pair_affinity(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     eligible = lookup(memberships, popular, ["item"], "left_semi", weight="count")
     pairs = pairs_sharing_baskets(eligible, min_orders).toDF("product_a", "product_b", "pair_orders")
     confidence = F.col("pair_orders") / F.col("orders_a")
-    return (
-        pairs.join(popular.toDF("product_a", "orders_a"), "product_a")
-        .join(popular.toDF("product_b", "orders_b"), "product_b")
-        .select("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
-        .withColumns({"confidence": confidence, "lift": confidence * basket_count / F.col("orders_b")})
-    )
+    for product, orders in (("product_a", "orders_a"), ("product_b", "orders_b")):
+        pairs = lookup(pairs, popular.toDF(product, orders), [product], weight=orders)
+    return pairs.withColumns({"confidence": confidence, "lift": confidence * basket_count / F.col("orders_b")})
 
 
 def copurchase_rank(lines: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:

@@ -21,8 +21,8 @@ from orderlake.sources.scratch import materialize
 PLACE_SCORES = {"postal_code": 0.95, "city": 0.8, "market": 0.5}
 TYPO_FACTOR = 0.9
 
-# Shorter names differ by one letter too often by chance.
-MIN_TYPO_LENGTH = 8
+# Short names often differ by one letter by chance. For one of this length, a typo says half as much.
+CHANCE_TYPO_LENGTH = 5
 
 
 def identity_clusters(lines: DataFrame) -> DataFrame:
@@ -51,14 +51,16 @@ def probable_duplicates(lines: DataFrame) -> DataFrame:
 
     Names match whatever their case, accents, punctuation and word order, or with one letter dropped, added,
     changed or swapped. The accounts must also have used the same postal code or city at some time, so a buyer is
-    found again after moving. The same segment and country, `shared_place` 'market', are enough only for an exact
-    name that no third account there has. `score` ranks the evidence; it is not a calibrated probability.
+    found again after moving. The same segment and country, `shared_place` 'market', are enough for an exact name,
+    but say the less the more accounts there have it, as a typo does the shorter the name is. `score` ranks the
+    evidence; it is not a calibrated probability.
     """
     clues = _shared(_name_and_place_clues(lines), "clue", "customer_id")
     holder = F.struct("customer_id", "is_typo", "name", "customer_name")
     hubs = clues.groupBy("clue").agg(F.min(holder).alias("hub"), F.count_distinct("customer_id").alias("accounts"))
-    links = lookup(clues, materialize(hubs), ["clue"], weight="accounts")
-    links = links.where("customer_id != hub.customer_id AND (shared_place != 'market' OR accounts = 2)")
+    links = lookup(clues, materialize(hubs), ["clue"], weight="accounts").where("customer_id != hub.customer_id")
+    rarity = F.when(F.col("shared_place") == "market", 2 / F.col("accounts")).otherwise(1.0)
+    typo_factor = TYPO_FACTOR / (1 + (CHANCE_TYPO_LENGTH / F.col("letters")) ** 3)
     same_name = F.col("name") == F.col("hub.name")
     scored = links.select(
         "customer_id",
@@ -67,11 +69,21 @@ def probable_duplicates(lines: DataFrame) -> DataFrame:
         F.col("hub.customer_name").alias("matched_customer_name"),
         F.when(same_name, "same").otherwise("typo").alias("name_match"),
         "shared_place",
-        F.round(F.col("place_score") * F.when(same_name, 1.0).otherwise(TYPO_FACTOR), 3).alias("score"),
+        (F.col("place_score") * rarity * F.when(same_name, 1.0).otherwise(typo_factor)).alias("score"),
     )
     return latest_per_key(scored, ["customer_id", "matched_customer_id"], ["score"])
 
 
+def screen_signups(signups: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each new account that `probable_duplicates` links with any other, new or known, and its best such link."""
+    details = ["customer_id", "customer_name", "segment", "country", "city", "postal_code"]
+    links = materialize(probable_duplicates(signups.select(*details).union(lines.select(*details))))
+    other_way = "matched_customer_id", "customer_id", "matched_customer_name", "customer_name"
+    both_ways = links.union(links.select(*other_way, *links.columns[len(other_way) :]))
+    of_new_accounts = lookup(both_ways, signups.select("customer_id").distinct(), ["customer_id"], "left_semi")
+    return latest_per_key(of_new_accounts, ["customer_id"], ["score"])
+
+
 def _name_and_place_clues(lines: DataFrame) -> DataFrame:
     """A `clue` for each place of an account: with its name, and with each form in which it meets a similar name."""
     postal_code = F.regexp_replace(F.lower("postal_code"), r"\A[ 0]+|[^\p{L}\p{N}]", "")
@@ -91,12 +103,12 @@ def _name_and_place_clues(lines: DataFrame) -> DataFrame:
     typo_forms = F.coalesce(F.when(F.col("shared_place") != "market", F.col("typo_forms")), F.array())
     return (
         lookup(sightings, _typo_forms(sightings), ["spelling"], "left")
-        .withColumn("name", _any_word_order(F.col("spelling")))
+        .withColumns({"name": _any_word_order(F.col("spelling")), "letters": F.length("spelling")})
         .select("*", named_rows("shared_place", scored))
         .where("place != ''")
         .withColumn("form", F.explode(F.array_append(typo_forms, F.col("name"))))
         .withColumns({"clue": F.xxhash64("shared_place", "place", "form"), "is_typo": F.col("form") != F.col("name")})
-        .select("clue", "customer_id", "customer_name", "name", "is_typo", "shared_place", "place_score")
+        .select("clue", "customer_id", "customer_name", "name", "letters", "is_typo", "shared_place", "place_score")
     )
 
 
@@ -106,13 +118,12 @@ def _typo_forms(sightings: DataFrame) -> DataFrame:
     Working this out once per distinct name keeps the many forms that match nothing away from the accounts.
     """
     spelling, dropped = F.col("spelling"), F.col("dropped")
-    droppable = F.when(F.length(spelling) >= MIN_TYPO_LENGTH, F.length(spelling)).otherwise(0)
     form = F.when(dropped == 0, spelling).otherwise(F.overlay(spelling, F.lit(""), dropped, 1))
     forms = (
         sightings.select(spelling)
         .distinct()
         .withColumn("name", _any_word_order(spelling))
-        .withColumn("dropped", F.explode(F.sequence(F.lit(0), droppable)))
+        .withColumn("dropped", F.explode(F.sequence(F.lit(0), F.length(spelling))))
         .withColumn("form", _any_word_order(form))
     )
     shortened = _shared(forms, "form", "name").where(dropped > 0)

@@ -77,6 +77,11 @@ def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.probable_duplicates(_lines(spark, data_dir))
 
 
+def signup_duplicate_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts of `account_signups` whose buyer probably has another one, there or in `silver_lines`."""
+    return identity.screen_signups(read_snapshot(spark, data_dir, "account_signups"), _lines(spark, data_dir))
+
+
 def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per product_id with its usual name and groups, and what it has sold."""
     return products.catalogue(_lines(spark, data_dir))

@@ -41,15 +41,18 @@ def pairs_sharing_baskets(memberships: DataFrame, min_shared: int, large_basket:
     baskets alone, and the held-back ones are only probed to complete each candidate's count.
     """
     held = materialize(_largest_baskets(memberships, min_shared - 1, large_basket).select("basket", "item"))
+    held_lists = held.groupBy("item").agg(F.collect_list("basket").alias("baskets"))
     offered = _without(memberships.where("basket_size > 1"), held, large_basket)
     left, right = (offered.withColumnRenamed("item", name) for name in ("item_a", "item_b"))
     met = _meet_in_baskets(left, right, "item_a", large_basket).where("item_a < item_b")
     candidates = materialize(met.groupBy("item_a", "item_b").agg(F.count("*").alias("shared")))
 
     def probe(holder: str, partner: str, partner_baskets: DataFrame) -> DataFrame:
-        large = partner_baskets.where(F.col("basket_size") > large_basket).withColumnRenamed("item", partner)
-        hits = candidates.join(held.withColumnRenamed("item", holder), holder)
-        return hits.join(large, ["basket", partner], "left_semi").select("item_a", "item_b", F.lit(1).alias("shared"))
+        """Both joins are lookups, which leave the many pairs of a best seller in the tasks where they are."""
+        large = partner_baskets.where(F.col("basket_size") > large_basket).selectExpr("basket", f"item AS {partner}")
+        holding = lookup(candidates, held_lists.withColumnRenamed("item", holder), [holder])
+        hits = lookup(holding.withColumn("basket", F.explode("baskets")), large, ["basket", partner], "left_semi")
+        return hits.select("item_a", "item_b", F.lit(1).alias("shared"))
 
     counts = candidates.union(probe("item_a", "item_b", memberships)).union(probe("item_b", "item_a", offered))
     return counts.groupBy("item_a", "item_b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)

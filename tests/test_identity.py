@@ -1,8 +1,11 @@
 """Matching accounts of one buyer. All people and places are made up."""
 
-from orderlake.analytics.identity import identity_clusters, probable_duplicates
+import pytest
+
+from orderlake.analytics.identity import identity_clusters, probable_duplicates, screen_signups
+from orderlake.analytics.queries import customer_fuzzy_match, signup_duplicate_screening
 from tests.builders import silver_lines
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 
 
 def accounts(spark, *sightings):
@@ -43,10 +46,39 @@ def test_duplicates_are_found_despite_typos_word_order_and_moves(spark):
             ("B2", "B1", "typo", "city"),
             ("C2", "C1", "typo", "postal_code"),
             ("D2", "D1", "same", "market"),
+            ("short2", "short1", "typo", "postal_code"),
         ],
     )
 
 
+def test_common_and_short_names_lower_the_score_but_keep_the_link(spark):
+    moved = [(f"A{number}", "Oskar Brevik", f"1{number}", city) for number, city in enumerate(["Aby", "Beby", "Ceby"])]
+    moved += [("B0", "Runa Moe", "20", "Deby"), ("B1", "Runa Moe", "21", "Eby")]
+    mistyped = [("C0", "Al Bo", "3"), ("C1", "Al Bu", "3"), ("D0", "Tom Lindgren", "4"), ("D1", "Tom Lindgran", "4")]
+    scores = dict(probable_duplicates(accounts(spark, *moved, *mistyped)).select("customer_id", "score").collect())
+    assert scores.keys() == {"A1", "A2", "B1", "C1", "D1"}
+    assert 0 < scores["A1"] == scores["A2"] < scores["B1"] and 0 < scores["C1"] < scores["D1"]
+
+
 def test_a_clue_of_many_accounts_gives_one_link_each(spark):
     lines = accounts(spark, *((f"C{number:03}", "Counter Guest") for number in range(300)))
     assert_same_rows(probable_duplicates(lines).groupBy("matched_customer_id").count(), [("C000", 299)])
+
+
+def test_only_new_accounts_are_screened_each_with_its_best_link(spark):
+    known = accounts(spark, ("K1", "Marit Solberg", "111"), ("K2", "Runa Moe", "222"), ("K3", "Runa Moe", "222"))
+    signups = accounts(spark, ("A1", "solberg marit", "111"), ("N1", "Runa Moe", "223"), ("N2", "Tom Lind", "111"))
+    found = screen_signups(signups, known).select("customer_id", "matched_customer_id", "shared_place")
+    assert_same_rows(found, [("A1", "K1", "postal_code"), ("N1", "K2", "city")])
+
+
+@pytest.mark.parametrize(
+    "query, table", [(customer_fuzzy_match, "silver_lines"), (signup_duplicate_screening, "account_signups")]
+)
+def test_sample_accounts_that_share_name_and_postal_code_are_all_linked(spark, large_tables, query, table):
+    twins = f"""
+        SELECT unnest(list(DISTINCT customer_id)) FROM {table}
+        WHERE trim(customer_id) <> '' AND customer_name ~ '.*[a-z].*' AND postal_code ~ '.*[1-9].*'
+        GROUP BY customer_name, postal_code HAVING count(DISTINCT customer_id) > 1"""
+    expected = {account for (account,) in run_sql(twins, large_tables)[1]}
+    assert expected and expected <= {account for link in query(spark, large_tables).collect() for account in link[:2]}
