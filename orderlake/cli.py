@@ -13,12 +13,16 @@ from orderlake.operators.compaction import compact
 from orderlake.plans.export import export_layers
 from orderlake.plans.inspection import inspect_layer, preview
 from orderlake.plans.medallion import run_medallion
+from orderlake.plans.retention import BY_LOAD_DAY, erase_dormant_customers
+from orderlake.plans.rollback import withdraw_load
 from orderlake.reports import REPORTS, Lake
+from orderlake.schema import LINE_KEY
 from orderlake.session import start_session
 from orderlake.sources.csv_files import CsvDialect
 from orderlake.sources.datasets import write_dataset
 from orderlake.sources.deliveries import delivery_schema, stream_deliveries
 from orderlake.sources.scratch import release_scratch
+from orderlake.sources.table import PartitionedTable
 from orderlake.streaming.layers import start_bronze
 from orderlake.streaming.runner import Progress
 
@@ -26,7 +30,7 @@ Command = Callable[[SparkSession, LakeConfig, argparse.Namespace], None]
 
 
 def run_command(spark: SparkSession, config: LakeConfig, options: argparse.Namespace) -> None:
-    """Take the delivered CSV files through bronze and silver and publish both gold datasets."""
+    """Take the new CSV files through bronze and silver and bring both gold datasets up to date."""
     run_medallion(spark, config, first_layer=options.from_layer, full_refresh=options.full_refresh)
 
 
@@ -36,7 +40,8 @@ def stream_command(spark: SparkSession, config: LakeConfig, options: argparse.Na
     schema = delivery_schema(spark, raw, config.csv)
     records = stream_deliveries(spark, raw, schema, config.csv, options.files_per_batch)
     progress = Progress(options.progress, options.interval)
-    start_bronze(records, config.table(spark, "bronze"), progress, config.csv.date_format).awaitTermination()
+    formats = config.csv.date_format, config.csv.column_types.get(LINE_KEY)
+    start_bronze(records, config.table(spark, "bronze"), progress, *formats).awaitTermination()
 
 
 def inspect_command(spark: SparkSession, config: LakeConfig, options: argparse.Namespace) -> None:
@@ -58,6 +63,17 @@ def compact_command(spark: SparkSession, config: LakeConfig, options: argparse.N
     compact(config.table(spark, options.layer), options.rows_per_file)
 
 
+def withdraw_command(spark: SparkSession, config: LakeConfig, options: argparse.Namespace) -> None:
+    """Take one day's load out of all layers again."""
+    _show(withdraw_load(spark, config, options.day).groupBy("action").count(), 2)
+
+
+def erase_command(spark: SparkSession, config: LakeConfig, options: argparse.Namespace) -> None:
+    """Erase the id, name and postal code of customers without an order in the retention period."""
+    archive = PartitionedTable(spark, options.archive, BY_LOAD_DAY) if options.archive else None
+    erase_dormant_customers(spark, config, archive, options.retention_days)
+
+
 def report_command(spark: SparkSession, config: LakeConfig, options: argparse.Namespace) -> None:
     """Run an audit, report or model on the lake and print its first rows."""
     result = REPORTS[options.name](Lake(spark, config))
@@ -105,6 +121,13 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     compaction.add_argument("--layer", default="silver", choices=STORED_LAYERS)
     compaction.add_argument("--rows-per-file", type=int)
 
+    withdrawal = command("withdraw", withdraw_command)
+    withdrawal.add_argument("day", type=date.fromisoformat, help="the day of the load, in UTC")
+
+    erasure = command("erase-dormant", erase_command)
+    erasure.add_argument("--retention-days", type=int, required=True, help="counted back from the reference date")
+    erasure.add_argument("--archive", help="a table of delivered records by load_day to erase them from as well")
+
     report = command("report", report_command)
     report.add_argument("name", choices=REPORTS, metavar="name", help="one of %(choices)s")
     report.add_argument("--output", help="store the whole result as Parquet in this folder")

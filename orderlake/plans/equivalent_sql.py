@@ -2,7 +2,7 @@
 
 from orderlake.functions import equivalent_sql as sql
 from orderlake.intake.equivalent_sql import ADMISSION, BROKEN_RECORDS, COMBINED_FILES
-from orderlake.schema import LAYER_COLUMNS
+from orderlake.schema import LAYER_COLUMNS, LINE_VALUES
 
 _BRONZE_WINNER = f"""
     QUALIFY row_number() OVER (
@@ -85,6 +85,26 @@ CUSTOMER_ORDERS_AFTER_FIRST_RUN = f"""
 CUSTOMER_ORDERS_AFTER_NEXT_RUN = f"""
     WITH bronze AS ({MERGED_BRONZE}), silver AS ({_merged_silver("bronze")}) {sql.gold_customers("silver")}"""
 
+SILVER_AFTER_WITHDRAWAL = f"""
+    WITH other_loads AS (FROM raw_lines WHERE loaded_at::DATE <> DATE '2018-12-01'),
+    bronze AS (FROM ({sql.bronze_rows("other_loads")}) {_BRONZE_WINNER})
+    SELECT before.row_id,
+           CASE WHEN before.execution_datetime::DATE <> DATE '2018-12-01' THEN 'kept'
+                WHEN after.record_id IS NOT NULL THEN 'restored' ELSE 'removed' END AS action,
+           {", ".join(f"after.{name}" for name in LINE_VALUES)}
+    FROM ({INGESTED_BRONZE}) before
+    LEFT JOIN ({sql.cleaned_lines("bronze")}) after ON after.row_id IS NOT DISTINCT FROM before.row_id"""
+
+LAYERS_AFTER_ERASURE = f"""
+    WITH layers AS (
+        SELECT 'raw' AS layer, * REPLACE ({sql.day_first_date("order_date")} AS order_date) FROM raw_lines
+        UNION ALL BY NAME SELECT 'bronze' AS layer, * FROM bronze_lines
+        UNION ALL BY NAME SELECT 'silver' AS layer, * EXCLUDE (sales) FROM silver_lines)
+    SELECT layer, row_id, order_id, order_date, if(dormant, NULL, customer_id) AS customer_id,
+           if(dormant, NULL, customer_name) AS customer_name, if(dormant, NULL, postal_code) AS postal_code
+    FROM (SELECT *, trim(customer_id, ' ') <> ''
+                    AND max(order_date) OVER (PARTITION BY customer_id) < DATE '2017-12-30' AS dormant FROM layers)"""
+
 EXPORTED_SILVER = "SELECT {} FROM silver_lines".format(
     ", ".join(f"CASE WHEN {name}::VARCHAR <> '' THEN {name} END AS {name}" for name in LAYER_COLUMNS)
 )

@@ -6,13 +6,15 @@ stored. The snapshots are only read.
 
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.config import LakeConfig
-from orderlake.functions.dates import day_parts, run_stamp
+from orderlake.functions.dates import day_parts, parse_date, run_stamp
 from orderlake.intake.screening import screened_records
+from orderlake.operators.joins import join_nulls_equal
 from orderlake.operators.recency import RecencyWindows
 from orderlake.plans.bronze import bronze_rows, ingest_delivery, merge_into_bronze, reload_days
 from orderlake.plans.export import export_csv, export_layers, measure_exports, sample_orders
@@ -20,16 +22,19 @@ from orderlake.plans.gold import publish_customers, publish_sales, refresh_custo
 from orderlake.plans.inspection import inspect_layer, lines_between, preview
 from orderlake.plans.medallion import run_medallion
 from orderlake.plans.result import LayerResult
+from orderlake.plans.retention import BY_LOAD_DAY, IDENTIFYING_FIELDS, archive_records, erase_dormant_customers
+from orderlake.plans.rollback import withdraw_load
 from orderlake.plans.silver import merge_into_silver, rebuild_silver
-from orderlake.schema import DAY_PARTS, LAYER_COLUMNS, LINE_KEY, PROVENANCE, REFERENCE_DATE
+from orderlake.schema import DAY_PARTS, LAYER_COLUMNS, LINE_FIELDS, LINE_KEY, PROVENANCE, REFERENCE_DATE
 from orderlake.sources.csv_files import CsvDialect, write_csv
 from orderlake.sources.datasets import read_snapshot, snapshot_path
 from orderlake.sources.deliveries import DeliveryFormat
 from orderlake.sources.scratch import scratch_folder
+from orderlake.sources.table import PartitionedTable
 
 
 def scratch_lake(spark: SparkSession) -> LakeConfig:
-    """An empty lake in scratch space whose deliveries may hold quoted line breaks."""
+    """An empty lake in scratch space whose deliveries are known to hold quoted line breaks."""
     return LakeConfig.under(scratch_folder(spark, "lake").path, csv=DeliveryFormat(multi_line=True))
 
 
@@ -41,6 +46,13 @@ def restore_layer(spark: SparkSession, data_dir: str, lake: LakeConfig, layer: s
     return LayerResult(table, lines.schema, quality=[])
 
 
+def publish_gold(spark: SparkSession, data_dir: str, lake: LakeConfig) -> tuple[LayerResult, LayerResult]:
+    """Publish gold sales and gold customers from the snapshot of silver."""
+    silver = _silver(spark, data_dir)
+    sales, customers = lake.table(spark, "gold_sales"), lake.table(spark, "gold_customers")
+    return publish_sales(sales, *silver), publish_customers(customers, *silver)
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after ingesting `raw_lines`, delivered as CSV files, into an empty lake."""
     lake = scratch_lake(spark)
@@ -144,11 +156,38 @@ def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     for layer in ("bronze", "silver"):
         restore_layer(spark, data_dir, lake, layer)
-    _publish_gold(spark, data_dir, lake)
+    publish_gold(spark, data_dir, lake)
     write_csv(read_snapshot(spark, data_dir, "raw_increment"), lake.paths["raw"])
     return run_medallion(spark, lake)["gold_customers"].read().drop(*PROVENANCE)
 
 
+def delivery_rollback(spark: SparkSession, data_dir: str, load_day: date = date(2018, 12, 1)) -> DataFrame:
+    """What became of each row_id, and its silver line, after one load of `raw_lines` was withdrawn from all layers."""
+    lake, records = scratch_lake(spark), read_snapshot(spark, data_dir, "raw_lines")
+    write_csv(records, lake.paths["raw"])
+    silver = run_medallion(spark, lake)["silver"]
+    actions = withdraw_load(spark, lake, load_day)
+    keys = join_nulls_equal(records.select(LINE_KEY).distinct(), actions, [LINE_KEY], "left").fillna({"action": "kept"})
+    return join_nulls_equal(keys, silver.read().select(*LINE_FIELDS), [LINE_KEY], "left")
+
+
+def dormant_customer_erasure(
+    spark: SparkSession, data_dir: str, reference_date: date = REFERENCE_DATE, retention_days: int = 365
+) -> DataFrame:
+    """The archive of `raw_lines`, bronze and silver after dormant customers were erased from them."""
+    lake = replace(scratch_lake(spark), windows=RecencyWindows(reference_date))
+    archive = PartitionedTable(spark, scratch_folder(spark, "archive").path, BY_LOAD_DAY)
+    archive_records(archive, read_snapshot(spark, data_dir, "raw_lines"))
+    bronze, silver = (restore_layer(spark, data_dir, lake, layer) for layer in ("bronze", "silver"))
+    publish_customers(lake.table(spark, "gold_customers"), silver.read(), silver.table.path, lake.windows)
+
+    erase_dormant_customers(spark, lake, archive, retention_days)
+    raw = archive.read().withColumn("order_date", parse_date(F.col("order_date")))
+    layers = {"raw": raw, "bronze": bronze.read(), "silver": silver.read()}
+    columns = LINE_KEY, "order_id", "order_date", *IDENTIFYING_FIELDS
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("layer"), *columns) for name, rows in layers.items()))
+
+
 def export_layer_csv(
     spark: SparkSession, data_dir: str, dialect: CsvDialect = CsvDialect(), single_file: bool = False
 ) -> DataFrame:
@@ -160,7 +199,7 @@ def export_layer_csv(
 def export_all_layers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records and columns in the CSV exports of bronze, silver and both gold datasets."""
     lake = scratch_lake(spark)
-    _publish_gold(spark, data_dir, lake)
+    publish_gold(spark, data_dir, lake)
     paths = {**_snapshot_layers(data_dir), **{layer: lake.paths[layer] for layer in ("gold_sales", "gold_customers")}}
     return measure_exports(spark, export_layers(spark, paths, scratch_folder(spark, "export").path))
 
@@ -194,9 +233,3 @@ def _snapshot_layers(data_dir: str) -> dict[str, str]:
 
 def _silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     return read_snapshot(spark, data_dir, "silver_lines"), snapshot_path(data_dir, "silver_lines")
-
-
-def _publish_gold(spark: SparkSession, data_dir: str, lake: LakeConfig) -> None:
-    lines, silver_path = _silver(spark, data_dir)
-    publish_sales(lake.table(spark, "gold_sales"), lines, silver_path)
-    publish_customers(lake.table(spark, "gold_customers"), lines, silver_path)

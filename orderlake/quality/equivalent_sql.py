@@ -233,6 +233,13 @@ PARTITION_IMPACT = f"""
 _SALES_RULES = [
     ("missing_key", "order_id", "(SELECT count(*) FROM (FROM orders EXCEPT SELECT order_id FROM gold_sales))"),
     ("unknown_key", "order_id", "(SELECT count(*) FROM (SELECT order_id FROM gold_sales EXCEPT FROM orders))"),
+    ("duplicate_key", "order_id", "count(*) - count(DISTINCT [order_id])"),
+    (
+        "stale_values",
+        "order_id",
+        """(SELECT count(*) FROM (SELECT order_id, order_date, ship_date, ship_mode, city FROM gold_sales
+            EXCEPT SELECT order_id, order_date, ship_date, ship_mode, city FROM silver_lines))""",
+    ),
     (
         "wrong_partition",
         "order_date",
@@ -246,6 +253,7 @@ _CUSTOMER_RULES = [
     ("windows_not_nested", "customer_id", "count(*) FILTER (NOT nested)"),
     ("orders_lost", "orders_all_time", "count(*) FILTER (published < placed)"),
     ("orders_counted_twice", "orders_all_time", "count(*) FILTER (published > placed)"),
+    *(("stale_count", f"orders_{name}", "0::BIGINT") for name in sql.WINDOW_STARTS),
 ]
 
 GOLD_CONSISTENCY = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.aggregates import total
 from orderlake.functions.dates import day_parts
 from orderlake.operators.recency import RecencyWindows
-from orderlake.plans.gold import CUSTOMER_KEY, with_customer_key
+from orderlake.plans.gold import CUSTOMER_KEY, ORDER_FIELDS, customer_orders, with_customer_key
 from orderlake.quality.checks import Check, run_checks, ships_before_order
 from orderlake.schema import DAY_PARTS
 
@@ -16,8 +16,9 @@ def consistency_report(
 ) -> DataFrame:
     """A quality report on gold `sales` and `customers` against the silver `lines`, counted in orders and accounts.
 
-    Missing and unknown keys and lost orders mean that gold is stale. Orders counted twice also arise in current
-    gold, when the lines of one order spell their customer in two ways.
+    Each sales row is compared with the lines of its order, and each count of each customer row with a fresh count, so
+    errors cannot cancel out. Orders counted twice also arise in current gold, when the lines of one order spell
+    their customer in two ways.
     """
     return _sales_report(lines, sales).unionByName(_customers_report(lines, customers, windows))
 
@@ -41,17 +42,21 @@ def future_order_counts(lines: DataFrame, windows: RecencyWindows = RecencyWindo
 
 
 def _sales_report(lines: DataFrame, sales: DataFrame) -> DataFrame:
-    flags = {
-        "in_gold": F.lit(True),
-        "misplaced": F.array(*DAY_PARTS) != F.array(*day_parts().values()),
-        "ships_early": ships_before_order(),
-    }
-    both = sales.withColumns(flags).select("order_id", *flags)
-    both = both.unionByName(lines.select("order_id", F.lit(True).alias("in_silver")), allowMissingColumns=True)
-    orders = both.groupBy("order_id").agg(*(F.bool_or(name).alias(name) for name in (*flags, "in_silver")))
+    misplaced = F.array(*DAY_PARTS) != F.array(*day_parts().values())
+    gold = sales.select("order_id", *ORDER_FIELDS, F.lit(1).alias("gold_rows"), misplaced.alias("misplaced"))
+    silver = lines.select("order_id", *ORDER_FIELDS, F.lit(True).alias("in_silver"))
+    sums = total("gold_rows").alias("gold_rows"), *(F.bool_or(name).alias(name) for name in ("misplaced", "in_silver"))
+    versions = gold.unionByName(silver, allowMissingColumns=True).groupBy("order_id", *ORDER_FIELDS).agg(*sums)
+    orders = versions.groupBy("order_id").agg(
+        F.bool_or(F.isnull("in_silver")).alias("unlike_any_line"),
+        F.bool_or((F.col("gold_rows") > 0) & ships_before_order()).alias("ships_early"),
+        *sums,
+    )
     checks = [
-        Check("missing_key", "order_id", F.count_if(F.isnull("in_gold"))),
+        Check("missing_key", "order_id", F.count_if(F.col("gold_rows") == 0)),
         Check("unknown_key", "order_id", F.count_if(F.isnull("in_silver"))),
+        Check("duplicate_key", "order_id", F.count_if(F.col("gold_rows") > 1)),
+        Check("stale_values", "order_id", F.count_if(F.col("in_silver") & F.col("unlike_any_line"))),
         Check("wrong_partition", "order_date", F.count_if("misplaced")),
         Check("ship_before_order", "ship_date", F.count_if("ships_early")),
     ]
@@ -59,15 +64,27 @@ def _sales_report(lines: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def _customers_report(lines: DataFrame, customers: DataFrame, windows: RecencyWindows) -> DataFrame:
-    counts = F.array(*(f"orders_{name}" for name in sorted(windows.days, key=windows.days.get)), "orders_all_time")
-    gold = customers.select("customer_id", "orders_all_time", (counts != F.sort_array(counts)).alias("unordered"))
-    both = gold.unionByName(lines.select("customer_id", "order_id").distinct(), allowMissingColumns=True)
-    accounts = both.groupBy("customer_id").agg(
-        F.bool_or("unordered").alias("unordered"), (total("orders_all_time") - F.count("order_id")).alias("surplus")
+    trailing = [f"orders_{name}" for name in sorted(windows.days, key=windows.days.get)]
+    counts, all_time = [*trailing, "orders_all_time"], F.col("orders_all_time")
+    unordered = (F.array(*counts) != F.sort_array(F.array(*counts))).alias("unordered")
+    gold = customers.select(*CUSTOMER_KEY, *counts, unordered)
+    due = customer_orders(lines, windows).withColumns({"due": all_time, **{name: -F.col(name) for name in counts}})
+    per_row = gold.unionByName(due, allowMissingColumns=True).groupBy(*CUSTOMER_KEY)
+    sums = (F.sum(name).alias(name) for name in (*counts, "due"))
+    surplus = per_row.agg(*sums, F.bool_or("unordered").alias("unordered"))
+
+    placed = lines.select("customer_id", "order_id").distinct()
+    per_account = surplus.unionByName(placed, allowMissingColumns=True).groupBy("customer_id")
+    accounts = per_account.agg(
+        F.bool_or("unordered").alias("unordered"),
+        F.bool_or(all_time < 0).alias("lost"),
+        (F.bool_or(all_time > 0) | (total("due") > F.count("order_id"))).alias("doubled"),
+        *(F.bool_or(F.col(name) != 0).alias(name) for name in trailing),
     )
     checks = [
         Check("windows_not_nested", "customer_id", F.count_if("unordered")),
-        Check("orders_lost", "orders_all_time", F.count_if(F.col("surplus") < 0)),
-        Check("orders_counted_twice", "orders_all_time", F.count_if(F.col("surplus") > 0)),
+        Check("orders_lost", "orders_all_time", F.count_if("lost")),
+        Check("orders_counted_twice", "orders_all_time", F.count_if("doubled")),
+        *(Check("stale_count", name, F.count_if(name)) for name in trailing),
     ]
     return run_checks(accounts, "gold_customers", checks)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.plans.gold import customer_orders, order_sales
+from orderlake.plans.queries import publish_gold, scratch_lake
 from orderlake.quality import audits, checks, corrections, keys, loads, merge_preview, published
 from orderlake.quality.quarantine import quarantine_lines
 from orderlake.schema import DATE_FIELDS, ID_FIELDS, LINE_KEY
@@ -116,9 +117,9 @@ def merge_partition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether both gold datasets obey the business rules and agree with the `silver_lines` they were built from."""
-    lines = read_snapshot(spark, data_dir, "silver_lines")
-    return _logged(published.consistency_report(lines, order_sales(lines), customer_orders(lines)))
+    """Whether both stored gold datasets obey the business rules and agree with the `silver_lines` they came from."""
+    sales, customers = (dataset.read() for dataset in publish_gold(spark, data_dir, scratch_lake(spark)))
+    return _logged(published.consistency_report(read_snapshot(spark, data_dir, "silver_lines"), sales, customers))
 
 
 def future_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,15 +13,18 @@ from orderlake.intake import headers, records, repair
 from orderlake.intake.landing import read_landed_files
 from orderlake.intake.screening import screened_records
 from orderlake.models import HOLDOUT_DAYS
+from orderlake.models.category_recommendations import recommend_by_sub_category
 from orderlake.models.clusters import recency_clusters
 from orderlake.models.forecast import forecast_daily_orders
 from orderlake.models.recommendations import recommend_products
 from orderlake.models.repeat_purchase import repeat_purchase
 from orderlake.models.ship_delay import ship_delay
 from orderlake.models.sub_category import propose_sub_categories
-from orderlake.quality import audits, checks, corrections, keys, merge_preview, published, quarantine
+from orderlake.plans.bronze import loaded_records
+from orderlake.quality import audits, checks, corrections, keys, loads, merge_preview, published, quarantine
 from orderlake.schema import ID_FIELDS
 from orderlake.sources.deliveries import read_delivery
+from orderlake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,11 @@ class Lake:
         """The parsed records at the raw path, whose files must share one header."""
         return read_delivery(self.spark, layer_path(self.config.paths, "raw"), self.config.csv)
 
+    @cached_property
+    def history(self) -> DataFrame:
+        """Every record that bronze was ever given, with the time of its load."""
+        return materialize(loaded_records(self.config.table(self.spark, "bronze"), self.config.csv))
+
     @property
     def today(self) -> date:
         """The configured reference date."""
@@ -71,6 +79,12 @@ REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "broken-records": lambda lake: records.with_fault(*lake.landed).where("reason IS NOT NULL").drop("names"),
     "repaired-records": lambda lake: repair.repair_records(*lake.landed),
     "date-formats": lambda lake: audits.date_outcomes(lake.delivery),
+    "quality-trend": lambda lake: loads.quality_trend(lake.history),
+    "late-arrivals": lambda lake: loads.late_arrivals(lake.history),
+    "file-lineage": lambda lake: loads.file_lineage(lake.history),
+    "version-history": lambda lake: loads.version_history(lake.history),
+    "sales-restatements": lambda lake: loads.monthly_sales_as_of_loads(lake.history),
+    "recovered-dates": lambda lake: corrections.recovered_order_dates(lake.history),
     "merge-changes": lambda lake: merge_preview.change_feed(lake.layer("bronze"), screened_records(*lake.landed)),
     "merge-impact": lambda lake: merge_preview.partition_impact(lake.layer("bronze"), screened_records(*lake.landed)),
     "bronze-quality": lambda lake: checks.bronze_report(lake.layer("bronze")),
@@ -120,4 +134,5 @@ REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "sub-categories": lambda lake: propose_sub_categories(lake.lines, lake.cutoff),
     "order-forecast": lambda lake: forecast_daily_orders(lake.lines, lake.today),
     "recommendations": lambda lake: recommend_products(lake.lines, lake.cutoff),
+    "category-recommendations": lambda lake: recommend_by_sub_category(lake.lines, lake.cutoff),
 }

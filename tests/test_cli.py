@@ -16,6 +16,13 @@ from tests.comparison import assert_same_rows
 
 EXAMPLE_CONFIG = Path(__file__).parents[1] / "config/lake.yaml"
 
+# Two sound lines of one customer and product have no fault to list, and models have no history to learn from.
+REPORTS_WITHOUT_FINDINGS = {
+    *("schema-drift", "broken-records", "repaired-records", "recovered-dates", "duplicate-keys", "order-conflicts"),
+    *("amount-outliers", "spelling-variants", "postal-codes", "probable-duplicates", "product-pairs", "frequent-sets"),
+    *("repeat-purchase", "order-forecast", "recommendations", "category-recommendations", "volume-anomalies"),
+}
+
 
 def call(spark, root, *arguments):
     options = parse_arguments(["--config", str(root / "lake.yaml"), *map(str, arguments)])
@@ -36,6 +43,11 @@ def lake(spark, tmp_path_factory):
     return root
 
 
+@pytest.fixture(scope="module")
+def report_inputs(spark, lake):
+    return Lake(spark, LakeConfig.from_yaml(str(lake / "lake.yaml")))
+
+
 def test_example_configuration_shows_the_defaults():
     assert LakeConfig.from_yaml(str(EXAMPLE_CONFIG)) == LakeConfig.under("lake")
 
@@ -81,6 +93,7 @@ def test_export_writes_every_layer(spark, lake, tmp_path):
     [
         ("key-gaps", "gap_start", [2]),
         ("control-totals", "silver_sales", [10.0, 10.0]),
+        ("version-history", "row_id", [1, 3]),
         ("file-admission", "verdict", ["accepted"]),
         ("order-totals", "order_date", [date(2018, 12, 15), date(2019, 3, 1)]),
     ],
@@ -91,8 +104,8 @@ def test_reports_run_on_the_lake(spark, lake, tmp_path, name, column, expected):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_every_named_report_fits_the_stored_layers(spark, lake, name):
-    assert REPORTS[name](Lake(spark, LakeConfig.from_yaml(str(lake / "lake.yaml")))).columns
+def test_every_named_report_computes_its_rows_on_the_stored_layers(report_inputs, name):
+    assert bool(REPORTS[name](report_inputs).collect()) == (name not in REPORTS_WITHOUT_FINDINGS)
 
 
 def test_stream_merges_each_landed_file_once(spark, tmp_path):

@@ -75,9 +75,25 @@ def test_stale_and_damaged_gold_is_found(spark):
         ("windows_not_nested", "customer_id"): 2,
         ("orders_lost", "orders_all_time"): 1,
         ("orders_counted_twice", "orders_all_time"): 1,
+        ("stale_count", "orders_last_month"): 2,
+        ("stale_count", "orders_last_6_months"): 2,
+        ("stale_count", "orders_last_12_months"): 2,
     }
 
 
+def test_a_lost_and_a_doubled_order_of_one_account_do_not_cancel_out(spark):
+    lines = silver_lines(spark, {"order_date": None}, {"order_date": None, "order_id": "O2", "segment": "Shop"})
+    customers = customer_orders(lines).withColumn("orders_all_time", F.expr("if(segment = 'Shop', 2, 0)"))
+    found = failures(published.consistency_report(lines, order_sales(lines), customers))
+    assert found == {("orders_lost", "orders_all_time"): 1, ("orders_counted_twice", "orders_all_time"): 1}
+
+
+def test_gold_that_missed_a_changed_order_date_is_found(spark):
+    earlier, lines = silver_lines(spark, {"order_date": date(2018, 8, 1)}), silver_lines(spark, {})
+    found = failures(published.consistency_report(lines, order_sales(earlier), customer_orders(earlier)))
+    assert found == {("stale_values", "order_id"): 1, ("stale_count", "orders_last_month"): 1}
+
+
 def test_order_dates_come_from_their_text_before_their_order(spark):
     texts = ["15/12/2018", "8/1/2018", " 2018-01-02 10:00", "31/02/2018"]
     delivery = records(spark, *({"order_date": text} for text in texts), {"order_date": None, "order_id": "alone"})
