@@ -2,13 +2,13 @@
 
 1. Seeds are runs of a few words. Of every few consecutive ones the least by hash is kept, so two texts that share a
    long enough run share a seed.
-2. Each occurrence of a seed is joined with the first one in the corpus. A passage in n documents so costs n - 1
-   comparisons, and its first occurrence is the one that stays.
+2. Each occurrence of a seed is joined with the first one in the corpus and with the previous one. A passage in n
+   documents so costs fewer than 2n comparisons, and its first occurrence is the one that stays.
 3. A source document sends its words around those seeds, as hashes in blocks, to the later documents.
 4. There, `chaining` turns the seeds into aligned passages.
 
-Words are what lies between ASCII white space, and A to Z count as lower case. Since only first occurrences are
-compared, a passage stays if each of its seeds occurred still earlier in a fragment shorter than a passage.
+Words are what lies between ASCII white space, and A to Z count as lower case. A copy of a passage is missed only
+if, for each of its seeds, both the first and the previous holder have no more than a fragment of it.
 """
 
 from collections import defaultdict
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.salting import own_slice
@@ -30,7 +30,8 @@ from orderlake.sources.scratch import materialize
 
 _SOURCE = ["source", "source_digest"]
 _BLOCK_WORDS = 128
-_READERS_PER_SALT = 1_000
+_READERS_PER_SALT = 500
+_MAX_SALTS = 1_000
 _PASSAGE = pa.struct([("source_id", pa.int64()), *((name, pa.int32()) for name in Passage._fields)])
 _PASSAGE_FIELDS = ", ".join(f"{name}: int" for name in Passage._fields)
 _CUT = f"text string, n_words long, n_removed long, passages array<struct<source_id: long, {_PASSAGE_FIELDS}>>"
@@ -83,19 +84,31 @@ def _anchored_pairs(rows: DataFrame, search: PassageSearch) -> DataFrame:
     """
     seeds = materialize(map_batches(rows.select(*KEY, "text"), _seeds, f"{KEY_SCHEMA}, place int, seed long", search))
     counts = materialize(seeds.groupBy("seed").count().where("count > 1"))
-    shared = materialize(join_counted(seeds, counts, ["seed"], "count").drop("count"))
-    firsts = shared.groupBy("seed").agg(F.min(F.struct(*KEY, "place")).alias("first"), F.count("*").alias("count"))
-    firsts = materialize(firsts.select("seed", "count", "first.*").toDF("seed", "count", *_SOURCE, "source_place"))
+    shared = materialize(join_counted(seeds, counts, ["seed"], "count"))
 
     other_document = (F.col("doc") != F.col("source")) | (F.col("digest") != F.col("source_digest"))
     anchor = F.shiftleft(F.col("place").cast("long"), 32) + F.col("source_place")
-    anchors = join_counted(shared, firsts, ["seed"], "count").where(other_document)
+    anchors = _with_first_holder(shared).unionByName(_with_previous_holder(shared)).where(other_document)
     pairs = anchors.groupBy(*KEY, *_SOURCE).agg(F.collect_set(anchor).alias("anchors"), F.max("count").alias("readers"))
     blocks = F.transform("anchors", lambda packed: _blocks_around(packed % 2**32, search.aligner.max_gap))
-    salt = own_slice("doc", "readers", _READERS_PER_SALT) % _READERS_PER_SALT
+    salt = own_slice(F.struct(*KEY), "readers", _READERS_PER_SALT) % _MAX_SALTS
     return pairs.withColumns({"blocks": F.array_distinct(F.flatten(blocks)), "salt": salt})
 
 
+def _with_first_holder(shared: DataFrame) -> DataFrame:
+    firsts = shared.groupBy("seed", "count").agg(F.min(F.struct(*KEY, "place")).alias("first"))
+    firsts = materialize(firsts.select("seed", "count", "first.*").toDF("seed", "count", *_SOURCE, "source_place"))
+    return join_counted(shared.drop("count"), firsts, ["seed"], "count")
+
+
+def _with_previous_holder(shared: DataFrame) -> DataFrame:
+    """The holders of a common seed are salted, and each follows the one before it of the same salt."""
+    salted = shared.withColumn("salt", own_slice(F.struct(*KEY), "count", _READERS_PER_SALT))
+    in_order = Window.partitionBy("seed", "salt").orderBy(*KEY, F.desc("place"))
+    previous = {new: F.lag(old).over(in_order) for old, new in zip([*KEY, "place"], [*_SOURCE, "source_place"])}
+    return salted.withColumns(previous | {"count": F.lit(1)}).drop("salt")
+
+
 def _blocks_around(place: Column, reach: int) -> Column:
     first, last = F.greatest(place - reach, F.lit(0)), place + reach - 1
     return F.sequence(F.floor(first / _BLOCK_WORDS), F.floor(last / _BLOCK_WORDS))

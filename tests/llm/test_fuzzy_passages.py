@@ -63,6 +63,12 @@ def test_edited_and_reordered_passages_go_and_the_words_between_them_stay(spark)
     assert_same_rows(rows[1].passages, [(0, 30, 120, 400, 490, 0), (0, 150, 550, 0, 400, 5)])
 
 
+def test_an_earlier_fragment_hides_no_passage(spark):
+    passage = prose("passage", 50)
+    docs = documents(spark, [passage.rpartition(" ")[0], f"{passage} one", f"{passage} two", f"{passage} three"])
+    assert [row.n_removed for row in shared_passages(docs).orderBy("doc_id").collect()] == [0, 0, 50, 50]
+
+
 @pytest.mark.usefixtures("nothing_fits_a_broadcast")
 def test_a_passage_in_very_many_documents_stays_once(spark):
     passage = prose("passage", 60)
