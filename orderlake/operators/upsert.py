@@ -52,7 +52,7 @@ class PreparedUpsert:
         if self.partitions is None:
             table.replace(self.rows)
         elif self.partitions:
-            table.rewrite(self.rows, self.partitions)
+            table.rewrite(self.rows, self.partitions, before=self.stored)
 
 
 def merge_rows(stored: DataFrame | None, incoming: DataFrame, rule: MergeRule) -> DataFrame:
@@ -142,7 +142,7 @@ def replace_keys(table: PartitionedTable, keys: DataFrame, rows: DataFrame) -> N
     outdated = lookup(stored, keys, keys.columns, "left_semi")
     if touched := table.partitions_of(outdated.select(*table.layout).union(rows.select(*table.layout))):
         others = lookup(stored.where(table.within(touched)), keys, keys.columns, "left_anti")
-        table.rewrite(others.unionByName(rows, allowMissingColumns=True), touched)
+        table.rewrite(others.unionByName(rows, allowMissingColumns=True), touched, before=stored)
 
 
 def require_columns(rows: DataFrame, names: tuple[str, ...]) -> None:

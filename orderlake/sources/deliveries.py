@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from orderlake.functions.csv_text import QUOTED_FIELD
 from orderlake.functions.dates import DAY_FIRST
 from orderlake.functions.names import snake_case_header
 from orderlake.functions.text import empty_as_null, matches
@@ -152,7 +153,8 @@ def _parsed(spark: SparkSession, path: str | Sequence[str], schema: StructType,
     groups = {True: path} if csv.multi_line else _files_by_line_breaks(spark, path, csv.delimiter)
     records = reduce(DataFrame.union, (scan(files, whole) for whole, files in groups.items()))
     spans_lines = F.concat_ws("", *snake_case_header(schema.names)).contains("\n")
-    swallowing, seen = F.when(F.col(_MISSHAPEN).isNotNull() & spans_lines, F.col("file_path")), Observation()
+    is_misquoted = F.col(_MISSHAPEN).isNotNull() & ~_is_rightly_quoted(F.col(_MISSHAPEN), csv.delimiter)
+    swallowing, seen = F.when(is_misquoted & spans_lines, F.col("file_path")), Observation()
     records = materialize(with_place_in_block(records).observe(seen, F.min(swallowing).alias("file")).drop(_MISSHAPEN))
     if seen.get["file"] is not None:
         raise BrokenDeliveryError(f"an unclosed quote joins records of {seen.get['file']}; {_SCREENING_HINT}")
@@ -181,9 +183,15 @@ def _plain_path(uri: str) -> str:
 
 
 def _ends_inside_quotes(line: Column, delimiter: str) -> Column:
-    separator, opened = re.escape(delimiter), '"[^"]*+(?:""[^"]*+)*+'
-    closed_field = f'(?:{opened}"|(?!"))(?:(?!{separator}).)*+'
-    return matches(line, f"(?s)(?:{closed_field}{separator})*+{opened}")
+    separator = re.escape(delimiter)
+    closed_field = f'(?:{QUOTED_FIELD}|(?!"))(?:(?!{separator}).)*+'
+    return matches(F.concat(line, F.lit('"')), f"(?s)(?:{closed_field}{separator})*+{QUOTED_FIELD}")
+
+
+def _is_rightly_quoted(record: Column, delimiter: str) -> Column:
+    separator = re.escape(delimiter)
+    one_field = f'(?:{QUOTED_FIELD}|(?:(?!{separator})[^"])*+)'
+    return matches(record, rf"[\r\n]*+{one_field}(?:{separator}{one_field})*+[\r\n]*+")
 
 
 def _normalised(scan: DataFrame) -> DataFrame:

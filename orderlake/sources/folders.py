@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class ForeignContentError(RuntimeError):
@@ -57,12 +56,9 @@ class Folder:
         return [s.getLen() for s in self._statuses() if s.isFile() and _is_visible(s.getPath().getName())]
 
     def files(self, recursive: bool = True) -> DataFrame:
-        """The `path`, `length` and `modificationTime` of each visible file with content. No file is opened.
-
-        `uri` is the path as a scan's `_metadata` spells it.
-        """
+        """The `path`, `length` and `modificationTime` of each visible file with content. No file is opened."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(self.path)
-        return listing.select("path", "length", "modificationTime", F.col("_metadata.file_path").alias("uri"))
+        return listing.select("path", "length", "modificationTime")
 
     def write_text(self, name: str, text: str) -> None:
         """`write_bytes` for UTF-8 text."""

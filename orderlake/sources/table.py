@@ -117,19 +117,12 @@ class PartitionedTable:
         """
         self._folder.require_only(f"{next(iter(self.layout))}=*")
         self.recover()
-        if not self.exists():
+        if self.exists():
+            old_files = self._folder.files()
+            self.rewrite(rows, self._partitions_of_files(old_files), before=old_files)
+        else:
             self._write(self._balanced(rows) if rebalance else rows, "overwrite", partitionOverwriteMode="static")
             self._keep_columns(rows.schema)
-            return
-        old_files = self._folder.files()
-        staging = self._stage(rows, self._partitions_of_files(old_files))
-        try:
-            self._publish(staging)
-        except Exception:
-            if version_of(self._folder.files()) == version_of(old_files):
-                staging.remove()
-            raise
-        staging.remove()
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as new files."""
@@ -147,16 +140,30 @@ class PartitionedTable:
         else:
             self.replace(rows)
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[Partition], rows_per_file: int = 0) -> None:
+    def rewrite(
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition],
+        rows_per_file: int = 0,
+        before: DataFrame | None = None,
+    ) -> None:
         """Make `rows`, which may be computed from the table itself, the content of `partitions`.
 
         The rows are first stored in a hidden folder of the table. A failure until then leaves the table as it
         was; after that, `recover` can finish the job from the stored copy, whichever partitions were already
-        swapped. Listed partitions that get no rows end up empty. Adaptive execution sizes the files,
-        unless `rows_per_file` is given; the rows then need a `FILE_NUMBER`, which is not stored.
+        swapped. Given a scan of the table from `before`, a failure that changed no file withdraws the rewrite instead,
+        so that one that can never succeed blocks nobody.
+
+        Listed partitions that get no rows end up empty. Adaptive execution sizes the files, unless `rows_per_file` is
+        given; the rows then need a `FILE_NUMBER`, which is not stored.
         """
         staging = self._stage(rows, partitions, rows_per_file)
-        self._publish(staging)
+        try:
+            self._publish(staging)
+        except Exception:
+            if before is not None and version_of(before) == version_of(self._folder.files()):
+                staging.remove()
+            raise
         staging.remove()
 
     def recover(self) -> None:

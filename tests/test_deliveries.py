@@ -58,8 +58,9 @@ def test_an_unclosed_quote_is_refused_instead_of_swallowing_records(spark, tmp_p
 
 def test_a_stray_quote_and_a_short_record_are_only_bad_values(spark, tmp_path):
     (tmp_path / "a.csv").write_text('Row ID,Product Name,City\n1,5" saw,Ostby\n2,Tent\n')
+    (tmp_path / "b.csv").write_text('Row ID,Product Name,City\n3,"two\nlines"\n')
     found = read_delivery(spark, str(tmp_path)).select("row_id", "product_name", "city")
-    assert_same_rows(found, [(1, '5" saw', "Ostby"), (2, "Tent", None)])
+    assert_same_rows(found, [(1, '5" saw', "Ostby"), (2, "Tent", None), (3, "two\nlines", None)])
 
 
 def test_inference_follows_the_stored_types(spark, tmp_path):

@@ -73,9 +73,11 @@ def test_stored_keys_are_searched_for_repeats_only_after_another_writer(spark, l
 def test_gold_survives_a_publication_that_can_never_succeed(spark, tmp_path, lake):
     gold = lake.table(spark, "gold_customers")
     published = publish_customers(gold, silver_lines(spark, {}, {"segment": None}, {"segment": "It's/$"}), "silver")
-    rows = published.read().collect()
+    rows, overlong_segment = published.read().collect(), silver_lines(spark, {"segment": "x" * 300})
     with pytest.raises((PySparkException, Py4JJavaError)):
-        publish_customers(gold, silver_lines(spark, {"segment": "x" * 300}), "silver")
+        publish_customers(gold, overlong_segment, "silver")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        upsert.replace_keys(gold, spark.sql("SELECT 'C1' AS customer_id"), customer_orders(overlong_segment))
     assert_same_rows(published.read(), rows)
     publish_customers(gold, silver_lines(spark, {"segment": "Shop"}), "silver")
     assert [folder.name for folder in (tmp_path / "gold_customers").glob("segment=*")] == ["segment=Shop"]
