@@ -18,7 +18,9 @@ from orderlake.llm.batches import Batches, Words, decoded, map_batches, text_byt
 from orderlake.llm.documents import texts
 
 DEFAULT_FILE = "word_bpe_49k.json"
-CHUNK_BYTES = 2**22
+
+# Every chunk costs a pass over the remembered words, so chunks are larger here than elsewhere.
+CHUNK_BYTES = 12 * 2**20
 
 _REMEMBERED_BYTES = 40 * 2**20
 _WORDS_PER_CALL = 256
@@ -77,46 +79,53 @@ class _WordEncoder:
         vocabulary = tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[token_id for token, token_id in vocabulary.items() if token.endswith(word_end)]] = True
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._id_type = np.min_scalar_type(len(self._ends_word))
+        self._words, self._packed = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(_detach_stops(texts))
-        ids = self._ids_of(words.vocabulary).take(words.codes)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.bounds].astype(np.int64)
-
-    def _ids_of(self, vocabulary: pa.Array) -> pa.ListArray:
-        wanted_as = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        wanted = np.flatnonzero(wanted_as >= 0)
+        packed = self._packed_ids(words.vocabulary).take(words.codes)
+        _, offsets, content = packed.buffers()
+        bounds = np.frombuffer(offsets, np.int32)[words.bounds].astype(np.int64) // self._id_type.itemsize
+        return np.frombuffer(content, self._id_type, bounds[-1]), bounds
+
+    def _packed_ids(self, vocabulary: pa.Array) -> pa.Array:
+        """The bytes of each word's ids. One pass over the remembered words finds those that are wanted."""
+        wanted_as = pc.index_in(self._words, vocabulary)
         places = np.full(len(vocabulary), -1)
-        places[wanted_as[wanted]] = wanted
+        places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
 
-        plain = pc.utf8_is_alpha(vocabulary).to_numpy(zero_copy_only=False)
-        for kind, tokenize in ((plain, self._tokenize_together), (~plain, self._tokenize_apart)):
+        is_plain = pc.utf8_is_alpha(vocabulary).to_numpy(zero_copy_only=False)
+        words, packed = [self._words], [self._packed]
+        for kind, tokenize in ((is_plain, self._tokenize_together), (~is_plain, self._tokenize_apart)):
             new = np.flatnonzero(kind & (places < 0))
-            places[new] = len(self._words) + np.arange(len(new))
-            words = vocabulary.take(new)
-            calls = (decoded(words[first : first + _WORDS_PER_CALL]) for first in range(0, len(new), _WORDS_PER_CALL))
-            ids = pa.concat_arrays([self._ids, *map(tokenize, calls)])
-            self._words, self._ids = pa.concat_arrays([self._words, words]), ids
-        found = self._ids.take(places)
+            places[new] = sum(map(len, words)) + np.arange(len(new))
+            words.append(vocabulary.take(new))
+            spellings = words[-1].to_numpy(zero_copy_only=False).tolist()
+            for first in range(0, len(new), _WORDS_PER_CALL):
+                packed.append(self._pack(*tokenize(spellings[first : first + _WORDS_PER_CALL])))
+        self._words, self._packed = pa.concat_arrays(words), pa.concat_arrays(packed)
+        found = self._packed.take(places)
         # Common words are met early, so the older half is the one worth keeping.
-        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
+        while self._words.nbytes + self._packed.nbytes > _REMEMBERED_BYTES:
+            half = len(self._words) // 2
+            self._words, self._packed = self._words[:half], self._packed[:half]
         return found
 
-    def _tokenize_together(self, words: list[str]) -> pa.ListArray:
-        """The faster way, for words that the tokenizer does not split further: cut at its own word ends."""
-        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int32)
+    def _pack(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        offsets = np.concatenate(([0], ends * self._id_type.itemsize), dtype=np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype(self._id_type))]
+        return pa.Array.from_buffers(pa.binary(), len(ends), buffers)
+
+    def _tokenize_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids and each word's end among them, the faster way: for words that the tokenizer does not split up."""
+        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int64)
         ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) != len(words):
-            return self._tokenize_apart(words)
-        return pa.ListArray.from_arrays(np.insert(ends, 0, 0).astype(np.int32), ids)
+        return (ids, ends) if len(ends) == len(words) else self._tokenize_apart(words)
 
-    def _tokenize_apart(self, words: list[str]) -> pa.ListArray:
+    def _tokenize_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         tokens = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(words))
-        return pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), np.array(tokens.ids, np.int32))
+        return np.array(tokens.ids), np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(words)).cumsum()
 
 
 def _detach_stops(texts: pa.Array) -> pa.Array:
@@ -126,7 +135,7 @@ def _detach_stops(texts: pa.Array) -> pa.Array:
     stops = np.flatnonzero((content[1:] == ord(",")) | (content[1:] == ord("."))) + 1
     stops = stops[(content[stops - 1] >= ord("a")) & (content[stops - 1] <= ord("z"))]
     spaced, bounds = np.insert(content, stops, ord(" ")), bounds + np.searchsorted(stops, bounds)
-    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(spaced))
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(spaced))
 
 
 @lru_cache(maxsize=1)
