@@ -23,12 +23,14 @@ from orderlake.llm.batches import Batches, map_batches, split_words, text_bytes,
 from orderlake.llm.documents import KEY, KEY_SCHEMA, NULL_ID, broadcast_if_small, keyed, restored
 from orderlake.operators.components import connected_components
 from orderlake.operators.joins import lookup
+from orderlake.session import tasks_for
 from orderlake.sources.scratch import materialize
 
 HASH_SEED = 42
 
 _LINK = "one long, other long"
 _LINKS_PER_FOREST = 2**20
+_MIN_PRINTS_PER_TASK = 5_000
 _BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
@@ -48,7 +50,8 @@ def fingerprint_groups(rows: DataFrame, max_distance: int = 4, slice_size: int =
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"the keys cover distances from 0 to {golay.MAX_DISTANCE}")
     distinct = materialize(rows.select("fingerprint").distinct())
-    keys = map_batches(distinct, _with_keys, "fingerprint long, key long")
+    spread = distinct.repartition(tasks_for(rows.sparkSession, distinct.count(), _MIN_PRINTS_PER_TASK), "fingerprint")
+    keys = map_batches(spread, _with_keys, "fingerprint long, key long")
     crowded = materialize(keys.groupBy("key").count().where(F.col("count") > slice_size))
     sized = lookup(keys, crowded, ["key"], "left", weight="count").fillna(1, "count")
     sliced = sized.withColumn("slice", own_slice("fingerprint", "count", slice_size))
