@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from contextlib import ExitStack
 from datetime import date, timedelta
 from fractions import Fraction
 from itertools import accumulate, combinations, pairwise
@@ -9,6 +10,7 @@ from itertools import accumulate, combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.analytics.baskets import pair_affinity
 from orderlake.operators.components import connected_components
 from orderlake.operators.cooccurrence import neighbour_counts, number_items, pairs_sharing_baskets, store_memberships
 from orderlake.operators.joins import fits_broadcast, join_nulls_equal, lookup
@@ -16,6 +18,7 @@ from orderlake.operators.latest import latest_per_key
 from orderlake.operators.ordered import exact_quantiles, running_totals, with_previous
 from orderlake.operators.pagerank import shared_basket_pagerank
 from orderlake.operators.recency import RecencyWindows, distinct_by_recency
+from orderlake.session import conf_defaults
 from tests.builders import plan_of
 from tests.comparison import assert_same_rows
 
@@ -146,3 +149,22 @@ def test_pagerank_equals_that_of_the_explicit_network(request, memberships, larg
         request.getfixturevalue("nothing_fits_a_broadcast")
     found = shared_basket_pagerank(numbered, steps=3, members_per_slice=7 if large else 1_000)
     assert_same_rows(items.join(found, "item").drop("item"), scores.items())
+
+
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_the_pairs_of_a_product_in_every_order_are_spread_over_the_tasks(spark):
+    products = "explode(array('A', 'P' || id % 400)) AS product_id"
+    orders = spark.range(1_200).selectExpr("string(id) AS order_id", products)
+    with conf_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = pair_affinity(orders).groupBy("product_a", "orders_a", F.spark_partition_id()).count().collect()
+    sizes = [row["count"] for row in per_task]
+    assert {row[:2] for row in per_task} == {("A", 1_200)} and sum(sizes) == 400 and max(sizes) < 150
+
+
+def test_overlapping_blocks_keep_a_borrowed_setting_until_the_last_ends(spark):
+    first, second = (conf_defaults(spark, {"spark.orderlake.madeUp": "1"}) for _ in range(2))
+    with ExitStack() as later:
+        with first:
+            later.enter_context(second)
+        assert spark.conf.get("spark.orderlake.madeUp", None) == "1"
+    assert spark.conf.get("spark.orderlake.madeUp", None) is None
