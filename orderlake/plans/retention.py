@@ -51,7 +51,8 @@ def erase_dormant_customers(
 
     The period ends at the configured reference date. No row is dropped, and only partitions with such a customer are
     rewritten. Undated lines go first: as long as a customer has a line left, it is a dated one that still shows them
-    to be dormant, so an interrupted erasure is finished by repeating it. Delivered CSV files are not touched.
+    to be dormant, so an interrupted erasure is finished by repeating it. Delivered CSV files are not touched, so
+    repeat it also after a withdrawal has restored lines from them.
     """
     bronze, silver, gold = (config.table(spark, layer) for layer in ("bronze", "silver", "gold_customers"))
     tables = [table for table in (archive, bronze, silver) if table]

@@ -247,26 +247,28 @@ class PartitionedTable:
             self._writer(rows).options(**options).partitionBy(*self.layout).mode(mode).parquet(self.path)
 
     def _empty(self, partitions: Collection[Partition], schema: StructType) -> None:
-        """A dynamic overwrite reaches only partitions that it has rows for, so one job gives each a hidden marker.
+        """Overwrite partitions that get no rows, which a dynamic overwrite does not reach by itself.
 
-        A whole year or segment without rows is overwritten with nothing instead, after which it has no folder.
+        Under several partition columns there can be too many to name one by one, so one job gives each a hidden marker.
         """
-        markers = self.spark.createDataFrame(pa.table(dict(zip(self.layout, zip(*partitions)))))
-        writer = self._writer(markers.withColumn("value", F.lit(""))).option("mapreduce.output.basename", "_emptied")
-        writer = writer.options(partitionOverwriteMode="dynamic", compression="none").partitionBy(*self.layout)
-        writer.mode("overwrite").text(self.path)
+        if len(self.layout) == 1:
+            for (value,) in partitions:
+                self._overwrite_with_no_rows(value, schema)
+        else:
+            markers = self.spark.createDataFrame(pa.table(dict(zip(self.layout, zip(*partitions)))))
+            writer = self._writer(markers.withColumn("value", F.lit(""))).partitionBy(*self.layout).mode("overwrite")
+            writer = writer.option("mapreduce.output.basename", "_emptied").option("partitionOverwriteMode", "dynamic")
+            writer.text(self.path, compression="none")
         self._keep_columns(schema)
-        for name in self._folder.names():
-            if "=" in name and not Folder(self.spark, self._folder.child(name)).holds_data():
-                self._overwrite_with_nothing(unquote(name.partition("=")[2]), schema)
-
-    def _overwrite_with_nothing(self, outer_value: str, schema: StructType) -> None:
-        outer, *inner = self.layout
-        partition, nothing = ", ".join([f"{outer} = :value", *inner]), self._no_rows(schema).drop(outer)
-        reader = self.spark.read.schema(StructType([*nothing.schema, StructField(outer, StringType())]))
+
+    def _overwrite_with_no_rows(self, value: str, schema: StructType) -> None:
+        if not self._folder.holds_data():
+            return
+        (column,), no_rows = self.layout, self._no_rows(schema).drop(*self.layout)
+        reader = self.spark.read.schema(StructType([*no_rows.schema, StructField(column, StringType())]))
         table = reader.options(**self.write_options, partitionOverwriteMode="static").parquet(self.path)
-        statement = f"INSERT OVERWRITE {{table}} PARTITION ({partition}) TABLE {{nothing}}"
-        self.spark.sql(statement, {"value": outer_value}, table=table, nothing=nothing)
+        statement = f"INSERT OVERWRITE {{table}} PARTITION ({column} = :value) TABLE {{no_rows}}"
+        self.spark.sql(statement, {"value": value}, table=table, no_rows=no_rows)
 
     def _keep_columns(self, schema: StructType) -> None:
         """Give a table without rows an empty file, from which readers learn its columns."""

@@ -8,7 +8,7 @@ import pytest
 import yaml
 
 from orderlake.cli import load_config, parse_arguments
-from orderlake.config import LakeConfig
+from orderlake.config import STORED_LAYERS, LakeConfig
 from orderlake.logs import logging_to
 from orderlake.reports import REPORTS, Lake
 from tests.builders import deliver
@@ -120,6 +120,14 @@ def test_stream_merges_each_landed_file_once(spark, tmp_path):
     assert second[1] == first[1] and second[3] > first[3]
 
 
+def test_erase_and_withdraw_change_the_stored_layers(spark, tmp_path):
+    call(spark, new_lake(tmp_path), "run")
+    call(spark, tmp_path, "--reference-date", "2019-04-01", "erase-dormant", "--retention-days", 30)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "gold_customers")).select("customer_id"), [[None]])
+    call(spark, tmp_path, "withdraw", spark.read.parquet(str(tmp_path / "bronze")).first().execution_datetime.date())
+    assert all(spark.read.parquet(str(tmp_path / layer)).count() == 0 for layer in STORED_LAYERS)
+
+
 def test_log_file_gets_more_detail_than_the_console(tmp_path, capsys):
     with logging_to("WARNING", str(tmp_path / "logs")):
         logging.getLogger("orderlake.plans").info("a detail")
