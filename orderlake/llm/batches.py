@@ -19,14 +19,23 @@ from orderlake.sources.scratch import scratch_root
 
 Batches = Iterable[pa.RecordBatch]
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7 * 2**20
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped_to: set[str] = set()
 
 
 def map_batches(rows: DataFrame, function: Callable[..., Batches], schema: StructType | str, *arguments) -> DataFrame:
-    """Replace each partition by `function(batches, *arguments)`."""
-    _ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches, *arguments), schema)
+    """Replace each partition by `function(batches, *arguments)`.
+
+    Spark's batches of 10,000 rows are large when the rows are texts, and both the JVM and Python keep room for a few.
+    So a session without a limit of its own on their bytes is given one. That changes no result.
+    """
+    spark = rows.sparkSession
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+    return rows.mapInArrow(lambda batches: _then_release_memory(function(batches, *arguments)), schema)
 
 
 def with_fields(schema: StructType, fields: str) -> StructType:
@@ -88,6 +97,13 @@ class Words(NamedTuple):
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
+def _then_release_memory(results: Batches) -> Batches:
+    """A Python worker outlives its task, and its two allocators would each keep the most that any task needed."""
+    yield from results
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Once per application, send this library to the executors, which need not have it installed.
 
