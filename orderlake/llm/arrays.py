@@ -21,6 +21,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def range_hashes(values: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A signed polynomial hash of each range of unsigned 64-bit values, the same wherever the range lies."""
+    inverse = np.uint64(pow(int(GOLDEN_RATIO), -1, 2**64))
+    powers, inverse_powers = (np.cumprod(np.full(len(values), base)) for base in (GOLDEN_RATIO, inverse))
+    sums = np.insert(np.cumsum(values * powers), 0, 0)
+    return ((sums[ends] - sums[firsts]) * inverse_powers[firsts]).view(np.int64)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where sequences of these sizes start when laid end to end, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))

@@ -49,11 +49,12 @@ class PrefixMaxima:
 
 
 def chains(anchors: Sequence[Anchor], max_gap: int) -> Iterator[list[Anchor]]:
-    """Divide anchors, which ascend strictly in the target, into collinear chains, the best first.
+    """Divide anchors into chains that ascend strictly in both sequences, the best first.
 
     An anchor earns `2 * max_gap`, and each word from one anchor to the next costs 1 in either sequence. That cost
     falls apart into a term for each anchor, so the best predecessor is a prefix maximum over source positions.
     """
+    anchors = sorted(anchors, key=lambda anchor: (anchor[0], -anchor[1]))
     sources = sorted({source for _, source in anchors})
     tree, scores, predecessors = PrefixMaxima(len(sources)), [], []
     for number, (target, source) in enumerate(anchors):
@@ -108,32 +109,48 @@ class Aligner:
     def passages(self, target: Sequence[int], source: Sequence[int], anchors: Sequence[Anchor]) -> Iterator[Passage]:
         """Align every chain. Only slices of the source within `max_gap` words of an anchor are read."""
         for chain in chains(anchors, self.max_gap):
-            for head, tail, edits in self._sound_stretches(target, source, chain):
-                left = self._extend(self._before(target, head[0]), self._before(source, head[1]))
-                right = self._extend(target[tail[0] : tail[0] + self.max_gap], source[tail[1] : tail[1] + self.max_gap])
-                first, end = head[0] - left[0], tail[0] + right[0]
-                if end - first >= self.min_words:
-                    yield Passage(first, end, head[1] - left[1], tail[1] + right[1], edits + left[2] + right[2])
+            for stretch, edits in self._sound_stretches(target, source, chain):
+                found = self._alignments(target, source, stretch, edits)
+                yield from (passage for passage in found if passage.end - passage.first >= self.min_words)
+
+    def _alignments(
+        self, target: Sequence[int], source: Sequence[int], stretch: list[Anchor], edits: int
+    ) -> Iterator[Passage]:
+        """A stretch as a whole, and any outer anchor that gets further alone, as where a repeat led the chain astray."""
+        whole = self._grown(target, source, stretch[0], stretch[-1], edits)
+        yield whole
+        for anchor in stretch if edits else ():
+            if not whole.first + self.min_words <= anchor[0] <= whole.end - self.min_words:
+                alone = self._grown(target, source, anchor, anchor, 0)
+                if alone.first < whole.first or alone.end > whole.end:
+                    yield alone
+
+    def _grown(self, target: Sequence[int], source: Sequence[int], head: Anchor, tail: Anchor, edits: int) -> Passage:
+        left = self._extend(self._before(target, head[0]), self._before(source, head[1]))
+        right = self._extend(target[tail[0] : tail[0] + self.max_gap], source[tail[1] : tail[1] + self.max_gap])
+        first, end = head[0] - left[0], tail[0] + right[0]
+        return Passage(first, end, head[1] - left[1], tail[1] + right[1], edits + left[2] + right[2])
 
     def _before(self, words: Sequence[int], position: int) -> Sequence[int]:
         return words[max(0, position - self.max_gap) : position][::-1]
 
     def _sound_stretches(
         self, target: Sequence[int], source: Sequence[int], chain: list[Anchor]
-    ) -> Iterator[tuple[Anchor, Anchor, int]]:
-        """Cut a chain where the words between two anchors differ too much: the first and last anchor, and the edits."""
-        head, edits = chain[0], 0
+    ) -> Iterator[tuple[list[Anchor], int]]:
+        """Cut a chain where the words between two anchors differ too much: each stretch with its edits."""
+        stretch, edits = chain[:1], 0
         for earlier, later in zip(chain, chain[1:]):
             words, source_words = later[0] - earlier[0], later[1] - earlier[1]
             cost = math.inf
             if max(words, source_words) <= 2 * self.max_gap:
                 cost = edit_distance(target[earlier[0] : later[0]], source[earlier[1] : later[1]])
             if cost * self.words_per_edit <= words:
+                stretch.append(later)
                 edits += cost
             else:
-                yield head, earlier, edits
-                head, edits = later, 0
-        yield head, chain[-1], edits
+                yield stretch, edits
+                stretch, edits = [later], 0
+        yield stretch, edits
 
     def _extend(self, one: Sequence[int], other: Sequence[int]) -> tuple[int, int, int]:
         """The best-scoring pair of beginnings as their lengths and edits. A word earns 1, an edit `-words_per_edit`.

@@ -1,14 +1,12 @@
 """Cutting out passages that an earlier document already has, word for word or nearly so.
 
-1. Seeds are runs of a few words. Of every few consecutive ones the least by hash is kept, so two texts that share a
-   long enough run share a seed.
-2. Each occurrence of a seed is joined with the first one in the corpus and with the previous one. A passage in n
-   documents so costs fewer than 2n comparisons, and its first occurrence is the one that stays.
-3. A source document sends its words around those seeds, as hashes in blocks, to the later documents.
-4. There, `chaining` turns the seeds into aligned passages.
-
-Words are what lies between ASCII white space, and A to Z count as lower case. A copy of a passage is missed only
-if, for each of its seeds, both the first and the previous holder have no more than a fragment of it.
+1. `anchors` joins the seeds that a document shares with earlier ones. A passage in n documents costs a small multiple
+   of n comparisons, and its first occurrence is the one that stays.
+2. A source document sends its words around those seeds, as hashes in blocks, to the later documents.
+3. There, `chaining` turns the seeds into aligned passages.
+
+Words are what lies between ASCII white space, and A to Z count as lower case. No word-for-word copy is missed. A copy
+so edited that no `min_words` in a row are left is found through the first or the previous holder of one of its seeds.
 """
 
 from collections import defaultdict
@@ -18,19 +16,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.salting import own_slice
-from orderlake.llm.arrays import GOLDEN_RATIO, minimizers, run_starts
-from orderlake.llm.batches import Batches, Words, map_batches, text_chunks, with_columns, with_fields
+from orderlake.llm.anchors import READERS_PER_SALT, SOURCE, Seeding, find_anchors, word_hashes
+from orderlake.llm.arrays import run_starts
+from orderlake.llm.batches import Batches, map_batches, text_chunks, with_columns, with_fields
 from orderlake.llm.chaining import Aligner, Passage
-from orderlake.llm.documents import KEY, KEY_SCHEMA, NULL_ID, join_counted, keyed, restored, texts
+from orderlake.llm.documents import KEY, KEY_SCHEMA, NULL_ID, keyed, restored, texts
 from orderlake.sources.scratch import materialize
 
-_SOURCE = ["source", "source_digest"]
 _BLOCK_WORDS = 128
-_READERS_PER_SALT = 500
 _MAX_SALTS = 1_000
 _PASSAGE = pa.struct([("source_id", pa.int64()), *((name, pa.int32()) for name in Passage._fields)])
 _PASSAGE_FIELDS = ", ".join(f"{name}: int" for name in Passage._fields)
@@ -69,10 +66,10 @@ def cut_shared_passages(docs: DataFrame, search: PassageSearch = PassageSearch()
 def _with_cuts(rows: DataFrame, search: PassageSearch) -> DataFrame:
     """The texts are joined twice by the same key and with the same columns, so Spark shuffles them only once."""
     pairs = materialize(_anchored_pairs(rows, search))
-    wanted = pairs.select(*KEY, *_SOURCE, "salt", F.explode("blocks").alias("block"))
-    delivered = wanted.join(_source_blocks(rows, wanted), [*_SOURCE, "block", "salt"])
-    clues = delivered.unionByName(pairs.select(*KEY, *_SOURCE, "anchors"), allowMissingColumns=True)
-    clue, passed = F.struct(*_SOURCE, "anchors", "block", "words"), rows.drop("text")
+    wanted = pairs.select(*KEY, *SOURCE, "salt", F.explode("blocks").alias("block"))
+    delivered = wanted.join(_source_blocks(rows, wanted), [*SOURCE, "block", "salt"])
+    clues = delivered.unionByName(pairs.select(*KEY, *SOURCE, "anchors"), allowMissingColumns=True)
+    clue, passed = F.struct(*SOURCE, "anchors", "block", "words"), rows.drop("text")
     informed = rows.join(clues.groupBy(*KEY).agg(F.collect_list(clue).alias("clues")), KEY, "left")
     return map_batches(informed, _cut, with_fields(passed.schema, _CUT), passed.columns, search)
 
@@ -82,33 +79,14 @@ def _anchored_pairs(rows: DataFrame, search: PassageSearch) -> DataFrame:
 
     The readers of a source whose seeds are common get several salts, so that they do not meet in one task.
     """
-    seeds = materialize(map_batches(rows.select(*KEY, "text"), _seeds, f"{KEY_SCHEMA}, place int, seed long", search))
-    counts = materialize(seeds.groupBy("seed").count().where("count > 1"))
-    shared = materialize(join_counted(seeds, counts, ["seed"], "count"))
-
-    other_document = (F.col("doc") != F.col("source")) | (F.col("digest") != F.col("source_digest"))
     anchor = F.shiftleft(F.col("place").cast("long"), 32) + F.col("source_place")
-    anchors = _with_first_holder(shared).unionByName(_with_previous_holder(shared)).where(other_document)
-    pairs = anchors.groupBy(*KEY, *_SOURCE).agg(F.collect_set(anchor).alias("anchors"), F.max("count").alias("readers"))
+    anchors = find_anchors(rows, Seeding(search.seed_words, search.seed_window, search.aligner.min_words))
+    pairs = anchors.groupBy(*KEY, *SOURCE).agg(F.collect_set(anchor).alias("anchors"), F.max("count").alias("readers"))
     blocks = F.transform("anchors", lambda packed: _blocks_around(packed % 2**32, search.aligner.max_gap))
-    salt = own_slice(F.struct(*KEY), "readers", _READERS_PER_SALT) % _MAX_SALTS
+    salt = own_slice(F.struct(*KEY), "readers", READERS_PER_SALT) % _MAX_SALTS
     return pairs.withColumns({"blocks": F.array_distinct(F.flatten(blocks)), "salt": salt})
 
 
-def _with_first_holder(shared: DataFrame) -> DataFrame:
-    firsts = shared.groupBy("seed", "count").agg(F.min(F.struct(*KEY, "place")).alias("first"))
-    firsts = materialize(firsts.select("seed", "count", "first.*").toDF("seed", "count", *_SOURCE, "source_place"))
-    return join_counted(shared.drop("count"), firsts, ["seed"], "count")
-
-
-def _with_previous_holder(shared: DataFrame) -> DataFrame:
-    """The holders of a common seed are salted, and each follows the one before it of the same salt."""
-    salted = shared.withColumn("salt", own_slice(F.struct(*KEY), "count", _READERS_PER_SALT))
-    in_order = Window.partitionBy("seed", "salt").orderBy(*KEY, F.desc("place"))
-    previous = {new: F.lag(old).over(in_order) for old, new in zip([*KEY, "place"], [*_SOURCE, "source_place"])}
-    return salted.withColumns(previous | {"count": F.lit(1)}).drop("salt")
-
-
 def _blocks_around(place: Column, reach: int) -> Column:
     first, last = F.greatest(place - reach, F.lit(0)), place + reach - 1
     return F.sequence(F.floor(first / _BLOCK_WORDS), F.floor(last / _BLOCK_WORDS))
@@ -116,35 +94,16 @@ def _blocks_around(place: Column, reach: int) -> Column:
 
 def _source_blocks(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `words` of each wanted block, once for each salt of its source."""
-    per_source = wanted.groupBy(*_SOURCE).agg(F.collect_set("block"), F.collect_set("salt"))
+    per_source = wanted.groupBy(*SOURCE).agg(F.collect_set("block"), F.collect_set("salt"))
     requests = rows.join(per_source.toDF(*KEY, "blocks", "salts"), KEY)
     blocks = map_batches(requests, _read_blocks, f"{KEY_SCHEMA}, salts array<int>, block long, words binary")
-    return blocks.select(*KEY, "block", "words", F.explode("salts")).toDF(*_SOURCE, "block", "words", "salt")
-
-
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of(pc.ascii_lower(texts))
-    return words.vocabulary_hashes().take(words.codes), words.bounds
-
-
-def _seeds(batches: Batches, search: PassageSearch) -> Batches:
-    """Where a seed follows itself, as in periodic text, one per window is enough."""
-    for chunk in text_chunks(batches):
-        words, bounds = _word_hashes(chunk["text"])
-        seeds = np.zeros(max(0, len(words) - search.seed_words + 1), np.uint64)
-        for place in range(search.seed_words):
-            seeds = seeds * GOLDEN_RATIO + words[place : place + len(seeds)]
-        window_counts = np.maximum(np.diff(bounds) - search.seed_words - search.seed_window + 2, 0)
-        owner, _, _, anchor = minimizers(seeds, search.seed_window, bounds[:-1], window_counts)
-        places, chosen = (anchor - bounds[owner]).astype(np.int32), seeds[anchor].view(np.int64)
-        kept = run_starts(owner, chosen, places // search.seed_window)
-        yield with_columns(chunk.select(KEY).take(owner[kept]), place=places[kept], seed=chosen[kept])
+    return blocks.select(*KEY, "block", "words", F.explode("salts")).toDF(*SOURCE, "block", "words", "salt")
 
 
 def _read_blocks(batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         chunk = chunk.take(run_starts(*(chunk[name].to_numpy() for name in KEY)))
-        words, bounds = _word_hashes(chunk["text"])
+        words, bounds = word_hashes(chunk["text"])
         owner, blocks = chunk["blocks"].value_parent_indices().to_numpy(), chunk["blocks"].flatten()
         firsts = bounds[owner] + blocks.to_numpy() * _BLOCK_WORDS
         ends, words = np.minimum(firsts + _BLOCK_WORDS, bounds[owner + 1]), words.astype("<u4")
@@ -169,7 +128,7 @@ class _Source:
 
 def _cut(batches: Batches, passed: list[str], search: PassageSearch) -> Batches:
     for chunk in text_chunks(batches):
-        words, bounds = _word_hashes(chunk["text"])
+        words, bounds = word_hashes(chunk["text"])
         remaining = chunk["text"].cast(pa.binary()).to_pylist()
         passages, removed = [[] for _ in remaining], np.zeros(len(remaining), np.int64)
         for row in pc.indices_nonzero(chunk["clues"].is_valid()).to_pylist():
@@ -191,7 +150,7 @@ def _passages(target: list[int], clues: list[dict], aligner: Aligner) -> Iterato
     for clue in clues:
         source = sources[clue["source"], clue["source_digest"]]
         if clue["block"] is None:
-            source.anchors = [divmod(packed, 2**32) for packed in sorted(clue["anchors"])]
+            source.anchors = [divmod(packed, 2**32) for packed in clue["anchors"]]
         else:
             source.blocks[clue["block"]] = np.frombuffer(clue["words"], "<u4").tolist()
     for (source_id, _), source in sorted(sources.items()):

@@ -1,5 +1,6 @@
 """Passages are cut from later documents despite small edits, and all else stays."""
 
+import random
 from itertools import combinations, pairwise
 
 import pytest
@@ -23,15 +24,15 @@ def test_edit_distance(one, other):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(0, 40), st.integers(0, 40), min_size=1, max_size=8))
-def test_the_first_chain_is_the_best_and_every_anchor_is_in_one(source_of):
+@given(st.sets(st.tuples(st.integers(0, 40), st.integers(0, 40)), min_size=1, max_size=8))
+def test_the_first_chain_is_the_best_and_every_anchor_is_in_one(pairs):
     def is_collinear(chain):
         return all(a[0] < b[0] and a[1] < b[1] for a, b in pairwise(chain))
 
     def score(chain):
         return 20 * len(chain) - sum(chain[-1]) + sum(chain[0])
 
-    anchors = sorted(source_of.items())
+    anchors = sorted(pairs)
     found = list(chains(anchors, max_gap=10))
     subsets = (subset for size in range(len(anchors)) for subset in combinations(anchors, size + 1))
     assert score(found[0]) == max(map(score, filter(is_collinear, subsets)))
@@ -69,6 +70,25 @@ def test_an_earlier_fragment_hides_no_passage(spark):
     assert [row.n_removed for row in shared_passages(docs).orderBy("doc_id").collect()] == [0, 0, 50, 50]
 
 
+def test_fragments_before_and_between_two_copies_hide_neither(spark):
+    passage = prose("passage", 50).split()
+    fragments = [" ".join(passage[:-1]), " ".join(passage[1:])]
+    docs = documents(spark, [*fragments, f"one {' '.join(passage)} two", *fragments, f"three {' '.join(passage)} four"])
+    assert [row.n_removed for row in shared_passages(docs).orderBy("doc_id").collect()] == [0, 0, 0, 0, 0, 50]
+
+
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_texts_made_of_a_few_common_phrases_lose_every_earlier_run(spark):
+    draw, first_holder = random.Random(0), {}
+    phrases = [*(prose(words, words) for words in (3, 7, 9, 12, 14, 17, 21)), "la " * 19, "ti ta " * 13]
+    texts = [" ".join(draw.choices(phrases, k=draw.randint(3, 14))) for _ in range(400)]
+    for row, text in zip(shared_passages(documents(spark, texts)).orderBy("doc_id").collect(), texts, strict=True):
+        runs = enumerate(runs_of(tuple(text.split()), 50))
+        starts = [start for start, run in runs if first_holder.setdefault(run, row.doc_id) != row.doc_id]
+        removed = {place for passage in row.passages for place in range(passage.first, passage.end)}
+        assert removed >= {start + place for start in starts for place in range(50)}
+
+
 @pytest.mark.usefixtures("nothing_fits_a_broadcast")
 def test_a_passage_in_very_many_documents_stays_once(spark):
     passage = prose("passage", 60)
