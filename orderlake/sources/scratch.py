@@ -2,14 +2,19 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.session import conf_defaults
 from orderlake.sources.folders import OwnFolder, without_checksum_files
 
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made: list[OwnFolder] = []
+_on_the_way: ContextVar[list[OwnFolder]] = ContextVar("folders on the way to a result")
 _local_roots: list[tempfile.TemporaryDirectory] = []
 
 
@@ -30,6 +35,7 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new empty folder that stays until it is removed or `release_scratch` is called."""
     folder = OwnFolder(spark, scratch_root(spark), label)
     _made.append(folder)
+    _on_the_way.get([]).append(folder)
     return folder
 
 
@@ -42,6 +48,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, "step"))
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of several steps, and free the scratch tables and shuffle files that they made."""
+    folder, steps = scratch_folder(spark, "result"), []
+    token = _on_the_way.set(steps)
+    try:
+        with conf_defaults(spark, _DROP_FINISHED_SHUFFLES):
+            return _store(compute(), folder)
+    finally:
+        _on_the_way.reset(token)
+        for step in steps:
+            if step in _made:
+                _release(step)
+
+
 @contextmanager
 def stored(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, read back in the session `spark`.
