@@ -63,8 +63,8 @@ def _anchors_of_runs(texts: DataFrame, shared: DataFrame, seeding: Seeding) -> D
     pieces = shared.where("count > 2 AND runs > 0")
     pieces = materialize(_with_first_holder(pieces, ["seed", "piece"], min_holders=1))
     differing = _with_count_of_shared_seed(pieces.where(_is_own_source()))
-    requests = materialize(differing.groupBy(*KEY).agg(F.collect_set(F.struct("place", "lead", "runs")).alias("pieces")))
-    asked = texts.join(broadcast_if_small(requests), KEY)
+    requests = differing.groupBy(*KEY).agg(F.collect_set(F.struct("place", "lead", "runs")).alias("pieces"))
+    asked = texts.join(broadcast_if_small(materialize(requests)), KEY)
     runs = materialize(map_batches(asked, _runs, f"{KEY_SCHEMA}, place int, run long", seeding))
     return pieces.select(*_ANCHOR).union(_with_first_holder(runs, ["run"]).select(*_ANCHOR))
 
@@ -77,15 +77,19 @@ def _with_count_of_shared_seed(holders: DataFrame) -> DataFrame:
 def _with_first_holder(holders: DataFrame, held: list[str], min_holders: int = 2) -> DataFrame:
     groups = holders.groupBy(*held).agg(F.count("*").alias("count"), F.min(F.struct(*_HOLDER)).alias("first"))
     firsts = groups.where(F.col("count") >= min_holders).select(*held, "count", "first.*")
-    return join_counted(holders.drop("count"), materialize(firsts.toDF(*held, "count", *_EARLIER_HOLDER)), held, "count")
+    firsts = materialize(firsts.toDF(*held, "count", *_EARLIER_HOLDER))
+    return join_counted(holders.drop("count"), firsts, held, "count")
 
 
 def _with_previous_holder(shared: DataFrame) -> DataFrame:
-    """The holders of a common seed are salted, and each follows the one before it of the same salt."""
+    """The holders of a common seed are salted, and each follows the one before it of the same salt.
+
+    One with the very same text is passed over, since the runs of that text are anchored anyway.
+    """
     salted = shared.withColumn("salt", own_slice(F.struct(*KEY), "count", READERS_PER_SALT))
     in_order = Window.partitionBy("seed", "salt").orderBy(*KEY, F.desc("place"))
     previous = {new: F.lag(old).over(in_order) for old, new in zip(_HOLDER, _EARLIER_HOLDER)}
-    return salted.withColumns(previous | {"count": F.lit(1)}).select(*_ANCHOR)
+    return salted.withColumns(previous | {"count": F.lit(1)}).where("digest != source_digest").select(*_ANCHOR)
 
 
 def _is_own_source() -> Column:

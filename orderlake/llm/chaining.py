@@ -116,11 +116,14 @@ class Aligner:
     def _alignments(
         self, target: Sequence[int], source: Sequence[int], stretch: list[Anchor], edits: int
     ) -> Iterator[Passage]:
-        """A stretch as a whole, and any outer anchor that gets further alone, as where a repeat led the chain astray."""
-        whole = self._grown(target, source, stretch[0], stretch[-1], edits)
+        """A stretch as a whole, and any outer anchor that gets further alone, as where a repeat misled the chain."""
+        head, tail = stretch[0], stretch[-1]
+        whole = self._grown(target, source, head, tail, edits)
         yield whole
         for anchor in stretch if edits else ():
-            if not whole.first + self.min_words <= anchor[0] <= whole.end - self.min_words:
+            near_start = anchor[0] < whole.first + self.min_words and _diagonal(anchor) != _diagonal(head)
+            near_end = anchor[0] > whole.end - self.min_words and _diagonal(anchor) != _diagonal(tail)
+            if near_start or near_end:
                 alone = self._grown(target, source, anchor, anchor, 0)
                 if alone.first < whole.first or alone.end > whole.end:
                     yield alone
@@ -173,3 +176,7 @@ class Aligner:
                         further[turned] = advanced
             reach, edits = further, edits + 1
         return best
+
+
+def _diagonal(anchor: Anchor) -> int:
+    return anchor[1] - anchor[0]

@@ -12,6 +12,8 @@ so edited that no `min_words` in a row are left is found through the first or th
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from orderlake.functions.salting import own_slice
 from orderlake.llm.anchors import READERS_PER_SALT, SOURCE, Seeding, find_anchors, word_hashes
 from orderlake.llm.arrays import run_starts
 from orderlake.llm.batches import Batches, map_batches, text_chunks, with_columns, with_fields
-from orderlake.llm.chaining import Aligner, Passage
+from orderlake.llm.chaining import Aligner, Anchor, Passage
 from orderlake.llm.documents import KEY, KEY_SCHEMA, NULL_ID, keyed, restored, texts
 from orderlake.sources.scratch import materialize
 
@@ -115,14 +117,14 @@ class _Source:
     """What a document knows of one source: their anchors, and blocks of words that can be sliced like the whole."""
 
     def __init__(self):
-        self.anchors: list[tuple[int, int]] = []
-        self.blocks: dict[int, list[int]] = {}
+        self.anchors: list[Anchor] = []
+        self.blocks: dict[int, np.ndarray] = {}
 
     def __getitem__(self, part: slice) -> list[int]:
-        first_block, skipped = divmod(part.start, _BLOCK_WORDS)
-        words = self.blocks.get(first_block, [])[skipped : skipped + part.stop - part.start]
-        for block in range(first_block + 1, (part.stop - 1) // _BLOCK_WORDS + 1):
-            words += self.blocks[block][: part.stop - block * _BLOCK_WORDS]
+        words = []
+        for block in range(part.start // _BLOCK_WORDS, (part.stop - 1) // _BLOCK_WORDS + 1):
+            offset = block * _BLOCK_WORDS
+            words += self.blocks[block][max(0, part.start - offset) : part.stop - offset].tolist()
         return words
 
 
@@ -131,9 +133,9 @@ def _cut(batches: Batches, passed: list[str], search: PassageSearch) -> Batches:
         words, bounds = word_hashes(chunk["text"])
         remaining = chunk["text"].cast(pa.binary()).to_pylist()
         passages, removed = [[] for _ in remaining], np.zeros(len(remaining), np.int64)
-        for row in pc.indices_nonzero(chunk["clues"].is_valid()).to_pylist():
+        for row, sources in _sources(chunk["clues"]):
             target = words[bounds[row] : bounds[row + 1]].astype(np.uint32).tolist()
-            passages[row] = sorted(_passages(target, chunk["clues"][row].as_py(), search.aligner), key=lambda p: p[1:])
+            passages[row] = sorted(_passages(target, sources, search.aligner), key=lambda passage: passage[1:])
             if passages[row]:
                 remaining[row], removed[row] = _without_words(remaining[row], [found[1:3] for found in passages[row]])
         yield with_columns(
@@ -145,17 +147,28 @@ def _cut(batches: Batches, passed: list[str], search: PassageSearch) -> Batches:
         )
 
 
-def _passages(target: list[int], clues: list[dict], aligner: Aligner) -> Iterator[tuple]:
-    sources = defaultdict(_Source)
-    for clue in clues:
-        source = sources[clue["source"], clue["source_digest"]]
-        if clue["block"] is None:
-            source.anchors = [divmod(packed, 2**32) for packed in clue["anchors"]]
-        else:
-            source.blocks[clue["block"]] = np.frombuffer(clue["words"], "<u4").tolist()
+def _sources(clues: pa.ListArray) -> Iterator[tuple[int, dict[tuple[int, int], _Source]]]:
+    """Each row that has clues, with its sources by their keys."""
+    columns = clues.value_parent_indices(), *clues.flatten().flatten()
+    flat = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
+    for row, own in groupby(flat, key=itemgetter(0)):
+        sources = defaultdict(_Source)
+        for _, source_id, digest, anchors, block, words in own:
+            if words is None:
+                sources[source_id, digest].anchors = [divmod(packed, 2**32) for packed in anchors.tolist()]
+            else:
+                sources[source_id, digest].blocks[int(block)] = np.frombuffer(words, "<u4")
+        yield row, sources
+
+
+def _passages(target: list[int], sources: dict[tuple[int, int], _Source], aligner: Aligner) -> Iterator[tuple]:
+    """Align the sources from the earliest on, but for those within whose reach every word is already cut."""
+    uncut, reach = bytearray(b"\1") * len(target), aligner.max_gap
     for (source_id, _), source in sorted(sources.items()):
-        for passage in set(aligner.passages(target, source, source.anchors)):
-            yield (None if source_id == NULL_ID else source_id, *passage)
+        if any(1 in uncut[max(0, place - reach) : place + reach] for place, _ in source.anchors):
+            for passage in set(aligner.passages(target, source, source.anchors)):
+                uncut[passage.first : passage.end] = bytes(passage.end - passage.first)
+                yield (None if source_id == NULL_ID else source_id, *passage)
 
 
 def _without_words(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
