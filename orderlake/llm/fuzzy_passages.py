@@ -27,7 +27,7 @@ from orderlake.llm.arrays import run_starts
 from orderlake.llm.batches import Batches, map_batches, text_chunks, with_columns, with_fields
 from orderlake.llm.chaining import Aligner, Anchor, Passage
 from orderlake.llm.documents import KEY, KEY_SCHEMA, NULL_ID, keyed, restored, texts
-from orderlake.sources.scratch import materialize
+from orderlake.sources.scratch import materialize_result
 
 _BLOCK_WORDS = 128
 _MAX_SALTS = 1_000
@@ -67,7 +67,7 @@ def cut_shared_passages(docs: DataFrame, search: PassageSearch = PassageSearch()
 
 def _with_cuts(rows: DataFrame, search: PassageSearch) -> DataFrame:
     """The texts are joined twice by the same key and with the same columns, so Spark shuffles them only once."""
-    pairs = materialize(_anchored_pairs(rows, search))
+    pairs = materialize_result(rows.sparkSession, lambda: _anchored_pairs(rows, search))
     wanted = pairs.select(*KEY, *SOURCE, "salt", F.explode("blocks").alias("block"))
     delivered = wanted.join(_source_blocks(rows, wanted), [*SOURCE, "block", "salt"])
     clues = delivered.unionByName(pairs.select(*KEY, *SOURCE, "anchors"), allowMissingColumns=True)
