@@ -5,15 +5,23 @@ codewords. Decoding a segment and its 23 neighbours gives one codeword index or
 "Reversing the error-correction scheme for a fault-tolerant indexing", 2000). Two segments within two bits have a
 neighbour in common, and so an index.
 
-A fingerprint is two such segments and a rest of 18 bits. However four errors fall, one of these cases holds:
-
-- The rest has none, so a segment has at most two. The shared key is an index of that segment with the rest.
-- The rest has some, and each segment at most two. It is an index of one segment with an index of the other.
-- The rest has one and a segment three. It is the other segment itself.
+A fingerprint is two such segments and a rest of 18 bits. A part with no error is equal as a whole, one with a single
+error in one of its halves, and one with two in an index or in one of its thirds. However four errors fall, a line of
+this table applies, and its parts side by side are a shared key:
+
+    errors in one segment, the other, the rest    key
+    0,        up to 2,  any                       the one, an index of the other
+    0,        any,      up to 1                   the one, a half of the rest
+    up to 2,  any,      0                         an index of the one, the rest
+    up to 1,  up to 2,  up to 1                   a half of the one, an index of the other, a half of the rest
+    1,        1,        2                         a half of each, a third of the rest
+
+Every key has 28 bits or more, so about one pair of unrelated fingerprints in eight million meets.
 """
 
-from functools import cache
+from functools import cache, reduce
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 
@@ -25,6 +33,19 @@ _GENERATOR = 0b1100_0111_0101
 _CHECK_BITS = 11
 _INDEX_BITS = SEGMENT_BITS - _CHECK_BITS
 _MOST_INDICES = 6
+_REST_BITS = 64 - 2 * SEGMENT_BITS
+_KEY_BITS = SEGMENT_BITS + _INDEX_BITS
+
+
+class _Choices(NamedTuple):
+    """Per fingerprint a row of `values` with so many `bits`, any of which may be shared. Negative ones are gaps."""
+
+    values: np.ndarray
+    bits: int
+
+    def beside(self, other: "_Choices") -> "_Choices":
+        combined = self.values[:, :, None] << other.bits | other.values[:, None, :]
+        return _Choices(combined.reshape(-1, combined.shape[1] * combined.shape[2]), self.bits + other.bits)
 
 
 def decode(segments: np.ndarray) -> np.ndarray:
@@ -40,16 +61,29 @@ def nearby_indices(segments: np.ndarray) -> np.ndarray:
 
 
 def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of some signed 64-bit fingerprints, about 41 each: whose each is, and the keys."""
+    """The keys of some signed 64-bit fingerprints, about 80 each: whose each is, and the keys."""
     low, high = (fingerprints >> shift & 2**SEGMENT_BITS - 1 for shift in (0, SEGMENT_BITS))
-    rest = (fingerprints >> 2 * SEGMENT_BITS & 2 ** (64 - 2 * SEGMENT_BITS) - 1)[:, None]
-    low_indices, high_indices = nearby_indices(low), nearby_indices(high)
-    both = (low_indices[:, :, None] << _INDEX_BITS | high_indices[:, None, :]).reshape(-1, _MOST_INDICES**2)
-    kinds = rest << _INDEX_BITS | low_indices, rest << _INDEX_BITS | high_indices, both, low[:, None], high[:, None]
-    keys = np.concatenate([kind << 32 | values for kind, values in enumerate(kinds)], axis=1)
+    rest, rest_halves, rest_thirds = (
+        _parts(fingerprints >> 2 * SEGMENT_BITS & 2**_REST_BITS - 1, _REST_BITS, count) for count in (1, 2, 3)
+    )
+    whole, halves = ([_parts(segment, SEGMENT_BITS, count) for segment in (low, high)] for count in (1, 2))
+    indices = [_Choices(nearby_indices(segment), _INDEX_BITS) for segment in (low, high)]
+
+    kinds = [(*halves, rest_thirds)]
+    for one, other in (0, 1), (1, 0):
+        kinds += [(whole[one], indices[other]), (whole[one], rest_halves), (indices[one], rest)]
+        kinds += [(halves[one], indices[other], rest_halves)]
+    keys = np.hstack([kind << _KEY_BITS | reduce(_Choices.beside, parts).values for kind, parts in enumerate(kinds)])
     return np.nonzero(keys >= 0)[0], keys[keys >= 0]
 
 
+def _parts(values: np.ndarray, bits: int, count: int) -> _Choices:
+    """Values of so many bits cut into `count` parts, each with its number."""
+    width, numbers = -(-bits // count), np.arange(count)
+    parts = values[:, None] >> width * numbers & 2**width - 1
+    return _Choices(numbers << width | parts, width + (count - 1).bit_length())
+
+
 def _syndromes(segments: np.ndarray) -> np.ndarray:
     """The remainders of division by the generator, which are 0 for codewords."""
     for bit in reversed(range(_CHECK_BITS, SEGMENT_BITS)):

@@ -41,8 +41,14 @@ def test_every_pattern_of_errors_leaves_a_shared_key(errors):
     patterns = np.array([signed(sum(1 << bit for bit in bits)) for bits in combinations(range(64), errors)])
     for some in np.array_split(patterns, errors**3):
         prints = np.random.default_rng(len(some)).integers(-(2**63), 2**63, len(some))
-        one, other = (owner << 35 | keys for owner, keys in map(golay.fuzzy_keys, (prints, prints ^ some)))
-        assert np.bincount(np.intersect1d(one, other, assume_unique=True) >> 35, minlength=len(some)).all()
+        one, other = (owner << 40 | keys for owner, keys in map(golay.fuzzy_keys, (prints, prints ^ some)))
+        assert np.bincount(np.intersect1d(one, other, assume_unique=True) >> 40, minlength=len(some)).all()
+
+
+def test_unrelated_fingerprints_rarely_share_a_key():
+    prints = np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
+    _, holders = np.unique(golay.fuzzy_keys(prints)[1], return_counts=True)
+    assert (holders * (holders - 1)).sum() < 2e-7 * len(prints) ** 2
 
 
 @pytest.mark.parametrize("distance, slice_size", [(4, 8), (2, 1024)])
