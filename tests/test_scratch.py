@@ -18,8 +18,8 @@ def test_only_the_result_and_earlier_tables_stay(spark):
     def remainders():
         states = Iterations("remainders")
         states.advance(earlier)
-        counts = materialize_result(spark, lambda: materialize(earlier.selectExpr("id % 3 AS id")).groupBy("id").count())
-        return states.advance(counts)
+        inner = materialize_result(spark, lambda: materialize(earlier.selectExpr("id % 3 AS id")))
+        return states.advance(inner.groupBy("id").count())
 
     result = materialize_result(spark, remainders)
     assert len(scratch_folders(spark) - before) == 1
