@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.documents import KEY, broadcast_if_small, evaluated, keyed, only, restored
+from orderlake.operators.joins import fits_broadcast
 from orderlake.sources.scratch import materialize
 
 # Words are runs of letters, marks and digits, so changes of punctuation, spacing and case hide no item.
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -47,8 +49,8 @@ class ContainmentSearch:
 
         words = self._with_words(documents.join(suspects, KEY, "left_semi"))
         present = words.select(*KEY, F.explode(self._shingles(_spelled)).alias("shingle"))
-        present = present.join(broadcast_if_small(item_shingles.select("shingle")), "shingle", "left_semi")
-        wanted = candidates.join(broadcast_if_small(item_shingles), "item")
+        present = join_benchmark(present, item_shingles.select("shingle"), "shingle", "left_semi")
+        wanted = join_benchmark(candidates, item_shingles, "item")
         shared = wanted.join(present, [*KEY, "shingle"], "left_semi").groupBy(*candidates.columns).count()
         verified = shared.where(F.col("count") >= self._least_shared(F.col("size")))
         return verified.groupBy(*KEY, "item_id").agg(F.max(F.col("count") / F.col("size")).alias("containment"))
@@ -81,7 +83,7 @@ class ContainmentSearch:
         signed = sized.select(*KEY, "most_size", F.posexplode(signature).alias("rank", "hash"))
 
         probes = index.select("item", "item_id", "size", "least_size", F.explode("signature").alias("hash"))
-        met = signed.join(broadcast_if_small(probes), "hash")
+        met = join_benchmark(signed, probes, "hash")
         within = F.col("rank") < self.signature_length(F.col("most_size"), F.col("least_size"))
         return met.where(within).select(*KEY, "item", "item_id", "size").distinct()
 
@@ -126,5 +128,17 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, search: ContainmentSear
     return restored(keyed(docs).join(broadcast_if_small(contaminated), KEY, "left_anti"), docs)
 
 
+def join_benchmark(rows: DataFrame, benchmark: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join rows of documents with a table of the benchmark, which is broadcast if its measured size allows it.
+
+    A larger one is repeated under each salt, so the documents that quote one popular item do not meet in one task.
+    """
+    if fits_broadcast(benchmark):
+        return rows.join(F.broadcast(benchmark), on, how)
+    salted = rows.withColumn("salt", F.pmod(F.hash(*KEY), F.lit(_SALTS)))
+    repeated = benchmark.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(repeated.hint("merge"), [on, "salt"], how).drop("salt")
+
+
 def _spelled(*words: Column) -> Column:
     return F.concat_ws(" ", *words)

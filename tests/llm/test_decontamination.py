@@ -3,7 +3,8 @@
 import pytest
 
 from orderlake.llm import queries
-from orderlake.llm.decontamination import ContainmentSearch, contamination_report, drop_contaminated
+from orderlake.llm.decontamination import ContainmentSearch, contamination_report, drop_contaminated, join_benchmark
+from orderlake.session import conf_defaults
 from orderlake.sources.datasets import read_snapshot
 from tests.comparison import assert_same_rows
 from tests.llm.brute_force import shingle_set
@@ -44,6 +45,15 @@ def test_every_pair_of_size_partitions_finds_what_just_reaches_the_threshold(spa
     assert_same_rows(report, expected_report(enumerate(texts), items))
 
 
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_the_documents_that_quote_one_item_are_spread_over_the_tasks(spark):
+    quoting = spark.range(4_000).selectExpr("id AS doc", "0L AS digest", "1L AS item")
+    with conf_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = join_benchmark(quoting, spark.range(3).toDF("item"), "item")
+        _, sizes = zip(*joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
+    assert sum(sizes) == 4_000 and max(sizes) < 2_000
+
+
 def test_signatures_shrink_as_items_grow(spark):
     sizes = spark.createDataFrame([(1024, 1), (1024, 8), (1024, 64)], "most long, least long")
     lengths = [row[0] for row in sizes.select(ContainmentSearch().signature_length(sizes.most, sizes.least)).collect()]
