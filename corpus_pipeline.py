@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, data_dir)` and works on everything that the stag
 return the columns of `docs`. `data_dir` is a folder of table snapshots that holds `documents` and `benchmark`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.llm.decontamination import drop_contaminated
@@ -15,7 +17,7 @@ from orderlake.llm.queries import END_ID
 from orderlake.llm.simhash import drop_near_duplicates
 from orderlake.llm.tokenizer import Encoding, encoded_lengths
 from orderlake.sources.datasets import read_snapshot
-from orderlake.sources.scratch import materialize
+from orderlake.sources.scratch import materialize_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,8 +58,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read back."""
+    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read back.
+
+    Whatever else a stage stored is freed before the next one starts.
+    """
     docs = read_documents(spark, data_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, data_dir))
     return docs
