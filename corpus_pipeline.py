@@ -12,10 +12,10 @@ from orderlake.llm.decontamination import drop_contaminated
 from orderlake.llm.documents import read_documents
 from orderlake.llm.fuzzy_passages import cut_shared_passages
 from orderlake.llm.language_id import LanguageProfiles, keep_identified
-from orderlake.llm.packing import bucketed_batches
+from orderlake.llm.packing import pack_documents
 from orderlake.llm.queries import END_ID
 from orderlake.llm.simhash import drop_near_duplicates
-from orderlake.llm.tokenizer import Encoding, encoded_lengths
+from orderlake.llm.tokenizer import Encoding
 from orderlake.sources.datasets import read_snapshot
 from orderlake.sources.scratch import materialize_result
 
@@ -44,8 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every sequence of every row its batch. A null or empty text is a sequence of just the end id."""
-    return bucketed_batches(encoded_lengths(docs, Encoding.load(end_id=END_ID)))
+    """The token ids of every row, cut into sequences and dealt into batches. A null or empty text has the end id."""
+    return pack_documents(docs, Encoding.load(end_id=END_ID))
 
 
 STAGES = [

@@ -1,14 +1,45 @@
 """Training batches with as little padding as a given number of padded lengths allows."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import bounds_of
-from orderlake.llm.documents import only
+from orderlake.llm.arrays import bounds_of, owners_of, ranges
+from orderlake.llm.batches import Batches, map_batches, text_bytes, text_chunks, with_columns, with_fields
+from orderlake.llm.documents import keyed, only
+from orderlake.llm.tokenizer import CHUNK_BYTES, Encoding
 from orderlake.operators.ordered import ranked
 from orderlake.sources.scratch import materialize
 
+_SEQUENCE = "doc_id long, token_offset long, n_tokens long, digest long, packed binary"
+
+
+def pack_documents(
+    docs: DataFrame,
+    encoding: Encoding,
+    max_length: int = 4096,
+    buckets: int = 16,
+    batch_tokens: int = 65_536,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows of `bucketed_batches` for the encoded texts, each with its `token_ids`, which the loader pads.
+
+    A batch lies in one partition, in the order of its rows, so written files can be fed to training as they are.
+    Texts are encoded once, and their ids are stored and shuffled in the narrow type that the encoder gives them.
+
+    A null or empty text is a sequence of just the end id, if the encoding has one. Repeated rows are packed each time,
+    rows that share an id or have none keep their own tokens, and other columns are ignored. No rows give no batch.
+    """
+    _check_shape(max_length, buckets, batch_tokens)
+    rows = keyed(docs).select("doc_id", "digest", F.make_valid_utf8("text").alias("text"))
+    encoded = map_batches(rows, _encode_sequences, _SEQUENCE, encoding, max_length)
+    sequences = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
+    places = _with_places(sequences.drop("packed"), buckets, batch_tokens, seed)
+    filled = places.join(sequences.select("row", "packed"), "row").drop("row", "digest")
+    arranged = filled.repartition("batch_id").sortWithinPartitions("batch_id", "batch_row")
+    return map_batches(arranged, _unpack, with_fields(filled.drop("packed").schema, "token_ids array<int>"))
+
 
 def bucketed_batches(
     lengths: DataFrame, max_length: int = 4096, buckets: int = 16, batch_tokens: int = 65_536, seed: int = 0
@@ -23,31 +54,13 @@ def bucketed_batches(
     `batch_id` (from 0 without gaps) and `batch_row`. A document with a null length or no tokens has no sequence.
     Repeated rows and null ids are packed like any other, and other columns are ignored.
     """
-    if not 0 < max_length <= batch_tokens or buckets < 1:
-        raise ValueError("there must be a bucket, and a batch must hold a sequence of max_length")
-    documents = materialize(only(lengths, doc_id="long", n_tokens="long").where("n_tokens > 0"))
+    _check_shape(max_length, buckets, batch_tokens)
+    documents = only(lengths, doc_id="long", n_tokens="long").where("n_tokens > 0")
+    documents = materialize(documents.withColumn("row", F.monotonically_increasing_id()))
     offsets = F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(max_length)))
-    length = F.least(F.col("n_tokens") - F.col("token_offset"), F.lit(max_length))
-    sequences = documents.withColumn("token_offset", offsets).withColumn("n_tokens", length)
-
-    sizes, counts = np.array(sorted(sequences.groupBy("n_tokens").count().collect()), np.int64).reshape(-1, 2).T
-    boundaries = optimal_boundaries(sizes, counts, buckets)
-    members = np.diff(bounds_of(counts)[np.searchsorted(sizes, boundaries, "right")], prepend=0)
-    capacities = batch_tokens // boundaries
-    first_batches = bounds_of(-(-members // capacities))
-
-    bucket = F.size(F.filter(_array(boundaries), lambda boundary: boundary < F.col("n_tokens")))
-    drawn = sequences.withColumns({"bucket": bucket, "draw": F.xxhash64(F.lit(seed), "doc_id", "token_offset")})
-    placed = ranked(drawn, ["draw", "doc_id", "token_offset", "n_tokens"], "place", ["bucket"])
-    return placed.withColumn("capacity", F.get(_array(capacities), "bucket")).select(
-        "doc_id",
-        "token_offset",
-        "n_tokens",
-        "bucket",
-        F.get(_array(boundaries), "bucket").alias("padded_length"),
-        (F.get(_array(first_batches), "bucket") + F.expr("(place - 1) div capacity")).alias("batch_id"),
-        F.expr("(place - 1) % capacity").alias("batch_row"),
-    )
+    length = F.least(F.col("n_tokens") - F.col("token_offset"), F.lit(max_length)).alias("n_tokens")
+    sequences = documents.withColumn("token_offset", offsets).select("doc_id", "token_offset", length, "row")
+    return _with_places(sequences, buckets, batch_tokens, seed).drop("row")
 
 
 def optimal_boundaries(sizes: np.ndarray, counts: np.ndarray, buckets: int) -> np.ndarray:
@@ -69,5 +82,54 @@ def optimal_boundaries(sizes: np.ndarray, counts: np.ndarray, buckets: int) -> n
     return np.array(boundaries[::-1], np.int64)
 
 
+def _check_shape(max_length: int, buckets: int, batch_tokens: int) -> None:
+    if not 0 < max_length <= batch_tokens or buckets < 1:
+        raise ValueError("there must be a bucket, and a batch must hold a sequence of max_length")
+
+
+def _with_places(sequences: DataFrame, buckets: int, batch_tokens: int, seed: int) -> DataFrame:
+    """Ties are broken by all columns in turn. The last is unique, so that copies of one row can span many ranges."""
+    sizes, counts = np.array(sorted(sequences.groupBy("n_tokens").count().collect()), np.int64).reshape(-1, 2).T
+    boundaries = optimal_boundaries(sizes, counts, buckets)
+    members = np.diff(bounds_of(counts)[np.searchsorted(sizes, boundaries, "right")], prepend=0)
+    capacities = batch_tokens // boundaries
+    first_batches = bounds_of(-(-members // capacities))
+
+    bucket = F.size(F.filter(_array(boundaries), lambda boundary: boundary < F.col("n_tokens")))
+    drawn = sequences.withColumns({"bucket": bucket, "draw": F.xxhash64(F.lit(seed), "doc_id", "token_offset")})
+    placed = ranked(drawn, ["draw", *sequences.columns], "place", ["bucket"])
+    return placed.withColumn("capacity", F.get(_array(capacities), "bucket")).select(
+        *sequences.columns,
+        "bucket",
+        F.get(_array(boundaries), "bucket").alias("padded_length"),
+        (F.get(_array(first_batches), "bucket") + F.expr("(place - 1) div capacity")).alias("batch_id"),
+        F.expr("(place - 1) % capacity").alias("batch_row"),
+    )
+
+
+def _encode_sequences(batches: Batches, encoding: Encoding, max_length: int) -> Batches:
+    for chunk in text_chunks(batches, CHUNK_BYTES):
+        ids, bounds = encoding.encode(chunk["text"])
+        counts = -(-np.diff(bounds) // max_length)
+        owner, offsets = owners_of(counts), ranges(np.zeros_like(counts), counts) * max_length
+        edges = np.append(bounds[owner] + offsets, len(ids))
+        buffers = [None, pa.py_buffer((edges * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
+        yield with_columns(
+            chunk.select(["doc_id"]).take(owner),
+            token_offset=offsets,
+            n_tokens=np.diff(edges),
+            digest=chunk["digest"].take(owner),
+            packed=pa.Array.from_buffers(pa.binary(), len(owner), buffers),
+        )
+
+
+def _unpack(batches: Batches) -> Batches:
+    for batch in batches:
+        (data, _), bounds = text_bytes(batch["packed"]), bounds_of(batch["n_tokens"].to_numpy())
+        ids = np.frombuffer(data, f"u{len(data) // bounds[-1]}").astype(np.int32)
+        token_ids = pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+        yield with_columns(batch.drop_columns("packed"), token_ids=token_ids)
+
+
 def _array(values: np.ndarray) -> Column:
     return F.lit(values.tolist()).cast("array<long>")

@@ -10,7 +10,7 @@ from orderlake.llm.fuzzy_passages import shared_passages
 from orderlake.llm.language_id import LanguageProfiles, identify_languages
 from orderlake.llm.length_histogram import length_histogram
 from orderlake.llm.maxent import MaxEntModel
-from orderlake.llm.packing import bucketed_batches
+from orderlake.llm.packing import pack_documents
 from orderlake.llm.quality_rules import judge_quality, learn_quality_rules
 from orderlake.llm.simhash import near_duplicate_components
 from orderlake.llm.token_shards import TokenShards
@@ -49,8 +49,8 @@ def exact_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch and row of every training sequence."""
-    return bucketed_batches(encoded_lengths(read_documents(spark, data_dir), Encoding.load(end_id=END_ID)))
+    """Every training sequence with its token ids, its batch and its row there."""
+    return pack_documents(read_documents(spark, data_dir), Encoding.load(end_id=END_ID))
 
 
 def wavelet_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Each stage of the pipeline acts on what the one before it kept."""
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
-from orderlake.llm.tokenizer import encoded_lengths
 from orderlake.sources.datasets import snapshot_path
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import prose
 
 
 def test_every_decision_reaches_the_batches(spark, tmp_path, encoding):
@@ -17,9 +18,12 @@ def test_every_decision_reaches_the_batches(spark, tmp_path, encoding):
     for name, (content, columns) in tables.items():
         spark.createDataFrame(content, columns).write.parquet(snapshot_path(str(tmp_path), name))
 
-    packed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("n_tokens")
-    lengths = sorted(encoded_lengths(documents(spark, list(kept.values())), encoding).collect())
-    assert_same_rows(packed, [(doc_id, row.n_tokens) for doc_id, row in zip(kept, lengths)])
+    packed, tokenizer = {}, Tokenizer.from_str(encoding.definition)
+    for row in corpus_pipeline.run(spark, str(tmp_path)).orderBy("token_offset").collect():
+        assert row.n_tokens == len(row.token_ids)
+        packed.setdefault(row.doc_id, []).extend(row.token_ids)
+    encoded = tokenizer.encode_batch(list(kept.values()), add_special_tokens=False)
+    assert packed == {doc_id: [*tokens.ids, encoding.end_id] for doc_id, tokens in zip(kept, encoded)}
 
 
 def test_stages_keep_the_columns_of_odd_and_empty_tables(spark, sample_tables, odd_docs, no_docs):

@@ -1,14 +1,20 @@
 """Bucket boundaries are optimal, and batches hold every token once."""
 
+import os
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
-from orderlake.llm.packing import bucketed_batches, optimal_boundaries
-from orderlake.llm.tokenizer import encoded_lengths
+from orderlake.llm.packing import bucketed_batches, optimal_boundaries, pack_documents
+from orderlake.llm.tokenizer import Encoding, encoded_lengths
+from orderlake.session import conf_defaults
+from tests.comparison import assert_same_rows
+from tests.llm.corpora import ODD_IDS, ODD_TEXTS, prose
 
 
 @settings(deadline=None)
@@ -50,3 +56,35 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs, encoding):
     assert sum(row.n_tokens for row in packed) == sum(row.n_tokens for row in lengths.collect())
     assert sum(row.token_offset == 0 for row in packed) == odd_docs.count()
     assert bucketed_batches(encoded_lengths(no_docs, encoding)).isEmpty()
+
+
+@pytest.mark.parametrize(("vocabulary", "end"), [("word_bpe_49k.json", [1]), ("byte_bpe_50k.json", [])])
+def test_packed_ids_are_those_of_the_tokenizer_in_the_planned_places(odd_docs, no_docs, vocabulary, end):
+    encoding = Encoding.load(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary), *end)
+    tokenizer = Tokenizer.from_str(encoding.definition)
+    encoded = [tokenizer.encode(text or "", add_special_tokens=False).ids + end for text in ODD_TEXTS]
+    expected = [
+        (doc_id, first, ids[first : first + 100])
+        for doc_id, ids in zip(ODD_IDS, encoded)
+        for first in range(0, len(ids), 100)
+    ]
+    packed = pack_documents(odd_docs, encoding, max_length=100, batch_tokens=500)
+    planned = bucketed_batches(encoded_lengths(odd_docs, encoding), max_length=100, batch_tokens=500)
+    assert_same_rows(packed.select("doc_id", "token_offset", "token_ids"), expected)
+    assert_same_rows(packed.drop("token_ids"), planned.collect())
+    assert pack_documents(no_docs, encoding).isEmpty()
+
+
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_batches_come_whole_and_in_order_and_copies_of_one_row_are_spread(spark, encoding):
+    rows = [(0, prose(0, 5))] * 400 + [(None, prose(number, number)) for number in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    with conf_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        packed = pack_documents(docs, encoding, max_length=64, buckets=3, batch_tokens=128)
+        found = packed.selectExpr("*", "spark_partition_id() AS task").collect()
+    batches = [[row.batch_row for row in own] for _, own in groupby(found, lambda row: (row.task, row.batch_id))]
+    assert len(batches) == len({row.batch_id for row in found})
+    assert all(places == list(range(len(places))) for places in batches)
+    assert max(Counter(row.task for row in found if row.doc_id == 0).values()) < 200
+    again = pack_documents(docs.repartition(3), encoding, max_length=64, buckets=3, batch_tokens=128)
+    assert_same_rows(again, [row[:-1] for row in found])
