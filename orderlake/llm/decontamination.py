@@ -12,19 +12,26 @@ the least of the shared hashes is
 - in the document's signature, except with a probability of at most (1 - k/u)^s, which k holds below `miss_rate`.
 
 Pairs whose signatures meet are then verified on the shingles themselves.
+
+A *stock phrase* is a shingle of many items, such as the instruction before each question. In their signatures it
+would pair all those items with every document that has it. So an item is signed without its c stock phrases, c < s,
+and is partitioned as one that has to share s - c of the others. That finds the same pairs.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.salting import every_slice, own_slice
 from orderlake.llm.documents import KEY, broadcast_if_small, evaluated, keyed, only, restored
-from orderlake.operators.joins import fits_broadcast
+from orderlake.operators.joins import fits_broadcast, lookup
 from orderlake.sources.scratch import materialize
 
 # Words are runs of letters, marks and digits, so changes of punctuation, spacing and case hide no item.
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+_STOCK_PHRASE_ITEMS = 8
 _SALTS = 64
 
 
@@ -42,8 +49,8 @@ class ContainmentSearch:
 
     def matches(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """The `KEY` of each document with each `item_id` that it contains, and the exact `containment`."""
-        documents, index = keyed(docs).select(*KEY, "text"), materialize(self._index(items))
-        candidates = materialize(self._candidates(documents, index))
+        documents, index = keyed(docs).select(*KEY, "text"), materialize(self.index(items))
+        candidates = materialize(self.candidates(documents, index))
         suspects = broadcast_if_small(materialize(candidates.select(*KEY).distinct()))
         item_shingles = materialize(index.select("item", F.explode("shingles").alias("shingle")))
 
@@ -60,22 +67,29 @@ class ContainmentSearch:
         kept_share = 1 - F.pow(self.miss_rate, 1 / self._least_shared(least_item_shingles))
         return F.ceil(most_shingles * kept_share).cast("int")
 
-    def _index(self, items: DataFrame) -> DataFrame:
+    def index(self, items: DataFrame) -> DataFrame:
         """Each distinct item with its shingles, the lower bound of its size partition, and its signature."""
         words = self._with_words(only(items, item_id="long", text="string").distinct())
-        sets = evaluated(words, shingles=self._shingles(_spelled), hashes=F.sort_array(self._shingles(F.xxhash64)))
+        sets = evaluated(words, shingles=self._shingles(_spelled), hashes=self._shingles(F.xxhash64))
+        sets = materialize(sets.select(F.xxhash64("item_id", "text").alias("item"), "item_id", "shingles", "hashes"))
         size = F.size("shingles")
-        return sets.select(
-            F.xxhash64("item_id", "text").alias("item"),
+        needed = self._least_shared(size).cast("int")
+        skipped = F.slice(F.coalesce("stock", F.array()), 1, needed - 1)
+        signed_size = F.least(size, F.floor((needed - F.size(skipped)) / self._exact_threshold()).cast("int"))
+        return sets.join(_stock_phrases(sets), "item", "left").select(
+            "item",
             "item_id",
             "shingles",
             size.alias("size"),
-            F.pow(2, F.length(F.bin(size)) - 1).cast("long").alias("least_size"),
-            F.slice("hashes", 1, (size - self._least_shared(size) + 1).cast("int")).alias("signature"),
+            F.pow(2, F.length(F.bin(signed_size)) - 1).cast("long").alias("least_size"),
+            F.slice(F.sort_array(F.array_except("hashes", skipped)), 1, size - needed + 1).alias("signature"),
         )
 
-    def _candidates(self, documents: DataFrame, index: DataFrame) -> DataFrame:
-        """A document is signed once, for the smallest items. Larger ones meet only a beginning of that signature."""
+    def candidates(self, documents: DataFrame, index: DataFrame) -> DataFrame:
+        """The `KEY` of each document with each item of a stored `index` whose signature meets its own.
+
+        A document is signed once, for the smallest items. Larger ones meet only a beginning of that signature.
+        """
         smallest = F.lit(index.agg(F.min("least_size")).first()[0] or 1)
         sets = evaluated(self._with_words(documents), hashes=F.sort_array(self._shingles(F.xxhash64)))
         sized = sets.withColumn("most_size", F.pow(2, F.length(F.bin(F.size("hashes") - 1))))
@@ -88,7 +102,10 @@ class ContainmentSearch:
         return met.where(within).select(*KEY, "item", "item_id", "size").distinct()
 
     def _least_shared(self, size: Column) -> Column:
-        return F.greatest(F.ceil(size * F.lit(str(self.threshold)).cast("decimal(10, 9)")).cast("long"), F.lit(1))
+        return F.greatest(F.ceil(size * self._exact_threshold()).cast("long"), F.lit(1))
+
+    def _exact_threshold(self) -> Column:
+        return F.lit(str(self.threshold)).cast("decimal(10, 9)")
 
     def _with_words(self, rows: DataFrame) -> DataFrame:
         words = F.array_remove(F.split(F.lower("text"), _BETWEEN_WORDS), "")
@@ -140,5 +157,13 @@ def join_benchmark(rows: DataFrame, benchmark: DataFrame, on: str, how: str = "i
     return salted.join(repeated.hint("merge"), [on, "salt"], how).drop("salt")
 
 
+def _stock_phrases(sets: DataFrame) -> DataFrame:
+    """Each `item` that has stock phrases with their hashes as `stock`, the commonest first."""
+    members = sets.select("item", F.explode("hashes").alias("hash"))
+    common = materialize(members.groupBy("hash").count().where(F.col("count") >= _STOCK_PHRASE_ITEMS))
+    in_order = F.sort_array(F.collect_list(F.struct("count", "hash")), asc=False)
+    return lookup(members, common, ["hash"], weight="count").groupBy("item").agg(in_order["hash"].alias("stock"))
+
+
 def _spelled(*words: Column) -> Column:
     return F.concat_ws(" ", *words)

@@ -4,6 +4,7 @@ import pytest
 
 from orderlake.llm import queries
 from orderlake.llm.decontamination import ContainmentSearch, contamination_report, drop_contaminated, join_benchmark
+from orderlake.llm.documents import keyed
 from orderlake.session import conf_defaults
 from orderlake.sources.datasets import read_snapshot
 from tests.comparison import assert_same_rows
@@ -54,6 +55,21 @@ def test_the_documents_that_quote_one_item_are_spread_over_the_tasks(spark):
     assert sum(sizes) == 4_000 and max(sizes) < 2_000
 
 
+def test_an_instruction_that_all_items_share_makes_no_candidates_and_hides_no_item(spark):
+    instruction, search = prose("instruction", 30), ContainmentSearch()
+    items = [(number, f"{instruction} q{number} {prose(number, 13)}") for number in range(30)]
+    texts = [f"{prose(('page', number), 200)} {instruction}" for number in range(40)]
+    texts += [f"{prose(words, 3_000)} {' '.join(items[3][1].split()[:words])}" for words in (35, 36)]
+    docs = documents(spark, texts)
+    candidates = search.candidates(keyed(docs), search.index(benchmark(spark, items)))
+    assert {(row.doc, row.item_id) for row in candidates.collect()} <= {(40, 3), (41, 3)}
+
+    items += [(30, instruction), (31, f"{instruction} {prose(31, 6)}"), (32, f"{instruction} {prose(32, 7)}")]
+    expected = list(expected_report(enumerate(texts), items))
+    assert [row[2] for row in expected[-2:]] == [[30, 31], [3, 30, 31]]
+    assert_same_rows(contamination_report(docs, benchmark(spark, items)), expected)
+
+
 def test_signatures_shrink_as_items_grow(spark):
     sizes = spark.createDataFrame([(1024, 1), (1024, 8), (1024, 64)], "most long, least long")
     lengths = [row[0] for row in sizes.select(ContainmentSearch().signature_length(sizes.most, sizes.least)).collect()]
