@@ -20,6 +20,7 @@ and is partitioned as one that has to share s - c of the others. That finds the
 
 from dataclasses import dataclass
 from functools import reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,12 @@ from orderlake.sources.scratch import materialize
 # Words are runs of letters, marks and digits, so changes of punctuation, spacing and case hide no item.
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 _STOCK_PHRASE_ITEMS = 8
-_SALTS = 64
+_ROWS_PER_SALT = 200
+_MAX_SALTS = 10_000
+
+# A blocked Bloom filter has at most 2^20 words of 64 bits, and a key sets four bits of one word.
+_FILTER_WORD_BITS = 20
+_FILTER_BITS_PER_KEY = 4
 
 
 @dataclass(frozen=True)
@@ -148,13 +154,34 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, search: ContainmentSear
 def join_benchmark(rows: DataFrame, benchmark: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join rows of documents with a table of the benchmark, which is broadcast if its measured size allows it.
 
-    A larger one is repeated under each salt, so the documents that quote one popular item do not meet in one task.
+    Of a larger one only a Bloom filter of fixed size is, so rows that cannot match are not shuffled. A key that many
+    of the others have is salted, so the documents that quote one popular item do not meet in one task.
     """
     if fits_broadcast(benchmark):
         return rows.join(F.broadcast(benchmark), on, how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*KEY), F.lit(_SALTS)))
-    repeated = benchmark.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(repeated.hint("merge"), [on, "salt"], how).drop("salt")
+    likely = materialize(possibly_among(rows, benchmark, on))
+    counts = likely.groupBy(on).agg(F.least(F.count("*"), F.lit(_ROWS_PER_SALT * _MAX_SALTS)).alias("count"))
+    popular = materialize(counts.where(F.col("count") > _ROWS_PER_SALT))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = lookup(side, popular, [on], "left", weight="count").fillna(1, "count")
+        return counted.withColumn("salt", salt).drop("count")
+
+    spread = salted(likely, own_slice(F.struct(*KEY), "count", _ROWS_PER_SALT))
+    repeated = salted(benchmark, every_slice("count", _ROWS_PER_SALT))
+    return spread.join(repeated.hint("merge"), [on, "salt"], how).drop("salt")
+
+
+def possibly_among(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """Without a shuffle, all rows whose key is in the table. Of the others 1 in 1,000 pass if it has a million keys."""
+    hashed = F.xxhash64(on)
+    word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS)
+    places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(_FILTER_BITS_PER_KEY))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda some, bit: some.bitwiseOR(bit), single_bits)
+    words = table.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    are_set = (word == F.col("filter_word")) & (bits.bitwiseAND(F.bitwise_not("filter_bits")) == 0)
+    return rows.join(F.broadcast(words), are_set, "left_semi")
 
 
 def _stock_phrases(sets: DataFrame) -> DataFrame:

@@ -3,7 +3,13 @@
 import pytest
 
 from orderlake.llm import queries
-from orderlake.llm.decontamination import ContainmentSearch, contamination_report, drop_contaminated, join_benchmark
+from orderlake.llm.decontamination import (
+    ContainmentSearch,
+    contamination_report,
+    drop_contaminated,
+    join_benchmark,
+    possibly_among,
+)
 from orderlake.llm.documents import keyed
 from orderlake.session import conf_defaults
 from orderlake.sources.datasets import read_snapshot
@@ -55,6 +61,12 @@ def test_the_documents_that_quote_one_item_are_spread_over_the_tasks(spark):
     assert sum(sizes) == 4_000 and max(sizes) < 2_000
 
 
+def test_the_filter_of_a_large_benchmark_passes_all_its_keys_and_few_others(spark):
+    passed = possibly_among(spark.range(-(10**6), 10**6), spark.range(10**6), "id")
+    present, absent = passed.selectExpr("count_if(id >= 0)", "count_if(id < 0)").first()
+    assert present == 10**6 and absent < 1_000
+
+
 def test_an_instruction_that_all_items_share_makes_no_candidates_and_hides_no_item(spark):
     instruction, search = prose("instruction", 30), ContainmentSearch()
     items = [(number, f"{instruction} q{number} {prose(number, 13)}") for number in range(30)]
