@@ -90,15 +90,18 @@ def read_delivery(
     """The records of the files at `path`, with snake-case column names, their `file_path` and their `POSITION`.
 
     The files are parsed once, into a scratch table, and the key is typed by `with_typed_key`. An inferred column
-    without any value takes its `stored` type. All files must share one header: one with another fails the read
-    instead of filling the wrong columns. So does an unclosed quote, which would swallow the records after it.
+    without any value takes its `stored` type, and a new one is left out until a delivery has values to infer it from.
+    All files must share one header: one with another fails the read instead of filling the wrong columns. So does an
+    unclosed quote, which would swallow the records after it.
     """
     records = _parsed(spark, path, delivery_schema(spark, path, csv, stored), csv)
     if csv.infer_types:
-        inferred = {name for name, kind in records.dtypes if kind == "string"} - {*DECLARED_TYPES, *csv.column_types}
-        doubtful = [f for f in stored if f.name in inferred and f.dataType != StringType()]
-        filled = records.agg(F.array(*(F.count(f.name) for f in doubtful))).first()[0]
-        records = records.withColumns({f.name: F.lit(None).cast(f.dataType) for f, n in zip(doubtful, filled) if not n})
+        settled = {*DECLARED_TYPES, *csv.column_types, *(f.name for f in stored if f.dataType == StringType())}
+        doubtful = [name for name, kind in records.dtypes if kind == "string" and name not in settled]
+        counts = records.agg(F.array(*map(F.count, doubtful))).first()[0]
+        empty = {name for name, count in zip(doubtful, counts) if not count}
+        nulls = {f.name: F.lit(None).cast(f.dataType) for f in stored if f.name in empty}
+        records = records.withColumns(nulls).drop(*(empty - nulls.keys()))
     return with_typed_key(records, csv.column_types.get(LINE_KEY))
 
 

@@ -69,3 +69,11 @@ def test_inference_follows_the_stored_types(spark, tmp_path):
     deliver(tmp_path / "raw/b.csv", {"row_id": 2, "quantity": None, "voucher": "007"})
     bronze = ingest(spark, tmp_path, DeliveryFormat(infer_types=True))
     assert_same_rows(bronze.select("row_id", "quantity", "voucher"), [(1, 3, "X1"), (2, None, "007")])
+
+
+def test_a_column_that_arrives_empty_is_typed_by_its_first_values(spark, tmp_path):
+    deliver(tmp_path / "raw/a.csv", {"row_id": 1, "quantity": None})
+    assert "quantity" not in ingest(spark, tmp_path, DeliveryFormat(infer_types=True)).columns
+    deliver(tmp_path / "raw/b.csv", {"row_id": 2, "quantity": 3})
+    bronze = ingest(spark, tmp_path, DeliveryFormat(infer_types=True))
+    assert_same_rows(bronze.select("row_id", "quantity"), [(1, None), (2, 3)])
