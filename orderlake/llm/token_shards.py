@@ -4,8 +4,9 @@ A shard is a Parquet file of a single row, compressed with Zstandard. It has the
 (`BitPlane.to_bytes`), and the ids and bounds of its documents, so it answers every lookup alone. Parquet as the
 envelope lets Spark commit the files on any store and survive lost executors.
 
-Each writing task takes one range of `doc_id`s, a *part*, and cuts it into shards. The table `parts` beside the shards
-is written last and says at which token of the corpus each part starts.
+Each writing task takes one range of `doc_id`s, a *part*, and cuts it into shards. Copies of one row are ordered by the
+partition they come from, so that they can fill many parts. The table `parts` beside the shards is written last and
+says at which token of the corpus each part starts.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -41,8 +42,8 @@ class TokenShards:
         Repeated rows are stored each time, null ids come last, and other columns are ignored. No rows give no shard.
         """
         rows = keyed(docs).select(*KEY, "doc_id", F.make_valid_utf8("text").alias("text"))
-        ordered = rows.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
-        files = map_batches(ordered, _build_shards, _SHARD, encoding, shard_tokens)
+        parts = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*KEY, "origin").drop("origin")
+        files = map_batches(parts.sortWithinPartitions(*KEY), _build_shards, _SHARD, encoding, shard_tokens)
         options = {"maxRecordsPerFile": "1", "compression": "zstd", "parquet.enable.dictionary": "false"}
         files.write.options(**options).parquet(f"{path}/shards")
 

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from orderlake.llm import queries, tokenizer
 from orderlake.llm.token_shards import TokenShards
 from orderlake.llm.wavelet_matrix import BitPlane, WaveletMatrix
+from orderlake.session import conf_defaults
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_IDS, ODD_TEXTS, documents, prose
 
@@ -81,6 +82,15 @@ def test_lookups_across_shards(spark, tmp_path, encoding, plain_ids):
         TokenShards.write(documents(spark, texts), str(tmp_path), encoding)
 
 
+def test_copies_of_one_row_are_written_by_several_tasks(spark, tmp_path, encoding, plain_ids):
+    copies = spark.range(1_200, numPartitions=12).selectExpr("7L AS doc_id", "'the same row' AS text")
+    with conf_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = TokenShards.write(copies, str(tmp_path), encoding).documents()
+    length = len(plain_ids("the same row"))
+    assert_same_rows(stored.select("start"), zip(range(0, 1_200 * length, length)))
+    assert spark.read.parquet(str(tmp_path / "shards")).selectExpr("max(size(doc_ids))").first()[0] <= 500
+
+
 def test_odd_rows_and_no_rows(tmp_path, odd_docs, no_docs, encoding, plain_ids):
     rows = TokenShards.write(odd_docs, str(tmp_path / "odd"), encoding, 1_000).documents().orderBy("start").collect()
     assert [row.doc_id for row in rows] == ODD_IDS
