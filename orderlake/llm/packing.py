@@ -2,17 +2,21 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from orderlake.llm.arrays import bounds_of, owners_of, ranges
 from orderlake.llm.batches import Batches, map_batches, text_bytes, text_chunks, with_columns, with_fields
 from orderlake.llm.documents import keyed, only
 from orderlake.llm.tokenizer import CHUNK_BYTES, Encoding
 from orderlake.operators.ordered import ranked
+from orderlake.session import shuffle_tasks
 from orderlake.sources.scratch import materialize
 
 _SEQUENCE = "doc_id long, token_offset long, n_tokens long, digest long, packed binary"
+_ORDER = ["draw", "doc_id", "token_offset", "n_tokens"]
+_LOTS_PER_TASK = 8
 
 
 def pack_documents(
@@ -26,7 +30,7 @@ def pack_documents(
     """The rows of `bucketed_batches` for the encoded texts, each with its `token_ids`, which the loader pads.
 
     A batch lies in one partition, in the order of its rows, so written files can be fed to training as they are.
-    Texts are encoded once, and their ids are stored and shuffled in the narrow type that the encoder gives them.
+    Texts are encoded once, and their ids are stored once and shuffled once, in the encoder's narrow type.
 
     A null or empty text is a sequence of just the end id, if the encoding has one. Repeated rows are packed each time,
     rows that share an id or have none keep their own tokens, and other columns are ignored. No rows give no batch.
@@ -35,10 +39,9 @@ def pack_documents(
     rows = keyed(docs).select("doc_id", "digest", F.make_valid_utf8("text").alias("text"))
     encoded = map_batches(rows, _encode_sequences, _SEQUENCE, encoding, max_length)
     sequences = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
-    places = _with_places(sequences.drop("packed"), buckets, batch_tokens, seed)
-    filled = places.join(sequences.select("row", "packed"), "row").drop("row", "digest")
-    arranged = filled.repartition("batch_id").sortWithinPartitions("batch_id", "batch_row")
-    return map_batches(arranged, _unpack, with_fields(filled.drop("packed").schema, "token_ids array<int>"))
+    drawn, batch_count = _in_buckets(sequences, buckets, batch_tokens, seed)
+    filled = _in_batches(_ranked_in_lots(drawn, batch_count), "packed")
+    return map_batches(filled, _unpack, with_fields(filled.drop("packed").schema, "token_ids array<int>"))
 
 
 def bucketed_batches(
@@ -60,7 +63,8 @@ def bucketed_batches(
     offsets = F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(max_length)))
     length = F.least(F.col("n_tokens") - F.col("token_offset"), F.lit(max_length)).alias("n_tokens")
     sequences = documents.withColumn("token_offset", offsets).select("doc_id", "token_offset", length, "row")
-    return _with_places(sequences, buckets, batch_tokens, seed).drop("row")
+    drawn, _ = _in_buckets(sequences, buckets, batch_tokens, seed)
+    return _in_batches(ranked(drawn, [*_ORDER, "row"], "place", ["bucket"]))
 
 
 def optimal_boundaries(sizes: np.ndarray, counts: np.ndarray, buckets: int) -> np.ndarray:
@@ -87,8 +91,8 @@ def _check_shape(max_length: int, buckets: int, batch_tokens: int) -> None:
         raise ValueError("there must be a bucket, and a batch must hold a sequence of max_length")
 
 
-def _with_places(sequences: DataFrame, buckets: int, batch_tokens: int, seed: int) -> DataFrame:
-    """Ties are broken by all columns in turn. The last is unique, so that copies of one row can span many ranges."""
+def _in_buckets(sequences: DataFrame, buckets: int, batch_tokens: int, seed: int) -> tuple[DataFrame, int]:
+    """The sequences with their `bucket`, its measures and their `draw` in it, and how many batches they will fill."""
     sizes, counts = np.array(sorted(sequences.groupBy("n_tokens").count().collect()), np.int64).reshape(-1, 2).T
     boundaries = optimal_boundaries(sizes, counts, buckets)
     members = np.diff(bounds_of(counts)[np.searchsorted(sizes, boundaries, "right")], prepend=0)
@@ -97,14 +101,36 @@ def _with_places(sequences: DataFrame, buckets: int, batch_tokens: int, seed: in
 
     bucket = F.size(F.filter(_array(boundaries), lambda boundary: boundary < F.col("n_tokens")))
     drawn = sequences.withColumns({"bucket": bucket, "draw": F.xxhash64(F.lit(seed), "doc_id", "token_offset")})
-    placed = ranked(drawn, ["draw", *sequences.columns], "place", ["bucket"])
-    return placed.withColumn("capacity", F.get(_array(capacities), "bucket")).select(
-        *sequences.columns,
-        "bucket",
-        F.get(_array(boundaries), "bucket").alias("padded_length"),
-        (F.get(_array(first_batches), "bucket") + F.expr("(place - 1) div capacity")).alias("batch_id"),
-        F.expr("(place - 1) % capacity").alias("batch_row"),
-    )
+    measures = {"padded_length": boundaries, "capacity": capacities, "first_batch": first_batches}
+    measured = drawn.withColumns({name: F.get(_array(values), "bucket") for name, values in measures.items()})
+    return measured, int(first_batches[-1])
+
+
+def _ranked_in_lots(drawn: DataFrame, batch_count: int) -> DataFrame:
+    """Add each sequence's `place` in its bucket, with one shuffle of the ids into *lots* of consecutive whole batches.
+
+    The first sequence of each lot, a few per task, is found without the ids. All others find theirs by binary search.
+    The unique `row` ends the order, so that the copies of one document can span many lots.
+    """
+    order = [*_ORDER, "digest", "row"]
+    key, lot_batches = F.struct("bucket", *order), batch_count // (_LOTS_PER_TASK * shuffle_tasks(drawn.sparkSession))
+    opens_lot = (F.col("place") - 1) % (F.col("capacity") * (lot_batches + 1)) == 0
+    firsts = ranked(drawn.drop("packed"), order, "place", ["bucket"]).where(opens_lot).select(key.alias("key"), "place")
+    lot_count, listed = firsts.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list(F.struct("*"))))).first()
+    lots = F.from_json(F.lit(listed), ArrayType(firsts.schema))
+
+    def advance(lot: Column, step: Column) -> Column:
+        return F.when(F.get(lots, lot + step)["key"] <= key, lot + step).otherwise(lot)
+
+    steps = F.lit([2**power for power in range(lot_count.bit_length(), -1, -1)])
+    place = F.get(lots, "lot")["place"] + F.row_number().over(Window.partitionBy("lot").orderBy(*order)) - 1
+    return drawn.withColumn("lot", F.aggregate(steps, F.lit(0), advance)).withColumn("place", place)
+
+
+def _in_batches(placed: DataFrame, *passed: str) -> DataFrame:
+    batch_id = F.expr("first_batch + (place - 1) div capacity").alias("batch_id")
+    batch_row = F.expr("(place - 1) % capacity").alias("batch_row")
+    return placed.select("doc_id", "token_offset", "n_tokens", "bucket", "padded_length", batch_id, batch_row, *passed)
 
 
 def _encode_sequences(batches: Batches, encoding: Encoding, max_length: int) -> Batches:

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from orderlake.llm.packing import bucketed_batches, optimal_boundaries, pack_documents
 from orderlake.llm.tokenizer import Encoding, encoded_lengths
 from orderlake.session import conf_defaults
+from tests.builders import plan_of
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_IDS, ODD_TEXTS, prose
 
@@ -81,6 +82,7 @@ def test_batches_come_whole_and_in_order_and_copies_of_one_row_are_spread(spark,
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
     with conf_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         packed = pack_documents(docs, encoding, max_length=64, buckets=3, batch_tokens=128)
+        assert plan_of(packed).count("Exchange") == 1 and "from_json" not in plan_of(packed)
         found = packed.selectExpr("*", "spark_partition_id() AS task").collect()
     batches = [[row.batch_row for row in own] for _, own in groupby(found, lambda row: (row.task, row.batch_id))]
     assert len(batches) == len({row.batch_id for row in found})
