@@ -1,134 +1,213 @@
-"""Anchors: the places at which a document and an earlier one share a seed, found without pairing all its holders.
+"""Anchors: the first and the last seed of each short passage that a document shares with any earlier one.
 
-Seeds are a few words long. Of every few consecutive ones the least by hash is kept, so texts that share enough words
-share a seed. Each occurrence is anchored to the first one in the corpus and to the previous one.
+A *match* begins and ends with a shared seed, has from `min_words` to `max_gap` words, and no more edits than a passage
+may have. Each of the starts in `seeds` gets its longest match among all earlier holders of its seed, but for
+those that have the same word before it and so are met at an earlier start.
 
-Where a seed has further holders, those two may have only fragments of a passage. So every *run* of `run_words` is also
-anchored to the first document that has the whole run. Equal runs choose the same seed, and neighbouring runs with the
-same choice form a *piece*. A copy of a piece costs one row; only pieces that differ around one seed are taken apart.
+Holders are joined on the seed at the far end, so those that share only a phrase are never compared. The first holder
+of both seeds is tried first, which settles a passage in n documents with about n comparisons. Wherever another holder
+could still give a longer match, all of them are tried.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.salting import own_slice
-from orderlake.llm.arrays import GOLDEN_RATIO, minimizers, owners_of, range_hashes, ranges, run_starts
-from orderlake.llm.batches import Batches, Words, map_batches, text_chunks, with_columns
-from orderlake.llm.documents import KEY, KEY_SCHEMA, broadcast_if_small, join_counted
-from orderlake.sources.scratch import materialize
+from orderlake.functions.salting import every_slice, own_slice
+from orderlake.llm.arrays import GOLDEN_RATIO, cuts, ranges, run_starts, scramble
+from orderlake.llm.batches import Batches, map_batches, text_bytes, with_columns
+from orderlake.llm.chaining import Aligner
+from orderlake.llm.documents import KEY, KEY_SCHEMA
+from orderlake.llm.seeds import NO_WORD, Seeding, find_starts
+from orderlake.session import shuffle_tasks
 
 SOURCE = ["source", "source_digest"]
-READERS_PER_SALT = 500
+MATCH = ["place", "end", "source_place", "source_end"]
+HOLDERS_PER_SLICE = 2_048
 
-_HOLDER = [*KEY, "place"]
-_EARLIER_HOLDER = [*SOURCE, "source_place"]
-_ANCHOR = [*_HOLDER, *_EARLIER_HOLDER, "count"]
-_SEED = f"{KEY_SCHEMA}, place int, seed long, lead int, runs int, piece long"
+_TILE = ["seed", "low", "high"]
+_FOUND = f"{KEY_SCHEMA}, source long, source_digest long, {', '.join(f'{name} long' for name in MATCH)}, count long"
+_PAIRS_AT_ONCE = 2_048
+_WORD_CLASSES = 1_024
 
+Pairs = tuple[np.ndarray, np.ndarray]
 
-@dataclass(frozen=True)
-class Seeding:
-    """A seed has `seed_words`, one of every `seed_window` is kept, and no equal run of `run_words` goes unanchored."""
 
-    seed_words: int
-    seed_window: int
-    run_words: int
+def find_matches(rows: DataFrame, seed_words: int, seed_window: int, aligner: Aligner) -> DataFrame:
+    """The `KEY` of a document, the `SOURCE`, their `MATCH`, and the `count` of the holders of its first seed.
 
-    def __post_init__(self):
-        if min(self.seed_words, self.seed_window) < 1 or self.seed_words + self.seed_window - 1 > self.run_words:
-            raise ValueError("a run must be long enough to hold a whole window of seeds")
-
-
-def find_anchors(rows: DataFrame, seeding: Seeding) -> DataFrame:
-    """The `KEY` and `place` of a seed, its `SOURCE` and `source_place`, and the `count` of seeds anchored there."""
-    texts = rows.select(*KEY, "text")
-    seeds = materialize(map_batches(texts, _seeds, _SEED, seeding))
-    shared = materialize(_with_count_of_shared_seed(seeds))
-    by_seed = _with_first_holder(shared, ["seed"]).select(*_ANCHOR).union(_with_previous_holder(shared))
-    return by_seed.union(_anchors_of_runs(texts, shared, seeding)).where(~_is_own_source())
-
-
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word, with A to Z in lower case, and the bounds of each text among them."""
-    words = Words.of(pc.ascii_lower(texts))
-    return words.vocabulary_hashes().take(words.codes), words.bounds
-
-
-def _anchors_of_runs(texts: DataFrame, shared: DataFrame, seeding: Seeding) -> DataFrame:
-    pieces = shared.where("count > 2 AND runs > 0")
-    pieces = materialize(_with_first_holder(pieces, ["seed", "piece"], min_holders=1))
-    differing = _with_count_of_shared_seed(pieces.where(_is_own_source()))
-    requests = differing.groupBy(*KEY).agg(F.collect_set(F.struct("place", "lead", "runs")).alias("pieces"))
-    asked = texts.join(broadcast_if_small(materialize(requests)), KEY)
-    runs = materialize(map_batches(asked, _runs, f"{KEY_SCHEMA}, place int, run long", seeding))
-    return pieces.select(*_ANCHOR).union(_with_first_holder(runs, ["run"]).select(*_ANCHOR))
-
-
-def _with_count_of_shared_seed(holders: DataFrame) -> DataFrame:
-    counts = materialize(holders.groupBy("seed").count().where("count > 1"))
-    return join_counted(holders.drop("count"), counts, ["seed"], "count")
-
-
-def _with_first_holder(holders: DataFrame, held: list[str], min_holders: int = 2) -> DataFrame:
-    groups = holders.groupBy(*held).agg(F.count("*").alias("count"), F.min(F.struct(*_HOLDER)).alias("first"))
-    firsts = groups.where(F.col("count") >= min_holders).select(*held, "count", "first.*")
-    firsts = materialize(firsts.toDF(*held, "count", *_EARLIER_HOLDER))
-    return join_counted(holders.drop("count"), firsts, held, "count")
-
-
-def _with_previous_holder(shared: DataFrame) -> DataFrame:
-    """The holders of a common seed are salted, and each follows the one before it of the same salt.
-
-    One with the very same text is passed over, since the runs of that text are anchored anyway.
+    The holders of a common seed are dealt into slices, and every two slices meet in a tile, so no pair is kept apart.
     """
-    salted = shared.withColumn("salt", own_slice(F.struct(*KEY), "count", READERS_PER_SALT))
-    in_order = Window.partitionBy("seed", "salt").orderBy(*KEY, F.desc("place"))
-    previous = {new: F.lag(old).over(in_order) for old, new in zip(_HOLDER, _EARLIER_HOLDER)}
-    return salted.withColumns(previous | {"count": F.lit(1)}).where("digest != source_digest").select(*_ANCHOR)
-
-
-def _is_own_source() -> Column:
-    return (F.col("doc") == F.col("source")) & (F.col("digest") == F.col("source_digest"))
-
+    if seed_words + seed_window - 1 > aligner.min_words:
+        raise ValueError("a passage must be long enough to hold a whole window of seeds")
+    reach = max(aligner.max_gap, aligner.min_words + seed_window - 1)
+    seeding = Seeding(seed_words, seed_window, reach + reach // aligner.words_per_edit)
+    starts = find_starts(rows.select(*KEY, "text"), seeding)
+    sliced = starts.withColumn("own", own_slice(F.struct(*KEY, "place"), "count", HOLDERS_PER_SLICE))
+    met = sliced.withColumn("other", every_slice("count", HOLDERS_PER_SLICE))
+    met = met.where((F.col("own") != F.col("other")) | (F.col("count") <= HOLDERS_PER_SLICE))
+    tiles = met.select(*starts.columns, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    in_order = tiles.repartition(shuffle_tasks(rows.sparkSession), *_TILE).sortWithinPartitions(*_TILE, *KEY, "place")
+    return map_batches(in_order, _matches, _FOUND, seeding, aligner, reach)
+
+
+class _Holders:
+    """The starts of some whole tiles, each tile in the order of its documents, and the longest match of each so far."""
+
+    def __init__(self, starts: pa.RecordBatch, seeding: Seeding, aligner: Aligner, reach: int):
+        self.seed_words, self.aligner, self.reach = seeding.seed_words, aligner, reach
+        self.before = starts["before"].to_numpy()
+        self.tile = _first_equal(*(starts[name].to_numpy() for name in _TILE))
+        self.document = _first_equal(self.tile, *(starts[name].to_numpy() for name in KEY))
+        content, bounds = text_bytes(starts["context"])
+        self.words = np.full((len(starts), seeding.context_words), NO_WORD, np.uint32)
+        self.words[np.arange(seeding.context_words) < np.diff(bounds)[:, None] // 4] = np.frombuffer(content, "<u4")
+        self.classes, self.lacks = self.words % _WORD_CLASSES, np.ones((len(starts), _WORD_CLASSES), bool)
+        np.put_along_axis(self.lacks, self.classes, False, axis=1)
+        self.length, self.source, self.source_length = np.zeros((3, len(starts)), np.int64)
+
+    def search(self) -> None:
+        """Find the longest match of every start."""
+        row, end, seed = self._far_seeds()
+        first, own = _first_equal(seed), _first_equal(seed, self.document[row])
+        asking = np.flatnonzero((first < own) & (end >= self.aligner.min_words) & (end <= self.reach))
+        asking = asking[np.argsort(row[asking] << 32 | self.reach - end[asking])]
+        likely = asking[np.abs(end[first[asking]] - end[asking]) * self.aligner.words_per_edit <= end[asking]]
+        farthest = likely[run_starts(row[likely])]
+        self._compare(row[farthest], row[first[farthest]])
+        asking = asking[end[asking] > self.length[row[asking]]]
+
+        def other_holders(entries: np.ndarray) -> Pairs:
+            target, sizes = row[entries[0]], own[entries] - first[entries]
+            if sizes.sum() > 8 * (self.document[target] - self.tile[target]):
+                sources = np.arange(self.tile[target], self.document[target])
+            else:
+                others, ends = ranges(first[entries], sizes), np.repeat(end[entries], sizes)
+                sources = np.unique(row[others[np.abs(end[others] - ends) * self.aligner.words_per_edit <= ends]])
+            if self.before[target] != NO_WORD:
+                # A holder with the same word before it is met at an earlier start.
+                sources = sources[self.before[sources] != self.before[target]]
+            return np.full(len(sources), target), sources
+
+        for targets, sources in _gathered(map(other_holders, np.split(asking, run_starts(row[asking]))[1:])):
+            self._compare(targets, sources)
+
+    def _far_seeds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The seeds that recur in a tile where a match could end: each one's start, end and hash, by hash and start."""
+        least = max(self.aligner.min_words - self.aligner.min_words // self.aligner.words_per_edit, self.seed_words)
+        width, seeds = self.words.shape[1] - least + 1, scramble(self.tile.astype(np.uint64))[:, None]
+        for place in range(least - self.seed_words, least):
+            seeds = (seeds + self.words[:, place : place + width]) * GOLDEN_RATIO
+        at, bits = np.flatnonzero(self.words[:, least - 1 :] != NO_WORD), seeds.size.bit_length()
+        packed = np.sort(seeds.view(np.int64).ravel()[at] >> bits << bits | at)
+        same = np.diff(packed >> bits) == 0
+        recurs = np.zeros(len(packed), bool)
+        recurs[1:] |= same
+        recurs[:-1] |= same
+        packed = packed[recurs]
+        row, end = np.divmod(packed & (2**bits - 1), width)
+        return row, end + least, packed >> bits
+
+    def _compare(self, targets: np.ndarray, sources: np.ndarray) -> None:
+        in_one_tile = self.tile[targets] == self.tile[sources]
+        targets, sources = targets[in_one_tile], sources[in_one_tile]
+        possible = self._share_enough_words(targets, sources)
+        targets, sources = targets[possible], sources[possible]
+        for first in range(0, len(targets), _PAIRS_AT_ONCE):
+            target, source = (rows[first : first + _PAIRS_AT_ONCE] for rows in (targets, sources))
+            length, source_length = self._longest(self.words[target].T, self.words[source].T)
+            order = np.lexsort((-length, target))
+            best = order[run_starts(target[order])]
+            best = best[length[best] > self.length[target[best]]]
+            at = target[best]
+            self.length[at], self.source[at], self.source_length[at] = length[best], source[best], source_length[best]
+
+    def _share_enough_words(self, targets: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        """Whether a longer match is possible, given that each word that the source lacks altogether costs an edit."""
+        lacking = self.lacks.take(sources[:, None] * _WORD_CLASSES + self.classes[targets, : self.reach])
+        lengths = np.arange(1, self.reach + 1, dtype=np.int32)
+        affordable = np.cumsum(lacking, axis=1, dtype=np.int32) <= lengths // self.aligner.words_per_edit
+        wanted = np.maximum(self.length[targets] + 1, self.aligner.min_words).astype(np.int32)
+        return (affordable & (lengths >= wanted[:, None])).any(axis=1)
+
+    def _longest(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """For each pair of columns, the two lengths of their longest match, or zeros.
+
+        `edits` holds the Levenshtein distances along a band of diagonals, and `streak` how many equal words end there.
+        """
+        rate, pairs = self.aligner.words_per_edit, np.arange(one.shape[1])
+        band, lengths = self.reach // rate, np.zeros((2, len(pairs)), np.int64)
+        one, other = np.ascontiguousarray(one), np.pad(np.ascontiguousarray(other), ((band, 0), (0, 0)))
+        diagonals, kind = np.arange(-band, band + 1), np.min_scalar_type(self.reach + 2 * band + 2)
+        edits = np.repeat(np.where(diagonals < 0, band + 1, diagonals).astype(kind)[:, None], len(pairs), axis=1)
+        streak, ending = np.zeros_like(edits), np.zeros_like(edits)
+        endings = np.zeros_like(edits)
+        for length in range(1, self.reach + 1):
+            equal = (other[length - 1 : length + 2 * band] == one[length - 1]) & (one[length - 1] != NO_WORD)
+            streak, added = (streak + 1) * equal.view(np.uint8), edits[1:] + 1
+            edits += (~equal).view(np.uint8)
+            np.minimum(edits[:-1], added, out=edits[:-1])
+            for dropped in (2**power for power in range(band.bit_length())):
+                np.minimum(edits[dropped:], edits[:-dropped] + dropped, out=edits[dropped:])
+            if length >= self.aligner.min_words:
+                merit = ~edits * ((streak >= self.seed_words) & (edits <= length // rate)).view(np.uint8)
+                ends = merit.max(axis=0) > 0
+                lengths[0, pairs[ends]], ending = length, ending * (~ends).view(np.uint8) + merit
+            if length % 16 == 0 and not (alive := edits.min(axis=0) <= band).all():
+                endings[:, pairs[~alive]], pairs = ending[:, ~alive], pairs[alive]
+                state = (part.compress(alive, axis=1) for part in (one, other, edits, streak, ending))
+                one, other, edits, streak, ending = state
+        endings[:, pairs] = ending
+        lengths[1] = np.where(lengths[0], lengths[0] + diagonals[endings.argmax(axis=0)], 0)
+        return lengths
+
+
+def _matches(batches: Batches, seeding: Seeding, aligner: Aligner, reach: int) -> Batches:
+    for starts in _whole_tiles(batches):
+        holders, place = _Holders(starts, seeding, aligner, reach), starts["place"].to_numpy().astype(np.int64)
+        holders.search()
+        target = np.flatnonzero(holders.length)
+        source = holders.source[target]
+        yield with_columns(
+            starts.select(KEY).take(target),
+            **dict(zip(SOURCE, starts.select(KEY).take(source).columns)),
+            place=place[target],
+            end=place[target] + holders.length[target],
+            source_place=place[source],
+            source_end=place[source] + holders.source_length[target],
+            count=starts["count"].take(target),
+        )
 
-def _seeds(batches: Batches, seeding: Seeding) -> Batches:
-    """Each kept seed with its piece: the `runs` that choose it, of which the first starts `lead` words earlier.
 
-    Where a piece follows itself, as in periodic text, one per window and the last are enough.
-    """
-    for chunk in text_chunks(batches):
-        words, bounds = word_hashes(chunk["text"])
-        seeds = np.zeros(max(0, len(words) - seeding.seed_words + 1), np.uint64)
-        for place in range(seeding.seed_words):
-            seeds = seeds * GOLDEN_RATIO + words[place : place + len(seeds)]
-        chosen, pieces = (
-            minimizers(seeds, window, bounds[:-1], np.maximum(np.diff(bounds) - seeding.seed_words - window + 2, 0))
-            for window in (seeding.seed_window, seeding.run_words - seeding.seed_words + 1)
-        )
-        lead, runs, piece = (np.zeros(len(chosen.anchor), kind) for kind in (np.int32, np.int32, np.int64))
-        at = np.searchsorted(chosen.anchor, pieces.anchor)
-        lead[at], runs[at] = pieces.anchor - pieces.first, pieces.end - pieces.first
-        piece[at] = range_hashes(words, pieces.first, pieces.end + seeding.run_words - 1)
-
-        places, seed = (chosen.anchor - bounds[chosen.owner]).astype(np.int32), seeds[chosen.anchor].view(np.int64)
-        kept = np.zeros(len(seed), bool)
-        kept[run_starts(chosen.owner, seed, piece, places // seeding.seed_window)] = True
-        kept[run_starts(chosen.owner, seed, piece) - 1] = True
-        holders = chunk.select(KEY).take(chosen.owner)
-        yield with_columns(holders, place=places, seed=seed, lead=lead, runs=runs, piece=piece).filter(kept)
-
-
-def _runs(batches: Batches, seeding: Seeding) -> Batches:
-    """A hash of each run of the requested pieces, with the place of its seed."""
-    for chunk in text_chunks(batches):
-        words, bounds = word_hashes(chunk["text"])
-        owner, pieces = chunk["pieces"].value_parent_indices().to_numpy(), chunk["pieces"].flatten()
-        place, lead, runs = (pieces.field(name).to_numpy() for name in ("place", "lead", "runs"))
-        piece, firsts = owners_of(runs), ranges(bounds[owner] + place - lead, runs)
-        hashes = range_hashes(words, firsts, firsts + seeding.run_words)
-        yield with_columns(chunk.select(KEY).take(owner[piece]), place=place[piece], run=hashes)
+def _whole_tiles(batches: Batches) -> Batches:
+    """Batches of a few thousand rows at most that divide no tile."""
+    rest = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*rest, batch])
+        firsts = run_starts(*(batch[name].to_numpy() for name in _TILE))
+        for first, end in cuts(np.diff(firsts), 2 * HOLDERS_PER_SLICE):
+            yield batch.slice(firsts[first], firsts[end] - firsts[first])
+        rest = [batch.slice(firsts[-1])]
+    yield from rest
+
+
+def _gathered(parts: Iterable[Pairs]) -> Iterator[Pairs]:
+    """The same pairs in lots that are worth comparing at once."""
+    lot, size = [], 0
+    for part in parts:
+        lot.append(part)
+        size += len(part[0])
+        if size >= 16 * _PAIRS_AT_ONCE:
+            yield tuple(map(np.concatenate, zip(*lot)))
+            lot, size = [], 0
+    if lot:
+        yield tuple(map(np.concatenate, zip(*lot)))
+
+
+def _first_equal(*columns: np.ndarray) -> np.ndarray:
+    """For each row, where its run of equal rows begins."""
+    firsts = run_starts(*columns)
+    return np.repeat(firsts, np.diff(firsts, append=len(columns[0])))

@@ -1,12 +1,13 @@
 """Cutting out passages that an earlier document already has, word for word or nearly so.
 
-1. `anchors` joins the seeds that a document shares with earlier ones. A passage in n documents costs a small multiple
-   of n comparisons, and its first occurrence is the one that stays.
+1. `anchors` finds the short matches of a document with all earlier ones. The seeds at their ends are its anchors. The
+   first occurrence of a passage is the one that stays.
 2. A source document sends its words around those seeds, as hashes in blocks, to the later documents.
 3. There, `chaining` turns the seeds into aligned passages.
 
-Words are what lies between ASCII white space, and A to Z count as lower case. No word-for-word copy is missed. A copy
-so edited that no `min_words` in a row are left is found through the first or the previous holder of one of its seeds.
+Words are what lies between ASCII white space, and A to Z count as lower case. Hash collisions aside, no word-for-word
+copy is missed, nor any edited one that begins and ends with a seed and has up to `max_gap - seed_window + 1` words, 105
+by default. A longer one is chained from its parts of that kind.
 """
 
 from collections import defaultdict
@@ -22,15 +23,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.salting import own_slice
-from orderlake.llm.anchors import READERS_PER_SALT, SOURCE, Seeding, find_anchors, word_hashes
+from orderlake.llm.anchors import MATCH, SOURCE, find_matches
 from orderlake.llm.arrays import run_starts
 from orderlake.llm.batches import Batches, map_batches, text_chunks, with_columns, with_fields
-from orderlake.llm.chaining import Aligner, Anchor, Passage
+from orderlake.llm.chaining import Aligner, Anchor, Passage, edit_distance
 from orderlake.llm.documents import KEY, KEY_SCHEMA, NULL_ID, keyed, restored, texts
+from orderlake.llm.seeds import word_hashes
 from orderlake.sources.scratch import materialize_result
 
 _BLOCK_WORDS = 128
 _MAX_SALTS = 1_000
+_READERS_PER_SALT = 500
 _PASSAGE = pa.struct([("source_id", pa.int64()), *((name, pa.int32()) for name in Passage._fields)])
 _PASSAGE_FIELDS = ", ".join(f"{name}: int" for name in Passage._fields)
 _CUT = f"text string, n_words long, n_removed long, passages array<struct<source_id: long, {_PASSAGE_FIELDS}>>"
@@ -38,9 +41,12 @@ _CUT = f"text string, n_words long, n_removed long, passages array<struct<source
 
 @dataclass(frozen=True)
 class PassageSearch:
-    """A seed has `seed_words`, and one of every `seed_window` is kept: any equal run of their sum less 1 has one."""
+    """Every run of `seed_words` is a seed, and along equal words the search starts anew within each `seed_window`.
 
-    seed_words: int = 8
+    With one edit per five words, 50 words or more always leave four in a row untouched.
+    """
+
+    seed_words: int = 4
     seed_window: int = 24
     aligner: Aligner = Aligner()
 
@@ -70,27 +76,28 @@ def _with_cuts(rows: DataFrame, search: PassageSearch) -> DataFrame:
     pairs = materialize_result(rows.sparkSession, lambda: _anchored_pairs(rows, search))
     wanted = pairs.select(*KEY, *SOURCE, "salt", F.explode("blocks").alias("block"))
     delivered = wanted.join(_source_blocks(rows, wanted), [*SOURCE, "block", "salt"])
-    clues = delivered.unionByName(pairs.select(*KEY, *SOURCE, "anchors"), allowMissingColumns=True)
-    clue, passed = F.struct(*SOURCE, "anchors", "block", "words"), rows.drop("text")
+    clues = delivered.unionByName(pairs.select(*KEY, *SOURCE, "matches"), allowMissingColumns=True)
+    clue, passed = F.struct(*SOURCE, "matches", "block", "words"), rows.drop("text")
     informed = rows.join(clues.groupBy(*KEY).agg(F.collect_list(clue).alias("clues")), KEY, "left")
     return map_batches(informed, _cut, with_fields(passed.schema, _CUT), passed.columns, search)
 
 
 def _anchored_pairs(rows: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each document with each source: their `anchors`, the source `blocks` around them, and a `salt`.
+    """Each document with each source: their `matches`, the source `blocks` around them, and a `salt`.
 
     The readers of a source whose seeds are common get several salts, so that they do not meet in one task.
     """
-    anchor = F.shiftleft(F.col("place").cast("long"), 32) + F.col("source_place")
-    anchors = find_anchors(rows, Seeding(search.seed_words, search.seed_window, search.aligner.min_words))
-    pairs = anchors.groupBy(*KEY, *SOURCE).agg(F.collect_set(anchor).alias("anchors"), F.max("count").alias("readers"))
-    blocks = F.transform("anchors", lambda packed: _blocks_around(packed % 2**32, search.aligner.max_gap))
-    salt = own_slice(F.struct(*KEY), "readers", READERS_PER_SALT) % _MAX_SALTS
-    return pairs.withColumns({"blocks": F.array_distinct(F.flatten(blocks)), "salt": salt})
+    found = find_matches(rows, search.seed_words, search.seed_window, search.aligner)
+    matches = F.collect_set(F.array(*MATCH)).alias("matches")
+    pairs = found.repartition(*KEY).groupBy(*KEY, *SOURCE).agg(matches, F.max("count").alias("readers"))
+    blocks = F.transform("matches", lambda match: _blocks_around(match[2], match[3], search.aligner.max_gap))
+    salt = own_slice(F.struct(*KEY), "readers", _READERS_PER_SALT) % _MAX_SALTS
+    pairs = pairs.withColumns({"blocks": F.array_distinct(F.flatten(blocks)), "salt": salt})
+    return pairs.withColumn("matches", F.flatten("matches"))
 
 
-def _blocks_around(place: Column, reach: int) -> Column:
-    first, last = F.greatest(place - reach, F.lit(0)), place + reach - 1
+def _blocks_around(place: Column, end: Column, reach: int) -> Column:
+    first, last = F.greatest(place - reach, F.lit(0)), end + reach - 1
     return F.sequence(F.floor(first / _BLOCK_WORDS), F.floor(last / _BLOCK_WORDS))
 
 
@@ -114,12 +121,22 @@ def _read_blocks(batches: Batches) -> Batches:
 
 
 class _Source:
-    """What a document knows of one source: their anchors, and blocks of words that can be sliced like the whole."""
+    """What a document knows of one source: their matches, and blocks of words that can be sliced like the whole."""
 
     def __init__(self):
-        self.anchors: list[Anchor] = []
+        self.matches: list[list[int]] = []
         self.blocks: dict[int, np.ndarray] = {}
 
+    def anchors(self, seed_words: int) -> list[Anchor]:
+        """The seeds at both ends of the matches. A match that begins within the one before it gives only its last."""
+        anchors, covered = [], 0
+        for first, end, source_first, source_end in self.matches:
+            if first >= covered:
+                anchors.append((first, source_first))
+            anchors.append((end - seed_words, source_end - seed_words))
+            covered = end
+        return anchors
+
     def __getitem__(self, part: slice) -> list[int]:
         words = []
         for block in range(part.start // _BLOCK_WORDS, (part.stop - 1) // _BLOCK_WORDS + 1):
@@ -135,7 +152,7 @@ def _cut(batches: Batches, passed: list[str], search: PassageSearch) -> Batches:
         passages, removed = [[] for _ in remaining], np.zeros(len(remaining), np.int64)
         for row, sources in _sources(chunk["clues"]):
             target = words[bounds[row] : bounds[row + 1]].astype(np.uint32).tolist()
-            passages[row] = sorted(_passages(target, sources, search.aligner), key=lambda passage: passage[1:])
+            passages[row] = sorted(_passages(target, sources, search), key=lambda passage: passage[1:])
             if passages[row]:
                 remaining[row], removed[row] = _without_words(remaining[row], [found[1:3] for found in passages[row]])
         yield with_columns(
@@ -153,22 +170,46 @@ def _sources(clues: pa.ListArray) -> Iterator[tuple[int, dict[tuple[int, int], _
     flat = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
     for row, own in groupby(flat, key=itemgetter(0)):
         sources = defaultdict(_Source)
-        for _, source_id, digest, anchors, block, words in own:
+        for _, source_id, digest, matches, block, words in own:
             if words is None:
-                sources[source_id, digest].anchors = [divmod(packed, 2**32) for packed in anchors.tolist()]
+                sources[source_id, digest].matches = _covering(matches.reshape(-1, len(MATCH)).tolist())
             else:
                 sources[source_id, digest].blocks[int(block)] = np.frombuffer(words, "<u4")
         yield row, sources
 
 
-def _passages(target: list[int], sources: dict[tuple[int, int], _Source], aligner: Aligner) -> Iterator[tuple]:
-    """Align the sources from the earliest on, but for those within whose reach every word is already cut."""
-    uncut, reach = bytearray(b"\1") * len(target), aligner.max_gap
+def _covering(matches: list[list[int]]) -> list[list[int]]:
+    """As few of the matches as cover the same words of the target, in their order there."""
+    kept = []
+    for match in sorted(matches, key=lambda match: (match[0], -match[1], match[2:])):
+        if not kept or match[1] > kept[-1][1]:
+            if len(kept) > 1 and match[0] < kept[-2][1]:
+                kept.pop()
+            kept.append(match)
+    return kept
+
+
+def _passages(target: list[int], sources: dict[tuple[int, int], _Source], search: PassageSearch) -> Iterator[tuple]:
+    """Align the sources from the earliest on, but for those within whose reach every word is already cut.
+
+    A match that the chains leave partly uncut, as where its edits are bunched, is a passage of its own.
+    """
+    uncut, aligner = bytearray(b"\1") * len(target), search.aligner
+
+    def aligned(source: _Source) -> Iterator[Passage]:
+        anchors, reach = source.anchors(search.seed_words), aligner.max_gap
+        if any(1 in uncut[max(0, place - reach) : place + reach] for place, _ in anchors):
+            yield from set(aligner.passages(target, source, anchors))
+        for first, end, source_first, source_end in source.matches:
+            if 1 in uncut[first:end]:
+                edits = edit_distance(target[first:end], source[source_first:source_end])
+                if edits * aligner.words_per_edit <= end - first:
+                    yield Passage(first, end, source_first, source_end, edits)
+
     for (source_id, _), source in sorted(sources.items()):
-        if any(1 in uncut[max(0, place - reach) : place + reach] for place, _ in source.anchors):
-            for passage in set(aligner.passages(target, source, source.anchors)):
-                uncut[passage.first : passage.end] = bytes(passage.end - passage.first)
-                yield (None if source_id == NULL_ID else source_id, *passage)
+        for passage in aligned(source):
+            uncut[passage.first : passage.end] = bytes(passage.end - passage.first)
+            yield (None if source_id == NULL_ID else source_id, *passage)
 
 
 def _without_words(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:

@@ -1,7 +1,7 @@
 """Passages are cut from later documents despite small edits, and all else stays."""
 
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 from hypothesis import given, settings
@@ -64,6 +64,19 @@ def test_edited_and_reordered_passages_go_and_the_words_between_them_stay(spark)
     assert_same_rows(rows[1].passages, [(0, 30, 120, 400, 490, 0), (0, 150, 550, 0, 400, 5)])
 
 
+def test_every_passage_with_spread_edits_goes_whole(spark):
+    texts, lengths = [], []
+    for words, edits, kind in product((50, 60, 75, 100), range(2, 11), ("changed", "added", "dropped")):
+        copy = prose((words, edits, kind), words).split()
+        places = {words * (edit + 1) // (edits + 1) for edit in range(edits)}
+        original = {"changed": "other", "added": "", "dropped": "other {}"}[kind]
+        source = " ".join(original.format(word) if place in places else word for place, word in enumerate(copy))
+        assert levenshtein(copy, source.split()) == edits
+        texts += [source, f"{prose(len(texts), 9, 'east')} {' '.join(copy)} end{len(texts)}"]
+        lengths += [0, words]
+    assert [row.n_removed for row in shared_passages(documents(spark, texts)).orderBy("doc_id").collect()] == lengths
+
+
 def test_an_earlier_fragment_hides_no_passage(spark):
     passage = prose("passage", 50)
     docs = documents(spark, [passage.rpartition(" ")[0], f"{passage} one", f"{passage} two", f"{passage} three"])
