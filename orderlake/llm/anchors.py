@@ -5,8 +5,8 @@ may have. Each of the starts in `seeds` gets its longest match among all earlier
 those that have the same word before it and so are met at an earlier start.
 
 Holders are joined on the seed at the far end, so those that share only a phrase are never compared. The first holder
-of both seeds is tried first, which settles a passage in n documents with about n comparisons. Wherever another holder
-could still give a longer match, all of them are tried.
+of both seeds at the same distance is tried first, which settles a passage in n documents with about n comparisons.
+Wherever another holder could still give a longer match, all of them are tried.
 """
 
 from collections.abc import Iterable, Iterator
@@ -73,12 +73,23 @@ class _Holders:
         """Find the longest match of every start."""
         row, end, seed = self._far_seeds()
         first, own = _first_equal(seed), _first_equal(seed, self.document[row])
-        asking = np.flatnonzero((first < own) & (end >= self.aligner.min_words) & (end <= self.reach))
-        asking = asking[np.argsort(row[asking] << 32 | self.reach - end[asking])]
-        likely = asking[np.abs(end[first[asking]] - end[asking]) * self.aligner.words_per_edit <= end[asking]]
-        farthest = likely[run_starts(row[likely])]
-        self._compare(row[farthest], row[first[farthest]])
-        asking = asking[end[asking] > self.length[row[asking]]]
+        before = self.before[row]
+        begins_here = (before == NO_WORD) | (_first_equal(seed, before) > first)
+        asks = begins_here & (first < own) & (end >= self.aligner.min_words) & (end <= self.reach)
+
+        by_end = np.argsort(end.astype(np.min_scalar_type(self.words.shape[1])), kind="stable")
+        level = by_end[_first_equal(seed[by_end], end[by_end])]
+        likely = asks[by_end] & (level < own[by_end])
+        entry, level = by_end[likely], level[likely]
+        farthest = np.full(len(self.words), -1)
+        np.maximum.at(farthest, row[entry], np.arange(len(entry)))
+        farthest = farthest[farthest >= 0]
+        self._compare(row[entry[farthest]], row[level[farthest]])
+        pairs = np.sort((row[entry] << 32 | row[level])[end[entry] > self.length[row[entry]]])
+        self._compare(*np.divmod(pairs[run_starts(pairs)], 2**32))
+
+        asking = np.flatnonzero(asks & (end > self.length[row]))
+        asking = np.sort(row[asking] << 32 | asking) % 2**32
 
         def other_holders(entries: np.ndarray) -> Pairs:
             target, sizes = row[entries[0]], own[entries] - first[entries]
@@ -114,6 +125,11 @@ class _Holders:
     def _compare(self, targets: np.ndarray, sources: np.ndarray) -> None:
         in_one_tile = self.tile[targets] == self.tile[sources]
         targets, sources = targets[in_one_tile], sources[in_one_tile]
+        verbatim = (self.words[targets, : self.reach] == self.words[sources, : self.reach]).all(axis=1)
+        whole, firsts = np.unique(targets[verbatim], return_index=True)
+        self.source[whole] = sources[verbatim][firsts]
+        self.length[whole] = self.source_length[whole] = (self.words[whole, : self.reach] != NO_WORD).sum(axis=1)
+        targets, sources = targets[~verbatim], sources[~verbatim]
         possible = self._share_enough_words(targets, sources)
         targets, sources = targets[possible], sources[possible]
         for first in range(0, len(targets), _PAIRS_AT_ONCE):

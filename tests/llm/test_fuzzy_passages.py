@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from orderlake.llm import anchors as anchoring
 from orderlake.llm import queries
 from orderlake.llm.chaining import chains, edit_distance
 from orderlake.llm.fuzzy_passages import cut_shared_passages, shared_passages
@@ -111,6 +112,33 @@ def test_a_passage_in_very_many_documents_stays_once(spark):
     assert_same_rows(found, [(number, text, len(text)) for number, text in enumerate(remaining)])
 
 
+@pytest.mark.parametrize("holders_per_slice", [2, 1_000])
+def test_neither_fragments_nor_slices_hide_the_source_of_an_edited_copy(spark, monkeypatch, holders_per_slice):
+    monkeypatch.setattr(anchoring, "HOLDERS_PER_SLICE", holders_per_slice)
+    passage = prose("passage", 60).split()
+    fragments = [passage[:40], passage[20:], [*passage[:10], *prose("between", 40, "east").split(), *passage[50:]]]
+    texts = [*fragments, passage, *fragments, ["one", *passage[:30], "changed", *passage[31:], "two"]]
+    last = shared_passages(documents(spark, [" ".join(words) for words in texts])).where("doc_id = 7").first()
+    assert last.text == "one two"
+    assert_same_rows(last.passages, [(3, 1, 61, 0, 60, 1)])
+
+
+def test_edited_texts_of_common_phrases_lose_what_comparing_all_pairs_finds(spark):
+    draw, phrases = random.Random(1), [prose(words, words) for words in (9, 14, 17)]
+    texts = [" ".join(draw.choices(phrases, k=6)).split() for _ in range(30)]
+    texts = [[word if draw.random() > 0.06 else f"typo{draw.random()}" for word in text] for text in texts]
+    rows = shared_passages(documents(spark, [" ".join(text) for text in texts])).orderBy("doc_id").collect()
+    assert sum(row.n_removed > 0 for row in rows) > 5
+    for (_, source), (row, target) in combinations(zip(rows, texts), 2):
+        removed = {place for passage in row.passages for place in range(passage.first, passage.end)}
+        places = product(range(len(target) - 3), range(len(source) - 3))
+        seeds = [(one, other) for one, other in places if target[one : one + 4] == source[other : other + 4]]
+        for head, tail in combinations(seeds, 2):
+            copy, original = target[head[0] : tail[0] + 4], source[head[1] : tail[1] + 4]
+            if len(copy) >= 50 and not removed.issuperset(range(head[0], tail[0] + 4)):
+                assert edit_distance(copy, original) * 5 > len(copy)
+
+
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
     assert_same_rows(cut_shared_passages(odd_docs), odd_docs.collect())
     late = [(None, prose(5, 30_000)[-3_000:].partition(" ")[2]), (2**41, "la " * 500)]
