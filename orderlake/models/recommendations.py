@@ -1,6 +1,7 @@
 """Products that a customer has not bought yet and is most likely to."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -16,8 +17,8 @@ from orderlake.sources.scratch import materialize
 # How many purchases' worth of evidence a taste group needs before it moves a product away from its overall share.
 PRIOR_PURCHASES = 5.0
 
-# How many products of their own group's ranking a customer chooses among for each one that is recommended.
-_CHOICE = 3
+# By what factor a customer's search grows each time that a product further down could still be among their best.
+_DEEPENING = 4
 
 
 def recommend_products(
@@ -32,23 +33,16 @@ def recommend_products(
     """Each customer's `top` unbought products, learned from who bought what before `cutoff`.
 
     Matrix factorisation gives each customer a mix of tastes. Those with the same strongest taste form a group, which
-    ranks the whole catalogue by its smoothed purchases. A customer's shortlist is the head of their group's ranking,
-    and their own mix of all groups' shares orders it. `score` is the number of purchases of the product to expect if
-    the customer bought as many products again. Give the factorisation one of its `blocks` per million purchases or so.
+    ranks the whole catalogue by its smoothed purchases. A customer's own mix of all groups' shares scores a product,
+    and they get the best of the whole catalogue. `score` is the number of purchases of the product to expect if the
+    customer bought as many products again. Give the factorisation one of its `blocks` per million purchases or so.
     """
     bought = materialize(purchase_history(lines, cutoff).select("customer_id", "product_id").distinct())
     products = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
     customers = materialize(taste_mixes(bought, tastes, blocks, slice_size, seed))
     groups = customers.select("customer_id", "owned", "taste")
     rankings = _group_rankings(lookup(bought, groups, ["customer_id"], weight="owned"), products, bought.count())
-
-    shares = F.sort_array(F.collect_list(F.struct("taste", "share"))).alias("shares")
-    appeal = materialize(rankings.groupBy("product_id").agg(shares, F.max("share").alias("best_share")))
-    offers = unbought_from(customers.withColumn("depth", F.col("owned") + _CHOICE * top), rankings, "taste", bought)
-    mixed = F.aggregate("shares", F.lit(0.0), lambda sum_, group: sum_ + F.col("mix")[group.taste] * group.share)
-    scored = lookup(offers, appeal, ["product_id"], weight="best_share").withColumn("score", F.col("owned") * mixed)
-    best = best_per_customer(scored, [F.desc("score"), "product_id"], top)
-    return best.select("customer_id", "product_rank", "product_id", "score")
+    return _best_unbought(customers, rankings, bought, top).select("customer_id", "product_rank", "product_id", "score")
 
 
 def taste_mixes(bought: DataFrame, tastes: int, blocks: int, slice_size: int, seed: int = 0) -> DataFrame:
@@ -77,6 +71,35 @@ def taste_mixes(bought: DataFrame, tastes: int, blocks: int, slice_size: int, se
     )
 
 
+def _best_unbought(customers: DataFrame, rankings: DataFrame, bought: DataFrame, top: int) -> DataFrame:
+    """Walk down the rankings of all tastes side by side, until no unseen product can reach a customer's `top` scores.
+
+    An unseen product has in each ranking at most the share at the position reached, and the mix of those bounds it.
+    """
+    shares = F.sort_array(F.collect_list(F.struct("taste", "share"))).alias("shares")
+    peaks = F.max("share").alias("best_share"), F.min("position").alias("level")
+    appeal = materialize(rankings.groupBy("product_id").agg(shares, *peaks))
+    levels = appeal.select("level", "product_id", F.lit(0).alias("ranking"))
+    merged = materialize(ranked(levels, ["level", "product_id"], "position"))
+    ceilings = merged.join(rankings.groupBy(F.col("position").alias("level")).agg(shares), "level")
+    unseen = materialize(ceilings.select((F.col("position") - 1).alias("depth"), "shares"))
+    mixed = F.aggregate("shares", F.lit(0.0), lambda sum_, group: sum_ + F.col("mix")[group.taste] * group.share)
+    score, settled = F.col("owned") * mixed, []
+
+    waiting = customers.withColumns({"ranking": F.lit(0), "depth": F.col("owned") + _DEEPENING * top})
+    while True:
+        offers = lookup(unbought_from(waiting, merged, "ranking", bought), appeal, ["product_id"], weight="best_share")
+        scored = offers.select("customer_id", "product_id", score.alias("score"))
+        best = materialize(best_per_customer(scored, [F.desc("score"), "product_id"], top))
+        last = best.where(F.col("product_rank") == top).select("customer_id", "score")
+        bounded = lookup(waiting, unseen, ["depth"]).join(last, "customer_id", "left")
+        beatable = bounded.where(F.col("score").isNull() | (F.col("score") <= score)).select(*waiting.columns)
+        waiting = materialize(beatable.withColumn("depth", F.col("depth") * _DEEPENING))
+        settled.append(best.join(waiting, "customer_id", "left_anti"))
+        if waiting.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+
+
 def _slices(bought: DataFrame, key: str, number: str, slice_size: int) -> DataFrame:
     """Each `slice` of each value of `key` with that value's `count`, numbered without gaps in the column `number`."""
     slices = bought.groupBy(key).count().withColumn("slice", every_slice("count", slice_size))

@@ -17,7 +17,7 @@ from orderlake.models import HISTORY_END, queries
 from orderlake.models.category_recommendations import recommend_by_sub_category
 from orderlake.models.clusters import recency_clusters
 from orderlake.models.forecast import forecast_daily_orders
-from orderlake.models.recommendations import taste_mixes
+from orderlake.models.recommendations import recommend_products, taste_mixes
 from orderlake.models.repeat_purchase import repeat_purchase
 from orderlake.models.ship_delay import ship_delay
 from orderlake.models.sub_category import propose_sub_categories
@@ -173,6 +173,18 @@ def test_all_slices_of_a_customer_decide_their_taste(spark, monkeypatch):
     assert (found.owned, found.taste) == (25, 0) and found.mix == pytest.approx([13 / 25, 12 / 25])
 
 
+def test_the_best_product_of_a_second_taste_is_found_far_down_the_first_ranking(spark, monkeypatch):
+    owned = {f"camper{number}": [f"T{item:03}" for item in range(100)] for number in range(3)}
+    owned |= {f"joiner{number}": ["saw"] for number in range(4)} | {"me": ["T000"]}
+    mixes = {"c": ([1.0, 0.0], 0), "j": ([0.0, 1.0], 1), "m": ([0.51, 0.49], 0)}
+    customers = [(name, len(products), *mixes[name[0]]) for name, products in owned.items()]
+    known = spark.createDataFrame(customers, ["customer_id", "owned", "mix", "taste"])
+    monkeypatch.setattr("orderlake.models.recommendations.taste_mixes", lambda *_: known)
+    lines = [{"customer_id": name, "product_id": item, "order_date": EARLY} for name in owned for item in owned[name]]
+    mine = recommend_products(silver_lines(spark, *lines), top=3).where("customer_id = 'me'")
+    assert_same_rows(mine.select("product_rank", "product_id"), [(1, "saw"), (2, "T001"), (3, "T002")])
+
+
 def test_the_favourite_sub_category_gets_a_place_among_stronger_products(spark):
     def bought(customer, product, sub_category):
         return {"customer_id": customer, "product_id": product, "sub_category": sub_category, "order_date": EARLY}
