@@ -1,17 +1,22 @@
 """Products that a customer has not bought yet and is most likely to."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.functions.salting import every_slice, own_slice
 from orderlake.models import HISTORY_END
-from orderlake.models.shortlists import best_per_customer, purchase_history, unbought_from
+from orderlake.models.shortlists import best_per_customer, purchase_history
 from orderlake.operators.joins import lookup
 from orderlake.operators.ordered import ranked
+from orderlake.session import shuffle_tasks
 from orderlake.sources.scratch import materialize
 
 # How many purchases' worth of evidence a taste group needs before it moves a product away from its overall share.
@@ -20,6 +25,11 @@ PRIOR_PURCHASES = 5.0
 # By what factor a customer's search grows each time that a product further down could still be among their best.
 _DEEPENING = 4
 
+# How many products the search begins with, and how many products and customers one task scores against each other.
+FIRST_DEPTH = 2_048
+PRODUCTS_PER_TILE = 16_384
+CUSTOMERS_PER_TILE = 4_096
+
 
 def recommend_products(
     lines: DataFrame,
@@ -74,30 +84,85 @@ def taste_mixes(bought: DataFrame, tastes: int, blocks: int, slice_size: int, se
 def _best_unbought(customers: DataFrame, rankings: DataFrame, bought: DataFrame, top: int) -> DataFrame:
     """Walk down the rankings of all tastes side by side, until no unseen product can reach a customer's `top` scores.
 
-    An unseen product has in each ranking at most the share at the position reached, and the mix of those bounds it.
+    An unseen product has in each ranking at most the greatest share of those still to come, and the mix of those bounds
+    it. Each further stretch of products is scored in tiles, and only a customer's `top` of a tile become rows.
     """
-    shares = F.sort_array(F.collect_list(F.struct("taste", "share"))).alias("shares")
-    peaks = F.max("share").alias("best_share"), F.min("position").alias("level")
-    appeal = materialize(rankings.groupBy("product_id").agg(shares, *peaks))
-    levels = appeal.select("level", "product_id", F.lit(0).alias("ranking"))
-    merged = materialize(ranked(levels, ["level", "product_id"], "position"))
-    ceilings = merged.join(rankings.groupBy(F.col("position").alias("level")).agg(shares), "level")
-    unseen = materialize(ceilings.select((F.col("position") - 1).alias("depth"), "shares"))
-    mixed = F.aggregate("shares", F.lit(0.0), lambda sum_, group: sum_ + F.col("mix")[group.taste] * group.share)
-    score, settled = F.col("owned") * mixed, []
-
-    waiting = customers.withColumns({"ranking": F.lit(0), "depth": F.col("owned") + _DEEPENING * top})
+    tastes = sorted(taste for (taste,) in rankings.select("taste").distinct().collect())
+    shares = F.sort_array(F.collect_list(F.struct("taste", "share")))["share"].alias("shares")
+    appeal = materialize(rankings.groupBy("product_id").agg(shares, F.min("position").alias("level")))
+    merged = materialize(ranked(appeal, ["level", "product_id"], "position"))
+    places = merged.select("product_id", "position", F.array_max("shares").alias("best_share"))
+    had = materialize(lookup(bought, places, ["product_id"], weight="best_share").select("customer_id", "position"))
+    mix = F.array(*(F.col("mix")[taste] for taste in tastes)).cast("array<double>").alias("mix")
+
+    waiting = customers.select("customer_id", "owned", mix, F.lit(0.0).alias("to_beat"))
+    seen, depth, leading, settled = 0, FIRST_DEPTH, [], []
     while True:
-        offers = lookup(unbought_from(waiting, merged, "ranking", bought), appeal, ["product_id"], weight="best_share")
-        scored = offers.select("customer_id", "product_id", score.alias("score"))
-        best = materialize(best_per_customer(scored, [F.desc("score"), "product_id"], top))
-        last = best.where(F.col("product_rank") == top).select("customer_id", "score")
-        bounded = lookup(waiting, unseen, ["depth"]).join(last, "customer_id", "left")
-        beatable = bounded.where(F.col("score").isNull() | (F.col("score") <= score)).select(*waiting.columns)
-        waiting = materialize(beatable.withColumn("depth", F.col("depth") * _DEEPENING))
-        settled.append(best.join(waiting, "customer_id", "left_anti"))
+        offers = reduce(DataFrame.unionByName, leading, _tile_offers(waiting, merged, had, seen, depth, top))
+        best = materialize(best_per_customer(offers, [F.desc("score"), "product_id"], top))
+        unseen = merged.where(F.col("position") > depth).select(F.posexplode("shares")).groupBy("pos").max("col")
+        ceilings = sorted(unseen.collect())
+        if not ceilings:
+            return reduce(DataFrame.unionByName, settled, best)
+        bound = F.col("owned") * sum(F.col("mix")[taste] * share for taste, share in ceilings)
+        last = best.where(F.col("product_rank") == top).select("customer_id", F.col("score").alias("to_beat"))
+        bounded = waiting.drop("to_beat").join(last, "customer_id", "left").fillna({"to_beat": 0.0})
+        waiting = materialize(bounded.where(F.col("to_beat") <= bound))
         if waiting.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
+            return reduce(DataFrame.unionByName, settled, best)
+        settled.append(best.join(waiting, "customer_id", "left_anti"))
+        leading = [best.join(waiting, "customer_id", "left_semi").drop("product_rank")]
+        seen, depth = depth, depth * _DEEPENING
+
+
+def _tile_offers(waiting: DataFrame, merged: DataFrame, had: DataFrame, seen: int, depth: int, top: int) -> DataFrame:
+    """Each customer's `top` unbought products in each block of the positions after `seen` and up to `depth`."""
+    parts, blocks = waiting.count() // CUSTOMERS_PER_TILE + 1, -(-(depth - seen) // PRODUCTS_PER_TILE)
+    is_due, block = F.col("position").between(seen + 1, depth), (F.col("position") % blocks).cast("int").alias("block")
+    every_part, every_block = (F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in (parts, blocks))
+    products = merged.where(is_due).select(every_part.alias("part"), block, "product_id", "position", "shares")
+    excluded = had.where(is_due).groupBy("customer_id", block).agg(F.collect_list("position").alias("had"))
+    part = F.pmod(F.xxhash64("customer_id"), F.lit(parts)).cast("int")
+    askers = waiting.withColumn("block", every_block).join(excluded, ["customer_id", "block"], "left")
+    tasks = min(4 * parts * blocks, 4 * shuffle_tasks(waiting.sparkSession))
+    sides = askers.withColumn("part", part), products
+    askers, products = (side.repartition(tasks, "part", "block").groupBy("part", "block") for side in sides)
+    schema = StructType([waiting.schema["customer_id"], merged.schema["product_id"]]).add("score", "double")
+    return askers.cogroup(products).applyInArrow(_tile_scorer(top), schema)
+
+
+def _tile_scorer(top: int, scores_at_once: int = 2**18) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The scorer is a local function, so that it reaches executors that do not have this library.
+
+    A matrix product finds the candidates, with a margin for its rounding. Their scores are then added up taste by
+    taste, which gives the same scores and ties however the tiles are cut.
+    """
+
+    def best_of_tile(askers: pa.Table, products: pa.Table) -> pa.Table:
+        products, found = products.sort_by("product_id"), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        if len(askers) and len(products):
+            mixes = askers["mix"].combine_chunks().flatten().to_numpy().reshape(len(askers), -1)
+            shares = products["shares"].combine_chunks().flatten().to_numpy().reshape(len(products), -1).T.copy()
+            owned, had = askers["owned"].to_numpy(), askers["had"].combine_chunks()
+            floors, positions = askers["to_beat"].to_numpy() / owned, products["position"].to_numpy()
+            by_position, step = np.argsort(positions), max(1, scores_at_once // len(products))
+            for first in range(0, len(askers), step):
+                rough, floor, own = mixes[first : first + step] @ shares, floors[first:][:step], had.slice(first, step)
+                own_columns = by_position[np.searchsorted(positions, own.flatten().to_numpy(), sorter=by_position)]
+                rough[own.value_parent_indices().to_numpy(), own_columns] = -1
+                if not floor.all() and len(products) > top:
+                    floor = np.maximum(floor, np.partition(rough, -top, axis=1)[:, -top])
+                row, column = np.divmod(np.flatnonzero(rough >= floor[:, None] * (1 - 1e-12)), len(products))
+                row += first
+                scores = owned[row] * sum(mixes[row, taste] * share[column] for taste, share in enumerate(shares))
+                order = np.lexsort((-scores, row))
+                kept = order[np.arange(len(row)) - np.searchsorted(row, row) < top]
+                found.append((row[kept], column[kept], scores[kept]))
+        row, column, scores = map(np.concatenate, zip(*found))
+        names = ["customer_id", "product_id", "score"]
+        return pa.table([askers["customer_id"].take(row), products["product_id"].take(column), scores], names)
+
+    return best_of_tile
 
 
 def _slices(bought: DataFrame, key: str, number: str, slice_size: int) -> DataFrame:
