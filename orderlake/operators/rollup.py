@@ -6,6 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.reshape import named_rows
+from orderlake.session import tasks_for
+
+# The most pairs of a group and an id that one task should have to keep in memory.
+ENTRIES_PER_TASK = 1_000_000
+
+_MIN_ENTRIES_PER_TASK = 50_000
 
 
 def ids_by_level(
@@ -18,12 +24,15 @@ def ids_by_level(
 
     `levels` names the dimensions that each level groups by; the others are null. Each measure column is reduced
     by its function, which must be one that can be applied in stages, such as a sum or a maximum. Rows are
-    multiplied by the levels only after the shuffles that carry ids, where a cube would do so before them.
+    multiplied by the levels only after the shuffles that carry ids, where a cube would do so before them. Adaptive
+    execution cannot see that growth coming, so the rows are counted to give that step enough tasks.
     """
     dimensions = list(dict.fromkeys(name for level in levels.values() for name in level))
     reduced = [reduce(name).alias(name) for name, reduce in measures.items()]
+    entries = rows.count() * len(ids) * len(levels)
+    tasks = max(tasks_for(rows.sparkSession, entries, _MIN_ENTRIES_PER_TASK), -(-entries // ENTRIES_PER_TASK))
     finest = rows.unpivot([*dimensions, *measures], list(ids), "id_column", "id")
-    finest = finest.groupBy(*dimensions, "id_column", "id").agg(*reduced).repartition("id_column", "id")
+    finest = finest.groupBy(*dimensions, "id_column", "id").agg(*reduced).repartition(tasks, "id_column", "id")
     groups = {
         level: {name: F.when(F.lit(name in kept), F.col(name)) for name in dimensions} for level, kept in levels.items()
     }
