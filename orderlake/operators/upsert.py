@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from orderlake.operators.evolution import compare_schemas, conform
-from orderlake.operators.joins import join_nulls_equal, lookup
+from orderlake.operators.joins import KeySieve, join_nulls_equal, lookup
 from orderlake.operators.latest import latest_per_key
-from orderlake.sources.scratch import materialize
+from orderlake.sources.scratch import materialize, temporary_scratch
 from orderlake.sources.table import Partition, PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 # Stands in a rule's precedence for "an incoming row beats a stored one".
 INCOMING = "_incoming"
 
+# Up to this many rows, shuffling them all costs less than finding out which need it.
+SMALL_MERGE_ROWS = 200_000
+
 
 class MissingColumnsError(ValueError):
     """Rows that lack a column without which they cannot be merged."""
@@ -57,11 +60,8 @@ class PreparedUpsert:
 
 def merge_rows(stored: DataFrame | None, incoming: DataFrame, rule: MergeRule) -> DataFrame:
     """One row per key of either side. Columns match by name and are null on the side that lacks them."""
-    versions = incoming.withColumn(INCOMING, F.lit(True))
-    if stored is not None:
-        versions = stored.withColumn(INCOMING, F.lit(False)).unionByName(versions, allowMissingColumns=True)
-    dropped = [name for name in rule.transient if stored is None or name not in stored.columns]
-    return latest_per_key(versions, rule.keys, rule.precedence).drop(INCOMING, *dropped)
+    winners = latest_per_key(_versions(stored, incoming), rule.keys, rule.precedence)
+    return winners.drop(*_unstored_columns(stored, rule))
 
 
 class Merger:
@@ -78,7 +78,8 @@ class Merger:
 
     def upsert(self, incoming: DataFrame) -> StructType:
         """Merge the rows into the table and return the table's schema."""
-        return self.write(self.prepare(incoming))
+        with temporary_scratch():
+            return self.write(self.prepare(incoming))
 
     def prepare(self, incoming: DataFrame) -> PreparedUpsert:
         """Work out which partitions an upsert touches and what they will hold.
@@ -90,7 +91,7 @@ class Merger:
         require_columns(incoming, (*rule.keys, *table.layout))
         table.recover()
         if not table.exists():
-            return PreparedUpsert(merge_rows(None, incoming, rule))
+            return PreparedUpsert(_merge_contested(None, incoming, rule))
 
         stored, facts = table.state() if self._schema is None else (table.read(self._schema), {})
         change = compare_schemas(stored.drop(*rule.transient).schema, incoming.drop(*rule.transient).schema, rule.keys)
@@ -105,7 +106,7 @@ class Merger:
             touched = _partitions_of_contested_keys(table, stored, incoming, rule.keys)
         log.info("the upsert touches %d partitions of %s", len(touched), table.path)
         stored = stored.where(table.within(touched))
-        return PreparedUpsert(merge_rows(stored, incoming, rule), frozenset(touched), stored)
+        return PreparedUpsert(_merge_contested(stored, incoming, rule), frozenset(touched), stored)
 
     def write(self, prepared: PreparedUpsert) -> StructType:
         """Store a prepared upsert and return the table's schema."""
@@ -152,6 +153,37 @@ def require_columns(rows: DataFrame, names: tuple[str, ...]) -> None:
         raise MissingColumnsError(f"the rows cannot be merged without {', '.join(missing)}")
 
 
+def _merge_contested(stored: DataFrame | None, incoming: DataFrame, rule: MergeRule) -> DataFrame:
+    """`merge_rows`, but a count of each key's versions comes first, and a row that wins by that alone is not shuffled.
+
+    That is a key's only version, or its only incoming one where those beat all stored ones. A stored row that the sieve
+    wrongly takes for beaten leaves its key without any rival, and such keys are ranked in full like those with several.
+    """
+    versions = _versions(stored, incoming)
+    if versions.count() <= SMALL_MERGE_ROWS:
+        return merge_rows(stored, incoming, rule)
+    if stored is not None and rule.precedence[:1] == (INCOMING,):
+        versions = KeySieve(materialize(incoming.select(*rule.keys))).marked(versions, "_replaced")
+    else:
+        versions = versions.withColumn("_replaced", F.lit(False))
+    can_win = F.col(INCOMING) | ~F.col("_replaced")
+    counted = versions.groupBy(*rule.keys).agg(F.count_if(can_win).alias("_rivals"))
+    contested, decided = KeySieve(materialize(counted.where("_rivals != 1").select(*rule.keys))).split(versions)
+    winners = latest_per_key(contested, rule.keys, rule.precedence).unionByName(decided.where(can_win))
+    return winners.drop("_replaced", *_unstored_columns(stored, rule))
+
+
+def _versions(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    versions = incoming.withColumn(INCOMING, F.lit(True))
+    if stored is None:
+        return versions
+    return stored.withColumn(INCOMING, F.lit(False)).unionByName(versions, allowMissingColumns=True)
+
+
+def _unstored_columns(stored: DataFrame | None, rule: MergeRule) -> list[str]:
+    return [INCOMING, *(name for name in rule.transient if stored is None or name not in stored.columns)]
+
+
 def _partitions_of_contested_keys(
     table: PartitionedTable, stored: DataFrame, incoming: DataFrame, keys: tuple[str, ...]
 ) -> set[Partition]:
