@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 # and the separators that become one space each in every text column.
 TRIMMED_FIELDS = ("country", "state", "city", "segment", "category", "sub_category", "product_name")
 UPPER_CASE_FIELDS = ("country",)
-SEPARATORS = r"[\n\r\t,]"
+_SEPARATOR_CHARACTERS = "\n\r\t,"
+SEPARATORS = f"[{_SEPARATOR_CHARACTERS}]"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -44,7 +45,9 @@ def standardised(text: Column, name: str) -> Column:
         text = F.trim(text)
     if name in UPPER_CASE_FIELDS:
         text = F.upper(text)
-    return F.regexp_replace(text, SEPARATORS, " ")
+    for separator in _SEPARATOR_CHARACTERS:
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return F.make_valid_utf8(text)
 
 
 def name_pieces(name: Column | str) -> tuple[Column, Column, Column]:
