@@ -1,9 +1,17 @@
 """Seeds with more holders than fit a slice."""
 
+import random
+from itertools import combinations, product
+
+import numpy as np
+import pytest
+
 from orderlake.llm import anchors
-from orderlake.llm.chaining import Aligner
+from orderlake.llm.chaining import Aligner, edit_distance
 from orderlake.llm.documents import keyed
+from orderlake.llm.seeds import Seeding
 from tests.llm.corpora import documents, prose
+from tests.shuffles import shuffled_bytes
 
 
 def test_a_covered_passage_is_not_matched_again_in_every_other_slice(spark, monkeypatch):
@@ -11,3 +19,52 @@ def test_a_covered_passage_is_not_matched_again_in_every_other_slice(spark, monk
     docs = documents(spark, [f"head{number} {prose('passage', 50)} tail{number}" for number in range(200)])
     matches = anchors.find_matches(keyed(docs), 4, 24, Aligner()).select("doc", "place", "end").collect()
     assert sorted(map(tuple, matches)) == [(number, 1, 51) for number in range(1, 200)]
+
+
+def test_holders_that_share_only_a_line_are_not_sent_to_every_slice(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "HOLDERS_PER_SLICE", 10)
+
+    def shuffled(count):
+        docs = documents(spark, [f"{prose('line', 13)} {prose(number, 120, 'south')}" for number in range(count)])
+        with shuffled_bytes(spark) as written:
+            assert not anchors.find_matches(keyed(docs), 4, 24, Aligner()).collect()
+        return sum(written)
+
+    assert shuffled(800) < 5 * shuffled(200)
+
+
+def test_slices_cover_the_words_that_comparing_all_pairs_covers(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "HOLDERS_PER_SLICE", 3)
+    # Made up for the test: a few lines in any order, with typos.
+    draw, lines = random.Random(2), [prose(words, words) for words in (8, 11, 13, 16, 19)]
+    texts = [" ".join(draw.choices(lines, k=5)).split() for _ in range(30)]
+    texts = [[word if draw.random() > 0.05 else f"typo{draw.random()}" for word in text] for text in texts]
+    expected = set()
+    for (_, source), (number, target) in combinations(enumerate(texts), 2):
+        places = product(range(len(target) - 3), range(len(source) - 3))
+        seeds = [(one, other) for one, other in places if target[one : one + 4] == source[other : other + 4]]
+        for head, tail in combinations(seeds, 2):
+            copy, original = target[head[0] : tail[0] + 4], source[head[1] : tail[1] + 4]
+            if len(copy) >= 50 and edit_distance(copy, original) * 5 <= len(copy):
+                expected.update((number, place) for place in range(head[0], tail[0] + 4))
+    matches = anchors.find_matches(keyed(documents(spark, list(map(" ".join, texts)))), 4, 24, Aligner()).collect()
+    assert expected and {(row.doc, place) for row in matches for place in range(row.place, row.end)} == expected
+
+
+def test_a_passage_deep_in_a_very_long_text_is_matched(spark):
+    passage = prose("passage", 50)
+    docs = documents(spark, [" ".join([*map(str, range(2**20 - 20)), passage]), passage])
+    matches = anchors.find_matches(keyed(docs), 4, 24, Aligner()).select("doc", *anchors.MATCH).collect()
+    assert list(map(tuple, matches)) == [(1, 0, 50, 2**20 - 20, 2**20 + 30)]
+
+
+@pytest.mark.parametrize("reach", [20, 63, 70])
+def test_longest_matches_equal_trying_every_pair_of_ends(reach):
+    seeding = Seeding(seed_words=2, seed_window=2, min_words=8, reach=reach, words_per_edit=2)
+    targets, sources = np.random.default_rng(reach).integers(1, 5, (2, 25, seeding.context_words), np.uint32)
+    found = anchors.longest_matches(targets, sources, seeding).T.tolist()
+    for one, other, lengths in zip(targets.tolist(), sources.tolist(), found):
+        ends = product(range(8, reach + 1), range(2, len(other) + 1))
+        seeded = [(a, edit_distance(one[:a], other[:b]), b) for a, b in ends if one[a - 2 : a] == other[b - 2 : b]]
+        best = min(((-a, edits, b) for a, edits, b in seeded if edits * 2 <= a), default=(0, 0, 0))
+        assert lengths == [-best[0], best[2]]
