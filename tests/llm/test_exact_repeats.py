@@ -9,9 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderlake.llm import queries, suffix_arrays
+from orderlake.llm import exact_repeats, queries, suffix_arrays
 from orderlake.llm.arrays import minimizers
 from orderlake.llm.exact_repeats import remove_repeats
+from orderlake.sources.scratch import materialize
+from tests.builders import plan_of
 from tests.comparison import assert_same_rows
 from tests.llm.brute_force import without_repeats
 from tests.llm.corpora import ODD_IDS, ODD_TEXTS, documents, prose
@@ -74,6 +76,18 @@ def test_the_length_is_exact_and_no_match_crosses_documents(spark):
     assert_exact(found, range(len(texts)), texts, 400)
 
 
+def test_copies_are_counted_without_sorting_the_pieces(spark, monkeypatch):
+    plans, texts = [], [prose(number % 3, 100) + "!" * number for number in range(5)]
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(exact_repeats, "materialize", recorded)
+    assert_exact(remove_repeats(documents(spark, texts)), range(5), texts, 400)
+    assert plans and not any("SortAggregate" in plan for plan in plans)
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     assert_exact(remove_repeats(odd_docs), ODD_IDS, ODD_TEXTS, 400)
     assert remove_repeats(no_docs).isEmpty()
