@@ -9,6 +9,7 @@ import pytest
 from orderlake.llm import anchors
 from orderlake.llm.chaining import Aligner, edit_distance
 from orderlake.llm.documents import keyed
+from orderlake.llm.far_seeds import with_meetings
 from orderlake.llm.seeds import Seeding
 from tests.llm.corpora import documents, prose
 from tests.shuffles import shuffled_bytes
@@ -51,6 +52,27 @@ def test_slices_cover_the_words_that_comparing_all_pairs_covers(spark, monkeypat
     assert expected and {(row.doc, place) for row in matches for place in range(row.place, row.end)} == expected
 
 
+def test_a_repetitive_text_goes_to_each_meeting_in_one_row(spark, monkeypatch):
+    # Made up for the test: texts that stutter three words.
+    draw, invited = random.Random(3), []
+    texts = ["".join(f"{word} " * draw.randint(4, 16) for word in draw.choices("abc", k=6)) for _ in range(120)]
+
+    def covered():
+        matches = anchors.find_matches(keyed(documents(spark, texts)), 4, 24, Aligner()).collect()
+        return {(row.doc, place) for row in matches for place in range(row.place, row.end)}
+
+    def recorded(*arguments):
+        rows = with_meetings(*arguments)
+        invited.extend((row.doc, meeting.tile, meeting.asks) for row in rows.collect() for meeting in row.meetings)
+        return rows
+
+    without_slices = covered()
+    monkeypatch.setattr(anchors, "HOLDERS_PER_SLICE", 60)
+    monkeypatch.setattr(anchors, "with_meetings", recorded)
+    assert covered() == without_slices
+    assert invited and len(invited) == len(set(invited))
+
+
 def test_a_passage_deep_in_a_very_long_text_is_matched(spark):
     passage = prose("passage", 50)
     docs = documents(spark, [" ".join([*map(str, range(2**20 - 20)), passage]), passage])
